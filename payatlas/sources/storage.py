@@ -1,0 +1,64 @@
+"""The cluster's shared folder, and the few file-system calls that jobs need.
+
+Intermediate results go where `spark.checkpoint.dir` points, so that they outlive any executor.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_COMMIT_MARKER = "_COMMITTED"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="payatlas-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them in the shared folder, for results used more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in `folder`; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    entries = file_system.listStatus(path)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Record that `folder` is complete. Clusters can switch Spark's own `_SUCCESS` marker off."""
+    file_system, path = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
+    file_system.create(path).close()
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether `mark_committed` was called for the present content of `folder`."""
+    file_system, path = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
+    return file_system.exists(path)
+
+
+def _locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location. PySpark has no API of its own for these."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
