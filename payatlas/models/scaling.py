@@ -12,18 +12,19 @@ from payatlas.functions.money import difference
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and deviation of each feature, over the rows that have all features."""
+    """The mean and deviation of each feature, over the `size` rows that have all features."""
 
     features: tuple[str, ...]
     means: tuple[float, ...]
     deviations: tuple[float, ...]
+    size: int
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         """Measure the features in one pass."""
         stats = F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
-        means, deviations = rows.dropna(subset=features).agg(*stats).first()
-        return cls(tuple(features), tuple(means), tuple(deviations))
+        size, means, deviations = rows.dropna(subset=features).agg(F.count("*"), *stats).first()
+        return cls(tuple(features), tuple(means), tuple(deviations), size)
 
     def scores(self) -> list[Column]:
         """Each feature's distance from its mean, in deviations. A constant feature scores 0."""

@@ -7,7 +7,7 @@ Thorup, "Priority Sampling for Estimation of Arbitrary Subset Sums", 2007).
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from payatlas.models.scaling import Scaler
@@ -28,14 +28,17 @@ def summarize(
     scores = scaler.scores()
     importance = F.col("count") * (len(scores) + sum(score * score for score in scores))
     draw = (F.pmod(F.xxhash64(F.lit(seed), *scaler.features), F.lit(_HASH_RANGE)) + 1) / _HASH_RANGE
-    drawn = (
-        rows.dropna(subset=scaler.features)
-        .groupBy(*scaler.features)
-        .count()
-        .select((importance / draw).alias("priority"), importance, "count", *scores)
-        .orderBy(F.desc("priority"))
-        .take(size + 1)
-    )
+    points = rows.dropna(subset=scaler.features).groupBy(*scaler.features).count()
+    candidates = points.select((importance / draw).alias("priority"), importance, "count", *scores)
+
+    def highest(floor: float) -> list[Row]:
+        return candidates.where(F.col("priority") >= floor).sort(F.desc("priority")).take(size + 1)
+
+    # About twice `size` points reach this floor, so not every partition has to send its best.
+    floor = len(scores) * scaler.size / size
+    drawn = highest(floor)
+    if len(drawn) <= size < scaler.size:
+        drawn = highest(0.0)
     cutoff = drawn[size].priority if len(drawn) > size else 0.0
     table = np.array(list(map(tuple, drawn[:size])), dtype=float).reshape(-1, 3 + len(scores))
     return table[:, 3:], table[:, 2] * np.maximum(1.0, cutoff / table[:, 1])

@@ -13,7 +13,7 @@ from payatlas.operators.tallies import mean_salary, tally
 def title_city_incomes(
     postings: DataFrame, costs: DataFrame, locations: EmployerLocations
 ) -> DataFrame:
-    """Pay, expenses and disposable income per title and city, with remote jobs at their employers."""
+    """Pay, expenses and what is left per title and city, with remote jobs at their employers."""
     placed = resolve_remote_cities(postings.dropna(subset="job_title"), locations)
     pay = tally(placed, "job_title", "city").select(
         "job_title", "city", "postings", mean_salary().alias("avg_salary")

@@ -72,7 +72,8 @@ def dominant_skills(raw: DataFrame, share: float = 0.005, slack: float = 0.001)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("mentions"))
     )
-    merged = partial.agg(
+    # Without a key, partitions that have no sketch would each contribute an invalid, empty one.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("mentions").alias("total_mentions"),
     )

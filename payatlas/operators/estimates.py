@@ -1,4 +1,4 @@
-"""Answers to salary requests: predicted pay, its distance from the market, and what is left of it."""
+"""Answers to salary requests: predicted pay, its distance from the market, and savings."""
 
 from collections.abc import Callable
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.labels import direction, money_label, percent_label
-from payatlas.functions.money import difference, exact_mean, percent_difference
+from payatlas.functions.money import difference, percent_difference
 from payatlas.operators.costs import (
     fill_cost_defaults,
     join_costs,
@@ -41,7 +41,7 @@ def group_mean_scorer(postings: DataFrame) -> Scorer:
 
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """One row per `request_id`, with `columns`. Rows that share an id are resends of one request."""
+    """One row per `request_id`, with `columns`. Rows that share an id are resends."""
     return requests.select("request_id", *columns).distinct()
 
 

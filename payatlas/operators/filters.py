@@ -6,9 +6,10 @@ passes everything, null values too; otherwise a null value is in no list.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payatlas.functions.literals import constant
 from payatlas.operators.tallies import roll_up, tally
 
 # The posting column that each list of a filter set applies to.
@@ -38,6 +39,21 @@ def filter_markets(
     return rows.where(F.col("city").isin(*cities or ()) & F.col("industry").isin(*industries or ()))
 
 
+def filter_set(
+    spark: SparkSession,
+    titles: Sequence[str] | None = None,
+    levels: Sequence[str] | None = None,
+    modes: Sequence[str] | None = None,
+    filter_id: int | None = 1,
+) -> DataFrame:
+    """One selection as a table of filter sets, for the operators that take such a table."""
+    lists = zip(FILTER_LISTS.values(), (titles, levels, modes))
+    return spark.range(1, numPartitions=1).select(
+        F.lit(filter_id).cast("bigint").alias("filter_id"),
+        *(constant(list(values or ()), "array<string>").alias(name) for name, values in lists),
+    )
+
+
 def passes(field: str) -> Column:
     """Whether a row's `field` passes the matching list of the filter set joined to it."""
     values = FILTER_LISTS[field]
@@ -64,28 +80,28 @@ def merge_equivalent_titles(rows: DataFrame, filter_sets: DataFrame) -> DataFram
     The rows still pass the same sets, but an endless tail of titles shrinks to a handful, so a
     tally by title stays small.
     """
-    listed = filter_sets.select("filter_id", F.explode("titles").alias("job_title"))
-    signatures = (
-        listed.dropna(subset="job_title")
+    stand_in = F.min("job_title").over(Window.partitionBy("named_by"))
+    stand_ins = (
+        filter_sets.select("filter_id", F.explode("titles").alias("job_title"))
         .groupBy("job_title")
-        .agg(F.sort_array(F.collect_set("filter_id")).alias("filter_ids"))
+        .agg(F.sort_array(F.collect_set("filter_id")).alias("named_by"))
+        .select("job_title", stand_in.alias("_stand_in"))
     )
-    stand_ins = signatures.groupBy("filter_ids").agg(F.min("job_title").alias("_stand_in"))
-    lookup = signatures.join(stand_ins, "filter_ids").drop("filter_ids")
-    merged = rows.join(lookup, "job_title", "left").withColumn("job_title", F.col("_stand_in"))
-    return merged.select(*rows.columns)
+    merged = rows.join(stand_ins, "job_title", "left").drop("job_title")
+    return merged.withColumnRenamed("_stand_in", "job_title")
 
 
 def tally_by_filter(postings: DataFrame, filter_sets: DataFrame, *keys: str) -> DataFrame:
     """Tallies per `filter_id` and `keys`, from one pass over the postings for all filter sets."""
+    if "job_title" not in keys:
+        postings = merge_equivalent_titles(postings, filter_sets)
     cells = tally(postings, *dict.fromkeys(FILTER_FIELDS + keys))
     return roll_up(match_filters(cells, filter_sets), "filter_id", *keys)
 
 
 def with_unfiltered(filter_sets: DataFrame) -> DataFrame:
     """Add a set with a null `filter_id` that passes everything."""
-    everything = filter_sets.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS filter_id")
-    return filter_sets.unionByName(everything, allowMissingColumns=True)
+    return filter_sets.unionByName(filter_set(filter_sets.sparkSession, filter_id=None))
 
 
 def _is_open(values: str) -> Column:

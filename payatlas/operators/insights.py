@@ -1,12 +1,13 @@
 """Short lists of the cities and skills that stand out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.operators.ranking import top_k
 from payatlas.schemas import CITY_KEY
 
 _INCOME = "avg_disposable_income_lpa"
+_COMMON_NAMES = {"city": "name", "skill": "name", "total_jobs": "job_count"}
 
 
 def hidden_gems(mart: DataFrame, k: int = 5) -> DataFrame:
@@ -27,8 +28,8 @@ def best_paid_skills(pay: DataFrame, k: int = 5) -> DataFrame:
 def market_insights(mart: DataFrame, pay: DataFrame, k: int = 5) -> DataFrame:
     """The three lists in one table, told apart by `list_name` and each ranked from 1."""
 
-    def listed(name: str, rows: DataFrame, order_value) -> DataFrame:
-        named = rows.withColumnsRenamed({"city": "name", "skill": "name", "total_jobs": "job_count"})
+    def listed(name: str, rows: DataFrame, order_value: Column) -> DataFrame:
+        named = rows.withColumnsRenamed(_COMMON_NAMES)
         return named.withColumns({"list_name": F.lit(name), "order_value": order_value})
 
     gems = listed("hidden_gems", hidden_gems(mart, k), -F.col(_INCOME))

@@ -6,12 +6,14 @@ with its threshold, and beyond it shuffles them and splits skewed partitions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payatlas.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# What a value takes in a broadcast row beside its text, generously rounded up.
+_BYTES_PER_VALUE = 16
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -20,15 +22,15 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     Spark sizes an aggregate by its input, so it would shuffle the large side of a join before it
     finds out that the aggregate is tiny.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    measured = Observation()
+    lookup = materialize(lookup.observe(measured, F.sum(_row_bytes(lookup)).alias("bytes")))
+    return F.broadcast(lookup) if (measured.get["bytes"] or 0) <= max_bytes else lookup
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null equals null. The keys appear once."""
+    """An equi-join in which null equals null. The result has the left side's keys only."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
@@ -42,3 +44,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """An upper bound on the size of a row of numbers and texts."""
+    texts = "".join(f", `{name}`" for name, kind in rows.dtypes if kind == "string")
+    return F.expr(f"octet_length(concat_ws(''{texts})) + {_BYTES_PER_VALUE * len(rows.columns)}")

@@ -18,7 +18,7 @@ _EMPTY = {"total_jobs": 0, "avg_salary_lpa": 0.0, "top_city": NO_CITY, "top_inco
 
 
 def overall_kpis(postings: DataFrame, costs: DataFrame) -> DataFrame:
-    """One row for the whole market, with labels. The top city is the mart's, so `Remote` can win."""
+    """One row for the whole market. The top city is the mart's, so `Remote` can win."""
     income = F.col("avg_disposable_income_lpa")
     best = F.min(F.struct(income.isNull(), -income, "city", income.alias("income")))
     totals = with_mart_figures(tally(postings, *CITY_KEY), costs).agg(

@@ -14,7 +14,7 @@ PEER_KEY = ("job_title", "experience_level", "city")
 
 
 def employer_pay_premium(postings: DataFrame, min_postings: int = 5) -> DataFrame:
-    """How far each employer's pay lies above that of all postings of the same title, level and city.
+    """How far each employer pays above all postings of the same title, level and city.
 
     Postings without an employer get no row, but count as peers.
     """

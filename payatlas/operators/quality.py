@@ -38,7 +38,8 @@ def posting_quality_report(raw: DataFrame, costs: DataFrame) -> DataFrame:
     rows, extra_rows = F.sum("count"), F.col("count") - 1
     repeated_ids = F.sum(F.when(F.col("job_id").isNotNull(), extra_rows))
     id_check = _checks(raw.groupBy("job_id").count(), rows, {"repeated_job_id": repeated_ids})
-    copy_check = _checks(raw.groupBy(raw.columns).count(), rows, {"repeated_row": F.sum(extra_rows)})
+    copies = raw.groupBy(raw.columns).count()
+    copy_check = _checks(copies, rows, {"repeated_row": F.sum(extra_rows)})
     return row_checks.unionByName(id_check).unionByName(copy_check)
 
 

@@ -25,15 +25,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The rows are sorted into ranges and numbered within each. Only one count per range is
     collected, to shift the range by the number of rows before it.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id().cast("string"), "_at": F.monotonically_increasing_id()}
-        )
-    )
+    place = {"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(place))
     spans = placed.groupBy("_range").agg(F.min("_at").alias("start"), F.count("*").alias("size"))
     shifts, next_rank = {}, 1
     for span in sorted(spans.collect(), key=lambda span: span.start):
         shifts[span["_range"]] = next_rank - span.start
         next_rank += span.size
-    rank = F.col("_at") + constant(shifts, "map<string, bigint>")[F.col("_range")]
+    rank = F.col("_at") + constant(shifts, "map<string, bigint>")[F.col("_range").cast("string")]
     return placed.select(*rows.columns, rank.cast("int").alias("rank"))

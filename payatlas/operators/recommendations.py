@@ -8,7 +8,7 @@ cities are ranked once per segment and target, so the requests themselves are on
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payatlas.functions.labels import money_label
@@ -36,13 +36,18 @@ def segment_job_counts(postings: DataFrame, filter_sets: DataFrame) -> DataFrame
     tallies = tally_by_filter(postings, filter_sets, "industry", "work_mode", "city")
     counts = materialize(tallies.select(*_SEGMENT, "city", F.col("postings").alias("jobs_count")))
     segments = counts.select(*_SEGMENT).dropna().distinct()
-    slots = segments.join(_candidate_cities(counts), "filter_id")
+    cities = counts.select("filter_id", _candidate_city().alias("city")).dropna().distinct()
+    slots = segments.join(cities, "filter_id")
     return slots.join(counts, [*_SEGMENT, "city"], "left").fillna({"jobs_count": 0})
 
 
 @dataclass(frozen=True)
 class CityRecommender:
-    """Scores cities for requests. Build it once with `of`, and ask it as often as needed."""
+    """Scores cities for requests. Build it once with `of`, and ask it as often as needed.
+
+    `applied_id` is the filter set that applies to a request: null, for no filter, if the
+    request's own `filter_id` is null or unknown.
+    """
 
     openings: DataFrame
     filter_sets: DataFrame
@@ -55,22 +60,29 @@ class CityRecommender:
     ) -> Self:
         """Count the postings per filter set and profile. They are not read again afterwards."""
         tallies = tally_by_filter(postings, with_unfiltered(filter_sets), *PROFILE)
-        openings = materialize(tallies.select("filter_id", *PROFILE, "postings"))
-        return cls(openings, filter_sets, costs, scorer)
+        openings = tallies.select(F.col("filter_id").alias("applied_id"), *PROFILE, "postings")
+        return cls(materialize(openings), filter_sets, costs, scorer)
 
     def candidate_grid(self, requests: DataFrame) -> DataFrame:
         """The profiles to predict for: per segment, each candidate `target_city` at each level.
 
         Candidates and levels are those of the postings that pass the segment's filter set, or of
-        all postings if that is unknown. Remote work is paid as the city `Remote`, wherever one lives.
+        all postings if that is unknown. Remote work is paid as the city `Remote` everywhere.
         """
+        choices = self.openings.groupBy("applied_id").agg(
+            F.collect_set(_candidate_city()).alias("cities"),
+            # Wrapped in a struct, a null level is collected too.
+            F.collect_set(F.struct("experience_level")).alias("levels"),
+        )
         known = self.filter_sets.select("filter_id", F.col("filter_id").alias("applied_id"))
         segments = requests.select(*_SEGMENT).distinct().join(known, "filter_id", "left")
-        cities = _candidate_cities(self.openings).toDF("applied_id", "target_city")
-        levels = self._openings().select("applied_id", "experience_level").distinct()
-        grid = join_null_safe(spread(segments, *_SEGMENT), cities, ["applied_id"])
         paid_as = F.when(F.col("work_mode") == REMOTE, REMOTE).otherwise(F.col("target_city"))
-        return join_null_safe(grid, levels, ["applied_id"]).withColumn("city", paid_as)
+        return (
+            spread(join_null_safe(segments, choices, ["applied_id"]), *_SEGMENT)
+            .withColumn("target_city", F.explode("cities"))
+            .select("*", paid_as.alias("city"), F.inline(F.sort_array("levels")))
+            .drop("cities", "levels")
+        )
 
     def candidate_salaries(self, requests: DataFrame) -> DataFrame:
         """Predicted pay per segment and candidate city: the unweighted mean over the levels."""
@@ -83,15 +95,13 @@ class CityRecommender:
 
     def recommend(self, requests: DataFrame, k: int = 3) -> DataFrame:
         """The `k` best cities of every request, ranked, beside the request's own columns."""
-        questions = materialize(requests.select(*_QUESTION).distinct())
-        scored = self._score(spread(questions, *_QUESTION), questions)
-        best = top_k(scored, _QUESTION, [F.desc("match_score"), "city"], k)
+        asked = requests.select(*_QUESTION).distinct()
+        questions = materialize(asked.withColumn("question", F.monotonically_increasing_id()))
+        scored = self._score(spread(questions, "question"), questions)
+        best = top_k(scored, ["question"], [F.desc("match_score"), "city"], k)
         answers = join_null_safe(distinct_requests(requests, *_QUESTION), best, _QUESTION)
         return answers.select("request_id", *_QUESTION, "rank", "city", "numbeo_index", *_FIGURES)
 
-    def _openings(self) -> DataFrame:
-        return self.openings.withColumnRenamed("filter_id", "applied_id")
-
     def _candidates(self, requests: DataFrame) -> DataFrame:
         # Nine places hide the order of summation, so that equal pay stays a tie.
         pay = round_half_up(F.avg("predicted_salary"), 9)
@@ -105,8 +115,7 @@ class CityRecommender:
         """Everything about a segment's candidates that does not depend on the target salary."""
         market = ["applied_id", "industry", "work_mode", "city"]
         jobs = (
-            self._openings()
-            .dropna(subset=["industry", "work_mode"])
+            self.openings.dropna(subset=["industry", "work_mode"])
             .groupBy(*market)
             .agg(F.sum("postings").alias("jobs_count"))
         )
@@ -151,8 +160,8 @@ def describe_recommendations(recommended: DataFrame, profiles: DataFrame) -> Dat
     )
 
 
-def _verdict():
-    money = [money_label(F.col(name)) for name in ("predicted_salary", "expenses", "expected_savings")]
+def _verdict() -> Column:
+    money = map(money_label, map(F.col, ("predicted_salary", "expenses", "expected_savings")))
     budget = F.format_string(
         "%s (%s): pay of %s less expenses of %s leaves savings of %s", "city", "archetype", *money
     )
@@ -167,6 +176,6 @@ def _verdict():
     return F.concat(budget, ending)
 
 
-def _candidate_cities(counts: DataFrame) -> DataFrame:
-    """The cities one can move to: those with a passing posting, except `Remote`."""
-    return counts.where(F.col("city") != REMOTE).select("filter_id", "city").distinct()
+def _candidate_city() -> Column:
+    """A posting's city if one can move there, which rules out `Remote`."""
+    return F.nullif("city", F.lit(REMOTE))

@@ -5,17 +5,17 @@ at a time in sorted order, and only from sets that proved frequent: no superset
 be frequent (Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", 1994).
 """
 
+import itertools
 import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.functions.money import to_units
 from payatlas.functions.text import strip_whitespace
 from payatlas.operators.joins import broadcast_if_small, spread
 from payatlas.operators.staging import SKILL_TOKENS, usable_rows
-from payatlas.operators.tallies import mean_salary, sums
+from payatlas.operators.tallies import mean_salary, sums, tally
 from payatlas.sources.storage import materialize
 
 # Lists longer than this are pruned and spread over tasks before they are paired.
@@ -47,22 +47,23 @@ def frequent_skill_sets(
     """Every set of two or more skills that enough postings contain, with its support and pay.
 
     A set needs both `min_postings` and the share `min_support` of all postings, with or without
-    skills. There is one pass over the postings per set size.
+    skills. Each size is counted on what is left of the lists that held a smaller frequent set.
     """
-    baskets = materialize(_baskets(raw))
-    total = baskets.count()
+    baskets = _baskets(raw)
+    total = baskets.agg(F.sum("postings")).first()[0] or 0
     needed = max(min_postings, math.ceil(Fraction(str(min_support)) * total))
 
     singles = broadcast_if_small(_frequent(_extend(baskets), needed))
-    occurrences = _frequent_starts(baskets, singles)
-    found = singles.limit(0)
-    while True:
-        candidates = _extend(occurrences)
-        frequent = broadcast_if_small(_frequent(candidates, needed))
-        if frequent.isEmpty():
+    candidates = _extend(_frequent_starts(baskets, singles))
+    found = frequent = broadcast_if_small(_frequent(candidates, needed))
+    for size in itertools.count(2):
+        # A larger frequent set would have more than `size` frequent subsets of this size.
+        if len(frequent.take(size + 1)) <= size:
             break
+        growing = candidates.join(frequent, "skills", "left_semi").where(F.array_size("rest") > 0)
+        candidates = _extend(materialize(growing))
+        frequent = broadcast_if_small(_frequent(candidates, needed))
         found = found.unionByName(frequent)
-        occurrences = candidates.join(frequent, "skills", "left_semi")
     return found.select(
         "skills",
         F.array_size(F.split("skills", ",")).alias("set_size"),
@@ -73,14 +74,14 @@ def frequent_skill_sets(
 
 
 def _baskets(raw: DataFrame) -> DataFrame:
-    """Each posting as an occurrence of the empty set, with all its skills still to add in `rest`."""
+    """Each distinct skill list as an occurrence of the empty set, with all skills in `rest`."""
     names = F.array_remove(F.transform(F.expr(SKILL_TOKENS), strip_whitespace), "")
-    return usable_rows(raw).select(
+    baskets = tally(usable_rows(raw), "skills_required").select(
         F.lit(None).cast("string").alias("skills"),
         F.sort_array(F.array_distinct(names)).alias("rest"),
-        F.lit(1).cast("bigint").alias("postings"),
-        to_units(F.col("salary_lpa")).alias("salary_units"),
+        *_MEASURES,
     )
+    return materialize(baskets)
 
 
 def _extend(occurrences: DataFrame) -> DataFrame:
@@ -101,18 +102,17 @@ def _frequent(occurrences: DataFrame, needed: int) -> DataFrame:
 def _frequent_starts(baskets: DataFrame, singles: DataFrame) -> DataFrame:
     """The occurrences of the frequent single skills, ready to be grown into pairs.
 
-    Pairing is quadratic in the length of a list. Long lists are therefore merged with their
-    copies, lose their rare skills, and are dealt over the cluster by the first skill of the pair.
+    Pairing is quadratic in the length of a list. Long lists therefore lose their rare skills
+    first, and are dealt over the cluster by the first skill of the pair.
     """
     is_long = F.array_size("rest") > _LONG_LIST
     short = _extend(baskets.where(~is_long)).join(singles, "skills", "left_semi")
 
-    merged = baskets.where(is_long).groupBy("rest").agg(*sums(*_MEASURES))
-    entries = merged.withColumn("list_id", F.sha2(F.array_join("rest", ","), 256)).select(
-        "list_id", F.explode("rest").alias("skills"), *_MEASURES
-    )
+    long_lists = baskets.where(is_long).withColumn("list_id", F.monotonically_increasing_id())
     pruned = (
-        entries.join(singles, "skills", "left_semi")
+        materialize(long_lists)
+        .select("list_id", F.explode("rest").alias("skills"), *_MEASURES)
+        .join(singles, "skills", "left_semi")
         .groupBy("list_id", *_MEASURES)
         .agg(F.sort_array(F.collect_list("skills")).alias("rest"))
         .withColumn("skills", F.lit(None).cast("string"))

@@ -13,9 +13,9 @@ HAS_PAY_AND_CITY = "salary_lpa IS NOT NULL AND city IS NOT NULL"
 SKILL_TOKENS = "split(nullif(skills_required, ''), ',')"
 
 POSTINGS_VIEW_SQL = f"SELECT {', '.join(POSTING_TYPES)} FROM {{raw}} WHERE {HAS_PAY_AND_CITY}"
-SKILLS_VIEW_SQL = (
-    f"SELECT job_id, trim(token) AS skill FROM {{raw}} LATERAL VIEW explode({SKILL_TOKENS}) AS token"
-)
+SKILLS_VIEW_SQL = f"""
+SELECT job_id, trim(token) AS skill FROM {{raw}} LATERAL VIEW explode({SKILL_TOKENS}) AS token
+"""
 
 
 def usable_rows(raw: DataFrame) -> DataFrame:
@@ -40,9 +40,8 @@ def as_skill_lists(skills: DataFrame) -> DataFrame:
 
 def explode_tokens(rows: DataFrame) -> DataFrame:
     """Replace `tokens` by one row per `skill`, trimmed of spaces. Empty and repeated ones stay."""
-    return rows.withColumn("skill", F.explode("tokens")).withColumn("skill", F.trim("skill")).drop(
-        "tokens"
-    )
+    exploded = rows.withColumn("skill", F.explode("tokens")).drop("tokens")
+    return exploded.withColumn("skill", F.trim("skill"))
 
 
 def stage_skills(raw: DataFrame) -> DataFrame:

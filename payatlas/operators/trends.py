@@ -1,4 +1,6 @@
-"""Hiring volume and pay over time. Unless stated, postings without a valid date get a null period."""
+"""Hiring volume and pay over time. Unless stated, postings with no valid date get a null period."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from payatlas.functions.dates import (
     quarter_number,
 )
 from payatlas.functions.money import exact_mean, mean_of_units, percent_difference
-from payatlas.operators.filters import passes, tally_by_filter
+from payatlas.operators.filters import filter_markets, passes, tally_by_filter
 from payatlas.operators.locations import EmployerLocations, resolve_remote_cities
 from payatlas.operators.staging import own_skills, usable_rows
 from payatlas.operators.tallies import mean_salary, tally
@@ -41,22 +43,26 @@ def market_trends(
     """
     view_cities = views.withColumn("city", F.explode(F.array_distinct("cities"))).drop("cities")
     chosen = (
-        _with_month(resolve_remote_cities(postings, locations))
+        resolve_remote_cities(postings, locations)
         .join(view_cities, "city")
         .where(F.array_contains("industries", F.col("industry")))
         .join(filter_sets, "filter_id", "left")
         .where(passes("work_mode") & passes("experience_level") & passes("job_title"))
     )
-    split = F.when(F.col("split_by") == "industry", F.col("industry")).otherwise(F.col("city"))
-    period = period_number(F.col("month"), F.col("grain"))
-    tallies = tally(chosen, "view_id", "grain", period.alias("period"), split.alias("split_value"))
-    return tallies.select(
-        "view_id",
-        period_label(F.col("period"), F.col("grain")).alias("period"),
-        "split_value",
-        F.col("jobs").alias("hiring_volume"),
-        mean_salary().alias("avg_salary"),
-    )
+    return _series(chosen, "view_id")
+
+
+def market_trend(
+    postings: DataFrame,
+    locations: EmployerLocations,
+    cities: Sequence[str],
+    industries: Sequence[str],
+    split_by: str = "city",
+    grain: str = "M",
+) -> DataFrame:
+    """`market_trends` for one view that is given as arguments."""
+    chosen = filter_markets(resolve_remote_cities(postings, locations), cities, industries)
+    return _series(chosen.withColumns({"split_by": F.lit(split_by), "grain": F.lit(grain)}))
 
 
 def city_month_tallies(postings: DataFrame, locations: EmployerLocations) -> DataFrame:
@@ -123,5 +129,18 @@ def skill_demand_trends(raw: DataFrame) -> DataFrame:
     )
 
 
+def _series(chosen: DataFrame, *keys: str) -> DataFrame:
+    """Tally postings that carry the `split_by` and `grain` of their view."""
+    split = F.when(F.col("split_by") == "industry", F.col("industry")).otherwise(F.col("city"))
+    period = period_number(F.col("month"), F.col("grain")).alias("period")
+    return tally(_with_month(chosen), *keys, "grain", period, split.alias("split_value")).select(
+        *keys,
+        period_label(F.col("period"), F.col("grain")).alias("period"),
+        "split_value",
+        F.col("jobs").alias("hiring_volume"),
+        mean_salary().alias("avg_salary"),
+    )
+
+
 def _with_month(postings: DataFrame) -> DataFrame:
     return postings.withColumn("month", month_number(posting_date()))

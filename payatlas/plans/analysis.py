@@ -9,42 +9,42 @@ from payatlas.operators.mentions import tally_mentions
 from payatlas.operators.skills import skill_pay
 from payatlas.operators.staging import as_skill_lists
 from payatlas.plans.concurrency import run_together
-from payatlas.sources.warehouse import (
+from payatlas.sources.tables import (
     CITY_CLUSTERS,
     CITY_MART,
     FEATURE_IMPORTANCE,
     MARKET_INSIGHTS,
     STAGED_POSTINGS,
     STAGED_SKILLS,
-    Warehouse,
+    TableStore,
 )
 
 
-def run_analysis(warehouse: Warehouse) -> DataFrame:
+def run_analysis(tables: TableStore) -> DataFrame:
     """Replace the insight, cluster and importance tables, and return each city's archetype.
 
     It needs the relations that `refresh.build_models` publishes.
     """
     run_together(
-        warehouse.spark,
-        lambda: store_insights(warehouse),
-        lambda: store_importance(warehouse, store_clusters(warehouse)),
+        tables.spark,
+        lambda: store_insights(tables),
+        lambda: store_importance(tables, store_clusters(tables)),
     )
-    return archetype_assignments(warehouse.read(CITY_CLUSTERS))
+    return archetype_assignments(tables.read(CITY_CLUSTERS))
 
 
-def store_insights(warehouse: Warehouse) -> DataFrame:
+def store_insights(tables: TableStore) -> DataFrame:
     """Store the hidden gems, the value traps and the best-paid skills."""
-    lists = as_skill_lists(warehouse.read(STAGED_SKILLS))
-    pay = skill_pay(tally_mentions(lists, warehouse.read(STAGED_POSTINGS)))
-    return warehouse.replace_table(MARKET_INSIGHTS, market_insights(warehouse.read(CITY_MART), pay))
+    lists = as_skill_lists(tables.read(STAGED_SKILLS))
+    pay = skill_pay(tally_mentions(lists, tables.read(STAGED_POSTINGS)))
+    return tables.replace_table(MARKET_INSIGHTS, market_insights(tables.read(CITY_MART), pay))
 
 
-def store_clusters(warehouse: Warehouse) -> DataFrame:
+def store_clusters(tables: TableStore) -> DataFrame:
     """Store the mart with each city's cluster and archetype."""
-    return warehouse.replace_table(CITY_CLUSTERS, city_clusters(warehouse.read(CITY_MART)))
+    return tables.replace_table(CITY_CLUSTERS, city_clusters(tables.read(CITY_MART)))
 
 
-def store_importance(warehouse: Warehouse, clusters: DataFrame) -> DataFrame:
+def store_importance(tables: TableStore, clusters: DataFrame) -> DataFrame:
     """Store how much each feature matters for each archetype."""
-    return warehouse.replace_table(FEATURE_IMPORTANCE, ClusterExplainer.fit(clusters).importance())
+    return tables.replace_table(FEATURE_IMPORTANCE, ClusterExplainer.fit(clusters).importance())

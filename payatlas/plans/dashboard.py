@@ -20,10 +20,11 @@ from payatlas.operators.mentions import skill_facts, skill_facts_by_row, tally_m
 from payatlas.operators.skill_gaps import RoleSkills
 from payatlas.operators.staging import as_skill_lists, stage_postings
 from payatlas.plans.concurrency import run_together
-from payatlas.plans.refresh import open_warehouse
+from payatlas.plans.refresh import open_tables
 from payatlas.sources.csv_files import read_costs_csv, read_postings_csv
 from payatlas.sources.storage import materialize
-from payatlas.sources.warehouse import CITY_CLUSTERS, STAGED_POSTINGS, STAGED_SKILLS, Warehouse
+from payatlas.sources.tables import CITY_CLUSTERS, STAGED_POSTINGS, STAGED_SKILLS, TableStore
+from payatlas.sources.warehouse import Warehouse
 
 WAREHOUSE_VARIABLE = "PAYATLAS_WAREHOUSE"
 
@@ -59,20 +60,20 @@ class DashboardData:
 
 
 def load_dashboard(
-    spark: SparkSession, exports_path: str, costs_path: str, warehouse_location: str | None = None
+    spark: SparkSession, exports_path: str, costs_path: str, location: str | None = None
 ) -> DashboardData:
     """Use the built tables if all can be read; otherwise derive everything from the CSV files.
 
-    The warehouse defaults to the one that `PAYATLAS_WAREHOUSE` names. From files, figures are
-    unrounded, archetypes are a median split, and a posting mentions only its own skills.
+    The tables' `location`, a folder or a JDBC URL, defaults to `PAYATLAS_WAREHOUSE`. From files,
+    figures are unrounded, archetypes are a median split, and a posting has only its own skills.
     """
-    location = warehouse_location or os.environ.get(WAREHOUSE_VARIABLE)
+    location = location or os.environ.get(WAREHOUSE_VARIABLE)
     if location:
         try:
-            return _from_tables(open_warehouse(spark, location))
+            return _from_tables(open_tables(spark, location))
         except (PySparkException, Py4JJavaError) as error:
             reason = str(error).partition("\n")[0]
-            logger.warning("Using the CSV files, as the tables in %s fail: %s", location, reason)
+            logger.warning("Using the CSV files, as the built tables cannot be read: %s", reason)
     raw = read_postings_csv(spark, exports_path)
     postings = stage_postings(raw)
     mart = economics.unrounded_city_economics(postings, read_costs_csv(spark, costs_path))
@@ -97,8 +98,8 @@ def write_snapshot(market: Market, warehouse: Warehouse) -> DataFrame:
     return _stored_rows(warehouse, city_tables + skill_tables, market.filter_sets)
 
 
-def _from_tables(warehouse: Warehouse) -> DashboardData:
-    postings, listed, cities = map(warehouse.read, (STAGED_POSTINGS, STAGED_SKILLS, CITY_CLUSTERS))
+def _from_tables(tables: TableStore) -> DashboardData:
+    postings, listed, cities = map(tables.read, (STAGED_POSTINGS, STAGED_SKILLS, CITY_CLUSTERS))
     # A catalog entry does not prove that the files behind it can be read.
     for table in (postings, cities):
         table.take(1)

@@ -14,6 +14,7 @@ from payatlas.operators.staging import usable_rows
 from payatlas.operators.tallies import mean_salary, sums
 from payatlas.schemas import table_schema
 from payatlas.sources.merged_table import MergedTable, folder_name
+from payatlas.sources.storage import materialize
 
 
 class LatestPostings:
@@ -76,7 +77,7 @@ class IndustryTrends:
                 F.count_if(received > F.col("quarter")).alias("late_rows"),
             )
         )
-        self.table.merge(delivery, totals, self._add_up)
+        self.table.merge(delivery, materialize(totals), self._add_up)
 
     def read(self) -> DataFrame:
         """The trends so far. `late_rows` arrived in a later quarter than they were posted in."""

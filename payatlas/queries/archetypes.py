@@ -8,7 +8,8 @@ from payatlas.models.cluster_explainer import ClusterExplainer
 from payatlas.operators import economics
 from payatlas.plans.analysis import run_analysis
 from payatlas.plans.refresh import build_scratch_warehouse
-from payatlas.sources.warehouse import CITY_CLUSTERS, Warehouse
+from payatlas.sources.tables import CITY_CLUSTERS
+from payatlas.sources.warehouse import Warehouse
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,22 +30,23 @@ def city_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city cluster's size, mean pay and expenses, and name."""
-    return archetypes.cluster_means(city_clusters(spark, data_dir), "archetype")
+    clusters = archetypes.city_clusters(Market(spark, data_dir).city_mart)
+    return archetypes.cluster_means(clusters, "archetype")
 
 
 def cluster_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a random forest recovers each city's cluster from its unscaled features."""
-    return ClusterExplainer.fit(city_clusters(spark, data_dir)).predictions()
+    return _explainer(Market(spark, data_dir)).predictions()
 
 
 def cluster_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature pushes each city towards each cluster."""
-    return ClusterExplainer.fit(city_clusters(spark, data_dir)).shap_values()
+    return _explainer(Market(spark, data_dir)).shap_values()
 
 
 def cluster_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features matter most for each archetype."""
-    return ClusterExplainer.fit(city_clusters(spark, data_dir)).importance()
+    return _explainer(Market(spark, data_dir)).importance()
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +82,7 @@ def role_market_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archetype of every job title in every city."""
     market = Market(spark, data_dir)
     return segments.role_market_archetypes(market.postings, market.costs)
+
+
+def _explainer(market: Market) -> ClusterExplainer:
+    return ClusterExplainer.fit(archetypes.city_clusters(market.city_mart))

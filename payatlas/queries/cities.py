@@ -6,7 +6,8 @@ from payatlas.market import Market
 from payatlas.operators import affordability, economics, insights, kpis, pay_gaps
 from payatlas.operators.mentions import tally_mentions
 from payatlas.operators.skills import skill_pay
-from payatlas.sources.warehouse import CITY_MART, Warehouse
+from payatlas.sources.tables import CITY_MART
+from payatlas.sources.warehouse import Warehouse
 
 
 def city_economics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark sessions with the settings that suit these jobs."""
 
 from collections.abc import Mapping
 
@@ -9,8 +9,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression doubles the calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader per session would make every stream compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -62,7 +62,8 @@ class ExportLines:
         """
         text = spark.read.text(path, recursiveFileLookup=True)
         if types is None:
-            first = text.select(header_names(F.col("value"))).first()
+            file_starts = text.where(F.col("_metadata.file_block_start") == 0)
+            first = file_starts.select(header_names(F.col("value"))).first()
             names = first[0] if first else EXPORT_TYPES
             types = {name: EXPORT_TYPES.get(name, "string") for name in names}
         return cls.of_text(text, types)

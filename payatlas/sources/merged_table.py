@@ -51,12 +51,13 @@ class MergedTable:
         return folder_name(delivery) in (version.partition("-")[2] for version in self._committed())
 
     def merge(self, delivery: str, rows: DataFrame, combine: Combine) -> None:
-        """Combine `rows` with the partitions they fall in, unless the delivery is merged already."""
+        """Combine `rows` with the partitions they fall in, unless the delivery is already merged.
+
+        `rows` is read more than once, so it should be stored or materialized.
+        """
         if self.has_delivery(delivery):
             return
-        rows = materialize(rows)
-        touched = {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
-        stored = self._read(path for part, path in self._current().items() if part in touched)
+        stored = self._read(self._folders_touched_by(rows))
         merged = combine(stored, rows).select(*stored.columns, self._partition)
 
         folder = f"{self.path}/{self._next_sequence():09d}-{folder_name(delivery)}"
@@ -70,7 +71,7 @@ class MergedTable:
             unchanged = join_null_safe(stored, incoming.select(*keys), keys, "left_anti")
             return unchanged.unionByName(incoming)
 
-        self.merge(delivery, rows, replace)
+        self.merge(delivery, materialize(rows), replace)
 
     def superseded(self) -> list[str]:
         """Partition folders that newer ones have replaced, for a retention policy to remove."""
@@ -95,6 +96,13 @@ class MergedTable:
     def _current(self) -> dict[str, str]:
         return dict(self._copies())
 
+    def _folders_touched_by(self, rows: DataFrame) -> list[str]:
+        current = self._current()
+        if not current:
+            return []
+        touched = {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
+        return [folder for part, folder in current.items() if part in touched]
+
     def _next_sequence(self) -> int:
         return max((int(version.partition("-")[0]) + 1 for version in self._committed()), default=0)
 

@@ -7,16 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.sources.storage import is_committed, mark_committed, new_folder, subfolders
 
-RAW_POSTINGS = "raw_salaries"
-REJECTED_LINES = "rejected_lines"
-CITY_COSTS = "city_cost_of_living"
-STAGED_POSTINGS = "stg_salaries"
-STAGED_SKILLS = "stg_skills"
-CITY_MART = "mart_city_economics"
-CITY_CLUSTERS = "mart_city_clusters"
-MARKET_INSIGHTS = "market_insights"
-FEATURE_IMPORTANCE = "cluster_feature_importance"
-
 
 class Warehouse:
     """A catalog schema at `location`. Unless it is given, the schema's name follows from there."""

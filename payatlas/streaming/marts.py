@@ -42,9 +42,10 @@ def track_skill_demand(raw: DataFrame, output: str) -> StreamJob:
     A resend may come at any time, so a 32-byte digest of every posting stays in the state store.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*map(_as_text, raw.columns))), 256))
-    first_copies = usable_rows(raw).withColumn("digest", digest).dropDuplicates(["digest"])
+    digested = usable_rows(raw).withColumns({"digest": digest, "posted": posting_date()})
+    needed = digested.select("digest", "posted", "city", "salary_lpa", "skills_required")
     demand = (
-        own_skills(first_copies.withColumn("posted", posting_date()))
+        own_skills(needed.dropDuplicates(["digest"]))
         .groupBy("skill")
         .agg(
             F.count("*").alias("mentions"),

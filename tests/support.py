@@ -1,5 +1,6 @@
 """Helpers for building small tables and for comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payatlas.schemas import TABLE_TYPES, table_schema
+from payatlas.schemas import EXPORT_TYPES, TABLE_TYPES, table_schema
 
 TYPICAL_POSTING = {
     "job_title": "Analyst",
@@ -47,8 +48,16 @@ def table(spark: SparkSession, name: str, *rows: dict | Sequence) -> DataFrame:
 
 def postings(spark: SparkSession, *changes: dict) -> DataFrame:
     """Raw postings with ids from 1, each differing from the typical one by its changes."""
-    rows = ({"job_id": at, **TYPICAL_POSTING, **change} for at, change in enumerate(changes, 1))
-    return table(spark, "raw_postings", *rows)
+    return table(spark, "raw_postings", *_posting_rows(changes))
+
+
+def write_export(path: Path, *changes: dict) -> None:
+    """Write a CSV export whose postings each differ from the typical one by their changes."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(EXPORT_TYPES))
+        writer.writerow({name: name.upper() for name in EXPORT_TYPES})
+        writer.writerows(_posting_rows(changes))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -85,6 +94,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert row == wanted or all(map(_close, row, wanted)), f"{row} is not {wanted}"
 
 
+def _posting_rows(changes: Iterable[dict]) -> list[dict]:
+    return [{"job_id": at, **TYPICAL_POSTING, **change} for at, change in enumerate(changes, 1)]
+
+
 def _columns(rows: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in rows.schema]
 
