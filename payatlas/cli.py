@@ -12,7 +12,7 @@ from payatlas.models.archetypes import city_profiles
 from payatlas.models.salary import SalaryModel
 from payatlas.operators.estimates import salary_estimates
 from payatlas.operators.filters import filter_postings
-from payatlas.operators.recommendations import CityRecommender, describe_recommendations
+from payatlas.operators.recommendations import CityRecommender
 from payatlas.operators.trends import market_trend
 from payatlas.plans.analysis import run_analysis
 from payatlas.plans.dashboard import write_snapshot
@@ -121,8 +121,8 @@ def estimate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer all city requests with a stored model and stored archetypes."""
     profiles = city_profiles(open_tables(spark, args.warehouse).read(CITY_CLUSTERS))
-    best = _recommender(spark, args).recommend(Market(spark, args.data).table("city_requests"))
-    return describe_recommendations(best, profiles)
+    requests = Market(spark, args.data).table("city_requests")
+    return _recommender(spark, args).recommend(requests, profiles)
 
 
 def deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -13,7 +13,11 @@ WHITESPACE = (
 
 def strip_whitespace(text: Column | str) -> Column:
     """Remove all outer white space. Spark's `trim` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    trimmed = F.trim(text)
+    # The general trim is slow, and unnecessary once both ends are printable ASCII.
+    first, last = (F.substring(trimmed.cast("binary"), end, 1) for end in (1, -1))
+    is_clean = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(is_clean, trimmed).otherwise(F.btrim(trimmed, F.lit(WHITESPACE)))
 
 
 def employer_name(company: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.money import comparable, exact_mean
-from payatlas.models.kmeans import fit_kmeans
+from payatlas.models.kmeans import fit_kmeans, sweep
 from payatlas.models.scaling import Scaler
 from payatlas.operators.costs import COST_DEFAULTS
 from payatlas.operators.ranking import number_rows, top_k
@@ -45,7 +45,7 @@ def city_clusters(mart: DataFrame, seed: int = 42, restarts: int = 10) -> DataFr
     Raises `TooFewPointsError` for fewer than four distinct rows with all features.
     """
     mart, k = materialize(mart), len(ARCHETYPES)
-    clustered = fit_kmeans(mart, CITY_FEATURES, [k], seed, restarts)[k].assign(mart)
+    clustered = fit_kmeans(mart, CITY_FEATURES, k, seed=seed, restarts=restarts).assign(mart)
     means = cluster_means(clustered).collect()
     names = name_archetypes({row.cluster_id: (row.mean_salary, row.mean_expenses) for row in means})
     archetype = F.get(F.lit([names.get(cluster) for cluster in range(k)]), F.col("cluster_id"))
@@ -107,9 +107,11 @@ def cluster_count_sweep(mart: DataFrame, counts: Sequence[int] = range(2, 9)) ->
             "squared_distance",
             F.lit(clustering.cost).alias("total_cost"),
         )
-        for k, clustering in fit_kmeans(mart, CITY_FEATURES, counts).items()
+        for k, clustering in sweep(mart, CITY_FEATURES, counts).items()
     )
-    return functools.reduce(DataFrame.unionByName, splits)
+    figures = "0 AS cluster_id", "0d AS squared_distance", "0d AS total_cost"
+    no_split = mart.limit(0).selectExpr("0 AS k", *CITY_KEY, *figures)
+    return functools.reduce(DataFrame.unionByName, splits, no_split)
 
 
 def city_profiles(clusters: DataFrame) -> DataFrame:

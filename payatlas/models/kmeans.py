@@ -1,15 +1,16 @@
 """k-means on standard scores, with all restarts and values of k sharing each pass over the data.
 
 MLlib's `KMeans` has neither restarts nor chosen start centres, and best-of-ten as ten fits reads
-the data ten times as often. Here one aggregation moves the centres of every unfinished start.
+the data ten times as often. Here one aggregation evaluates any number of sets of centres.
 Only centres and a fixed-size summary for seeding are ever collected.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.literals import constant
@@ -27,114 +28,127 @@ class TooFewPointsError(ValueError):
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres in standard scores, their row counts, and the summed squared distance to them."""
+    """Rows assigned to `centres`: each cluster's mean and size, and the summed squared distance.
+
+    Points are in standard scores. The mean of an empty cluster is its centre.
+    """
 
     scaler: Scaler
     centres: np.ndarray
+    means: np.ndarray
     sizes: np.ndarray
     cost: float
 
+    @property
+    def drift(self) -> float:
+        """The most that the next iteration would move a centre along any axis."""
+        return np.abs(self.means - self.centres).max()
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the nearest `cluster_id` and its `squared_distance`; null if a feature is missing."""
-        centres = constant(self.centres.tolist(), "array<array<double>>")
-        scored = rows.withColumns(dict(zip(_score_names(self.scaler), self.scaler.scores())))
-        placed = _place(scored.withColumn("_centres", centres), self.scaler, len(self.centres))
+        scores = dict(zip(_score_names(self.scaler), self.scaler.scores()))
+        centres = constant(self.centres.ravel().tolist(), "array<double>")
+        scored = rows.withColumns({**scores, "_centres": centres})
+        placed = _place(scored, self.scaler, len(self.centres))
         return placed.select(*rows.columns, "cluster_id", "squared_distance")
 
 
-def fit_kmeans(
+def fit_kmeans(rows: DataFrame, features: Sequence[str], k: int, **options: float) -> Clustering:
+    """Split the rows into `k` clusters, or raise `TooFewPointsError`. See `sweep` for `options`."""
+    clusterings = sweep(rows, features, [k], **options)
+    if not clusterings:
+        raise TooFewPointsError(
+            f"Forming {k} clusters needs at least {k} distinct rows with {', '.join(features)}."
+        )
+    return clusterings[k]
+
+
+def sweep(
     rows: DataFrame,
     features: Sequence[str],
-    cluster_counts: Sequence[int] = (4,),
+    cluster_counts: Sequence[int],
     seed: int = 42,
     restarts: int = 10,
     tolerance: float = STABLE,
 ) -> dict[int, Clustering]:
     """The best of `restarts` clusterings for each count that there are enough distinct rows for.
 
-    `rows` is read several times, so pass a stored or materialized table.
+    The starts are compared on all rows, and the best is refined on all rows. `rows` is read
+    several times, so pass a stored or materialized table.
     """
     scaler = Scaler.fit(rows, features)
-    points, weights = summarize(rows, scaler, seed)
-    feasible = [k for k in cluster_counts if k <= len(points)]
+    summary, weights = summarize(rows, scaler, seed)
+    feasible = [k for k in cluster_counts if k <= len(summary)]
     if not feasible:
-        raise TooFewPointsError(
-            f"Forming {min(cluster_counts)} clusters needs as many distinct rows with "
-            f"{', '.join(features)}, but there are {len(points)}."
-        )
+        return {}
     starts = [
-        seed_centres(points, weights, k, np.random.default_rng([seed, k, restart]))
+        seed_centres(summary, weights, k, np.random.default_rng([seed, k, restart]))
         for k in feasible
         for restart in range(restarts)
     ]
-    distinct_starts = {start.round(9).tobytes(): start for start in starts}
-    results = refine(rows, scaler, list(distinct_starts.values()), tolerance)
-    ranked = sorted(results, key=lambda result: (not result.sizes.all(), round(result.cost, 9)))
-    return {k: next(result for result in ranked if len(result.centres) == k) for k in feasible}
+    points = _points(rows, scaler)
+    trials = _evaluate(points, scaler, starts)
+    trials.sort(key=lambda trial: (not trial.sizes.all(), round(trial.cost / scaler.size, 9)))
+    best = [next(trial for trial in trials if len(trial.centres) == k) for k in feasible]
+    return dict(zip(feasible, _settle(points, best, tolerance)))
 
 
 def refine(
-    rows: DataFrame,
-    scaler: Scaler,
-    starts: Sequence[np.ndarray],
-    tolerance: float = STABLE,
-    max_iterations: int = MAX_ITERATIONS,
-) -> list[Clustering]:
-    """Run Lloyd's algorithm from each start until no coordinate moves more than `tolerance`.
+    rows: DataFrame, features: Sequence[str], centres: np.ndarray, tolerance: float = STABLE
+) -> Clustering:
+    """Run Lloyd's algorithm from `centres`, given in standard scores.
 
-    Ties go to the first centre, and a centre without rows stays where it is. Each result holds the
-    centres of its last assignment.
+    Ties go to the first centre, and a centre without rows stays where it is.
     """
-    names = _score_names(scaler)
-    points = scaler.transform(rows, names).select(*names).persist()
-    moving, results = dict(enumerate(starts)), {}
+    scaler = Scaler.fit(rows, features)
+    points = _points(rows, scaler)
+    return _settle(points, _evaluate(points, scaler, [centres]), tolerance)[0]
+
+
+def _settle(points: DataFrame, clusterings: list[Clustering], tolerance: float) -> list[Clustering]:
+    """Move centres to their means until none drifts by more than `tolerance`."""
+    latest = dict(enumerate(clusterings))
+    points.persist()
     try:
-        for _ in range(max_iterations):
-            for start, clusters in _assignment_totals(points, scaler, moving).items():
-                centres = moving.pop(start)
-                means, sizes = centres.copy(), np.zeros(len(centres), dtype=np.int64)
-                for cluster in clusters:
-                    means[cluster.cluster_id] = cluster.mean
-                    sizes[cluster.cluster_id] = cluster.size
-                results[start] = Clustering(scaler, centres, sizes, sum(c.cost for c in clusters))
-                if np.abs(means - centres).max() > tolerance:
-                    moving[start] = means
+        for _ in range(1, MAX_ITERATIONS):
+            moving = {at: state.means for at, state in latest.items() if state.drift > tolerance}
             if not moving:
                 break
+            moved = _evaluate(points, clusterings[0].scaler, list(moving.values()))
+            latest.update(zip(moving, moved))
     finally:
         points.unpersist()
-    return [results[start] for start in range(len(starts))]
+    return list(latest.values())
 
 
-def _assignment_totals(
-    points: DataFrame, scaler: Scaler, centres: dict[int, np.ndarray]
-) -> dict[int, list[Row]]:
-    """One pass: the size, mean and cost of every non-empty cluster of every start."""
-    starts = constant(
-        [{"start": start, "_centres": value.tolist()} for start, value in centres.items()],
-        "array<struct<start: int, _centres: array<array<double>>>>",
-    )
-    placed = _place(points.select("*", F.inline(starts)), scaler, max(map(len, centres.values())))
-    totals = placed.groupBy("start", "cluster_id").agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, _score_names(scaler))).alias("mean"),
-        F.sum("squared_distance").alias("cost"),
-    )
-    by_start = {start: [] for start in centres}
-    for cluster in totals.collect():
-        by_start[cluster.start].append(cluster)
-    return by_start
+def _evaluate(points: DataFrame, scaler: Scaler, starts: list[np.ndarray]) -> list[Clustering]:
+    """Assign the points to each set of centres, all in one pass."""
+    packed = constant([centres.ravel().tolist() for centres in starts], "array<array<double>>")
+    tried = points.select("*", F.posexplode(packed).alias("start", "_centres"))
+    averages = ", ".join(f"avg({name})" for name in points.columns)
+    totals = F.expr(f"struct(array({averages}), count(*), sum(squared_distance))")
+    placed = _place(tried, scaler, max(map(len, starts)))
+
+    means = [centres.copy() for centres in starts]
+    sizes = [np.zeros(len(centres), dtype=np.int64) for centres in starts]
+    costs = [np.zeros(len(centres)) for centres in starts]
+    for start, cluster, figures in placed.groupBy("start", "cluster_id").agg(totals).collect():
+        means[start][cluster], sizes[start][cluster], costs[start][cluster] = figures
+    results = zip(starts, means, sizes, map(math.fsum, costs))
+    return [Clustering(scaler, *result) for result in results]
 
 
 def _place(points: DataFrame, scaler: Scaler, k: int) -> DataFrame:
-    """Find the nearest of a row's up to `k` `_centres`.
+    """Find the nearest of a row's up to `k` `_centres`, which lie end to end in one array.
 
     The distances are spelled out because array lambdas would not be compiled.
     """
+    names = _score_names(scaler)
 
     def distance(centre: int) -> str:
-        axes = enumerate(_score_names(scaler))
-        return " + ".join(f"pow({name} - get(_centres, {centre})[{at}], 2)" for at, name in axes)
+        axes = enumerate(names, start=centre * len(names))
+        gaps = (f"({name} - get(_centres, {at}))" for at, name in axes)
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     distances = f"array({', '.join(map(distance, range(k)))}) AS _distances"
     return points.selectExpr("*", distances).selectExpr(
@@ -144,5 +158,10 @@ def _place(points: DataFrame, scaler: Scaler, k: int) -> DataFrame:
     )
 
 
+def _points(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    names = _score_names(scaler)
+    return scaler.transform(rows, names).select(*names)
+
+
 def _score_names(scaler: Scaler) -> list[str]:
     return [f"_score_{axis}" for axis in range(len(scaler.features))]

@@ -8,7 +8,6 @@ from payatlas.functions.money import exact_mean
 from payatlas.functions.text import employer_name
 from payatlas.models.archetypes import ARCHETYPES, QUADRANTS
 from payatlas.models.kmeans import fit_kmeans, refine
-from payatlas.models.scaling import Scaler
 from payatlas.operators.costs import with_expenses
 from payatlas.operators.tallies import mean_salary, tally
 from payatlas.sources.storage import materialize
@@ -37,7 +36,7 @@ def employer_clusters(
         )
     )
     features = materialize(employers.withColumn("log_postings", F.log1p("postings")))
-    clustering = fit_kmeans(features, EMPLOYER_FEATURES, [k], tolerance=tolerance)[k]
+    clustering = fit_kmeans(features, EMPLOYER_FEATURES, k, tolerance=tolerance)
     return clustering.assign(features).select(*employers.columns, "cluster_id")
 
 
@@ -56,6 +55,6 @@ def role_market_archetypes(
     markets = materialize(priced.dropna(subset="expenses"))
 
     corners = np.where(list(QUADRANTS), 1.0, -1.0)
-    [clustering] = refine(markets, Scaler.fit(markets, ("avg_salary", "expenses")), [corners])
+    clustering = refine(markets, ("avg_salary", "expenses"), corners)
     archetype = F.get(F.lit(list(ARCHETYPES)), F.col("cluster_id"))
     return clustering.assign(markets).select(*markets.columns, archetype.alias("archetype"))

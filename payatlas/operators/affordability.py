@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from payatlas.functions.money import comparable, difference, round_half_up
 from payatlas.operators.costs import with_expenses
-from payatlas.operators.locations import EmployerLocations, resolve_remote_cities
+from payatlas.operators.locations import EmployerLocations, placed_tallies
 from payatlas.operators.ranking import top_k
-from payatlas.operators.tallies import mean_salary, tally
+from payatlas.operators.tallies import mean_salary, roll_up
 
 
 def title_city_incomes(
     postings: DataFrame, costs: DataFrame, locations: EmployerLocations
 ) -> DataFrame:
     """Pay, expenses and what is left per title and city, with remote jobs at their employers."""
-    placed = resolve_remote_cities(postings.dropna(subset="job_title"), locations)
-    pay = tally(placed, "job_title", "city").select(
+    placed = placed_tallies(postings.dropna(subset="job_title"), locations, "job_title")
+    pay = roll_up(placed, "job_title", "city").select(
         "job_title", "city", "postings", mean_salary().alias("avg_salary")
     )
     income = difference(F.col("avg_salary"), F.col("expenses"))

@@ -11,8 +11,8 @@ from payatlas.operators.costs import (
     posted_city_costs,
     purchasing_power,
 )
-from payatlas.operators.filters import tally_by_filter
-from payatlas.operators.locations import EmployerLocations, geocode_cities, resolve_remote_cities
+from payatlas.operators.filters import FILTER_FIELDS, roll_up_by_filter
+from payatlas.operators.locations import EmployerLocations, geocode_cities, placed_tallies
 from payatlas.operators.tallies import mean_rating, mean_salary, tally
 from payatlas.schemas import CITY_KEY
 
@@ -77,7 +77,8 @@ def filtered_cities(
 
     Postings without a tier are still present, because the headline figures count them.
     """
-    tallies = tally_by_filter(resolve_remote_cities(postings, locations), filter_sets, *CITY_KEY)
+    placed = placed_tallies(postings, locations, "location_tier", *FILTER_FIELDS)
+    tallies = roll_up_by_filter(placed, filter_sets, *CITY_KEY)
     return with_geo_figures(tallies, posted_city_costs(costs, postings))
 
 

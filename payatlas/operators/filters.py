@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payatlas.functions.literals import constant
-from payatlas.operators.tallies import roll_up, tally
+from payatlas.operators.tallies import as_tallies, roll_up
 
 # The posting column that each list of a filter set applies to.
 FILTER_LISTS = {"job_title": "titles", "experience_level": "levels", "work_mode": "modes"}
@@ -91,14 +91,19 @@ def merge_equivalent_titles(rows: DataFrame, filter_sets: DataFrame) -> DataFram
     return merged.withColumnRenamed("_stand_in", "job_title")
 
 
-def tally_by_filter(postings: DataFrame, filter_sets: DataFrame, *keys: str) -> DataFrame:
-    """Tallies per `filter_id` and `keys`, from one pass over the postings for all filter sets."""
+def roll_up_by_filter(tallies: DataFrame, filter_sets: DataFrame, *keys: str) -> DataFrame:
+    """Add tallies up per `filter_id` and `keys`, in one pass for all filter sets."""
     if "job_title" not in keys:
-        postings = merge_equivalent_titles(postings, filter_sets)
-    cells = tally(postings, *dict.fromkeys(FILTER_FIELDS + keys))
+        tallies = merge_equivalent_titles(tallies, filter_sets)
+    cells = roll_up(tallies, *dict.fromkeys(FILTER_FIELDS + keys))
     return roll_up(match_filters(cells, filter_sets), "filter_id", *keys)
 
 
+def tally_by_filter(postings: DataFrame, filter_sets: DataFrame, *keys: str) -> DataFrame:
+    """Tally the postings per `filter_id` and `keys`."""
+    return roll_up_by_filter(as_tallies(postings), filter_sets, *keys)
+
+
 def with_unfiltered(filter_sets: DataFrame) -> DataFrame:
     """Add a set with a null `filter_id` that passes everything."""
     return filter_sets.unionByName(filter_set(filter_sets.sparkSession, filter_id=None))

@@ -6,7 +6,7 @@ with its threshold, and beyond it shuffles them and splits skewed partitions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.sources.storage import materialize
@@ -22,9 +22,9 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     Spark sizes an aggregate by its input, so it would shuffle the large side of a join before it
     finds out that the aggregate is tiny.
     """
-    measured = Observation()
-    lookup = materialize(lookup.observe(measured, F.sum(_row_bytes(lookup)).alias("bytes")))
-    return F.broadcast(lookup) if (measured.get["bytes"] or 0) <= max_bytes else lookup
+    lookup = materialize(lookup)
+    [(size,)] = lookup.select(F.sum(_row_bytes(lookup))).collect()
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
 
 
 def join_null_safe(
@@ -42,8 +42,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions by bytes, and would leave such work to a single task.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    # Spark would skip a request for the usual number right after a shuffle on the same keys.
+    if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks += 1
+    return rows.repartition(tasks, *keys)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from payatlas.functions.money import comparable
 from payatlas.operators.costs import posted_city_costs
 from payatlas.operators.economics import with_geo_figures, with_mart_figures
 from payatlas.operators.filters import FILTER_FIELDS
-from payatlas.operators.locations import EmployerLocations, resolve_remote_cities
+from payatlas.operators.locations import EmployerLocations, placed_tallies
 from payatlas.operators.tallies import pooled_salary, roll_up, tally
 from payatlas.schemas import CITY_KEY
 
@@ -49,7 +49,8 @@ def kpis_for_all_selections(
     A posting that lacks a field counts only under "all" for that field, so this is not a plain
     cube, where it would also form a null group of its own.
     """
-    cells = tally(resolve_remote_cities(postings, locations), *FILTER_FIELDS, *CITY_KEY)
+    placed = placed_tallies(postings, locations, "location_tier", *FILTER_FIELDS)
+    cells = roll_up(placed, *FILTER_FIELDS, *CITY_KEY)
     for field in FILTER_FIELDS:
         cells = cells.withColumn(field, F.explode(F.array_distinct(F.array(field, F.lit(None)))))
     tallies = roll_up(cells, *FILTER_FIELDS, *CITY_KEY)

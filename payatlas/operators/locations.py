@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.text import codepoint_bucket, strip_whitespace
+from payatlas.operators.tallies import MEASURES, as_tallies, roll_up
 from payatlas.schemas import REMOTE
 
 
@@ -49,14 +50,31 @@ def resolve_remote_cities(postings: DataFrame, locations: EmployerLocations) ->
     """Move postings whose city is `Remote` or missing to their employer's city.
 
     The original city is kept as `posted_city`. The tier stays, and the work mode plays no role.
-    Only the remote rows meet the headquarters table, which may be too large to broadcast.
+    Only the remote rows meet the headquarters table, which may be too large to broadcast; in that
+    case adaptive execution splits the rows of a hot employer.
     """
-    posted = postings.withColumn("posted_city", F.col("city"))
-    local = posted.where(F.col("city") != REMOTE).withColumn("resolved_by", F.lit("posting"))
-    remote = posted.where((F.col("city") == REMOTE) | F.col("city").isNull())
+    local, remote = _local_and_remote(postings)
+    local = local.withColumn("resolved_by", F.lit("posting"))
     return local.unionByName(with_company_city(remote, locations))
 
 
+def placed_tallies(postings: DataFrame, locations: EmployerLocations, *keys: str) -> DataFrame:
+    """`resolve_remote_cities` for aggregates: partial tallies by `city`, `posted_city` and `keys`.
+
+    Remote postings are tallied before the lookup, so even the largest agency joins as a few rows.
+    """
+    local, remote = _local_and_remote(as_tallies(postings))
+    placed = with_company_city(roll_up(remote, "company", "posted_city", *keys), locations)
+    columns = ("city", "posted_city", *keys, *MEASURES)
+    return local.selectExpr(*columns).union(placed.selectExpr(*columns))
+
+
 def geocode_cities(rows: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Add `lat` and `lon`, and drop the rows whose city lacks either."""
     return rows.join(coordinates.dropna(subset=["lat", "lon"]), "city")
+
+
+def _local_and_remote(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    city = F.col("city")
+    posted = postings.withColumn("posted_city", city)
+    return posted.where(city != REMOTE), posted.where((city == REMOTE) | city.isNull())

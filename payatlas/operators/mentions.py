@@ -5,6 +5,8 @@ skills and p postings has t * p mentions. Ids take one of two routes, both exact
 
 * Ordinary ids are joined while their skills are still lists, which shuffles one row per posting.
 * Crowded ids are counted on both sides first, and the counts are multiplied in a salted join.
+
+`lists` is any table with `job_id` and `skills_required`, usually the raw postings.
 """
 
 from typing import NamedTuple
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payatlas.functions.money import to_units
 from payatlas.operators.joins import broadcast_if_small, spread
-from payatlas.operators.staging import explode_tokens, own_skills
+from payatlas.operators.staging import SKILL_TOKENS, explode_skills, own_skills
 from payatlas.operators.tallies import sums
 
 FACT_COLUMNS = ("skill", "salary_lpa", "city", "experience_level", "work_mode", "job_title")
@@ -34,9 +36,9 @@ class _Route(NamedTuple):
 def skill_facts(lists: DataFrame, postings: DataFrame) -> DataFrame:
     """One row per mention, with the salary, city, level, mode and title of its posting."""
     ordinary, crowded = _routes(lists, postings)
-    facts = explode_tokens(ordinary.lists.join(ordinary.postings, "job_id"))
+    facts = explode_skills(ordinary.lists.join(ordinary.postings, "job_id"))
     if crowded:
-        facts = facts.unionByName(_salted_join(explode_tokens(crowded.lists), crowded.postings))
+        facts = facts.unionByName(_salted_join(explode_skills(crowded.lists), crowded.postings))
     return facts.select(*FACT_COLUMNS)
 
 
@@ -52,9 +54,9 @@ def tally_mentions(lists: DataFrame, postings: DataFrame, *keys: str) -> DataFra
         {"mentions": F.lit(1).cast("bigint"), "salary_units": to_units(F.col("salary_lpa"))}
     )
     ordinary, crowded = _routes(lists, weighted.select("job_id", *keys, *MENTION_MEASURES))
-    pairs = explode_tokens(ordinary.lists.join(ordinary.postings, "job_id"))
+    pairs = explode_skills(ordinary.lists.join(ordinary.postings, "job_id"))
     if crowded:
-        listed = explode_tokens(crowded.lists).groupBy("job_id", "skill").count()
+        listed = explode_skills(crowded.lists).groupBy("job_id", "skill").count()
         posted = crowded.postings.groupBy("job_id", *keys).agg(*measures)
         products = {name: F.col(name) * F.col("count") for name in MENTION_MEASURES}
         pairs = pairs.unionByName(_salted_join(listed, posted).withColumns(products).drop("count"))
@@ -63,9 +65,8 @@ def tally_mentions(lists: DataFrame, postings: DataFrame, *keys: str) -> DataFra
 
 def mentions_per_title(lists: DataFrame, postings: DataFrame) -> DataFrame:
     """The number of `mentions` of each job title that has any. Only list lengths are shuffled."""
-    listed = (
-        lists.dropna().groupBy("job_id").agg(F.sum(F.array_size("tokens")).alias("listed_skills"))
-    )
+    length = F.array_size(F.expr(SKILL_TOKENS))
+    listed = lists.groupBy("job_id").agg(F.sum(length).alias("listed_skills")).dropna()
     posted = postings.dropna(subset="job_title").groupBy("job_id", "job_title").count()
     mentions = F.sum(F.col("listed_skills") * F.col("count"))
     return posted.join(listed, "job_id").groupBy("job_title").agg(mentions.alias("mentions"))
@@ -76,6 +77,7 @@ def _routes(lists: DataFrame, postings: DataFrame) -> tuple[_Route, _Route | Non
 
     The probe only chooses the route of an id. Every row takes exactly one of the two.
     """
+    lists = lists.select("job_id", "skills_required")
     hits = postings.select("job_id").dropna().sample(_PROBE_SHARE, seed=0).groupBy("job_id").count()
     crowded_ids = hits.where(F.col("count") >= _PROBE_HITS).select("job_id")
     if crowded_ids.isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payatlas.functions.money import exact_mean, mean_of_units, percent_difference
 from payatlas.functions.text import employer_name
 from payatlas.operators.joins import broadcast_if_small, join_null_safe
-from payatlas.operators.locations import EmployerLocations, resolve_remote_cities
+from payatlas.operators.locations import EmployerLocations, placed_tallies
 from payatlas.operators.tallies import mean_salary, tally
 from payatlas.schemas import REMOTE
 
@@ -32,20 +32,20 @@ def employer_pay_premium(postings: DataFrame, min_postings: int = 5) -> DataFram
 
 def remote_pay_gap(postings: DataFrame, locations: EmployerLocations) -> DataFrame:
     """Per city and level, the pay of its employers' remote jobs against that of its local jobs."""
-    placed = resolve_remote_cities(postings.dropna(subset="experience_level"), locations)
-    kind = F.when(F.col("posted_city") == REMOTE, "remote").otherwise("local")
-    tallies = tally(placed, "city", "experience_level", kind.alias("kind"))
-
-    def total(measure: str, of_kind: str) -> Column:
-        return F.sum(F.when(F.col("kind") == of_kind, F.col(measure)).otherwise(0))
-
-    def salary(of_kind: str) -> Column:
-        return mean_of_units(total("salary_units", of_kind), total("postings", of_kind))
-
-    return tallies.groupBy("city", "experience_level").agg(
-        total("postings", "remote").alias("remote_jobs"),
-        total("postings", "local").alias("local_jobs"),
-        salary("remote").alias("remote_salary"),
-        salary("local").alias("local_salary"),
-        percent_difference(salary("remote"), salary("local")).alias("gap_pct"),
+    levelled = postings.dropna(subset="experience_level")
+    is_remote = F.col("posted_city") == REMOTE
+
+    def figures(counted: Column) -> tuple[Column, Column]:
+        jobs = F.sum(F.when(counted, F.col("postings")).otherwise(0))
+        return jobs, mean_of_units(F.sum(F.when(counted, F.col("salary_units"))), jobs)
+
+    remote_jobs, remote_salary = figures(is_remote)
+    local_jobs, local_salary = figures(~is_remote)
+    placed = placed_tallies(levelled, locations, "experience_level")
+    return placed.groupBy("city", "experience_level").agg(
+        remote_jobs.alias("remote_jobs"),
+        local_jobs.alias("local_jobs"),
+        remote_salary.alias("remote_salary"),
+        local_salary.alias("local_salary"),
+        percent_difference(remote_salary, local_salary).alias("gap_pct"),
     )

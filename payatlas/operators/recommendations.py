@@ -93,14 +93,24 @@ class CityRecommender:
         asked = spread(distinct_requests(requests, *_QUESTION), "request_id")
         return self._score(asked, requests).select("request_id", "city", *_FIGURES)
 
-    def recommend(self, requests: DataFrame, k: int = 3) -> DataFrame:
-        """The `k` best cities of every request, ranked, beside the request's own columns."""
+    def recommend(
+        self, requests: DataFrame, profiles: DataFrame | None = None, k: int = 3
+    ) -> DataFrame:
+        """The `k` best cities of every request, with their rank, figures and scores.
+
+        With city `profiles`, each also gets its tier and archetype, its salary fit and a verdict.
+        """
         asked = requests.select(*_QUESTION).distinct()
         questions = materialize(asked.withColumn("question", F.monotonically_increasing_id()))
         scored = self._score(spread(questions, "question"), questions)
         best = top_k(scored, ["question"], [F.desc("match_score"), "city"], k)
-        answers = join_null_safe(distinct_requests(requests, *_QUESTION), best, _QUESTION)
-        return answers.select("request_id", *_QUESTION, "rank", "city", "numbeo_index", *_FIGURES)
+        if profiles is None:
+            answers = best.select(*_QUESTION, "rank", "city", *_FIGURES)
+        else:
+            answers = _described(best, profiles)
+        lookup = broadcast_if_small(answers)
+        answered = join_null_safe(distinct_requests(requests, *_QUESTION), lookup, _QUESTION)
+        return answered.drop(*_QUESTION)
 
     def _candidates(self, requests: DataFrame) -> DataFrame:
         # Nine places hide the order of summation, so that equal pay stays a tie.
@@ -142,13 +152,12 @@ class CityRecommender:
         )
 
 
-def describe_recommendations(recommended: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each city's tier and archetype, how its pay fits the target, and a one-line verdict."""
+def _described(recommended: DataFrame, profiles: DataFrame) -> DataFrame:
     described = profiles.select("city", F.col("location_tier").alias("tier"), "archetype")
     fit = salary_fit(F.col("predicted_salary"), F.col("expected_salary"))
     rows = recommended.join(described, "city", "left").fillna(PROFILE_DEFAULTS)
     return rows.withColumn("salary_fit", fit).select(
-        "request_id",
+        *_QUESTION,
         "rank",
         "city",
         "tier",

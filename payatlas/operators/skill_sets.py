@@ -27,7 +27,7 @@ def skill_pair_salaries(raw: DataFrame, min_postings: int = 5) -> DataFrame:
     """The pairs that `min_postings` have together, with their pay and that of each skill alone."""
     baskets = _baskets(raw)
     singles = broadcast_if_small(_frequent(_extend(baskets), min_postings))
-    pairs = _frequent(_extend(_frequent_starts(baskets, singles)), min_postings).select(
+    pairs = _frequent_pairs(baskets, singles, min_postings).select(
         F.substring_index("skills", ",", 1).alias("skill_a"),
         F.substring_index("skills", ",", -1).alias("skill_b"),
         "postings",
@@ -54,15 +54,13 @@ def frequent_skill_sets(
     needed = max(min_postings, math.ceil(Fraction(str(min_support)) * total))
 
     singles = broadcast_if_small(_frequent(_extend(baskets), needed))
-    candidates = _extend(_frequent_starts(baskets, singles))
-    found = frequent = broadcast_if_small(_frequent(candidates, needed))
+    found = frequent = broadcast_if_small(_frequent_pairs(baskets, singles, needed))
     for size in itertools.count(2):
         # A larger frequent set would have more than `size` frequent subsets of this size.
         if len(frequent.take(size + 1)) <= size:
             break
-        growing = candidates.join(frequent, "skills", "left_semi").where(F.array_size("rest") > 0)
-        candidates = _extend(materialize(growing))
-        frequent = broadcast_if_small(_frequent(candidates, needed))
+        occurrences = _occurrences(baskets.where(F.array_size("rest") > size), frequent, size)
+        frequent = broadcast_if_small(_frequent(_extend(occurrences, singles), needed))
         found = found.unionByName(frequent)
     return found.select(
         "skills",
@@ -77,6 +75,7 @@ def _baskets(raw: DataFrame) -> DataFrame:
     """Each distinct skill list as an occurrence of the empty set, with all skills in `rest`."""
     names = F.array_remove(F.transform(F.expr(SKILL_TOKENS), strip_whitespace), "")
     baskets = tally(usable_rows(raw), "skills_required").select(
+        F.monotonically_increasing_id().alias("list_id"),
         F.lit(None).cast("string").alias("skills"),
         F.sort_array(F.array_distinct(names)).alias("rest"),
         *_MEASURES,
@@ -84,14 +83,16 @@ def _baskets(raw: DataFrame) -> DataFrame:
     return materialize(baskets)
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Grow each occurrence by each of its remaining skills. A set is its comma-joined names."""
-    steps = occurrences.select("*", F.posexplode("rest").alias("at", "skill"))
-    return steps.select(
-        F.concat_ws(",", "skills", "skill").alias("skills"),
-        F.slice("rest", F.col("at") + 2, F.array_size("rest")).alias("rest"),
-        *_MEASURES,
-    )
+def _extend(occurrences: DataFrame, singles: DataFrame | None = None) -> DataFrame:
+    """Grow each occurrence by each of its remaining skills, or by those that are in `singles`.
+
+    A set is written as its sorted names, joined by commas.
+    """
+    steps = occurrences.selectExpr("*", "posexplode(rest) AS (at, skill)")
+    if singles is not None:
+        steps = steps.join(singles.selectExpr("skills AS skill"), "skill", "left_semi")
+    grown = "concat_ws(',', skills, skill) AS skills", "slice(rest, at + 2, size(rest)) AS rest"
+    return steps.selectExpr(*grown, *_MEASURES)
 
 
 def _frequent(occurrences: DataFrame, needed: int) -> DataFrame:
@@ -99,22 +100,31 @@ def _frequent(occurrences: DataFrame, needed: int) -> DataFrame:
     return totals.where(F.col("postings") >= needed)
 
 
-def _frequent_starts(baskets: DataFrame, singles: DataFrame) -> DataFrame:
-    """The occurrences of the frequent single skills, ready to be grown into pairs.
+def _frequent_pairs(baskets: DataFrame, singles: DataFrame, needed: int) -> DataFrame:
+    """Count the pairs of frequent skills.
 
     Pairing is quadratic in the length of a list. Long lists therefore lose their rare skills
     first, and are dealt over the cluster by the first skill of the pair.
     """
     is_long = F.array_size("rest") > _LONG_LIST
-    short = _extend(baskets.where(~is_long)).join(singles, "skills", "left_semi")
-
-    long_lists = baskets.where(is_long).withColumn("list_id", F.monotonically_increasing_id())
     pruned = (
-        materialize(long_lists)
+        baskets.where(is_long)
         .select("list_id", F.explode("rest").alias("skills"), *_MEASURES)
         .join(singles, "skills", "left_semi")
         .groupBy("list_id", *_MEASURES)
         .agg(F.sort_array(F.collect_list("skills")).alias("rest"))
         .withColumn("skills", F.lit(None).cast("string"))
     )
-    return short.unionByName(spread(_extend(pruned), "skills", "rest"))
+    long_starts = spread(_extend(pruned), "skills", "rest")
+    starts = _extend(baskets.where(~is_long), singles).unionByName(long_starts)
+    return _frequent(_extend(starts, singles), needed)
+
+
+def _occurrences(baskets: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """Where `sets` of one size occur. Only their own prefixes are followed through a list."""
+    prefix = f"transform(sequence(1, {size}), n -> substring_index(skills, ',', n))"
+    prefixes = sets.selectExpr(f"explode({prefix}) AS skills")
+    occurrences = baskets
+    for _ in range(size):
+        occurrences = _extend(occurrences).join(prefixes, "skills", "left_semi")
+    return occurrences

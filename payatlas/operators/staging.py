@@ -28,25 +28,20 @@ def stage_postings(raw: DataFrame) -> DataFrame:
     return usable_rows(raw).select(*POSTING_TYPES)
 
 
-def skill_lists(raw: DataFrame) -> DataFrame:
-    """The `job_id` of every raw row, and its skill list split at commas into `tokens`."""
-    return raw.select("job_id", F.expr(SKILL_TOKENS).alias("tokens"))
-
-
-def as_skill_lists(skills: DataFrame) -> DataFrame:
-    """Rows of `stage_skills` in the shape of `skill_lists`, as lists of one."""
-    return skills.select("job_id", F.array("skill").alias("tokens"))
-
-
-def explode_tokens(rows: DataFrame) -> DataFrame:
-    """Replace `tokens` by one row per `skill`, trimmed of spaces. Empty and repeated ones stay."""
-    exploded = rows.withColumn("skill", F.explode("tokens")).drop("tokens")
+def explode_skills(rows: DataFrame) -> DataFrame:
+    """Each row once per listed `skill`, trimmed of spaces. Empty and repeated skills stay."""
+    exploded = rows.selectExpr("* EXCEPT (skills_required)", f"explode({SKILL_TOKENS}) AS skill")
     return exploded.withColumn("skill", F.trim("skill"))
 
 
 def stage_skills(raw: DataFrame) -> DataFrame:
     """One (job_id, skill) row per listed skill, also for rows that `stage_postings` drops."""
-    return explode_tokens(skill_lists(raw))
+    return explode_skills(raw.select("job_id", "skills_required"))
+
+
+def as_skill_lists(skills: DataFrame) -> DataFrame:
+    """Rows of `stage_skills` as raw lists of one. The added space keeps an empty skill listed."""
+    return skills.select("job_id", F.concat("skill", F.lit(" ")).alias("skills_required"))
 
 
 def own_skills(raw: DataFrame) -> DataFrame:

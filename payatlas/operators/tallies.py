@@ -15,15 +15,22 @@ from payatlas.functions.money import mean_of_units, to_units
 MEASURES = ("postings", "jobs", "salary_units", "rated", "rating_units")
 
 
+def as_tallies(postings: DataFrame) -> DataFrame:
+    """Add the `MEASURES` to each posting, as a tally of one."""
+    return postings.withColumns(
+        {
+            "postings": F.expr("1L"),
+            "jobs": F.expr("bigint(job_id IS NOT NULL)"),
+            "salary_units": to_units(F.col("salary_lpa")),
+            "rated": F.expr("bigint(company_rating IS NOT NULL)"),
+            "rating_units": to_units(F.col("company_rating")),
+        }
+    )
+
+
 def tally(postings: DataFrame, *keys: Column | str) -> DataFrame:
     """The `MEASURES` of each group of postings."""
-    return postings.groupBy(*keys).agg(
-        F.count("*").alias("postings"),
-        F.count("job_id").alias("jobs"),
-        F.sum(to_units(F.col("salary_lpa"))).alias("salary_units"),
-        F.count("company_rating").alias("rated"),
-        F.sum(to_units(F.col("company_rating"))).alias("rating_units"),
-    )
+    return roll_up(as_tallies(postings), *keys)
 
 
 def sums(*measures: str) -> list[Column]:

@@ -15,10 +15,10 @@ from payatlas.functions.dates import (
     quarter_number,
 )
 from payatlas.functions.money import exact_mean, mean_of_units, percent_difference
-from payatlas.operators.filters import filter_markets, passes, tally_by_filter
-from payatlas.operators.locations import EmployerLocations, resolve_remote_cities
+from payatlas.operators.filters import FILTER_FIELDS, filter_markets, passes, tally_by_filter
+from payatlas.operators.locations import EmployerLocations, placed_tallies
 from payatlas.operators.staging import own_skills, usable_rows
-from payatlas.operators.tallies import mean_salary, tally
+from payatlas.operators.tallies import mean_salary, roll_up
 from payatlas.sources.storage import materialize
 
 
@@ -41,11 +41,14 @@ def market_trends(
     A view chooses `cities` and `industries` (none chosen selects nothing), an optional filter
     set, what to `split_by`, and a monthly or quarterly `grain`. Gaps are not filled.
     """
-    view_cities = views.withColumn("city", F.explode(F.array_distinct("cities"))).drop("cities")
+    view_markets = views.select(
+        "*",
+        F.explode(F.array_distinct("cities")).alias("city"),
+        F.explode(F.array_distinct("industries")).alias("industry"),
+    )
     chosen = (
-        resolve_remote_cities(postings, locations)
-        .join(view_cities, "city")
-        .where(F.array_contains("industries", F.col("industry")))
+        placed_tallies(_with_month(postings), locations, "industry", "month", *FILTER_FIELDS)
+        .join(view_markets, ["city", "industry"])
         .join(filter_sets, "filter_id", "left")
         .where(passes("work_mode") & passes("experience_level") & passes("job_title"))
     )
@@ -61,13 +64,14 @@ def market_trend(
     grain: str = "M",
 ) -> DataFrame:
     """`market_trends` for one view that is given as arguments."""
-    chosen = filter_markets(resolve_remote_cities(postings, locations), cities, industries)
-    return _series(chosen.withColumns({"split_by": F.lit(split_by), "grain": F.lit(grain)}))
+    placed = placed_tallies(_with_month(postings), locations, "industry", "month")
+    view = {"split_by": F.lit(split_by), "grain": F.lit(grain)}
+    return _series(filter_markets(placed, cities, industries).withColumns(view))
 
 
 def city_month_tallies(postings: DataFrame, locations: EmployerLocations) -> DataFrame:
     """Tallies per city and month number, with remote jobs at their employers."""
-    return tally(_with_month(resolve_remote_cities(postings, locations)), "city", "month")
+    return roll_up(placed_tallies(_with_month(postings), locations, "month"), "city", "month")
 
 
 def hiring_growth(postings: DataFrame, locations: EmployerLocations) -> DataFrame:
@@ -130,10 +134,10 @@ def skill_demand_trends(raw: DataFrame) -> DataFrame:
 
 
 def _series(chosen: DataFrame, *keys: str) -> DataFrame:
-    """Tally postings that carry the `split_by` and `grain` of their view."""
+    """Add up tallies that carry their `month`, and the `split_by` and `grain` of their view."""
     split = F.when(F.col("split_by") == "industry", F.col("industry")).otherwise(F.col("city"))
     period = period_number(F.col("month"), F.col("grain")).alias("period")
-    return tally(_with_month(chosen), *keys, "grain", period, split.alias("split_value")).select(
+    return roll_up(chosen, *keys, "grain", period, split.alias("split_value")).select(
         *keys,
         period_label(F.col("period"), F.col("grain")).alias("period"),
         "split_value",

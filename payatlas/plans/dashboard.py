@@ -121,7 +121,7 @@ def _city_datasets(market: Market) -> dict[str, DataFrame]:
 
 def _skill_datasets(market: Market) -> dict[str, DataFrame]:
     postings, filter_sets = market.postings, market.filter_sets
-    tallies = materialize(tally_mentions(market.skill_lists, postings, *FILTER_FIELDS))
+    tallies = materialize(tally_mentions(market.raw, postings, *FILTER_FIELDS))
     stats = skills.filtered_skill_stats(tallies, filter_sets)
     roles = RoleSkills.of(tallies, postings, filter_sets).materialized()
     return {

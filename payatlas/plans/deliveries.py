@@ -11,10 +11,9 @@ from payatlas.functions.dates import posting_date, quarter_label, quarter_number
 from payatlas.functions.money import to_units
 from payatlas.operators.ranking import top_k
 from payatlas.operators.staging import usable_rows
-from payatlas.operators.tallies import mean_salary, sums
+from payatlas.operators.tallies import mean_salary
 from payatlas.schemas import table_schema
 from payatlas.sources.merged_table import MergedTable, folder_name
-from payatlas.sources.storage import materialize
 
 
 class LatestPostings:
@@ -54,7 +53,6 @@ class IndustryTrends:
     """Hiring volume and pay per quarter and industry. A late row corrects its own quarter."""
 
     _KEYS = ("quarter", "industry")
-    _MEASURES = ("postings", "jobs", "salary_units", "late_rows")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
@@ -77,7 +75,7 @@ class IndustryTrends:
                 F.count_if(received > F.col("quarter")).alias("late_rows"),
             )
         )
-        self.table.merge(delivery, materialize(totals), self._add_up)
+        self.table.accumulate(delivery, totals, self._KEYS)
 
     def read(self) -> DataFrame:
         """The trends so far. `late_rows` arrived in a later quarter than they were posted in."""
@@ -89,9 +87,6 @@ class IndustryTrends:
             "late_rows",
         )
 
-    def _add_up(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.unionByName(incoming).groupBy(*self._KEYS).agg(*sums(*self._MEASURES))
-
 
 def _latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The last received row of each id. The other columns break ties, so order never matters."""

@@ -18,7 +18,7 @@ def city_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five hidden gems, five value traps and the five best-paid skills."""
     market = Market(spark, data_dir)
-    pay = skill_pay(tally_mentions(market.skill_lists, market.postings))
+    pay = skill_pay(tally_mentions(market.raw, market.postings))
     return insights.market_insights(market.city_mart, pay)
 
 

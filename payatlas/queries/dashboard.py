@@ -12,14 +12,14 @@ from payatlas.sources.warehouse import Warehouse
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted values of every selector."""
     market = Market(spark, data_dir)
-    titles = mentions_per_title(market.skill_lists, market.postings)
+    titles = mentions_per_title(market.raw, market.postings)
     return selectors.filter_options(market.postings, titles)
 
 
 def default_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job title with the most skill mentions."""
     market = Market(spark, data_dir)
-    return selectors.default_title(mentions_per_title(market.skill_lists, market.postings))
+    return selectors.default_title(mentions_per_title(market.raw, market.postings))
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

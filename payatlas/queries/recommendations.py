@@ -7,7 +7,7 @@ from payatlas.models.archetypes import city_profiles
 from payatlas.models.salary import SalaryModel
 from payatlas.operators import recommendations
 from payatlas.operators.estimates import Scorer, group_mean_scorer
-from payatlas.operators.recommendations import CityRecommender, describe_recommendations
+from payatlas.operators.recommendations import CityRecommender
 from payatlas.plans.concurrency import run_together
 from payatlas.queries.archetypes import city_clusters, median_split_archetypes
 
@@ -15,22 +15,22 @@ from payatlas.queries.archetypes import city_clusters, median_split_archetypes
 def recommend_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best cities for every request by the salary model, each with a verdict."""
     market = Market(spark, data_dir)
-    best, clusters = run_together(
+    recommender, clusters = run_together(
         spark,
-        lambda: _best_cities(market, SalaryModel.fit(market.postings).score),
+        lambda: _recommender(market, SalaryModel.fit(market.postings).score),
         lambda: city_clusters(spark, data_dir),
     )
-    return describe_recommendations(best, city_profiles(clusters))
+    return recommender.recommend(market.table("city_requests"), city_profiles(clusters))
 
 
 def recommend_cities_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best cities for every request without any model, from the postings' mean pay."""
-    best, clusters = run_together(
-        spark,
-        lambda: _best_cities(Market(spark, data_dir)),
-        lambda: median_split_archetypes(spark, data_dir),
+    market = Market(spark, data_dir)
+    recommender, clusters = run_together(
+        spark, lambda: _recommender(market), lambda: median_split_archetypes(spark, data_dir)
     )
-    return describe_recommendations(best, city_profiles(clusters)).drop("verdict")
+    best = recommender.recommend(market.table("city_requests"), city_profiles(clusters))
+    return best.drop("verdict")
 
 
 def city_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,6 @@ def segment_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.segment_job_counts(market.postings, market.filter_sets)
 
 
-def _best_cities(market: Market, scorer: Scorer | None = None) -> DataFrame:
-    return _recommender(market, scorer).recommend(market.table("city_requests"))
-
-
 def _recommender(market: Market, scorer: Scorer | None = None) -> CityRecommender:
     scorer = scorer or group_mean_scorer(market.postings)
     return CityRecommender.of(market.postings, market.filter_sets, market.costs, scorer)

@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payatlas.functions.literals import constant
 from payatlas.schemas import EXPORT_TYPES, ddl, table_schema
 
 # Fields that stand for a missing value, quoted or not.
@@ -44,6 +45,8 @@ _NUMBER_FORMATS = {
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
+# The field in which the parser repeats a line that has too few or too many fields.
+_MISFIT = "_misfit"
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,9 @@ class ExportLines:
         lines = text.select(
             F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
         )
-        longest_header = len(",".join(f'"{name}"' for name in types))
-        is_header = (F.length(line) <= longest_header) & (header_names(line) == F.lit(list(types)))
+        bare = len(",".join(types).encode())
+        is_as_long = F.octet_length(line).between(bare, bare + len('""') * len(types))
+        is_header = is_as_long & (header_names(line) == constant(list(types), "array<string>"))
         return cls(lines.where((line != "") & ~is_header), types)
 
     def parsed(self) -> DataFrame:
@@ -85,17 +89,18 @@ class ExportLines:
         Absent trailing fields are null, and nothing is trimmed.
         """
         line = F.col("line_text")
-        fields = F.from_csv(line, ddl(dict.fromkeys(self.types, "string")), _DIALECT)
+        schema = ddl(dict.fromkeys([*self.types, _MISFIT], "string"))
+        fields = F.from_csv(line, schema, {**_DIALECT, "columnNameOfCorruptRecord": _MISFIT})
         # Behind a generator, the parser is not copied into every condition that uses a field.
         split = self.lines.withColumn("fields", F.explode_outer(F.array(fields)))
 
-        commas = _occurrences(F.regexp_replace(line, _QUOTED_FIELD, ""), ",")
+        commas = _occurrences(F.regexp_replace(F.col("fields")[_MISFIT], _QUOTED_FIELD, ""), ",")
         fault = F.when(_occurrences(line, '"') % 2 == 1, "unbalanced quotes")
         fault = fault.when(commas >= len(self.types), "too many fields")
-        values = []
+        missing, values = [F.lit(word) for word in MISSING_VALUES], []
         for name, kind in self.types.items():
             field = F.col("fields")[name]
-            value = F.when(~field.isin(*MISSING_VALUES), field)
+            value = F.when(~field.isin(missing), field)
             if kind in _NUMBER_FORMATS:
                 number = F.when(field.rlike(_NUMBER_FORMATS[kind]), field.try_cast(kind))
                 fault = fault.when(number.isNull() & value.isNotNull(), f"{name} is not a number")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payatlas.operators.joins import join_null_safe
+from payatlas.operators.tallies import sums
 from payatlas.sources.storage import is_committed, mark_committed, materialize, subfolders
 
 # Takes the stored rows of the touched partitions and a delivery, and gives their new content.
@@ -73,6 +74,15 @@ class MergedTable:
 
         self.merge(delivery, materialize(rows), replace)
 
+    def accumulate(self, delivery: str, totals: DataFrame, keys: Sequence[str]) -> None:
+        """Add `totals` to the stored rows with the same keys, column by column."""
+        measures = sums(*(column for column in totals.columns if column not in keys))
+
+        def add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return stored.unionByName(incoming).groupBy(*keys).agg(*measures)
+
+        self.merge(delivery, materialize(totals), add_up)
+
     def superseded(self) -> list[str]:
         """Partition folders that newer ones have replaced, for a retention policy to remove."""
         current = set(self._current().values())

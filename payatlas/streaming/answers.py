@@ -9,7 +9,7 @@ from payatlas.models.salary import SalaryModel
 from payatlas.operators.recommendations import CityRecommender
 from payatlas.schemas import PROFILE, ddl
 from payatlas.sources.storage import materialize
-from payatlas.streaming.jobs import StreamJob
+from payatlas.streaming.jobs import LARGE_STATE, StreamJob
 from payatlas.streaming.sinks import BatchLog
 
 _RECOMMENDATION_TYPES = {
@@ -27,11 +27,7 @@ def answer_salary_requests(requests: DataFrame, model: SalaryModel, output: str)
     """Store one predicted salary per request, beside its profile."""
     answers = model.transform(_first_copies(requests.select("request_id", *PROFILE)))
     log = BatchLog(requests.sparkSession, f"{output}/answers", answers.schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, batch)
-
-    return StreamJob(answers.writeStream.foreachBatch(store), output, log.read)
+    return StreamJob(answers, log.append, log.read, output, settings=LARGE_STATE)
 
 
 def answer_city_requests(
@@ -42,9 +38,9 @@ def answer_city_requests(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         best = recommender.recommend(materialize(batch))
-        log.append(batch_id, best.select(*_RECOMMENDATION_TYPES))
+        log.append(best.select(*_RECOMMENDATION_TYPES), batch_id)
 
-    return StreamJob(_first_copies(requests).writeStream.foreachBatch(store), output, log.read)
+    return StreamJob(_first_copies(requests), store, log.read, output, settings=LARGE_STATE)
 
 
 def _first_copies(requests: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from payatlas.operators.joins import join_null_safe
 from payatlas.operators.staging import stage_postings
 from payatlas.schemas import CITY_KEY
 from payatlas.sources.storage import materialize
-from payatlas.streaming.jobs import StreamJob
+from payatlas.streaming.jobs import SMALL_STATE, StreamJob
 from payatlas.streaming.sinks import BatchLog
 
 _HISTORY_SCHEMA = (
@@ -37,13 +37,13 @@ def track_archetype_changes(raw: DataFrame, costs: DataFrame, output: str) -> St
         previous = before.select(*CITY_KEY, F.col("archetype").alias("previous_archetype"))
         current = _with_archetypes(materialize(mart)).select(*CITY_KEY, "archetype", *CITY_FEATURES)
         compared = join_null_safe(current, previous, CITY_KEY, "left")
-        history.append(batch_id, compared.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        history.append(compared.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def changes() -> DataFrame:
         return history.read().where(~F.col("archetype").eqNullSafe(F.col("previous_archetype")))
 
     mart = city_economics(stage_postings(raw), costs)
-    return StreamJob(mart.writeStream.outputMode("complete").foreachBatch(record), output, changes)
+    return StreamJob(mart, record, changes, output, "complete", SMALL_STATE)
 
 
 def _with_archetypes(mart: DataFrame) -> DataFrame:

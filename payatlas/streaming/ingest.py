@@ -19,7 +19,7 @@ def load_arriving_exports(
     quarantine = BatchLog(spark, f"{output}/quarantine", rejected_lines(parsed).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        raw.append(batch_id, accepted_postings(batch))
-        quarantine.append(batch_id, rejected_lines(batch))
+        raw.append(accepted_postings(batch), batch_id)
+        quarantine.append(rejected_lines(batch), batch_id)
 
-    return StreamJob(parsed.writeStream.foreachBatch(store), output, raw.read)
+    return StreamJob(parsed, store, raw.read, output)

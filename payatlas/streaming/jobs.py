@@ -1,30 +1,46 @@
 """What all streaming jobs share: their input, and how they are started."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from payatlas.schemas import table_schema
 
+# For state that grows with the stream: keep it off the heap, and upload only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# For state of one row per city. Every partition writes files in every batch, also an empty one.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and a way to `read` what it has stored.
+    """A `stream`, how to `store` each of its batches, and how to `read` what has been stored.
 
     A job keeps its progress and its results together in the folder `output`. Started again on the
-    same folder, it resumes without losing or doubling a row.
+    same folder, it resumes without losing or doubling a row. `settings` apply to it alone.
     """
 
-    writer: DataStreamWriter
-    output: str
+    stream: DataFrame
+    store: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
+    output: str
+    mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for input `every` so often, say `1 minute`; by default, until none is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
+        writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self.store)
+        with _configured(self.stream.sparkSession, self.settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
@@ -33,8 +49,9 @@ class StreamJob:
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for files that appear anywhere below a folder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """A reader for files that appear anywhere below a folder, however old they are."""
+    # By default, Spark silently skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -43,3 +60,16 @@ def arriving_rows(
 ) -> DataFrame:
     """The Parquet files that arrive in `inbox`, with the declared schema of an input table."""
     return arriving_files(spark, files_per_batch).schema(table_schema(table)).parquet(inbox)
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream keeps a copy of those it was started with."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

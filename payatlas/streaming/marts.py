@@ -15,25 +15,38 @@ from payatlas.operators.staging import own_skills, stage_postings, usable_rows
 from payatlas.operators.tallies import mean_salary
 from payatlas.operators.trends import city_month_tallies
 from payatlas.schemas import CITY_KEY
-from payatlas.streaming.jobs import StreamJob
+from payatlas.sources.merged_table import MergedTable
+from payatlas.streaming.jobs import LARGE_STATE, SMALL_STATE, StreamJob
 from payatlas.streaming.sinks import keep_current
 
 
 def track_city_economics(raw: DataFrame, costs: DataFrame, output: str) -> StreamJob:
     """The city mart over all postings so far."""
-    return keep_current(city_economics(stage_postings(raw), costs), CITY_KEY, output)
+    return keep_current(city_economics(stage_postings(raw), costs), CITY_KEY, output, SMALL_STATE)
 
 
 def track_market_trends(raw: DataFrame, locations: EmployerLocations, output: str) -> StreamJob:
-    """Hiring volume and mean salary per month and city, with remote jobs at their employers."""
-    trends = city_month_tallies(stage_postings(raw), locations).select(
-        month_label(F.col("month")).alias("month"),
-        "city",
-        F.col("jobs").alias("hiring_volume"),
-        mean_salary().alias("avg_salary"),
-    )
-    year = F.substring("month", 1, 4).cast("int")
-    return keep_current(trends, ["month", "city"], output, locality=year)
+    """Hiring volume and mean salary per month and city, with remote jobs at their employers.
+
+    Placing remote jobs takes a second aggregation, which a stream without a watermark cannot
+    have. Each batch is therefore tallied by itself, and the stored table is the only state.
+    """
+    schema = "month int, city string, postings bigint, jobs bigint, salary_units double"
+    table = MergedTable(raw.sparkSession, f"{output}/table", schema, F.expr("month div 12"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tallies = city_month_tallies(batch, locations).drop("rated", "rating_units")
+        table.accumulate(f"batch-{batch_id}", tallies, ["month", "city"])
+
+    def trends() -> DataFrame:
+        return table.read().select(
+            month_label(F.col("month")).alias("month"),
+            "city",
+            F.col("jobs").alias("hiring_volume"),
+            mean_salary().alias("avg_salary"),
+        )
+
+    return StreamJob(stage_postings(raw), store, trends, output)
 
 
 def track_skill_demand(raw: DataFrame, output: str) -> StreamJob:
@@ -54,7 +67,7 @@ def track_skill_demand(raw: DataFrame, output: str) -> StreamJob:
             F.max("posted").alias("last_posted"),
         )
     )
-    return keep_current(demand, ["skill"], output)
+    return keep_current(demand, ["skill"], output, LARGE_STATE)
 
 
 def _as_text(column: str) -> Column:

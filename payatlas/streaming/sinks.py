@@ -1,8 +1,8 @@
 """Ways to store a stream's results that stay right when Spark replays a batch after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from payatlas.sources.merged_table import MergedTable
@@ -16,7 +16,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark, self.path, self.schema = spark, path, schema
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. A replayed one replaces its first attempt."""
         folder = f"{self.path}/batch-{batch_id}"
         rows.write.parquet(folder, "overwrite")
@@ -31,13 +31,12 @@ class BatchLog:
 
 
 def keep_current(
-    totals: DataFrame, keys: Sequence[str], output: str, locality: Column | None = None
+    totals: DataFrame, keys: Sequence[str], output: str, settings: Mapping[str, str]
 ) -> StreamJob:
     """A job that upserts the changed rows of a streaming aggregate into a `MergedTable`."""
-    table = MergedTable(totals.sparkSession, f"{output}/table", totals.schema, locality)
+    table = MergedTable(totals.sparkSession, f"{output}/table", totals.schema)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(f"batch-{batch_id}", changed, keys)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(writer, output, table.read)
+    return StreamJob(totals, store, table.read, output, "update", settings)

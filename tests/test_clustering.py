@@ -58,21 +58,21 @@ def test_a_tiny_outlying_cluster_is_found_in_more_rows_than_the_summary_holds(sp
     planted = np.repeat([0, 1, 2], [2 * seeding.SUMMARY_SIZE, 2 * seeding.SUMMARY_SIZE, 3])
     points = np.array([[0, 0], [10, 0], [5, 500]])[planted] + random.normal(size=(len(planted), 2))
     rows = frame(spark, "x double, y double, planted int", zip(*points.T, planted))
-    clustered = fit_kmeans(rows, ["x", "y"], [3])[3].assign(rows)
+    clustered = fit_kmeans(rows, ["x", "y"], k=3).assign(rows)
     matches = rows_of(clustered.select("planted", "cluster_id").distinct())
     assert len(matches) == len(dict(matches)) == len({cluster for _, cluster in matches}) == 3
 
 
 def test_ties_go_to_the_first_centre_and_an_empty_centre_stays(spark):
     rows = frame(spark, "x double", [(-1,), (1,)])
-    [result] = refine(rows, Scaler.fit(rows, ["x"]), [np.array([[0.0], [0.0], [9.0]])])
+    result = refine(rows, ["x"], np.array([[0.0], [0.0], [9.0]]))
     assert (result.sizes.tolist(), result.centres.ravel().tolist()) == ([2, 0, 0], [0, 0, 9])
 
 
 @pytest.mark.parametrize("values", [[], [1, 2, 3, 3, 3, None]])
 def test_too_few_distinct_rows_fail_clearly(spark, values):
     with pytest.raises(TooFewPointsError, match="4 clusters"):
-        fit_kmeans(frame(spark, "x double", ([value] for value in values)), ["x"])
+        fit_kmeans(frame(spark, "x double", ([value] for value in values)), ["x"], k=4)
 
 
 @pytest.mark.parametrize(
@@ -124,6 +124,12 @@ def test_cluster_count_sweep(market):
         assert np.allclose(split.squared_distance, own) and np.allclose(split.total_cost, own.sum())
 
 
+@pytest.mark.parametrize(("cities", "counts"), [(1, []), (3, [(2,), (3,)])])
+def test_the_sweep_stops_at_the_number_of_distinct_cities(clusters, cities, counts):
+    sweep = archetypes.cluster_count_sweep(clusters.dropna().drop("cluster_id").limit(cities))
+    assert rows_of(sweep.select("k").distinct()) == counts
+
+
 def test_employer_clusters(spark):
     employers = queries.employer_clusters(spark, data_folder("sf0.1")).toPandas()
     assert employers.employer.is_unique

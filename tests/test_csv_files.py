@@ -41,6 +41,9 @@ def test_each_rejected_line_has_its_fault(spark):
         '1,"cut off': "unbalanced quotes",
         "1" + "," * 13: "too many fields",
         "1.0": "job_id is not a number",
+        '""': None,
+        "  ": "job_id is not a number",
+        "\0,x": "job_id is not a number",
         " 1": "job_id is not a number",
         str(2**63): "job_id is not a number",
         '1,,,,,,,,"9,5"': "salary_lpa is not a number",

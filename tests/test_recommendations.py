@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from payatlas.operators.recommendations import CityRecommender, describe_recommendations
+from payatlas.operators.recommendations import CityRecommender
 from payatlas.sources.storage import materialize
 from tests.support import frame, postings, rows_of, table
 
@@ -35,10 +35,10 @@ def answers(spark):
         (ONE_CITY, 20.0, None, None, 1),
         (ONLY_REMOTE_POSTINGS, 20.0, "Retail", "Hybrid", 2),
     )
-    best = CityRecommender.of(market, filter_sets, costs, pay_by_city).recommend(requests)
+    recommender = CityRecommender.of(market, filter_sets, costs, pay_by_city)
     profile = ("X", "Tier 1", "Metro Wealth Hubs")
     profiles = frame(spark, "city string, location_tier string, archetype string", [profile])
-    described = materialize(describe_recommendations(best, profiles))
+    described = materialize(recommender.recommend(requests, profiles))
     return lambda request_id: described.where(F.col("request_id") == request_id)
 
 

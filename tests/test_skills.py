@@ -12,13 +12,13 @@ from payatlas.operators import selectors, skill_sets
 from payatlas.operators.filters import FILTER_FIELDS, filter_set
 from payatlas.operators.mentions import mentions_per_title, skill_facts, tally_mentions
 from payatlas.operators.skill_gaps import RoleSkills
-from payatlas.operators.staging import skill_lists, stage_postings, stage_skills
+from payatlas.operators.staging import stage_postings, stage_skills
 from tests.support import postings, rows_of
 
 
 def role_skills(raw, **selection):
     staged = stage_postings(raw)
-    tallies = tally_mentions(skill_lists(raw), staged, *FILTER_FIELDS)
+    tallies = tally_mentions(raw, staged, *FILTER_FIELDS)
     return RoleSkills.of(tallies, staged, filter_set(raw.sparkSession, **selection))
 
 
@@ -36,7 +36,7 @@ def test_rows_of_one_id_lend_each_other_their_skills(spark):
         {"job_id": 1, "skills_required": "B", "salary_lpa": None},
         {"job_id": None, "skills_required": "C"},
     )
-    facts = skill_facts(skill_lists(raw), stage_postings(raw))
+    facts = skill_facts(raw, stage_postings(raw))
     assert rows_of(facts, "skill", "salary_lpa") == [("A", 10), ("A", 20), ("B", 10), ("B", 20)]
 
 
@@ -44,7 +44,7 @@ def test_a_crowded_id_is_counted_without_forming_its_pairs(spark):
     copies = 200_000
     raw = postings(spark, {}).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     raw = raw.withColumn("skills_required", F.concat(F.lit("A, B"), F.col("copy") % 2))
-    tallies = tally_mentions(skill_lists(raw), stage_postings(raw))
+    tallies = tally_mentions(raw, stage_postings(raw))
     half = copies**2 // 2
     assert rows_of(tallies, "skill", "mentions") == [("A", 2 * half), ("B0", half), ("B1", half)]
 
@@ -74,7 +74,7 @@ def test_rare_skills_are_premium_only_while_few_are_well_supported(spark, suppor
 
 def test_default_title_counts_mentions_not_postings(spark):
     raw = postings(spark, {}, {}, {"job_title": "Engineer", "skills_required": "A,B,C"})
-    titles = mentions_per_title(skill_lists(raw), stage_postings(raw))
+    titles = mentions_per_title(raw, stage_postings(raw))
     assert rows_of(selectors.default_title(titles)) == [("Engineer", 3)]
     assert rows_of(selectors.default_title(titles.limit(0))) == [(selectors.FALLBACK_TITLE, 0)]
 

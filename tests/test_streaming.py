@@ -1,6 +1,7 @@
 """Streams give the batch result, also when they are stopped and Spark replays a batch."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,6 +77,7 @@ def test_each_export_is_loaded_once(spark, tmp_path, crash):
     write_export(tmp_path / "inbox" / "a.csv", {}, {"job_id": "J-2"})
     job().catch_up()
     write_export(tmp_path / "inbox" / "b.csv", {}, {"city": "NA"})
+    os.utime(tmp_path / "inbox" / "b.csv", (1, 1))
     write_export(tmp_path / "inbox" / "header only.csv")
     crash(job())
     assert rows_of(job().catch_up(), "job_id", "city") == [(1, "Alpha"), (1, "Alpha"), (2, None)]
