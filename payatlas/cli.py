@@ -7,13 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payatlas.explorer import Explorer
 from payatlas.market import Market
 from payatlas.models.archetypes import city_profiles
 from payatlas.models.salary import SalaryModel
 from payatlas.operators.estimates import salary_estimates
-from payatlas.operators.filters import filter_postings
 from payatlas.operators.recommendations import CityRecommender
-from payatlas.operators.trends import market_trend
 from payatlas.plans.analysis import run_analysis
 from payatlas.plans.dashboard import write_snapshot
 from payatlas.plans.deliveries import IndustryTrends, LatestPostings
@@ -61,8 +60,17 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_VIEWS = {
+    "kpis": Explorer.kpis,
+    "cities": Explorer.city_table,
+    "map": Explorer.map_points,
+    "months": Explorer.monthly_salaries,
+    "top-paying-skills": Explorer.top_paying_skills,
+    "top-demand-skills": Explorer.top_demand_skills,
+}
+_SHOWN_ROWS = 50
 _PATHS = {
-    "data": "folder of the input tables",
+    "data": "folder of the input tables, or of a warehouse",
     "exports": "CSV file or folder of posting exports",
     "costs": "CSV file of living costs",
     "warehouse": "folder of the built tables",
@@ -78,12 +86,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show one view of the postings with the chosen titles, levels and modes."""
+    return _VIEWS[args.view](_explorer(spark, args))
+
+
+def skill_gaps(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the core, niche and premium skills of one job title."""
+    return _explorer(spark, args).skill_gaps(args.role)
+
+
 def trend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Track hiring and pay over time for chosen cities and industries."""
-    market = Market(spark, args.data)
-    chosen = filter_postings(market.postings, args.titles, args.levels, args.modes)
-    view = args.cities, args.industries, args.split_by, args.grain
-    return market_trend(chosen, market.locations, *view).orderBy("period", "split_value")
+    return _explorer(spark, args).trend(args.cities, args.industries, args.split_by, args.grain)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -176,6 +191,12 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--out", help="write the result to this new Parquet folder")
         return options
 
+    def add_selection(command: Callable) -> argparse.ArgumentParser:
+        options = add(command, "data")
+        for values in ("titles", "levels", "modes"):
+            options.add_argument(f"--{values}", nargs="+", default=(), help="default: all")
+        return options
+
     def add_stream(command: Callable, *paths: str) -> argparse.ArgumentParser:
         options = add(command, "inbox", "store", *paths)
         options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -192,11 +213,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(recommend, "data", "model", "warehouse")
     add(deliver, "postings", "store").add_argument("name", help="a name that counts only once")
 
-    view = add(trend, "data")
+    add_selection(explore).add_argument("view", choices=_VIEWS)
+    add_selection(skill_gaps).add_argument("--role", help="default: the most mentioned title")
+    view = add_selection(trend)
     for values in ("cities", "industries"):
         view.add_argument(f"--{values}", nargs="+", required=True)
-    for values in ("titles", "levels", "modes"):
-        view.add_argument(f"--{values}", nargs="+", help="default: all")
     view.add_argument("--split-by", choices=("city", "industry"), default="city")
     view.add_argument("--grain", choices=("M", "Q"), default="M", help="months or quarters")
 
@@ -221,7 +242,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
-        result.show(truncate=False)
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
+def _explorer(spark: SparkSession, args: argparse.Namespace) -> Explorer:
+    return Explorer(Market(spark, args.data), args.titles, args.levels, args.modes)
 
 
 def _recommender(spark: SparkSession, args: argparse.Namespace) -> CityRecommender:

@@ -1,8 +1,8 @@
-"""Model parameters as constants of a query."""
+"""Arguments and model parameters as constants of a query."""
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,8 @@ def constant(value: list | dict, kind: str) -> Column:
     into a literal that generated code refers to, so new values need no new compilation.
     """
     return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def one_row(spark: SparkSession, schema: str, **values: object) -> DataFrame:
+    """A table of one row, made without a Python worker. Columns without a value are null."""
+    return spark.range(1, numPartitions=1).select(constant(values, schema).alias("r")).select("r.*")

@@ -1,6 +1,7 @@
 """One job market: its input tables, each `NAME.parquet` in one folder, and its base datasets."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,10 @@ from payatlas.operators import economics
 from payatlas.operators.locations import EmployerLocations
 from payatlas.operators.staging import stage_postings
 from payatlas.schemas import table_schema
+from payatlas.sources.storage import is_committed
+from payatlas.sources.tables import CITY_COSTS, RAW_POSTINGS
+
+_LOADED_AS = {"raw_postings": RAW_POSTINGS, "city_costs": CITY_COSTS}
 
 
 @dataclass(frozen=True)
@@ -18,44 +23,48 @@ class Market:
     folder: str
 
     def path(self, table: str) -> str:
-        """Where a table is stored."""
+        """Where a table is stored. In a warehouse, postings and costs are the loaded ones."""
+        if table in _LOADED_AS:
+            loaded = f"{self.folder}/{_LOADED_AS[table]}"
+            if is_committed(self.spark, loaded):
+                return loaded
         return f"{self.folder}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
         """One of the tables in `schemas.TABLE_TYPES`."""
         return self.spark.read.schema(table_schema(table)).parquet(self.path(table))
 
-    @property
+    @cached_property
     def raw(self) -> DataFrame:
         """Every delivered posting."""
         return self.table("raw_postings")
 
-    @property
+    @cached_property
     def postings(self) -> DataFrame:
         """The postings that have a salary and a city."""
         return stage_postings(self.raw)
 
-    @property
+    @cached_property
     def costs(self) -> DataFrame:
         """Living costs per city."""
         return self.table("city_costs")
 
-    @property
+    @cached_property
     def filter_sets(self) -> DataFrame:
         """The saved selections of titles, levels and work modes."""
         return self.table("filter_sets")
 
-    @property
+    @cached_property
     def locations(self) -> EmployerLocations:
         """What is needed to place remote jobs at their employers."""
         return EmployerLocations(self.table("company_headquarters"), self.table("fallback_cities"))
 
-    @property
+    @cached_property
     def city_mart(self) -> DataFrame:
         """Pay, costs and disposable income per city and tier."""
         return economics.city_economics(self.postings, self.costs)
 
-    @property
+    @cached_property
     def filtered_cities(self) -> DataFrame:
         """The same per filter set, with remote jobs at their employers."""
         return economics.filtered_cities(

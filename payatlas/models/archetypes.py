@@ -45,25 +45,26 @@ def city_clusters(mart: DataFrame, seed: int = 42, restarts: int = 10) -> DataFr
     Raises `TooFewPointsError` for fewer than four distinct rows with all features.
     """
     mart, k = materialize(mart), len(ARCHETYPES)
-    clustered = fit_kmeans(mart, CITY_FEATURES, k, seed=seed, restarts=restarts).assign(mart)
-    means = cluster_means(clustered).collect()
-    names = name_archetypes({row.cluster_id: (row.mean_salary, row.mean_expenses) for row in means})
-    archetype = F.get(F.lit([names.get(cluster) for cluster in range(k)]), F.col("cluster_id"))
-    return clustered.select(*mart.columns, "cluster_id", archetype.alias("archetype"))
-
-
-def cluster_means(clustered: DataFrame, *labels: str) -> DataFrame:
-    """Each cluster's number of rows and unweighted mean pay and expenses, then its `labels`."""
-    means = (
-        clustered.dropna(subset="cluster_id")
-        .groupBy("cluster_id", *labels)
+    clustering = fit_kmeans(mart, CITY_FEATURES, k, seed=seed, restarts=restarts)
+    # Rounding lets means that are equal but for noise fall on the same side of the median.
+    means = clustering.scaler.unscale(clustering.means).round(9).tolist()
+    names = name_archetypes({at: (pay, expenses) for at, (pay, expenses, *_) in enumerate(means)})
+    archetype = F.get(F.lit([names[cluster] for cluster in range(k)]), F.col("cluster_id"))
+    return clustering.assign(mart).select(*mart.columns, "cluster_id", archetype.alias("archetype"))
+
+
+def cluster_archetypes(clusters: DataFrame) -> DataFrame:
+    """Each cluster's number of rows, its unweighted mean pay and expenses, and its name."""
+    return (
+        clusters.dropna(subset="cluster_id")
+        .groupBy("cluster_id")
         .agg(
             F.count("*").alias("city_rows"),
             exact_mean("avg_salary_lpa").alias("mean_salary"),
             exact_mean("estimated_expenses_lpa").alias("mean_expenses"),
+            F.any_value("archetype").alias("archetype"),
         )
     )
-    return means.select("cluster_id", "city_rows", "mean_salary", "mean_expenses", *labels)
 
 
 def quadrant_archetypes(means: Mapping[int, tuple[float, float]]) -> dict[int, str]:

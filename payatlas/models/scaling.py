@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,7 @@ class Scaler:
     def transform(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """The rows that have all features, with their scores added under `names`."""
         return rows.dropna(subset=self.features).withColumns(dict(zip(names, self.scores())))
+
+    def unscale(self, points: np.ndarray) -> np.ndarray:
+        """Points in standard scores, in the features' own units."""
+        return points * self.deviations + self.means

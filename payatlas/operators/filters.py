@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payatlas.functions.literals import constant
+from payatlas.functions.literals import one_row
 from payatlas.operators.tallies import as_tallies, roll_up
+from payatlas.schemas import table_schema
 
 # The posting column that each list of a filter set applies to.
 FILTER_LISTS = {"job_title": "titles", "experience_level": "levels", "work_mode": "modes"}
@@ -47,11 +48,9 @@ def filter_set(
     filter_id: int | None = 1,
 ) -> DataFrame:
     """One selection as a table of filter sets, for the operators that take such a table."""
-    lists = zip(FILTER_LISTS.values(), (titles, levels, modes))
-    return spark.range(1, numPartitions=1).select(
-        F.lit(filter_id).cast("bigint").alias("filter_id"),
-        *(constant(list(values or ()), "array<string>").alias(name) for name, values in lists),
-    )
+    chosen = zip(FILTER_LISTS.values(), (titles, levels, modes))
+    lists = {name: list(values or ()) for name, values in chosen}
+    return one_row(spark, table_schema("filter_sets"), filter_id=filter_id, **lists)
 
 
 def passes(field: str) -> Column:

@@ -15,6 +15,7 @@ from payatlas.operators.tallies import mean_salary, sums
 from payatlas.sources.storage import materialize
 
 _ROLE = ["filter_id", "job_title"]
+_LISTS = ("core", "niche", "premium")
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,15 @@ class RoleSkills:
         rows = _top_preferring(paid, F.col("mentions") >= min_mentions, min_skills, order, k)
         return self._for_every_filter(rows, "rank", "skill", "mentions", "avg_salary")
 
+    def report(self) -> DataFrame:
+        """The three lists in one table, told apart by `list_name`."""
+        roles = self.materialized()
+        core, niche, premium = (
+            rows.select(F.lit(name).alias("list_name"), "*")
+            for name, rows in zip(_LISTS, (roles.core(), roles.niche(), roles.premium()))
+        )
+        return core.unionByName(niche).unionByName(premium, allowMissingColumns=True)
+
     def _with_frequency(self, rows: DataFrame) -> DataFrame:
         frequency = 100.0 * F.col("mentions") / F.col("postings")
         return rows.join(self.postings, _ROLE).withColumn("frequency", frequency)

@@ -24,7 +24,6 @@ from payatlas.plans.refresh import open_tables
 from payatlas.sources.csv_files import read_costs_csv, read_postings_csv
 from payatlas.sources.storage import materialize
 from payatlas.sources.tables import CITY_CLUSTERS, STAGED_POSTINGS, STAGED_SKILLS, TableStore
-from payatlas.sources.warehouse import Warehouse
 
 WAREHOUSE_VARIABLE = "PAYATLAS_WAREHOUSE"
 
@@ -80,22 +79,21 @@ def load_dashboard(
     return DashboardData("files", postings, median_split_archetypes(mart), skill_facts_by_row(raw))
 
 
-def write_snapshot(market: Market, warehouse: Warehouse) -> DataFrame:
+def write_snapshot(market: Market, tables: TableStore) -> DataFrame:
     """Replace the tables behind the city, skill and skill-gap tabs, for all saved filter sets.
 
     Returns the stored `row_count` of each `dataset` and `filter_id`.
     """
 
-    def write_tabs(datasets: Callable[[Market], dict[str, DataFrame]]) -> list[str]:
-        tables = datasets(market)
-        writes = (functools.partial(warehouse.replace_table, *table) for table in tables.items())
-        run_together(market.spark, *writes)
-        return list(tables)
+    def write(tabs: Callable[[Market], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        datasets = tabs(market)
+        writes = (functools.partial(tables.replace_table, *dataset) for dataset in datasets.items())
+        return dict(zip(datasets, run_together(market.spark, *writes)))
 
-    city_tables, skill_tables = run_together(
-        market.spark, lambda: write_tabs(_city_datasets), lambda: write_tabs(_skill_datasets)
+    city_tabs, skill_tabs = run_together(
+        market.spark, lambda: write(_city_datasets), lambda: write(_skill_datasets)
     )
-    return _stored_rows(warehouse, city_tables + skill_tables, market.filter_sets)
+    return _row_counts(city_tabs | skill_tabs, market.filter_sets)
 
 
 def _from_tables(tables: TableStore) -> DashboardData:
@@ -133,11 +131,11 @@ def _skill_datasets(market: Market) -> dict[str, DataFrame]:
     }
 
 
-def _stored_rows(warehouse: Warehouse, datasets: list[str], filter_sets: DataFrame) -> DataFrame:
+def _row_counts(datasets: dict[str, DataFrame], filter_sets: DataFrame) -> DataFrame:
     def weighted(rows: DataFrame, dataset: Column, weight: int) -> DataFrame:
         return rows.select(dataset.alias("dataset"), "filter_id", F.lit(weight).alias("weight"))
 
-    zeros = weighted(filter_sets, F.explode(F.lit(datasets)), 0)
-    stored = (weighted(warehouse.read(name), F.lit(name), 1) for name in datasets)
+    zeros = weighted(filter_sets, F.explode(F.lit(list(datasets))), 0)
+    stored = (weighted(rows, F.lit(name), 1) for name, rows in datasets.items())
     rows = functools.reduce(DataFrame.unionByName, stored, zeros)
     return rows.groupBy("dataset", "filter_id").agg(F.sum("weight").alias("row_count"))

@@ -9,7 +9,7 @@ from payatlas.operators import economics
 from payatlas.plans.analysis import run_analysis
 from payatlas.plans.refresh import build_scratch_warehouse
 from payatlas.sources.tables import CITY_CLUSTERS
-from payatlas.sources.warehouse import Warehouse
+from payatlas.sources.warehouse import TableFolder
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +25,13 @@ def city_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cities into four named archetypes, and store the result."""
     clusters = archetypes.city_clusters(Market(spark, data_dir).city_mart)
-    return Warehouse.scratch(spark).replace_table(CITY_CLUSTERS, clusters)
+    return TableFolder.scratch(spark).replace_table(CITY_CLUSTERS, clusters)
 
 
 def cluster_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city cluster's size, mean pay and expenses, and name."""
     clusters = archetypes.city_clusters(Market(spark, data_dir).city_mart)
-    return archetypes.cluster_means(clusters, "archetype")
+    return archetypes.cluster_archetypes(clusters)
 
 
 def cluster_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from payatlas.operators import affordability, economics, insights, kpis, pay_gap
 from payatlas.operators.mentions import tally_mentions
 from payatlas.operators.skills import skill_pay
 from payatlas.sources.tables import CITY_MART
-from payatlas.sources.warehouse import Warehouse
+from payatlas.sources.warehouse import TableFolder
 
 
 def city_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the city mart: what each city pays, costs and leaves."""
-    return Warehouse.scratch(spark).replace_table(CITY_MART, Market(spark, data_dir).city_mart)
+    return TableFolder.scratch(spark).replace_table(CITY_MART, Market(spark, data_dir).city_mart)
 
 
 def market_insights(spark: SparkSession, data_dir: str) -> DataFrame:

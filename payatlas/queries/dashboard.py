@@ -1,12 +1,13 @@
-"""What a dashboard needs beside its charts: selector values, and a snapshot of every tab."""
+"""What a dashboard needs beside its charts: selector values, opening views and snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payatlas.explorer import Explorer
 from payatlas.market import Market
 from payatlas.operators import selectors
 from payatlas.operators.mentions import mentions_per_title
 from payatlas.plans.dashboard import write_snapshot
-from payatlas.sources.warehouse import Warehouse
+from payatlas.sources.warehouse import TableFolder
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def default_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return selectors.default_title(mentions_per_title(market.raw, market.postings))
 
 
+def default_skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core, niche and premium skills of the `default_title`, which the analysis opens with."""
+    return Explorer(Market(spark, data_dir)).skill_gaps()
+
+
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the city, skill and skill-gap tabs for all filter sets, and count the stored rows."""
-    return write_snapshot(Market(spark, data_dir), Warehouse.scratch(spark))
+    return write_snapshot(Market(spark, data_dir), TableFolder.scratch(spark))

@@ -22,6 +22,17 @@ UNION ALL SELECT 'Software Engineer', 0
 ORDER BY mentions DESC, job_title LIMIT 1
 """
 
+DEFAULT_SKILL_GAPS = f"""
+WITH filter_sets AS (
+    SELECT 1 AS filter_id, []::VARCHAR[] AS titles, []::VARCHAR[] AS levels, []::VARCHAR[] AS modes
+)
+SELECT * EXCLUDE (filter_id)
+FROM (SELECT 'core' AS list_name, * FROM ({skills_sql.CORE_SKILLS})
+      UNION ALL BY NAME SELECT 'niche' AS list_name, * FROM ({skills_sql.NICHE_SKILLS})
+      UNION ALL BY NAME SELECT 'premium' AS list_name, * FROM ({skills_sql.PREMIUM_SKILLS}))
+WHERE job_title = (SELECT job_title FROM ({DEFAULT_TITLE}))
+"""
+
 SNAPSHOT_DATASETS = {
     "geo_economics": cities_sql.GEO_ECONOMICS,
     "geo_map_points": cities_sql.GEO_MAP_POINTS,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.market import Market
 from payatlas.operators import approximate
-from payatlas.sources.warehouse import Warehouse
+from payatlas.sources.warehouse import TableFolder
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +27,5 @@ def sampled_city_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sample of 500 postings per city, and estimate each city's pay from it."""
     market = Market(spark, data_dir)
     sample = approximate.sample_per_city(market.postings)
-    stored = Warehouse.scratch(spark).replace_table("sampled_postings", sample)
+    stored = TableFolder.scratch(spark).replace_table("sampled_postings", sample)
     return approximate.sampled_city_salaries(stored, market.costs)

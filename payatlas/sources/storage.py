@@ -37,6 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and from the root, so that all readers resolve it alike."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders in `folder`; none if it does not exist."""
     file_system, path = _locate(spark, folder)

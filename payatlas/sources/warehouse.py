@@ -1,19 +1,53 @@
-"""Named tables and views in Spark's catalog, with the tables stored as Parquet in one folder."""
+"""Named tables stored as Parquet in one folder, with or without entries in Spark's catalog."""
 
 import hashlib
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payatlas.sources.storage import is_committed, mark_committed, new_folder, subfolders
+from payatlas.sources.storage import full_path, is_committed, mark_committed, new_folder, subfolders
 
 
-class Warehouse:
-    """A catalog schema at `location`. Unless it is given, the schema's name follows from there."""
+class TableFolder:
+    """A folder with one subfolder per table."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = full_path(spark, location)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new, empty one in the cluster's shared folder."""
+        return cls(spark, new_folder(spark, "tables"))
+
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.location}/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        """A table that was written completely."""
+        if not is_committed(self.spark, self.path(name)):
+            raise FileNotFoundError(f"There is no complete table at {self.path(name)}.")
+        return self.spark.read.parquet(self.path(name))
+
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of a table, and return the stored table.
+
+        A write that stops midway leaves no table, never a partial one.
+        """
+        rows.write.parquet(self.path(name), "overwrite")
+        mark_committed(self.spark, self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+
+class Warehouse(TableFolder):
+    """A table folder that is also a catalog schema, so that it can hold views and serve SQL.
+
+    Unless it is given, the schema's name follows from the location.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str | None = None) -> None:
+        super().__init__(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.schema = schema or f"payatlas_{digest[:12]}"
         spark.sql(
@@ -21,11 +55,6 @@ class Warehouse:
             {"location": self.location},
         )
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
-
     def qualified(self, name: str) -> str:
         """A relation's name for use in SQL."""
         return f"`{self.schema}`.`{name}`"
@@ -44,13 +73,9 @@ class Warehouse:
         return "view" if is_view else "table"
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of a table, and return the stored table.
-
-        A write that stops midway leaves no table, never a partial one.
-        """
-        folder = f"{self.location}/{name}"
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=folder)
-        mark_committed(self.spark, folder)
+        """Replace a table's files and its catalog entry, and return the stored table."""
+        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.path(name))
+        mark_committed(self.spark, self.path(name))
         return self.read(name)
 
     def link_table(self, name: str, path: str) -> None:
@@ -65,10 +90,10 @@ class Warehouse:
         found = [
             name
             for name in subfolders(self.spark, self.location)
-            if is_committed(self.spark, f"{self.location}/{name}") and not self.exists(name)
+            if is_committed(self.spark, self.path(name)) and not self.exists(name)
         ]
         for name in found:
-            self.link_table(name, f"{self.location}/{name}")
+            self.link_table(name, self.path(name))
         return found
 
     def replace_view(self, name: str, query: str) -> None:

@@ -4,13 +4,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from payatlas.market import Market
 from payatlas.models.archetypes import ARCHETYPES
 from payatlas.operators.staging import stage_skills
 from payatlas.plans import analysis, dashboard, refresh
 from payatlas.queries.cities_sql import MARKET_INSIGHTS
 from payatlas.queries.dashboard_sql import SNAPSHOT_DATASETS
 from payatlas.sources import tables
-from payatlas.sources.warehouse import Warehouse
+from payatlas.sources.warehouse import TableFolder, Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_export
 
 CITIES = ("Alpha", "Beta", "Gamma", "Delta")
@@ -40,6 +41,7 @@ def test_refresh_replaces_earlier_loads_and_quarantines_damage(warehouse, files,
 
     mart = refresh.refresh_from_csv(warehouse, *files)
     assert rows_of(mart, "city", "total_jobs") == sorted((city, 1) for city in CITIES)
+    assert_same_rows(Market(warehouse.spark, warehouse.location).city_mart, mart)
     quarantine = warehouse.read(tables.REJECTED_LINES)
     assert rows_of(quarantine, "fault") == [("salary_lpa is not a number",)]
 
@@ -54,6 +56,11 @@ def test_a_new_catalog_finds_complete_tables_only(spark, warehouse, files):
     assert reopened.read(tables.STAGED_POSTINGS).count() == len(CITIES)
     assert not reopened.exists(tables.CITY_MART)
 
+    plain = TableFolder(spark, warehouse.location)
+    assert plain.read(tables.CITY_COSTS).count() == len(CITIES)
+    with pytest.raises(FileNotFoundError):
+        plain.read(tables.CITY_MART)
+
 
 def test_analysis_stores_outputs_of_one_clustering(market, clusters):
     built = refresh.build_scratch_warehouse(market)
