@@ -15,11 +15,10 @@ TOLERANCE = 1e-9
 _TRUSTED_PLACES = 12
 
 
-def to_units(amount: Column) -> Column:
-    """An amount in currency units. Amounts finer than one unit keep their fraction."""
-    scaled = amount * UNITS_PER_LPA
-    whole = F.rint(scaled)
-    return F.when(whole / UNITS_PER_LPA == amount, whole).otherwise(scaled)
+def to_units(column: str) -> Column:
+    """A column of amounts in currency units. Amounts finer than one unit keep their fraction."""
+    scaled = f"`{column}` * {UNITS_PER_LPA}"
+    return F.expr(f"if(rint({scaled}) / {UNITS_PER_LPA} = `{column}`, rint({scaled}), {scaled})")
 
 
 def mean_of_units(units: Column, count: Column) -> Column:
@@ -29,7 +28,7 @@ def mean_of_units(units: Column, count: Column) -> Column:
 
 def exact_mean(column: str) -> Column:
     """Aggregate: the mean of a column's non-null values, the same for any row order."""
-    return mean_of_units(F.sum(to_units(F.col(column))), F.count(column))
+    return mean_of_units(F.sum(to_units(column)), F.count(column))
 
 
 def round_half_up(value: Column, places: int = 2) -> Column:

@@ -17,8 +17,6 @@ from payatlas.schemas import table_schema
 FILTER_LISTS = {"job_title": "titles", "experience_level": "levels", "work_mode": "modes"}
 FILTER_FIELDS = tuple(FILTER_LISTS)
 
-_ANY_TITLE = "*"
-
 
 def filter_postings(
     rows: DataFrame,
@@ -53,10 +51,11 @@ def filter_set(
     return one_row(spark, table_schema("filter_sets"), filter_id=filter_id, **lists)
 
 
-def passes(field: str) -> Column:
-    """Whether a row's `field` passes the matching list of the filter set joined to it."""
-    values = FILTER_LISTS[field]
-    return _is_open(values) | F.array_contains(values, F.col(field))
+def passes(*fields: str) -> Column:
+    """Whether a row's `fields` pass the matching lists of the filter set joined to it."""
+    lists = {field: FILTER_LISTS[field] for field in fields}
+    tests = (f"({_is_open(name)} OR array_contains({name}, {f}))" for f, name in lists.items())
+    return F.expr(" AND ".join(tests))
 
 
 def match_filters(rows: DataFrame, filter_sets: DataFrame) -> DataFrame:
@@ -65,12 +64,12 @@ def match_filters(rows: DataFrame, filter_sets: DataFrame) -> DataFrame:
     This is an equi-join: a row looks up the sets that name its title and the sets that name no
     title, and only those are tested on level and mode.
     """
-    named = F.transform(F.array_distinct("titles"), _title_key)
-    rule_keys = F.when(_is_open("titles"), F.array(F.lit(_ANY_TITLE))).otherwise(named)
-    rules = filter_sets.select("filter_id", "levels", "modes", F.explode(rule_keys).alias("_key"))
-    keyed = rows.withColumn("_key", F.explode(F.array(F.lit(_ANY_TITLE), _title_key("job_title"))))
-    matches = keyed.join(rules, "_key").where(passes("experience_level") & passes("work_mode"))
-    return matches.select("filter_id", *rows.columns)
+    named = "transform(array_distinct(titles), title -> concat('=', title))"
+    rule_keys = f"explode(if({_is_open('titles')}, array('any'), {named})) AS _key"
+    rules = filter_sets.selectExpr("filter_id", "levels", "modes", rule_keys)
+    keyed = rows.selectExpr("*", "explode(array('any', concat('=', job_title))) AS _key")
+    matches = keyed.join(rules, "_key").where(passes("experience_level", "work_mode"))
+    return matches.drop("_key", "levels", "modes")
 
 
 def merge_equivalent_titles(rows: DataFrame, filter_sets: DataFrame) -> DataFrame:
@@ -108,10 +107,6 @@ def with_unfiltered(filter_sets: DataFrame) -> DataFrame:
     return filter_sets.unionByName(filter_set(filter_sets.sparkSession, filter_id=None))
 
 
-def _is_open(values: str) -> Column:
-    return F.coalesce(F.array_size(values), F.lit(0)) == 0
-
-
-def _title_key(title: Column | str) -> Column:
-    """A join key that no title can share with `_ANY_TITLE`."""
-    return F.concat(F.lit("="), title)
+def _is_open(values: str) -> str:
+    """SQL for whether a list passes everything."""
+    return f"coalesce(array_size({values}), 0) = 0"

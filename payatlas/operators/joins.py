@@ -17,14 +17,14 @@ _BYTES_PER_VALUE = 16
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a derived table, and mark it for broadcast only if it measures at most `max_bytes`.
+    """Compute a derived table, to be broadcast if it has at most `max_bytes` and else shuffled.
 
     Spark sizes an aggregate by its input, so it would shuffle the large side of a join before it
     finds out that the aggregate is tiny.
     """
     lookup = materialize(lookup)
     [(size,)] = lookup.select(F.sum(_row_bytes(lookup))).collect()
-    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup.hint("merge")
 
 
 def join_null_safe(

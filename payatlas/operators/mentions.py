@@ -36,7 +36,7 @@ class _Route(NamedTuple):
 def skill_facts(lists: DataFrame, postings: DataFrame) -> DataFrame:
     """One row per mention, with the salary, city, level, mode and title of its posting."""
     ordinary, crowded = _routes(lists, postings)
-    facts = explode_skills(ordinary.lists.join(ordinary.postings, "job_id"))
+    facts = _list_join(ordinary)
     if crowded:
         facts = facts.unionByName(_salted_join(explode_skills(crowded.lists), crowded.postings))
     return facts.select(*FACT_COLUMNS)
@@ -51,10 +51,10 @@ def tally_mentions(lists: DataFrame, postings: DataFrame, *keys: str) -> DataFra
     """The number of `mentions` and their `salary_units` per skill and posting columns `keys`."""
     measures = sums(*MENTION_MEASURES)
     weighted = postings.withColumns(
-        {"mentions": F.lit(1).cast("bigint"), "salary_units": to_units(F.col("salary_lpa"))}
+        {"mentions": F.lit(1).cast("bigint"), "salary_units": to_units("salary_lpa")}
     )
     ordinary, crowded = _routes(lists, weighted.select("job_id", *keys, *MENTION_MEASURES))
-    pairs = explode_skills(ordinary.lists.join(ordinary.postings, "job_id"))
+    pairs = _list_join(ordinary)
     if crowded:
         listed = explode_skills(crowded.lists).groupBy("job_id", "skill").count()
         posted = crowded.postings.groupBy("job_id", *keys).agg(*measures)
@@ -69,7 +69,8 @@ def mentions_per_title(lists: DataFrame, postings: DataFrame) -> DataFrame:
     listed = lists.groupBy("job_id").agg(F.sum(length).alias("listed_skills")).dropna()
     posted = postings.dropna(subset="job_title").groupBy("job_id", "job_title").count()
     mentions = F.sum(F.col("listed_skills") * F.col("count"))
-    return posted.join(listed, "job_id").groupBy("job_title").agg(mentions.alias("mentions"))
+    paired = posted.hint("merge").join(listed, "job_id")
+    return paired.groupBy("job_title").agg(mentions.alias("mentions"))
 
 
 def _routes(lists: DataFrame, postings: DataFrame) -> tuple[_Route, _Route | None]:
@@ -90,6 +91,11 @@ def _routes(lists: DataFrame, postings: DataFrame) -> tuple[_Route, _Route | Non
     return route("left_anti"), route("left_semi")
 
 
+def _list_join(route: _Route) -> DataFrame:
+    """Both sides grow with the postings, so neither is ever broadcast."""
+    return explode_skills(route.lists.hint("merge").join(route.postings, "job_id"))
+
+
 def _salted_join(skills: DataFrame, postings: DataFrame) -> DataFrame:
     """Join on `job_id` with each id's skills dealt over many tasks."""
     salted = skills.withColumn("_salt", F.pmod(F.hash("skill"), F.lit(_SALTS)))

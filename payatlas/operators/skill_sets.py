@@ -47,7 +47,7 @@ def frequent_skill_sets(
     """Every set of two or more skills that enough postings contain, with its support and pay.
 
     A set needs both `min_postings` and the share `min_support` of all postings, with or without
-    skills. Each size is counted on what is left of the lists that held a smaller frequent set.
+    skills. There is one pass over the distinct lists for each size.
     """
     baskets = _baskets(raw)
     total = baskets.agg(F.sum("postings")).first()[0] or 0

@@ -25,7 +25,7 @@ def usable_rows(raw: DataFrame) -> DataFrame:
 
 def stage_postings(raw: DataFrame) -> DataFrame:
     """The usable rows without their skill list. Nothing is trimmed, parsed or de-duplicated."""
-    return usable_rows(raw).select(*POSTING_TYPES)
+    return usable_rows(raw).selectExpr(*POSTING_TYPES)
 
 
 def explode_skills(rows: DataFrame) -> DataFrame:

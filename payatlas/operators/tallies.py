@@ -21,9 +21,9 @@ def as_tallies(postings: DataFrame) -> DataFrame:
         {
             "postings": F.expr("1L"),
             "jobs": F.expr("bigint(job_id IS NOT NULL)"),
-            "salary_units": to_units(F.col("salary_lpa")),
+            "salary_units": to_units("salary_lpa"),
             "rated": F.expr("bigint(company_rating IS NOT NULL)"),
-            "rating_units": to_units(F.col("company_rating")),
+            "rating_units": to_units("company_rating"),
         }
     )
 
@@ -35,7 +35,7 @@ def tally(postings: DataFrame, *keys: Column | str) -> DataFrame:
 
 def sums(*measures: str) -> list[Column]:
     """Aggregates that add up the named columns and keep their names."""
-    return [F.sum(measure).alias(measure) for measure in measures]
+    return [F.expr(f"sum(`{measure}`) AS `{measure}`") for measure in measures]
 
 
 def roll_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:

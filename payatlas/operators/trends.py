@@ -50,7 +50,7 @@ def market_trends(
         placed_tallies(_with_month(postings), locations, "industry", "month", *FILTER_FIELDS)
         .join(view_markets, ["city", "industry"])
         .join(filter_sets, "filter_id", "left")
-        .where(passes("work_mode") & passes("experience_level") & passes("job_title"))
+        .where(passes(*FILTER_FIELDS))
     )
     return _series(chosen, "view_id")
 

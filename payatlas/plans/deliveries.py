@@ -36,7 +36,7 @@ class LatestPostings:
         if self.table.has_delivery(delivery):
             return
         anonymous = raw.where(F.col("job_id").isNull())
-        anonymous.write.parquet(f"{self._quarantine}/from-{folder_name(delivery)}", "overwrite")
+        anonymous.write.parquet(f"{self._quarantine}/{folder_name(delivery)}", "overwrite")
         self.table.merge(delivery, raw.dropna(subset="job_id"), _latest_versions)
 
     def read(self) -> DataFrame:
@@ -71,7 +71,7 @@ class IndustryTrends:
             .agg(
                 F.count("*").alias("postings"),
                 F.count("job_id").alias("jobs"),
-                F.sum(to_units(F.col("salary_lpa"))).alias("salary_units"),
+                F.sum(to_units("salary_lpa")).alias("salary_units"),
                 F.count_if(received > F.col("quarter")).alias("late_rows"),
             )
         )

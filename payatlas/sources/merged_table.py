@@ -3,12 +3,13 @@
 Parquet files cannot be updated, and overwriting a partition in place loses it if the job stops
 halfway. A merge therefore writes the partitions that it touches to a new folder,
 
-    <table>/<sequence>-<delivery>/part=<partition>/
+    <table>/<version>/<delivery>/part=<partition>/
 
 and then marks that folder as committed. The table is the newest committed copy of each partition.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +24,16 @@ from payatlas.sources.storage import is_committed, mark_committed, materialize,
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class _Version(NamedTuple):
+    delivery: str
+    folders: dict[str, str]
+
+
 class MergedTable:
     """A table with one writer, split into at most `partitions` parts by the integer `locality`.
 
-    `locality` must follow from a row's key. The fewer of its values a delivery has, the less is
-    rewritten. Without it the table is one partition.
+    `locality` must follow from a row's key, and stay the same for the life of the table. The fewer
+    of its values a delivery has, the less is rewritten. Without it the table is one partition.
     """
 
     def __init__(
@@ -41,7 +47,7 @@ class MergedTable:
         self.spark, self.path, self.schema = spark, path, schema
         locality = F.lit(0) if locality is None else F.coalesce(locality, F.lit(0))
         self._partition = F.pmod(locality, F.lit(partitions)).alias("part")
-        self._versions: dict[str, list[str]] = {}
+        self._known: tuple[_Version, ...] = ()
 
     def read(self) -> DataFrame:
         """The table as of the last committed delivery."""
@@ -49,7 +55,7 @@ class MergedTable:
 
     def has_delivery(self, delivery: str) -> bool:
         """Whether a delivery of this name has been merged."""
-        return folder_name(delivery) in (version.partition("-")[2] for version in self._committed())
+        return folder_name(delivery) in (version.delivery for version in self._versions())
 
     def merge(self, delivery: str, rows: DataFrame, combine: Combine) -> None:
         """Combine `rows` with the partitions they fall in, unless the delivery is already merged.
@@ -61,7 +67,7 @@ class MergedTable:
         stored = self._read(self._folders_touched_by(rows))
         merged = combine(stored, rows).select(*stored.columns, self._partition)
 
-        folder = f"{self.path}/{self._next_sequence():09d}-{folder_name(delivery)}"
+        folder = f"{self.path}/{len(self._versions())}/{folder_name(delivery)}"
         merged.hint("rebalance", "part").write.parquet(folder, "overwrite", partitionBy="part")
         mark_committed(self.spark, folder)
 
@@ -72,6 +78,7 @@ class MergedTable:
             unchanged = join_null_safe(stored, incoming.select(*keys), keys, "left_anti")
             return unchanged.unionByName(incoming)
 
+        # Even a replayed batch must be computed, or its stream would not store its own state.
         self.merge(delivery, materialize(rows), replace)
 
     def accumulate(self, delivery: str, totals: DataFrame, keys: Sequence[str]) -> None:
@@ -81,30 +88,34 @@ class MergedTable:
         def add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             return stored.unionByName(incoming).groupBy(*keys).agg(*measures)
 
-        self.merge(delivery, materialize(totals), add_up)
+        if not self.has_delivery(delivery):
+            self.merge(delivery, materialize(totals), add_up)
 
     def superseded(self) -> list[str]:
         """Partition folders that newer ones have replaced, for a retention policy to remove."""
         current = set(self._current().values())
-        return [path for _, path in self._copies() if path not in current]
-
-    def _committed(self) -> list[str]:
-        for version in subfolders(self.spark, self.path):
-            folder = f"{self.path}/{version}"
-            if version not in self._versions and is_committed(self.spark, folder):
-                self._versions[version] = subfolders(self.spark, folder)
-        return sorted(self._versions)
-
-    def _copies(self) -> list[tuple[str, str]]:
-        """The name and folder of every committed copy of a partition, oldest first."""
-        return [
-            (part, f"{self.path}/{version}/{part}")
-            for version in self._committed()
-            for part in self._versions[version]
-        ]
+        copies = (folder for version in self._versions() for folder in version.folders.values())
+        return [folder for folder in copies if folder not in current]
+
+    def _versions(self) -> tuple[_Version, ...]:
+        """All committed versions, oldest first. Only those not seen before are looked up."""
+        versions = list(self._known)
+        while version := self._find(len(versions)):
+            versions.append(version)
+        self._known = tuple(versions)
+        return self._known
+
+    def _find(self, number: int) -> _Version | None:
+        for delivery in subfolders(self.spark, f"{self.path}/{number}"):
+            folder = f"{self.path}/{number}/{delivery}"
+            if is_committed(self.spark, folder):
+                parts = subfolders(self.spark, folder)
+                return _Version(delivery, {part: f"{folder}/{part}" for part in parts})
+        return None
 
     def _current(self) -> dict[str, str]:
-        return dict(self._copies())
+        """The folder of the newest copy of each partition."""
+        return dict(copy for version in self._versions() for copy in version.folders.items())
 
     def _folders_touched_by(self, rows: DataFrame) -> list[str]:
         current = self._current()
@@ -113,13 +124,10 @@ class MergedTable:
         touched = {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
         return [folder for part, folder in current.items() if part in touched]
 
-    def _next_sequence(self) -> int:
-        return max((int(version.partition("-")[0]) + 1 for version in self._committed()), default=0)
-
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 def folder_name(delivery: str) -> str:
-    """A delivery's name in a form that is safe in paths and differs for different names."""
-    return quote(delivery, safe="").replace("%", "+")
+    """A folder name for a delivery. It is safe in paths, and differs for different deliveries."""
+    return "from-" + quote(delivery, safe="").replace("%", "+")
