@@ -17,4 +17,4 @@ def constant(value: list | dict, kind: str) -> Column:
 
 def one_row(spark: SparkSession, schema: str, **values: object) -> DataFrame:
     """A table of one row, made without a Python worker. Columns without a value are null."""
-    return spark.range(1, numPartitions=1).select(constant(values, schema).alias("r")).select("r.*")
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(constant(values, schema))))

@@ -23,6 +23,9 @@ from payatlas.sources.storage import is_committed, mark_committed, materialize,
 # Takes the stored rows of the touched partitions and a delivery, and gives their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# If every task would write more files than this, rows are first gathered by partition.
+_FILES_PER_TASK = 8
+
 
 class _Version(NamedTuple):
     delivery: str
@@ -45,7 +48,8 @@ class MergedTable:
         partitions: int = 1024,
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        locality = F.lit(0) if locality is None else F.coalesce(locality, F.lit(0))
+        self._is_partitioned = locality is not None
+        locality = F.coalesce(locality, F.lit(0)) if self._is_partitioned else F.lit(0)
         self._partition = F.pmod(locality, F.lit(partitions)).alias("part")
         self._known: tuple[_Version, ...] = ()
 
@@ -64,11 +68,14 @@ class MergedTable:
         """
         if self.has_delivery(delivery):
             return
-        stored = self._read(self._folders_touched_by(rows))
+        touched = self._partitions_of(rows)
+        stored = self._read(folder for part, folder in self._current().items() if part in touched)
         merged = combine(stored, rows).select(*stored.columns, self._partition)
+        if len(touched) > _FILES_PER_TASK:
+            merged = merged.hint("rebalance", "part")
 
         folder = f"{self.path}/{len(self._versions())}/{folder_name(delivery)}"
-        merged.hint("rebalance", "part").write.parquet(folder, "overwrite", partitionBy="part")
+        merged.write.parquet(folder, "overwrite", partitionBy="part")
         mark_committed(self.spark, folder)
 
     def upsert(self, delivery: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -117,12 +124,10 @@ class MergedTable:
         """The folder of the newest copy of each partition."""
         return dict(copy for version in self._versions() for copy in version.folders.items())
 
-    def _folders_touched_by(self, rows: DataFrame) -> list[str]:
-        current = self._current()
-        if not current:
-            return []
-        touched = {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
-        return [folder for part, folder in current.items() if part in touched]
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        if not self._is_partitioned:
+            return {"part=0"}
+        return {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -1,7 +1,4 @@
-"""Answer requests as they arrive, with a model that was trained beforehand.
-
-A request may be resent at any time, so the id of every answered request stays in the state store.
-"""
+"""Answer requests as they arrive, each once, with a model that was trained beforehand."""
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +7,7 @@ from payatlas.operators.recommendations import CityRecommender
 from payatlas.schemas import PROFILE, ddl
 from payatlas.sources.storage import materialize
 from payatlas.streaming.jobs import LARGE_STATE, StreamJob
+from payatlas.streaming.resends import first_copies
 from payatlas.streaming.sinks import BatchLog
 
 _RECOMMENDATION_TYPES = {
@@ -25,9 +23,9 @@ _RECOMMENDATION_TYPES = {
 
 def answer_salary_requests(requests: DataFrame, model: SalaryModel, output: str) -> StreamJob:
     """Store one predicted salary per request, beside its profile."""
-    answers = model.transform(_first_copies(requests.select("request_id", *PROFILE)))
+    answers = model.transform(first_copies(requests.select("request_id", *PROFILE)))
     log = BatchLog(requests.sparkSession, f"{output}/answers", answers.schema)
-    return StreamJob(answers, log.append, log.read, output, settings=LARGE_STATE)
+    return StreamJob(answers, log.append, log.read, output, "update", LARGE_STATE)
 
 
 def answer_city_requests(
@@ -40,8 +38,5 @@ def answer_city_requests(
         best = recommender.recommend(materialize(batch))
         log.append(best.select(*_RECOMMENDATION_TYPES), batch_id)
 
-    return StreamJob(_first_copies(requests), store, log.read, output, settings=LARGE_STATE)
-
-
-def _first_copies(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
+    new_requests = first_copies(requests.drop("requested_at"))
+    return StreamJob(new_requests, store, log.read, output, "update", LARGE_STATE)

@@ -1,28 +1,34 @@
 """Keep marts current from a stream of raw postings.
 
-Postings arrive up to months late and must still count, so these jobs have no watermark. Their
-state is one tally per result row.
+Postings arrive up to months late and must still count, so these jobs have no watermark.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.dates import month_label, posting_date
-from payatlas.functions.money import exact_mean
+from payatlas.functions.money import to_units
 from payatlas.operators.economics import city_economics
 from payatlas.operators.locations import EmployerLocations
 from payatlas.operators.staging import own_skills, stage_postings, usable_rows
-from payatlas.operators.tallies import mean_salary
+from payatlas.operators.tallies import mean_salary, sums
 from payatlas.operators.trends import city_month_tallies
 from payatlas.schemas import CITY_KEY
 from payatlas.sources.merged_table import MergedTable
+from payatlas.sources.storage import materialize
 from payatlas.streaming.jobs import LARGE_STATE, SMALL_STATE, StreamJob
-from payatlas.streaming.sinks import keep_current
+from payatlas.streaming.resends import first_copies
 
 
 def track_city_economics(raw: DataFrame, costs: DataFrame, output: str) -> StreamJob:
-    """The city mart over all postings so far."""
-    return keep_current(city_economics(stage_postings(raw), costs), CITY_KEY, output, SMALL_STATE)
+    """The city mart over all postings so far. Each batch upserts the rows that it changed."""
+    mart = city_economics(stage_postings(raw), costs)
+    table = MergedTable(raw.sparkSession, f"{output}/table", mart.schema)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(f"batch-{batch_id}", changed, CITY_KEY)
+
+    return StreamJob(mart, store, table.read, output, "update", SMALL_STATE)
 
 
 def track_market_trends(raw: DataFrame, locations: EmployerLocations, output: str) -> StreamJob:
@@ -52,22 +58,40 @@ def track_market_trends(raw: DataFrame, locations: EmployerLocations, output: st
 def track_skill_demand(raw: DataFrame, output: str) -> StreamJob:
     """Mentions, mean salary, and first and last sighting of every skill, ignoring resent rows.
 
-    A resend may come at any time, so a 32-byte digest of every posting stays in the state store.
+    The columns that only tell postings apart enter the stream's state as one digest.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(_as_text, raw.columns))), 256))
-    digested = usable_rows(raw).withColumns({"digest": digest, "posted": posting_date()})
-    needed = digested.select("digest", "posted", "city", "salary_lpa", "skills_required")
-    demand = (
-        own_skills(needed.dropDuplicates(["digest"]))
-        .groupBy("skill")
-        .agg(
-            F.count("*").alias("mentions"),
-            exact_mean("salary_lpa").alias("avg_salary"),
-            F.min("posted").alias("first_posted"),
-            F.max("posted").alias("last_posted"),
+    schema = "skill string, mentions bigint, salary_units double, first date, last date"
+    table = MergedTable(raw.sparkSession, f"{output}/table", schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        mentions = own_skills(batch).select(
+            "skill",
+            F.lit(1).alias("mentions"),
+            to_units("salary_lpa").alias("salary_units"),
+            F.col("posted").alias("first"),
+            F.col("posted").alias("last"),
+        )
+        totals = materialize(_skill_totals(mentions))
+        table.merge(f"batch-{batch_id}", totals, lambda old, new: _skill_totals(old.union(new)))
+
+    def demand() -> DataFrame:
+        return table.read().select(
+            "skill",
+            "mentions",
+            mean_salary("mentions").alias("avg_salary"),
+            F.col("first").alias("first_posted"),
+            F.col("last").alias("last_posted"),
         )
-    )
-    return keep_current(demand, ["skill"], output, LARGE_STATE)
+
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(_as_text, raw.columns))), 256)).alias("digest")
+    needed = "city", "salary_lpa", "skills_required", posting_date().alias("posted")
+    new_postings = first_copies(usable_rows(raw).select(digest, *needed))
+    return StreamJob(new_postings, store, demand, output, "update", LARGE_STATE)
+
+
+def _skill_totals(mentions: DataFrame) -> DataFrame:
+    sightings = F.min("first").alias("first"), F.max("last").alias("last")
+    return mentions.groupBy("skill").agg(*sums("mentions", "salary_units"), *sightings)
 
 
 def _as_text(column: str) -> Column:

@@ -1,13 +1,9 @@
-"""Ways to store a stream's results that stay right when Spark replays a batch after a stop."""
-
-from collections.abc import Mapping, Sequence
+"""Appending a stream's results in a way that stays right when Spark replays a batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from payatlas.sources.merged_table import MergedTable
 from payatlas.sources.storage import is_committed, mark_committed, subfolders
-from payatlas.streaming.jobs import StreamJob
 
 
 class BatchLog:
@@ -28,15 +24,3 @@ class BatchLog:
         folders = (f"{self.path}/{name}" for name in names)
         complete = [folder for folder in folders if is_committed(self.spark, folder)]
         return self.spark.read.schema(self.schema).parquet(*complete)
-
-
-def keep_current(
-    totals: DataFrame, keys: Sequence[str], output: str, settings: Mapping[str, str]
-) -> StreamJob:
-    """A job that upserts the changed rows of a streaming aggregate into a `MergedTable`."""
-    table = MergedTable(totals.sparkSession, f"{output}/table", totals.schema)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(f"batch-{batch_id}", changed, keys)
-
-    return StreamJob(totals, store, table.read, output, "update", settings)

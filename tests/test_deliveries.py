@@ -24,6 +24,12 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert [path.rpartition("/")[2] for path in stored.superseded()] == ["part=0"]
 
 
+def test_a_delivery_over_many_partitions_writes_one_file_for_each(spark, tmp_path):
+    stored = MergedTable(spark, str(tmp_path), "id bigint", locality=F.col("id"), partitions=10)
+    stored.upsert("wide", spark.range(100, numPartitions=4), ["id"])
+    assert (stored.read().count(), len(stored.read().inputFiles())) == (100, 10)
+
+
 @pytest.mark.parametrize("order", ["aba", "ba"])
 def test_the_latest_version_wins_in_any_order(spark, tmp_path, order):
     deliveries = {

@@ -1,5 +1,6 @@
 """Streams give the batch result, also when they are stopped and Spark replays a batch."""
 
+import dataclasses
 import datetime
 import os
 
@@ -116,6 +117,22 @@ def test_skill_demand_ignores_exact_resends_only(spark, deliver):
     ]
 
 
+def test_a_row_counts_once_when_its_first_batch_fails_and_it_is_resent_twice(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    for name in "abc":
+        postings(spark, {}).write.parquet(f"{inbox}/{name}")
+    job = marts.track_skill_demand(arriving_rows(spark, "raw_postings", inbox, 1), output)
+
+    def compute_and_stop(batch, _):
+        batch.count()
+        raise InterruptedError
+
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        dataclasses.replace(job, store=compute_and_stop).catch_up()
+    assert rows_of(job.catch_up(), "skill", "mentions") == [("SQL", 1)]
+    assert all(spark.conf.get(name, None) is None for name in job.settings)
+
+
 def test_archetype_changes_form_a_chain_that_ends_at_the_batch_result(market, clusters, deliver):
     def job(raw, output):
         return track_archetype_changes(raw, market.costs, output)
