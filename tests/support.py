@@ -75,10 +75,15 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(sql: str, folder: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables in `folder`."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).to_arrow_table()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Check names, types and rows against a DuckDB statement over the tables in `folder`."""
-    with duckdb_over(folder) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+    assert_same_table(result.toArrow(), sql_result(sql, folder))
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:

@@ -5,7 +5,7 @@ import pytest
 from payatlas.cli import main
 from payatlas.sources.tables import CITY_CLUSTERS
 from payatlas.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, write_export
+from tests.support import assert_same_rows, postings, rows_of, table, write_export
 
 
 @pytest.fixture
@@ -32,6 +32,25 @@ def test_trend(market, run):
     assert rows_of(run("trend", *view, data=market.folder)) == [("2024Q1", "Alpha", 1, 10.0)]
 
 
+def test_explore(market, run):
+    kpis = run("explore", "kpis", "--titles", "*", data=market.folder)
+    assert rows_of(kpis) == [(1, 10.0, "Alpha", 6.0)]
+
+
+def test_from_csv_files_to_answered_requests(spark, run, tmp_path):
+    home, model = tmp_path / "warehouse", tmp_path / "model"
+    exports, costs = tmp_path / "export.csv", tmp_path / "costs"
+    write_export(exports, {}, {})
+    table(spark, "city_costs", ("Alpha", None, 20.0, 1.0, 3.0)).write.csv(str(costs), header=True)
+    main(["refresh", f"--exports={exports}", f"--costs={costs}", f"--warehouse={home}"])
+    main(["train", f"--data={home}", f"--model={model}"])
+
+    table(spark, "salary_profiles", (1, "Alpha")).write.parquet(f"{home}/salary_profiles.parquet")
+    table(spark, "filter_sets").write.parquet(f"{home}/filter_sets.parquet")
+    answers = run("estimate", data=home, model=model)
+    assert rows_of(answers, "predicted_salary", "savings") == [(10.0, 7.0)]
+
+
 def test_recommend_with_a_stored_model_and_stored_clusters(market, model, clusters, run, tmp_path):
     paths = {"model": str(tmp_path / "model"), "warehouse": str(tmp_path / "warehouse")}
     model.save(market.spark, paths["model"])
@@ -51,3 +70,9 @@ def test_deliver(market, run, tmp_path):
 def test_stream_exports(run, tmp_path):
     write_export(tmp_path / "inbox" / "export.csv", {}, {})
     assert run("stream-exports", inbox=tmp_path / "inbox", store=tmp_path / "store").count() == 2
+
+
+def test_stream_postings(market, run, tmp_path):
+    paths = {"inbox": tmp_path / "inbox", "store": tmp_path / "store", "data": market.folder}
+    postings(market.spark, {}).write.parquet(str(paths["inbox"]))
+    assert rows_of(run("stream-postings", "trends", **paths)) == [("2024-01", "Alpha", 1, 10.0)]

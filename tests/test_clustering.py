@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from payatlas.models import archetypes, seeding
+from payatlas.models import archetypes, seeding, segments
 from payatlas.models.archetypes import COST_TRAPS, GROWTH_ZONES, HIDDEN_GEMS, WEALTH_HUBS
 from payatlas.models.kmeans import TooFewPointsError, fit_kmeans, refine
 from payatlas.models.scaling import Scaler
 from payatlas.operators.economics import geo_economics
 from payatlas.queries import archetypes as queries
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_same_rows, data_folder, frame, postings, rows_of, table
 
 
 def standardized(values):
@@ -146,3 +146,43 @@ def test_role_markets_match_lloyd_from_the_quadrants(spark):
     labels = lloyd(standardized(markets[["avg_salary", "expenses"]]), corners)
     assert markets.postings.min() == 5
     assert markets.archetype.tolist() == [archetypes.ARCHETYPES[label] for label in labels]
+
+
+def test_employers_are_named_without_padding_and_unrated_ones_get_no_cluster(spark):
+    rows = postings(
+        spark,
+        {"company": "\tAcme\xa0", "salary_lpa": 30.0, "company_rating": None, "city": "Unpriced"},
+        *({"company": name, "job_id": None} for name in ("Acme", "acme", " ", "", None)),
+        {"company": "Bolt", "salary_lpa": -1.0},
+        {"company": "Core", "company_rating": 0.0},
+        {"company": "Dark", "company_rating": None},
+    )
+    costs = table(spark, "city_costs", {"city": "Alpha", "estimated_expenses_lpa": 6.0})
+    employers = rows_of(segments.employer_clusters(rows, costs))
+    assert [row[:-1] for row in employers] == [
+        ("Acme", 2, 20, 5, 4),
+        ("Bolt", 1, -1, 6, 4),
+        ("Core", 1, 10, 6, 0),
+        ("Dark", 1, 10, 6, None),
+        ("acme", 1, 10, 6, 4),
+    ]
+    assert employers[3][-1] is None and {row[-1] for row in employers} == {0, 1, 2, 3, None}
+
+
+def test_role_markets_need_a_title_known_expenses_and_enough_postings(spark):
+    titles = {"Rich": 30.0, "Poor": 5.0, None: 99.0}
+    offers = [
+        {"job_title": title, "salary_lpa": salary, "city": city}
+        for title, salary in titles.items()
+        for city in ("Dear", "Remote", "Unknown", "Unlisted")
+    ]
+    rows = postings(spark, *offers * 5, *[{"job_title": "Rare", "city": "Dear"}] * 4)
+    expenses = {"Dear": 8.0, "Remote": 2.0, "Unknown": None}
+    costs = table(spark, "city_costs", *((c, None, None, None, e) for c, e in expenses.items()))
+    markets = segments.role_market_archetypes(rows, costs)
+    assert rows_of(markets, "job_title", "city", "archetype") == [
+        ("Poor", "Dear", COST_TRAPS),
+        ("Poor", "Remote", GROWTH_ZONES),
+        ("Rich", "Dear", WEALTH_HUBS),
+        ("Rich", "Remote", HIDDEN_GEMS),
+    ]

@@ -110,7 +110,7 @@ def test_unknown_incomes_come_last_in_both_lists(staged, costs):
 
 
 def test_mart_reads_only_its_columns_and_filters_in_the_scan(market, capsys):
-    market.city_mart.explain("formatted")
+    economics.city_economics(market.postings, market.costs).explain("formatted")
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(salary_lpa), IsNotNull(city)]" in plan
     assert "skills_required" not in plan and "job_title" not in plan

@@ -7,7 +7,7 @@ from payatlas.market import Market
 from payatlas.operators import approximate
 from payatlas.queries import previews
 from payatlas.queries.shared_sql import OWN_MENTIONS, POSTINGS, QUARTER, stripped
-from tests.support import data_folder, duckdb_over, postings, rows_of
+from tests.support import data_folder, duckdb_over, postings, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,16 @@ def test_quantiles_are_salaries_near_the_right_position(spark, folder, exact):
             assert np.abs(positions - len(paid) * percentile / 100).min() <= 0.002 * len(paid) + 1
 
 
+def test_small_groups_get_exact_quantiles_and_unknown_expenses_stay_null(spark):
+    spread_out = [{"salary_lpa": float(salary)} for salary in range(-1, 19)]
+    rows = postings(spark, *spread_out, {"city": "alpha", "experience_level": None})
+    costs = table(spark, "city_costs", {"city": "Alpha", "estimated_expenses_lpa": 6.0})
+    assert rows_of(approximate.salary_quantiles(rows, costs)) == [
+        ("Alpha", "Junior", 20, 3, 8, 13, 16, 6, 2),
+        ("alpha", None, 1, 10, 10, 10, 10, None, None),
+    ]
+
+
 def test_distinct_counts_are_close_and_merge_across_quarters(spark, folder, exact):
     counts = exact(f"""
         SELECT city, coalesce(period, 'all'), count(*),
@@ -66,6 +76,13 @@ def test_dominant_skills_also_when_the_sketch_overflows(spark, folder, exact, sh
         assert estimate == pytest.approx(mentions[skill], abs=slack / 2 * total)
 
 
+def test_a_long_tail_does_not_hide_the_empty_skill(spark):
+    lists = (",".join(["", "\t\U0001f680", *(f"{at}.{n}" for n in range(98))]) for at in range(300))
+    rows = postings(spark, *({"skills_required": skills} for skills in lists))
+    found = rows_of(approximate.dominant_skills(rows))
+    assert found == [(skill, pytest.approx(300, abs=15), 30_000) for skill in ("", "\U0001f680")]
+
+
 def test_no_mentions_give_no_dominant_skills(spark):
     assert approximate.dominant_skills(postings(spark, {"skills_required": None})).isEmpty()
 

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from payatlas.cli import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_same_table, sql_result
 
 
 def _statement(name: str) -> str | None:
@@ -16,10 +17,25 @@ def _statement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def runs(market, request):
+    """The selected queries, run side by side, as each alone leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](market.spark, market.folder)
+        return result, result.toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", list(filter(_statement, QUERIES)))
-def test_query_matches_its_sql_with_equi_joins_and_no_python(market, name, capsys):
-    result = QUERIES[name](market.spark, market.folder)
-    assert_matches_sql(result, _statement(name), market.folder)
+def test_query_matches_its_sql_with_equi_joins_and_no_python(market, runs, name, capsys):
+    result, rows = runs[name].result()
+    assert rows.num_rows > 0
+    assert_same_table(rows, sql_result(_statement(name), market.folder))
 
     result.explain()
     plan = capsys.readouterr().out

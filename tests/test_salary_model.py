@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from payatlas.models.salary import SalaryModel, profile_salaries
+from payatlas.models.salary import SalaryModel, holdout_errors, profile_salaries
 from payatlas.models.salary_effects import EFFECTS, salary_effects
 from payatlas.models.vocabulary import Vocabulary
 from payatlas.operators.estimates import estimate_missing_salaries
@@ -55,6 +55,13 @@ def test_the_forest_beats_the_mean_on_later_postings(spark):
         assert split.model_mae <= split.model_rmse < split.baseline_rmse
 
 
+def test_later_postings_never_reach_the_held_out_model(spark):
+    earlier = [{"date_posted": date} for date in ("2025-12-31", "2026-02-30", "01/06/2026", None)]
+    later = {"date_posted": "2026-01-01", "salary_lpa": 1000.0}
+    errors = holdout_errors(postings(spark, *earlier, later, {**later, "city": "New"}))
+    assert rows_of(errors) == [("test", 2, 990, 990, 990, 990), ("train", 4, 0, 0, 0, 0)]
+
+
 def test_partitioning_and_storage_do_not_change_the_model(market, model, tmp_path):
     SalaryModel.fit(market.postings.repartition(5)).save(market.spark, str(tmp_path))
     again = SalaryModel.load(market.spark, str(tmp_path))
