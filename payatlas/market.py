@@ -4,15 +4,19 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payatlas.operators import economics
 from payatlas.operators.locations import EmployerLocations
 from payatlas.operators.staging import stage_postings
 from payatlas.schemas import table_schema
-from payatlas.sources.storage import is_committed
+from payatlas.sources.storage import is_committed, stored_bytes
 from payatlas.sources.tables import CITY_COSTS, RAW_POSTINGS
 
 _LOADED_AS = {"raw_postings": RAW_POSTINGS, "city_costs": CITY_COSTS}
+# Tables that are looked up and do not grow with the postings.
+_LOOKUPS = ("city_costs", "city_coordinates", "fallback_cities", "filter_sets", "trend_views")
+_MAX_LOOKUP_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -31,8 +35,16 @@ class Market:
         return f"{self.folder}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        """One of the tables in `schemas.TABLE_TYPES`."""
-        return self.spark.read.schema(table_schema(table)).parquet(self.path(table))
+        """One of the tables in `schemas.TABLE_TYPES`.
+
+        A lookup whose files are small is marked for broadcast, so that postings are not shuffled
+        by city or title on clusters that have automatic broadcasts switched off.
+        """
+        path = self.path(table)
+        rows = self.spark.read.schema(table_schema(table)).parquet(path)
+        if table in _LOOKUPS and stored_bytes(self.spark, path) <= _MAX_LOOKUP_BYTES:
+            return F.broadcast(rows)
+        return rows
 
     @cached_property
     def raw(self) -> DataFrame:

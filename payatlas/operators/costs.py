@@ -35,7 +35,7 @@ def posted_city_costs(costs: DataFrame, postings: DataFrame) -> DataFrame:
     The dashboard knows costs only through the city mart, so a city that is reached only by
     placing remote jobs counts as unknown there.
     """
-    return costs.join(postings.select("city").distinct(), "city", "left_semi")
+    return postings.select("city").distinct().join(costs, "city")
 
 
 def purchasing_power(salary: Column) -> dict[str, Column]:

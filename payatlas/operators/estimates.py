@@ -13,7 +13,7 @@ from payatlas.operators.costs import (
     posted_city_costs,
     with_expenses,
 )
-from payatlas.operators.filters import tally_by_filter, with_unfiltered
+from payatlas.operators.filters import tally_by_filter
 from payatlas.operators.joins import broadcast_if_small
 from payatlas.operators.tallies import mean_salary, pooled_salary, tally
 from payatlas.schemas import PROFILE
@@ -57,12 +57,12 @@ def salary_estimates(
     A request's filter set changes only the average it is compared with. If the set is unknown or
     passes nothing, the average is that of all postings.
     """
-    tallies = tally_by_filter(postings, with_unfiltered(filter_sets))
+    tallies = tally_by_filter(postings, filter_sets, unfiltered=True)
     averages = broadcast_if_small(tallies.select("filter_id", mean_salary().alias("average")))
     overall = averages.where(F.col("filter_id").isNull()).select("average").scalar()
 
     scored = scorer(distinct_requests(requests, *PROFILE, "filter_id"))
-    known_costs = posted_city_costs(costs, postings)
+    known_costs = broadcast_if_small(posted_city_costs(costs, postings))
     answers = (
         fill_cost_defaults(join_costs(scored, known_costs))
         .join(averages, "filter_id", "left")

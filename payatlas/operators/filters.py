@@ -43,7 +43,7 @@ def filter_set(
     titles: Sequence[str] | None = None,
     levels: Sequence[str] | None = None,
     modes: Sequence[str] | None = None,
-    filter_id: int | None = 1,
+    filter_id: int = 1,
 ) -> DataFrame:
     """One selection as a table of filter sets, for the operators that take such a table."""
     chosen = zip(FILTER_LISTS.values(), (titles, levels, modes))
@@ -58,18 +58,20 @@ def passes(*fields: str) -> Column:
     return F.expr(" AND ".join(tests))
 
 
-def match_filters(rows: DataFrame, filter_sets: DataFrame) -> DataFrame:
+def match_filters(rows: DataFrame, filter_sets: DataFrame, unfiltered: bool = False) -> DataFrame:
     """Each row once for every filter set that it passes, with that set's `filter_id`.
 
     This is an equi-join: a row looks up the sets that name its title and the sets that name no
-    title, and only those are tested on level and mode.
+    title, and only those are tested on level and mode. With `unfiltered`, a row also looks up a key
+    that no set has, and so appears once more, with a null `filter_id`.
     """
     named = "transform(array_distinct(titles), title -> concat('=', title))"
     rule_keys = f"explode(if({_is_open('titles')}, array('any'), {named})) AS _key"
     rules = filter_sets.selectExpr("filter_id", "levels", "modes", rule_keys)
-    keyed = rows.selectExpr("*", "explode(array('any', concat('=', job_title))) AS _key")
-    matches = keyed.join(rules, "_key").where(passes("experience_level", "work_mode"))
-    return matches.drop("_key", "levels", "modes")
+    row_keys = "'any', concat('=', job_title)" + (", 'none'" if unfiltered else "")
+    keyed = rows.selectExpr("*", f"explode(array({row_keys})) AS _key")
+    found = keyed.join(rules, "_key", "left").where("filter_id IS NOT NULL OR _key = 'none'")
+    return found.where(passes("experience_level", "work_mode")).drop("_key", "levels", "modes")
 
 
 def merge_equivalent_titles(rows: DataFrame, filter_sets: DataFrame) -> DataFrame:
@@ -89,22 +91,24 @@ def merge_equivalent_titles(rows: DataFrame, filter_sets: DataFrame) -> DataFram
     return merged.withColumnRenamed("_stand_in", "job_title")
 
 
-def roll_up_by_filter(tallies: DataFrame, filter_sets: DataFrame, *keys: str) -> DataFrame:
-    """Add tallies up per `filter_id` and `keys`, in one pass for all filter sets."""
+def roll_up_by_filter(
+    tallies: DataFrame, filter_sets: DataFrame, *keys: str, unfiltered: bool = False
+) -> DataFrame:
+    """Add tallies up per `filter_id` and `keys`, in one pass for all filter sets.
+
+    With `unfiltered`, the totals of all tallies are included under a null `filter_id`.
+    """
     if "job_title" not in keys:
         tallies = merge_equivalent_titles(tallies, filter_sets)
     cells = roll_up(tallies, *dict.fromkeys(FILTER_FIELDS + keys))
-    return roll_up(match_filters(cells, filter_sets), "filter_id", *keys)
+    return roll_up(match_filters(cells, filter_sets, unfiltered), "filter_id", *keys)
 
 
-def tally_by_filter(postings: DataFrame, filter_sets: DataFrame, *keys: str) -> DataFrame:
-    """Tally the postings per `filter_id` and `keys`."""
-    return roll_up_by_filter(as_tallies(postings), filter_sets, *keys)
-
-
-def with_unfiltered(filter_sets: DataFrame) -> DataFrame:
-    """Add a set with a null `filter_id` that passes everything."""
-    return filter_sets.unionByName(filter_set(filter_sets.sparkSession, filter_id=None))
+def tally_by_filter(
+    postings: DataFrame, filter_sets: DataFrame, *keys: str, unfiltered: bool = False
+) -> DataFrame:
+    """`roll_up_by_filter` for postings."""
+    return roll_up_by_filter(as_tallies(postings), filter_sets, *keys, unfiltered=unfiltered)
 
 
 def _is_open(values: str) -> str:

@@ -1,8 +1,4 @@
-"""Join helpers.
-
-Stored tables carry no broadcast hints anywhere in the library: Spark compares their file size
-with its threshold, and beyond it shuffles them and splits skewed partitions.
-"""
+"""Size-checked broadcasts, hot keys, null-safe joins, and spreading of heavy work."""
 
 from collections.abc import Sequence
 
@@ -14,6 +10,8 @@ from payatlas.sources.storage import materialize
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a value takes in a broadcast row beside its text, generously rounded up.
 _BYTES_PER_VALUE = 16
+# How often a key must turn up in a sample to count as hot.
+_PROBE_HITS = 5
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -27,6 +25,17 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup.hint("merge")
 
 
+def hot_keys(rows: DataFrame, key: str, min_rows: int) -> DataFrame | None:
+    """The values of `key` that have roughly `min_rows` rows or more, if there are any.
+
+    A sample decides. Use the result only to choose between joins that give the same rows, and
+    materialize it first, so that both see the same keys.
+    """
+    hits = rows.select(key).sample(_PROBE_HITS / min_rows, seed=0).groupBy(key).count()
+    hot = hits.where(F.col("count") >= _PROBE_HITS).select(key)
+    return None if hot.isEmpty() else hot
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

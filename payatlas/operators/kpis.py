@@ -13,8 +13,6 @@ from payatlas.operators.tallies import pooled_salary, roll_up, tally
 from payatlas.schemas import CITY_KEY
 
 NO_CITY = "N/A"
-# What is shown for a selection without postings.
-_EMPTY = {"total_jobs": 0, "avg_salary_lpa": 0.0, "top_city": NO_CITY, "top_income_lpa": 0.0}
 
 
 def overall_kpis(postings: DataFrame, costs: DataFrame) -> DataFrame:
@@ -37,8 +35,8 @@ def overall_kpis(postings: DataFrame, costs: DataFrame) -> DataFrame:
 
 def filtered_kpis(cities: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """One row per filter set, also if nothing passes it, from `economics.filtered_cities`."""
-    headlines = _headlines(cities, "filter_id")
-    return filter_sets.select("filter_id").join(headlines, "filter_id", "left").fillna(_EMPTY)
+    padded = cities.unionByName(filter_sets.select("filter_id"), allowMissingColumns=True)
+    return _headlines(padded, "filter_id").fillna(0, ["total_jobs", "avg_salary_lpa"])
 
 
 def kpis_for_all_selections(

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.text import codepoint_bucket, strip_whitespace
+from payatlas.operators.joins import broadcast_if_small, hot_keys, join_null_safe
 from payatlas.operators.tallies import MEASURES, as_tallies, roll_up
 from payatlas.schemas import REMOTE
 
+_AGENCY_POSTINGS = 20_000
+
 
 @dataclass(frozen=True)
 class EmployerLocations:
@@ -50,12 +53,17 @@ def resolve_remote_cities(postings: DataFrame, locations: EmployerLocations) ->
     """Move postings whose city is `Remote` or missing to their employer's city.
 
     The original city is kept as `posted_city`. The tier stays, and the work mode plays no role.
-    Only the remote rows meet the headquarters table, which may be too large to broadcast; in that
-    case adaptive execution splits the rows of a hot employer.
+    The headquarters may be too large to broadcast. So only remote rows are joined to them, and
+    employers with very many such rows are looked up once and broadcast instead.
     """
     local, remote = _local_and_remote(postings)
-    local = local.withColumn("resolved_by", F.lit("posting"))
-    return local.unionByName(with_company_city(remote, locations))
+    resolved = local.withColumn("resolved_by", F.lit("posting"))
+    agencies = hot_keys(remote, "company", _AGENCY_POSTINGS)
+    if agencies is not None:
+        known = broadcast_if_small(with_company_city(agencies, locations))
+        resolved = resolved.unionByName(join_null_safe(remote.drop("city"), known, ["company"]))
+        remote = join_null_safe(remote, known.select("company"), ["company"], "left_anti")
+    return resolved.unionByName(with_company_city(remote, locations))
 
 
 def placed_tallies(postings: DataFrame, locations: EmployerLocations, *keys: str) -> DataFrame:

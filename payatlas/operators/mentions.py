@@ -15,16 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.money import to_units
-from payatlas.operators.joins import broadcast_if_small, spread
+from payatlas.operators.joins import broadcast_if_small, hot_keys, spread
 from payatlas.operators.staging import SKILL_TOKENS, explode_skills, own_skills
 from payatlas.operators.tallies import sums
 
 FACT_COLUMNS = ("skill", "salary_lpa", "city", "experience_level", "work_mode", "job_title")
 MENTION_MEASURES = ("mentions", "salary_units")
 
-# An id counts as crowded from about `_PROBE_HITS / _PROBE_SHARE` postings.
-_PROBE_SHARE = 0.05
-_PROBE_HITS = 5
+_CROWDED_ID_POSTINGS = 100
 _SALTS = 64
 
 
@@ -74,14 +72,10 @@ def mentions_per_title(lists: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _routes(lists: DataFrame, postings: DataFrame) -> tuple[_Route, _Route | None]:
-    """Split both tables into their ordinary and their crowded ids, if there are any.
-
-    The probe only chooses the route of an id. Every row takes exactly one of the two.
-    """
+    """Split both tables into their ordinary and their crowded ids, if there are any."""
     lists = lists.select("job_id", "skills_required")
-    hits = postings.select("job_id").dropna().sample(_PROBE_SHARE, seed=0).groupBy("job_id").count()
-    crowded_ids = hits.where(F.col("count") >= _PROBE_HITS).select("job_id")
-    if crowded_ids.isEmpty():
+    crowded_ids = hot_keys(postings.dropna(subset="job_id"), "job_id", _CROWDED_ID_POSTINGS)
+    if crowded_ids is None:
         return _Route(lists, postings), None
     crowded_ids = broadcast_if_small(crowded_ids)
 

@@ -16,7 +16,7 @@ from payatlas.functions.money import round_half_up
 from payatlas.functions.scores import match_score, relative_score, salary_fit, salary_score
 from payatlas.operators.costs import fill_cost_defaults, join_costs
 from payatlas.operators.estimates import Scorer, distinct_requests
-from payatlas.operators.filters import tally_by_filter, with_unfiltered
+from payatlas.operators.filters import tally_by_filter
 from payatlas.operators.joins import broadcast_if_small, join_null_safe, spread
 from payatlas.operators.ranking import top_k
 from payatlas.schemas import PROFILE, REMOTE
@@ -59,7 +59,7 @@ class CityRecommender:
         cls, postings: DataFrame, filter_sets: DataFrame, costs: DataFrame, scorer: Scorer
     ) -> Self:
         """Count the postings per filter set and profile. They are not read again afterwards."""
-        tallies = tally_by_filter(postings, with_unfiltered(filter_sets), *PROFILE)
+        tallies = tally_by_filter(postings, filter_sets, *PROFILE, unfiltered=True)
         openings = tallies.select(F.col("filter_id").alias("applied_id"), *PROFILE, "postings")
         return cls(materialize(openings), filter_sets, costs, scorer)
 

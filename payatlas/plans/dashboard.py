@@ -120,8 +120,11 @@ def _city_datasets(market: Market) -> dict[str, DataFrame]:
 def _skill_datasets(market: Market) -> dict[str, DataFrame]:
     postings, filter_sets = market.postings, market.filter_sets
     tallies = materialize(tally_mentions(market.raw, postings, *FILTER_FIELDS))
-    stats = skills.filtered_skill_stats(tallies, filter_sets)
-    roles = RoleSkills.of(tallies, postings, filter_sets).materialized()
+    stats, roles = run_together(
+        market.spark,
+        lambda: materialize(skills.filtered_skill_stats(tallies, filter_sets)),
+        lambda: RoleSkills.of(tallies, postings, filter_sets).materialized(),
+    )
     return {
         "top_paying_skills": skills.top_paying_skills(stats),
         "top_demand_skills": skills.top_demand_skills(stats),

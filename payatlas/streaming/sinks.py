@@ -13,8 +13,12 @@ class BatchLog:
         self.spark, self.path, self.schema = spark, path, schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. A replayed one replaces its first attempt."""
+        """Store a batch. Its files never change once it is complete."""
         folder = f"{self.path}/batch-{batch_id}"
+        if is_committed(self.spark, folder):
+            # Even a replayed batch must be computed, or its stream would not store its own state.
+            rows.write.save(format="noop", mode="append")
+            return
         rows.write.parquet(folder, "overwrite")
         mark_committed(self.spark, folder)
 

@@ -1,6 +1,7 @@
 """City economics on nine postings whose results were worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from payatlas.models.archetypes import median_split_archetypes
 from payatlas.operators import economics, insights, kpis
@@ -65,6 +66,17 @@ def test_remote_jobs_go_to_headquarters_fallback_or_default(staged, locations):
     ]
 
 
+def test_hot_employers_resolve_like_any_other(staged, locations):
+    copies = F.when(F.col("company") == "Acme", 1).otherwise(200_000)
+    remote = staged.where("city = 'Remote'").select("*", F.explode(F.sequence(F.lit(1), copies)))
+    resolved = resolve_remote_cities(remote, locations).groupBy("city", "resolved_by").count()
+    assert rows_of(resolved) == [
+        ("Alpha", "default", 200_000),
+        ("Beta", "headquarters", 200_000),
+        ("Gamma", "fallback", 1),
+    ]
+
+
 def test_city_table_rounds_to_even_and_assumes_costs_of_unposted_cities(
     spark, staged, costs, locations
 ):
