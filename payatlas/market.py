@@ -10,8 +10,8 @@ from payatlas.operators import economics
 from payatlas.operators.locations import EmployerLocations
 from payatlas.operators.staging import stage_postings
 from payatlas.schemas import table_schema
-from payatlas.sources.storage import is_committed, stored_bytes
 from payatlas.sources.tables import CITY_COSTS, RAW_POSTINGS
+from payatlas.storage import is_committed, stored_bytes
 
 _LOADED_AS = {"raw_postings": RAW_POSTINGS, "city_costs": CITY_COSTS}
 # Tables that are looked up and do not grow with the postings.

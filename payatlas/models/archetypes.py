@@ -13,7 +13,7 @@ from payatlas.models.scaling import Scaler
 from payatlas.operators.costs import COST_DEFAULTS
 from payatlas.operators.ranking import number_rows, top_k
 from payatlas.schemas import CITY_KEY
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 WEALTH_HUBS = "Metro Wealth Hubs"
 HIDDEN_GEMS = "High-Yield Hidden Gems"

@@ -12,7 +12,7 @@ from payatlas.models import tree_shap
 from payatlas.models.archetypes import ARCHETYPES, CITY_FEATURES
 from payatlas.models.forests import SEED, TREES, repeatable_layout
 from payatlas.schemas import CITY_KEY
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 # MLlib's greatest depth, and enough bins to split between any two of a few hundred cities.
 _MAX_DEPTH = 30

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.operators.estimates import Scorer, distinct_requests
-from payatlas.operators.joins import join_null_safe
+from payatlas.operators.joins import broadcast_if_small, join_null_safe
 from payatlas.schemas import PROFILE
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 EFFECTS = ("city_effect", "level_effect", "industry_effect", "mode_effect")
 # Subsets of the profile's fields, as bit masks.
@@ -43,7 +43,8 @@ def salary_effects(requests: DataFrame, scorer: Scorer) -> DataFrame:
         *(_shapley_value(worth, 1 << bit).alias(name) for bit, name in enumerate(EFFECTS)),
         worth[-1].alias("predicted_salary"),
     )
-    return join_null_safe(distinct_requests(requests, *PROFILE), effects, PROFILE).drop(*PROFILE)
+    asked = distinct_requests(requests, *PROFILE)
+    return join_null_safe(asked, broadcast_if_small(effects), PROFILE).drop(*PROFILE)
 
 
 def _worth(subset: int) -> Column:

@@ -10,7 +10,7 @@ from payatlas.models.archetypes import ARCHETYPES, QUADRANTS
 from payatlas.models.kmeans import fit_kmeans, refine
 from payatlas.operators.costs import with_expenses
 from payatlas.operators.tallies import mean_salary, tally
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 EMPLOYER_FEATURES = ("avg_salary", "avg_expenses", "log_postings", "avg_rating")
 

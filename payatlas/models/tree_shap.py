@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.functions.literals import constant
-from payatlas.sources.storage import new_folder
+from payatlas.storage import new_folder
 
 _LEAVES_TYPE = (
     "array<struct<_low: array<double>, _high: array<double>, _share: array<double>, "

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a value takes in a broadcast row beside its text, generously rounded up.
@@ -45,6 +45,19 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column
+) -> DataFrame:
+    """An inner `join_null_safe` to a growing `lookup` that knows which of its keys have many rows.
+
+    The entries for which `is_hot` holds are broadcast, so only the rows of rare keys are shuffled.
+    """
+    lookup = materialize(lookup)
+    hot = broadcast_if_small(lookup.where(is_hot))
+    others = join_null_safe(rows, hot, keys, "left_anti")
+    return join_null_safe(rows, hot, keys).unionByName(join_null_safe(others, lookup, keys))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores ahead of work that is heavy for their size.
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from payatlas.functions.money import exact_mean, mean_of_units, percent_difference
 from payatlas.functions.text import employer_name
-from payatlas.operators.joins import broadcast_if_small, join_null_safe
+from payatlas.operators.joins import join_skewed
 from payatlas.operators.locations import EmployerLocations, placed_tallies
 from payatlas.operators.tallies import mean_salary, tally
 from payatlas.schemas import REMOTE
 
 PEER_KEY = ("job_title", "experience_level", "city")
+_LARGE_PEER_GROUP = 300
 
 
 def employer_pay_premium(postings: DataFrame, min_postings: int = 5) -> DataFrame:
@@ -18,9 +19,11 @@ def employer_pay_premium(postings: DataFrame, min_postings: int = 5) -> DataFram
 
     Postings without an employer get no row, but count as peers.
     """
-    peers = tally(postings, *PEER_KEY).select(*PEER_KEY, mean_salary().alias("peer_salary"))
+    figures = F.col("postings").alias("peers"), mean_salary().alias("peer_salary")
+    groups = tally(postings, *PEER_KEY).select(*PEER_KEY, *figures)
     offers = postings.select(employer_name("company").alias("employer"), "salary_lpa", *PEER_KEY)
-    compared = join_null_safe(offers.dropna(subset="employer"), broadcast_if_small(peers), PEER_KEY)
+    is_large = F.col("peers") >= _LARGE_PEER_GROUP
+    compared = join_skewed(offers.dropna(subset="employer"), groups, PEER_KEY, is_large)
     employers = compared.groupBy("employer").agg(
         F.count("*").alias("postings"),
         exact_mean("salary_lpa").alias("avg_salary"),

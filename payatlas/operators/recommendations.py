@@ -20,7 +20,7 @@ from payatlas.operators.filters import tally_by_filter
 from payatlas.operators.joins import broadcast_if_small, join_null_safe, spread
 from payatlas.operators.ranking import top_k
 from payatlas.schemas import PROFILE, REMOTE
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 # How a city without a profile is described.
 PROFILE_DEFAULTS = {"tier": "Tier 2", "archetype": "Budget Growth Zones"}

@@ -22,7 +22,8 @@ def filter_options(postings: DataFrame, title_mentions: DataFrame) -> DataFrame:
     titles = title_mentions.select(F.lit("skill_title"), "job_title")
     numbered = number_rows(posted.union(titles), ["field", "value"])
     starts = numbered.groupBy("field").agg((F.min("rank") - 1).alias("before"))
-    return numbered.join(starts, "field").select(
+    # There is one start for each of the seven fields.
+    return numbered.join(F.broadcast(starts), "field").select(
         "field", "value", (F.col("rank") - F.col("before")).alias("rank")
     )
 

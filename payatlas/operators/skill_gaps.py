@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from payatlas.functions.money import comparable
 from payatlas.operators.filters import match_filters, tally_by_filter
+from payatlas.operators.joins import join_skewed
 from payatlas.operators.mentions import MENTION_MEASURES
 from payatlas.operators.ranking import top_k
 from payatlas.operators.tallies import mean_salary, sums
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 _ROLE = ["filter_id", "job_title"]
 _LISTS = ("core", "niche", "premium")
+_COMMON_TITLE_POSTINGS = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,10 @@ class RoleSkills:
 
     def frequency(self) -> DataFrame:
         """Mentions of every skill per 100 postings of the title. Repeats can take it above 100."""
-        rows = self._with_frequency(self.mentions)
+        # A common title has a row for most skills there are.
+        is_common = F.col("postings") >= _COMMON_TITLE_POSTINGS
+        counted = join_skewed(self.mentions, self.postings, _ROLE, is_common)
+        rows = counted.withColumn("frequency", _frequency())
         return self._for_every_filter(rows, "skill", "mentions", "postings", "frequency")
 
     def core(self, k: int = 10) -> DataFrame:
@@ -88,14 +93,17 @@ class RoleSkills:
         return core.unionByName(niche).unionByName(premium, allowMissingColumns=True)
 
     def _with_frequency(self, rows: DataFrame) -> DataFrame:
-        frequency = 100.0 * F.col("mentions") / F.col("postings")
-        return rows.join(self.postings, _ROLE).withColumn("frequency", frequency)
+        return rows.join(self.postings, _ROLE).withColumn("frequency", _frequency())
 
     def _for_every_filter(self, rows: DataFrame, *columns: str) -> DataFrame:
         copies = rows.join(self.twins, "filter_id")
         return copies.select(F.col("twin_id").alias("filter_id"), "job_title", *columns)
 
 
+def _frequency() -> Column:
+    return 100.0 * F.col("mentions") / F.col("postings")
+
+
 def _as_set(values: str) -> Column:
     return F.sort_array(F.array_distinct(F.coalesce(values, F.array())))
 

@@ -16,7 +16,7 @@ from payatlas.functions.text import strip_whitespace
 from payatlas.operators.joins import broadcast_if_small, spread
 from payatlas.operators.staging import SKILL_TOKENS, usable_rows
 from payatlas.operators.tallies import mean_salary, sums, tally
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 # Lists longer than this are pruned and spread over tasks before they are paired.
 _LONG_LIST = 32
@@ -27,7 +27,7 @@ def skill_pair_salaries(raw: DataFrame, min_postings: int = 5) -> DataFrame:
     """The pairs that `min_postings` have together, with their pay and that of each skill alone."""
     baskets = _baskets(raw)
     singles = broadcast_if_small(_frequent(_extend(baskets), min_postings))
-    pairs = _frequent_pairs(baskets, singles, min_postings).select(
+    pairs = _frequent(_pairs(baskets, singles), min_postings).select(
         F.substring_index("skills", ",", 1).alias("skill_a"),
         F.substring_index("skills", ",", -1).alias("skill_b"),
         "postings",
@@ -54,7 +54,8 @@ def frequent_skill_sets(
     needed = max(min_postings, math.ceil(Fraction(str(min_support)) * total))
 
     singles = broadcast_if_small(_frequent(_extend(baskets), needed))
-    found = frequent = broadcast_if_small(_frequent_pairs(baskets, singles, needed))
+    pairs = _pairs(baskets, singles, prune_all=True)
+    found = frequent = broadcast_if_small(_frequent(pairs, needed))
     for size in itertools.count(2):
         # A larger frequent set would have more than `size` frequent subsets of this size.
         if len(frequent.take(size + 1)) <= size:
@@ -100,11 +101,12 @@ def _frequent(occurrences: DataFrame, needed: int) -> DataFrame:
     return totals.where(F.col("postings") >= needed)
 
 
-def _frequent_pairs(baskets: DataFrame, singles: DataFrame, needed: int) -> DataFrame:
-    """Count the pairs of frequent skills.
+def _pairs(baskets: DataFrame, singles: DataFrame, prune_all: bool = False) -> DataFrame:
+    """The occurrences of pairs, among them all pairs of the frequent `singles`.
 
     Pairing is quadratic in the length of a list. Long lists therefore lose their rare skills
-    first, and are dealt over the cluster by the first skill of the pair.
+    first, and are dealt over the cluster by the first skill of the pair. Pruning the short lists
+    too pays only if `singles` is sure to be small.
     """
     is_long = F.array_size("rest") > _LONG_LIST
     pruned = (
@@ -116,8 +118,8 @@ def _frequent_pairs(baskets: DataFrame, singles: DataFrame, needed: int) -> Data
         .withColumn("skills", F.lit(None).cast("string"))
     )
     long_starts = spread(_extend(pruned), "skills", "rest")
-    starts = _extend(baskets.where(~is_long), singles).unionByName(long_starts)
-    return _frequent(_extend(starts, singles), needed)
+    allowed = singles if prune_all else None
+    return _extend(_extend(baskets.where(~is_long), allowed).unionByName(long_starts), allowed)
 
 
 def _occurrences(baskets: DataFrame, sets: DataFrame, size: int) -> DataFrame:

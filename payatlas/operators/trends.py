@@ -16,10 +16,11 @@ from payatlas.functions.dates import (
 )
 from payatlas.functions.money import exact_mean, mean_of_units, percent_difference
 from payatlas.operators.filters import FILTER_FIELDS, filter_markets, passes, tally_by_filter
+from payatlas.operators.joins import broadcast_if_small
 from payatlas.operators.locations import EmployerLocations, placed_tallies
 from payatlas.operators.staging import own_skills, usable_rows
 from payatlas.operators.tallies import mean_salary, roll_up
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 
 
 def monthly_salary_by_mode(postings: DataFrame, filter_sets: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def skill_demand_trends(raw: DataFrame) -> DataFrame:
     no postings. Postings without a valid date are left out.
     """
     dated = usable_rows(raw).withColumn("number", quarter_number(posting_date()))
-    sizes = materialize(dated.groupBy("number").agg(F.count("*").alias("postings")))
+    sizes = broadcast_if_small(dated.groupBy("number").agg(F.count("*").alias("postings")))
     earlier_sizes = sizes.select(
         (F.col("number") + 1).alias("number"), F.col("postings").alias("earlier_postings")
     )

@@ -22,8 +22,8 @@ from payatlas.operators.staging import as_skill_lists, stage_postings
 from payatlas.plans.concurrency import run_together
 from payatlas.plans.refresh import open_tables
 from payatlas.sources.csv_files import read_costs_csv, read_postings_csv
-from payatlas.sources.storage import materialize
 from payatlas.sources.tables import CITY_CLUSTERS, STAGED_POSTINGS, STAGED_SKILLS, TableStore
+from payatlas.storage import materialize
 
 WAREHOUSE_VARIABLE = "PAYATLAS_WAREHOUSE"
 

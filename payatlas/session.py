@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A long-running stream would otherwise leave a checkpoint behind for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Let a task keep one sketch per city and period in memory; beyond this many, it sorts its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column expression doubles the calls to the JVM.

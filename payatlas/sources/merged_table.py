@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from payatlas.operators.joins import join_null_safe
 from payatlas.operators.tallies import sums
-from payatlas.sources.storage import is_committed, mark_committed, materialize, subfolders
+from payatlas.storage import is_committed, mark_committed, materialize, subfolders
 
 # Takes the stored rows of the touched partitions and a delivery, and gives their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payatlas.sources.storage import full_path, is_committed, mark_committed, new_folder, subfolders
+from payatlas.storage import full_path, is_committed, mark_committed, new_folder, subfolders
 
 
 class TableFolder:

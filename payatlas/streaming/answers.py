@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from payatlas.models.salary import SalaryModel
 from payatlas.operators.recommendations import CityRecommender
 from payatlas.schemas import PROFILE, ddl
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 from payatlas.streaming.jobs import LARGE_STATE, StreamJob
 from payatlas.streaming.resends import first_copies
 from payatlas.streaming.sinks import BatchLog

@@ -11,7 +11,7 @@ from payatlas.operators.economics import city_economics
 from payatlas.operators.joins import join_null_safe
 from payatlas.operators.staging import stage_postings
 from payatlas.schemas import CITY_KEY
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 from payatlas.streaming.jobs import SMALL_STATE, StreamJob
 from payatlas.streaming.sinks import BatchLog
 

@@ -15,7 +15,7 @@ from payatlas.operators.tallies import mean_salary, sums
 from payatlas.operators.trends import city_month_tallies
 from payatlas.schemas import CITY_KEY
 from payatlas.sources.merged_table import MergedTable
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 from payatlas.streaming.jobs import LARGE_STATE, SMALL_STATE, StreamJob
 from payatlas.streaming.resends import first_copies
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from payatlas.sources.storage import is_committed, mark_committed, subfolders
+from payatlas.storage import is_committed, mark_committed, subfolders
 
 
 class BatchLog:

@@ -12,7 +12,7 @@ from payatlas.models.archetypes import city_clusters
 from payatlas.models.salary import SalaryModel
 from payatlas.schemas import TABLE_TYPES
 from payatlas.session import build_session
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 from tests.support import TYPICAL_POSTING, data_folder
 
 # All of these rows are made up for the tests.

@@ -5,10 +5,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from payatlas.operators.joins import broadcast_if_small
+from payatlas.operators.joins import broadcast_if_small, join_skewed
 from payatlas.operators.ranking import number_rows, top_k
-from payatlas.sources.storage import CHECKPOINT_SETTING, shared_folder
-from tests.support import rows_of
+from payatlas.storage import CHECKPOINT_SETTING, shared_folder
+from tests.support import frame, rows_of
 
 
 def cluster_session(settings):
@@ -36,6 +36,13 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, capsys, rows, width, h
     assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 
+def test_a_skewed_join_keeps_every_row_once(spark):
+    rows = frame(spark, "key string", [("hot",), ("hot",), ("rare",), (None,), ("absent",)])
+    lookup = frame(spark, "key string, size int", [("hot", 9), ("rare", None), (None, 9)])
+    joined = join_skewed(rows, lookup, ["key"], F.col("size") > 1)
+    assert rows_of(joined) == [(None, 9), ("hot", 9), ("hot", 9), ("rare", None)]
+
+
 def test_top_k_limits_each_partition_before_the_shuffle(spark, capsys):
     top_k(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3).explain()
     assert "row_number(), 3, Partial" in capsys.readouterr().out

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payatlas.operators.recommendations import CityRecommender
-from payatlas.sources.storage import materialize
+from payatlas.storage import materialize
 from tests.support import frame, postings, rows_of, table
 
 HYBRID, REMOTE, ONE_CITY, ONLY_REMOTE_POSTINGS = range(4)

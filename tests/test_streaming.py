@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from payatlas import storage
 from payatlas.operators.ranking import top_k
 from payatlas.operators.recommendations import CityRecommender
 from payatlas.queries.postings_sql import RESOLVED_POSTINGS
 from payatlas.queries.shared_sql import MONTH
 from payatlas.schemas import CITY_KEY, PROFILE
-from payatlas.sources import merged_table, storage
+from payatlas.sources import merged_table
 from payatlas.streaming import answers, marts, sinks
 from payatlas.streaming.archetype_changes import track_archetype_changes
 from payatlas.streaming.ingest import load_arriving_exports
