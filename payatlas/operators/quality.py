@@ -33,17 +33,17 @@ def posting_quality_report(raw: DataFrame, costs: DataFrame) -> DataFrame:
     }
     looked_up = raw.join(costs.select("city", F.lit(True).alias("_has_costs")), "city", "left")
     counts = {name: F.count_if(fault) for name, fault in faults.items()}
-    row_checks = _checks(looked_up, F.count("*"), counts)
+    row_checks = _report(looked_up, F.count("*"), counts)
 
     rows, extra_rows = F.sum("count"), F.col("count") - 1
     repeated_ids = F.sum(F.when(F.col("job_id").isNotNull(), extra_rows))
-    id_check = _checks(raw.groupBy("job_id").count(), rows, {"repeated_job_id": repeated_ids})
+    id_check = _report(raw.groupBy("job_id").count(), rows, {"repeated_job_id": repeated_ids})
     copies = raw.groupBy(raw.columns).count()
-    copy_check = _checks(copies, rows, {"repeated_row": F.sum(extra_rows)})
+    copy_check = _report(copies, rows, {"repeated_row": F.sum(extra_rows)})
     return row_checks.unionByName(id_check).unionByName(copy_check)
 
 
-def _checks(rows: DataFrame, total: Column, failing: dict[str, Column]) -> DataFrame:
+def _report(rows: DataFrame, total: Column, failing: dict[str, Column]) -> DataFrame:
     """Evaluate named aggregates in one pass, and return one row for each."""
     counts = rows.agg(total.alias("total_rows"), *(n.alias(name) for name, n in failing.items()))
     checks = counts.fillna(0).unpivot("total_rows", list(failing), "check_name", "failing_rows")
