@@ -2,7 +2,7 @@
 
 MLlib's `KMeans` has neither restarts nor chosen start centres, and best-of-ten as ten fits reads
 the data ten times as often. Here one aggregation evaluates any number of sets of centres.
-Only centres and a fixed-size summary for seeding are ever collected.
+Only centres are ever collected.
 """
 
 import math
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.literals import constant
+from payatlas.models.centres import nearest_centre, score_names, try_centres
 from payatlas.models.scaling import Scaler
-from payatlas.models.seeding import seed_centres, summarize
+from payatlas.models.seeding import seed_centres
 
 MAX_ITERATIONS = 300
 # Centres that move less than this have moved by summation noise only: no row changed cluster.
@@ -46,10 +47,10 @@ class Clustering:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the nearest `cluster_id` and its `squared_distance`; null if a feature is missing."""
-        scores = dict(zip(_score_names(self.scaler), self.scaler.scores()))
+        scores = dict(zip(score_names(self.scaler), self.scaler.scores()))
         centres = constant(self.centres.ravel().tolist(), "array<double>")
         scored = rows.withColumns({**scores, "_centres": centres})
-        placed = _place(scored, self.scaler, len(self.centres))
+        placed = nearest_centre(scored, self.scaler, len(self.centres))
         return placed.select(*rows.columns, "cluster_id", "squared_distance")
 
 
@@ -73,24 +74,29 @@ def sweep(
 ) -> dict[int, Clustering]:
     """The best of `restarts` clusterings for each count that there are enough distinct rows for.
 
-    The starts are compared on all rows, and the best is refined on all rows. `rows` is read
-    several times, so pass a stored or materialized table.
+    Clusters are numbered by descending centres. `rows` is read several times, so pass a stored or
+    materialized table.
     """
+    trials = settled_starts(rows, features, cluster_counts, seed, restarts, tolerance)
+    trials.sort(key=lambda trial: (not trial.sizes.all(), round(trial.cost / trial.scaler.size, 9)))
+    best = {len(trial.centres): trial for trial in reversed(trials)}
+    return {k: _renumbered(best[k]) for k in cluster_counts if k in best}
+
+
+def settled_starts(
+    rows: DataFrame,
+    features: Sequence[str],
+    cluster_counts: Sequence[int],
+    seed: int = 42,
+    restarts: int = 10,
+    tolerance: float = STABLE,
+) -> list[Clustering]:
+    """Every start for every feasible count, drawn from all rows and iterated on all rows."""
     scaler = Scaler.fit(rows, features)
-    summary, weights = summarize(rows, scaler, seed)
-    feasible = [k for k in cluster_counts if k <= len(summary)]
-    if not feasible:
-        return {}
-    starts = [
-        seed_centres(summary, weights, k, np.random.default_rng([seed, k, restart]))
-        for k in feasible
-        for restart in range(restarts)
-    ]
+    seeds = seed_centres(rows, scaler, max(cluster_counts), restarts, seed)
+    starts = [centres[:k] for k in cluster_counts for centres in seeds if k <= len(centres)]
     points = _points(rows, scaler)
-    trials = _evaluate(points, scaler, starts)
-    trials.sort(key=lambda trial: (not trial.sizes.all(), round(trial.cost / scaler.size, 9)))
-    best = [next(trial for trial in trials if len(trial.centres) == k) for k in feasible]
-    return dict(zip(feasible, _settle(points, best, tolerance)))
+    return _settle(points, _evaluate(points, scaler, starts), tolerance) if starts else []
 
 
 def refine(
@@ -123,45 +129,29 @@ def _settle(points: DataFrame, clusterings: list[Clustering], tolerance: float)
 
 def _evaluate(points: DataFrame, scaler: Scaler, starts: list[np.ndarray]) -> list[Clustering]:
     """Assign the points to each set of centres, all in one pass."""
-    packed = constant([centres.ravel().tolist() for centres in starts], "array<array<double>>")
-    tried = points.select("*", F.posexplode(packed).alias("start", "_centres"))
     averages = ", ".join(f"avg({name})" for name in points.columns)
     totals = F.expr(f"struct(array({averages}), count(*), sum(squared_distance))")
-    placed = _place(tried, scaler, max(map(len, starts)))
+    placed = nearest_centre(try_centres(points, starts), scaler, max(map(len, starts)))
 
     means = [centres.copy() for centres in starts]
     sizes = [np.zeros(len(centres), dtype=np.int64) for centres in starts]
     costs = [np.zeros(len(centres)) for centres in starts]
-    for start, cluster, figures in placed.groupBy("start", "cluster_id").agg(totals).collect():
+    for start, cluster, figures in placed.groupBy("trial", "cluster_id").agg(totals).collect():
         means[start][cluster], sizes[start][cluster], costs[start][cluster] = figures
     results = zip(starts, means, sizes, map(math.fsum, costs))
     return [Clustering(scaler, *result) for result in results]
 
 
-def _place(points: DataFrame, scaler: Scaler, k: int) -> DataFrame:
-    """Find the nearest of a row's up to `k` `_centres`, which lie end to end in one array.
-
-    The distances are spelled out because array lambdas would not be compiled.
-    """
-    names = _score_names(scaler)
-
-    def distance(centre: int) -> str:
-        axes = enumerate(names, start=centre * len(names))
-        gaps = (f"({name} - get(_centres, {at}))" for at, name in axes)
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    distances = f"array({', '.join(map(distance, range(k)))}) AS _distances"
-    return points.selectExpr("*", distances).selectExpr(
-        "*",
-        "array_min(_distances) AS squared_distance",
-        "int(array_position(_distances, array_min(_distances))) - 1 AS cluster_id",
-    )
+def _renumbered(found: Clustering) -> Clustering:
+    order = np.lexsort(-found.means.round(9).T[::-1])
+    parts = found.centres[order], found.means[order], found.sizes[order]
+    return Clustering(found.scaler, *parts, found.cost)
 
 
 def _points(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    names = _score_names(scaler)
+    names = score_names(scaler)
     return scaler.transform(rows, names).select(*names)
 
 
-def _score_names(scaler: Scaler) -> list[str]:
+def score_names(scaler: Scaler) -> list[str]:
     return [f"_score_{axis}" for axis in range(len(scaler.features))]

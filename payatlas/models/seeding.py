@@ -1,71 +1,57 @@
-"""Start centres for k-means, chosen on a small weighted summary of the rows.
+"""Greedy k-means++ start centres, drawn from all rows in one pass per centre.
 
-Good starts save most of the passes over the full data. The summary favours rows far from the
-mean, so that a small outlying cluster is not missed (Bachem, Lucic and Krause, "Scalable k-Means
-Clustering via Lightweight Coresets", 2018). It is drawn by priority sampling (Duffield, Lund and
-Thorup, "Priority Sampling for Estimation of Arbitrary Subset Sums", 2007).
+A point's chance to become the next centre follows its squared distance from the earlier ones. The
+point with the least exponential waiting time at that rate has exactly this chance, so a draw is a
+plain aggregate. The times come from hashes of the features, and do not depend on partitioning.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payatlas.models.centres import nearest_centre, score_names, try_centres
 from payatlas.models.scaling import Scaler
+from payatlas.storage import materialize
 
-SUMMARY_SIZE = 4096
 _DRAWS_PER_CENTRE = 4
-_SETTLING_STEPS = 50
-_HASH_RANGE = 2**52
-
-
-def summarize(
-    rows: DataFrame, scaler: Scaler, seed: int, size: int = SUMMARY_SIZE
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` distinct points in standard scores, and how many rows each stands for.
-
-    The draw is a hash of the features, so it does not depend on partitioning.
-    """
-    scores = scaler.scores()
-    importance = F.col("count") * (len(scores) + sum(score * score for score in scores))
-    draw = (F.pmod(F.xxhash64(F.lit(seed), *scaler.features), F.lit(_HASH_RANGE)) + 1) / _HASH_RANGE
-    points = rows.dropna(subset=scaler.features).groupBy(*scaler.features).count()
-    candidates = points.select((importance / draw).alias("priority"), importance, "count", *scores)
-
-    def highest(floor: float) -> list[Row]:
-        return candidates.where(F.col("priority") >= floor).sort(F.desc("priority")).take(size + 1)
-
-    # About twice `size` points reach this floor, so not every partition has to send its best.
-    floor = len(scores) * scaler.size / size
-    drawn = highest(floor)
-    if len(drawn) <= size < scaler.size:
-        drawn = highest(0.0)
-    cutoff = drawn[size].priority if len(drawn) > size else 0.0
-    table = np.array(list(map(tuple, drawn[:size])), dtype=float).reshape(-1, 3 + len(scores))
-    return table[:, 3:], table[:, 2] * np.maximum(1.0, cutoff / table[:, 1])
 
 
 def seed_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ centres, settled on the summary and sorted by descending coordinates."""
-    centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
-    while len(centres) < k:
-        nearest = _distances(points, centres).min(axis=1)
-        odds = weights * nearest + np.finfo(float).tiny
-        draws = points[random.choice(len(points), _DRAWS_PER_CENTRE, p=odds / odds.sum())]
-        costs = weights @ np.minimum(_distances(points, draws), nearest[:, None])
-        centres = np.vstack([centres, draws[costs.argmin()]])
+    rows: DataFrame, scaler: Scaler, k: int, restarts: int, seed: int
+) -> list[np.ndarray]:
+    """For each restart `k` distinct points in standard scores, or all if there are fewer.
 
-    for _ in range(_SETTLING_STEPS):
-        members = np.eye(k)[_distances(points, centres).argmin(axis=1)].T * weights
-        mass = members.sum(axis=1, keepdims=True)
-        means = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(means, centres):
+    The first centres of a restart are a start for that smaller number of clusters.
+    """
+    counted = rows.groupBy(*scaler.features).count()
+    points = materialize(scaler.transform(counted, score_names(scaler)))
+    chosen = [np.empty((0, len(scaler.features)))] * restarts
+    trials = chosen
+    while scaler.size:
+        costs, draws = _costs_and_draws(points, scaler, trials, k, seed)
+        rivals = np.arange(len(trials)).reshape(restarts, -1)
+        best = [min(own, key=costs.__getitem__) for own in rivals]
+        chosen = [trials[at] for at in best]
+        if len(chosen[0]) == k or None in draws[best[0]]:
             break
-        centres = means
-    return np.array(sorted(centres.tolist(), reverse=True))
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    gaps = points[:, None, :] - centres
-    return np.einsum("pca,pca->pc", gaps, gaps)
+        trials = [np.vstack([trials[at], point]) for at in best for point in draws[at]]
+    return chosen
+
+
+def _costs_and_draws(
+    points: DataFrame, scaler: Scaler, trials: list[np.ndarray], k: int, seed: int
+) -> tuple[list[float], list[list]]:
+    """Each trial's mean squared distance, and candidates for its next centre."""
+    placed = nearest_centre(try_centres(points, trials), scaler, k)
+    rated = placed.withColumn("rate", F.expr("count * coalesce(squared_distance, 1)"))
+    point = ", ".join(score_names(scaler))
+    features = ", ".join(f"`{feature}`" for feature in scaler.features)
+
+    def drawn(number: int) -> str:
+        hashed = f"xxhash64({seed}, {number}, trial, size(_centres), {features})"
+        uniform = f"(pmod({hashed}, {2**52}) + 1) / {2**52}"
+        return f"min_by(array({point}), try_divide(-ln({uniform}), rate))"
+
+    draws = F.expr(f"array({', '.join(map(drawn, range(_DRAWS_PER_CENTRE)))})")
+    results = sorted(rated.groupBy("trial").agg(F.sum("rate"), draws).collect())
+    return [round(row[1] / scaler.size, 9) for row in results], [row[2] for row in results]

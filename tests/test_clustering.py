@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from payatlas.models import archetypes, seeding, segments
+from payatlas.models import archetypes, segments
 from payatlas.models.archetypes import COST_TRAPS, GROWTH_ZONES, HIDDEN_GEMS, WEALTH_HUBS
-from payatlas.models.kmeans import TooFewPointsError, fit_kmeans, refine
+from payatlas.models.kmeans import TooFewPointsError, fit_kmeans, refine, settled_starts
 from payatlas.models.scaling import Scaler
 from payatlas.operators.economics import geo_economics
 from payatlas.queries import archetypes as queries
@@ -53,9 +53,9 @@ def test_a_constant_feature_scores_zero_and_incomplete_rows_are_left_out(spark):
     assert np.allclose(rows_of(scaled, "a", "b"), [(-(1.5**0.5), 0), (0, 0), (1.5**0.5, 0)])
 
 
-def test_a_tiny_outlying_cluster_is_found_in_more_rows_than_the_summary_holds(spark):
+def test_a_tiny_outlying_cluster_is_found_among_many_rows(spark):
     random = np.random.default_rng(1)
-    planted = np.repeat([0, 1, 2], [2 * seeding.SUMMARY_SIZE, 2 * seeding.SUMMARY_SIZE, 3])
+    planted = np.repeat([0, 1, 2], [8192, 8192, 3])
     points = np.array([[0, 0], [10, 0], [5, 500]])[planted] + random.normal(size=(len(planted), 2))
     rows = frame(spark, "x double, y double, planted int", zip(*points.T, planted))
     clustered = fit_kmeans(rows, ["x", "y"], k=3).assign(rows)
@@ -63,6 +63,17 @@ def test_a_tiny_outlying_cluster_is_found_in_more_rows_than_the_summary_holds(sp
     assert len(matches) == len(dict(matches)) == len({cluster for _, cluster in matches}) == 3
 
 
+def test_the_cheapest_of_ten_starts_settled_on_all_rows_wins(spark):
+    random = np.random.default_rng(2)
+    points = np.repeat(random.normal(0, 50, (12, 2)), 500, axis=0) + random.normal(size=(6000, 2))
+    rows = frame(spark, "x double, y double", points)
+    starts = settled_starts(rows, ["x", "y"], [4])
+    assert len(starts) == 10 and all(s.drift < 1e-9 and s.sizes.sum() == 6000 for s in starts)
+    costs = sorted(start.cost for start in starts)
+    assert costs[0] < 0.99 * costs[-1]
+    assert fit_kmeans(rows, ["x", "y"], k=4).cost == pytest.approx(costs[0])
+
+
 def test_ties_go_to_the_first_centre_and_an_empty_centre_stays(spark):
     rows = frame(spark, "x double", [(-1,), (1,)])
     result = refine(rows, ["x"], np.array([[0.0], [0.0], [9.0]]))
