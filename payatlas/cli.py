@@ -6,15 +6,17 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payatlas.explorer import Explorer
 from payatlas.market import Market
 from payatlas.models.archetypes import city_profiles
 from payatlas.models.salary import SalaryModel
-from payatlas.operators.estimates import salary_estimates
+from payatlas.operators.estimates import estimate_cards, salary_estimates
 from payatlas.operators.recommendations import CityRecommender
 from payatlas.plans.analysis import run_analysis
-from payatlas.plans.dashboard import write_snapshot
+from payatlas.plans.application import exports_to_dashboard, serve_tabs
+from payatlas.plans.dashboard import load_dashboard, write_snapshot
 from payatlas.plans.deliveries import IndustryTrends, LatestPostings
 from payatlas.plans.refresh import (
     open_tables,
@@ -101,9 +103,41 @@ def trend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _explorer(spark, args).trend(args.cities, args.industries, args.split_by, args.grain)
 
 
+def city_archetypes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show pay against expenses for the chosen postings, with each city's stored archetype."""
+    return _explorer(spark, args).archetypes(_stored_clusters(spark, args))
+
+
+def estimate_one(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the estimate card of one city, level, industry and work mode, with a stored model."""
+    scorer = SalaryModel.load(spark, args.model).score
+    profile = args.city, args.level, args.industry, args.mode
+    answer = _explorer(spark, args).estimate(scorer, *profile)
+    return estimate_cards(answer.withColumn("request_id", F.lit(0))).drop("request_id")
+
+
+def recommend_one(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the best cities for one target salary, industry and work mode."""
+    scorer, clusters = SalaryModel.load(spark, args.model).score, _stored_clusters(spark, args)
+    return _explorer(spark, args).recommend(scorer, clusters, args.target, args.industry, args.mode)
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load CSV exports, and build the staging views and the city mart."""
-    return refresh_from_csv(open_warehouse(spark, args.warehouse), args.exports, args.costs)
+    """Load CSV exports and build the city mart in a warehouse, which may be a JDBC URL."""
+    tables = open_tables(spark, args.warehouse)
+    return refresh_from_csv(tables, args.exports, args.costs, args.irregular)
+
+
+def run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load, build and analyse, and show the city view for all saved filter sets."""
+    tables = open_tables(spark, args.warehouse)
+    return exports_to_dashboard(tables, args.exports, args.costs, args.data)
+
+
+def tabs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer all dashboard tabs from the tables at $PAYATLAS_WAREHOUSE, or else from the files."""
+    data = load_dashboard(spark, args.exports, args.costs)
+    return serve_tabs(data.market(args.data), open_tables(spark, args.store))
 
 
 def refresh_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -129,13 +163,13 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 def estimate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer all salary requests with a stored model."""
     market, model = Market(spark, args.data), SalaryModel.load(spark, args.model)
-    context = market.postings, market.costs, market.filter_sets
+    context = market.profile_tallies, market.costs, market.filter_sets
     return salary_estimates(market.table("salary_profiles"), model.score, *context)
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer all city requests with a stored model and stored archetypes."""
-    profiles = city_profiles(open_tables(spark, args.warehouse).read(CITY_CLUSTERS))
+    profiles = city_profiles(_stored_clusters(spark, args))
     requests = Market(spark, args.data).table("city_requests")
     return _recommender(spark, args).recommend(requests, profiles)
 
@@ -191,8 +225,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--out", help="write the result to this new Parquet folder")
         return options
 
-    def add_selection(command: Callable) -> argparse.ArgumentParser:
-        options = add(command, "data")
+    def add_selection(command: Callable, *paths: str) -> argparse.ArgumentParser:
+        options = add(command, "data", *paths)
         for values in ("titles", "levels", "modes"):
             options.add_argument(f"--{values}", nargs="+", default=(), help="default: all")
         return options
@@ -204,7 +238,11 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     add(query, "data").add_argument("name", choices=sorted(QUERIES), metavar="name")
-    add(refresh, "exports", "costs", "warehouse")
+    add(refresh, "exports", "costs", "warehouse").add_argument(
+        "--irregular", action="store_true", help="files differ in columns, or records span lines"
+    )
+    add(run_all, "exports", "costs", "warehouse", "data")
+    add(tabs, "exports", "costs", "data", "store")
     add(refresh_database).add_argument("--url", help="JDBC URL; default: $PAYATLAS_JDBC_URL")
     add(analyse, "warehouse")
     add(snapshot, "data", "warehouse")
@@ -215,6 +253,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_selection(explore).add_argument("view", choices=_VIEWS)
     add_selection(skill_gaps).add_argument("--role", help="default: the most mentioned title")
+    add_selection(city_archetypes, "warehouse")
+    card = add_selection(estimate_one, "model")
+    for field in ("city", "level", "industry", "mode"):
+        card.add_argument(f"--{field}", required=True)
+    wish = add_selection(recommend_one, "model", "warehouse")
+    wish.add_argument("--target", type=float, required=True, help="target salary in LPA")
+    for field in ("industry", "mode"):
+        wish.add_argument(f"--{field}", required=True)
     view = add_selection(trend)
     for values in ("cities", "industries"):
         view.add_argument(f"--{values}", nargs="+", required=True)
@@ -249,6 +295,10 @@ def _explorer(spark: SparkSession, args: argparse.Namespace) -> Explorer:
     return Explorer(Market(spark, args.data), args.titles, args.levels, args.modes)
 
 
+def _stored_clusters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return open_tables(spark, args.warehouse).read(CITY_CLUSTERS)
+
+
 def _recommender(spark: SparkSession, args: argparse.Namespace) -> CityRecommender:
     market, model = Market(spark, args.data), SalaryModel.load(spark, args.model)
     return CityRecommender.of(market.postings, market.filter_sets, market.costs, model.score)

@@ -1,12 +1,13 @@
 """Single questions about a market, for notebooks and interactive front ends.
 
 The ready-made queries answer all saved filter sets and requests at once. An `Explorer` puts one
-selection, or one request, through the same operators.
+selection, or one request, through the same operators. To explore CSV files or a database, give it
+the `market` of a `DashboardData`.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +16,7 @@ from payatlas.market import Market
 from payatlas.models.archetypes import archetype_city_stats, city_profiles
 from payatlas.operators import economics, estimates, kpis, skills, trends
 from payatlas.operators.estimates import Scorer
-from payatlas.operators.filters import (
-    FILTER_FIELDS,
-    filter_postings,
-    filter_set,
-    merge_equivalent_titles,
-)
-from payatlas.operators.mentions import mentions_per_title, tally_mentions
+from payatlas.operators.filters import filter_postings, filter_set, merge_equivalent_titles
 from payatlas.operators.recommendations import CityRecommender
 from payatlas.operators.selectors import default_title
 from payatlas.operators.skill_gaps import RoleSkills
@@ -88,11 +83,11 @@ class Explorer:
 
         The chosen levels and modes apply, but the chosen titles do not.
         """
-        raw, postings = self.market.raw, self.market.postings
         if title is None:
-            title = default_title(mentions_per_title(raw, postings)).first().job_title
-        role = filter_postings(postings, [title], self.levels, self.modes)
-        roles = RoleSkills.of(tally_mentions(raw, role, *FILTER_FIELDS), role, self._filter)
+            title = default_title(self.market.title_mentions()).first().job_title
+        role = partial(filter_postings, titles=[title], levels=self.levels, modes=self.modes)
+        tallies = self.market.mention_tallies(role)
+        roles = RoleSkills.of(tallies, role(self.market.postings), self._filter)
         return roles.report().drop("filter_id").orderBy("list_name", "rank")
 
     def estimate(
@@ -121,19 +116,23 @@ class Explorer:
     @cached_property
     def _postings(self) -> DataFrame:
         """The passing postings. Unlike a joined filter set, these conditions reach the scan."""
-        return filter_postings(self.market.postings, self.titles, self.levels, self.modes)
+        return self._passing(self.market.postings)
 
     @cached_property
     def _cities(self) -> DataFrame:
         context = self.market.costs, self.market.locations, self._filter
-        return economics.filtered_cities(self.market.postings, *context)
+        return economics.filtered_cities(self._postings, *context, selected_from=self.market.postings)
 
     @cached_property
     def _skills(self) -> DataFrame:
-        postings = merge_equivalent_titles(self._postings, self._filter)
-        tallies = tally_mentions(self.market.raw, postings, *FILTER_FIELDS)
+        tallies = self.market.mention_tallies(
+            lambda rows: merge_equivalent_titles(self._passing(rows), self._filter)
+        )
         return skills.filtered_skill_stats(tallies, self._filter)
 
+    def _passing(self, rows: DataFrame) -> DataFrame:
+        return filter_postings(rows, self.titles, self.levels, self.modes)
+
     def _request(self, table: str, **fields: str | float) -> DataFrame:
         schema = table_schema(table)
         return one_row(self.market.spark, schema, request_id=_ID, filter_id=_ID, **fields)

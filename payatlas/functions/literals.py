@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def constant(value: list | dict, kind: str) -> Column:
+def constant(value: list | tuple | dict, kind: str) -> Column:
     """A nested Python value as one constant of the Spark type `kind`.
 
     `F.lit` would make a call to the JVM for every element. This makes one, and Spark folds it

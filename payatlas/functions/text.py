@@ -31,3 +31,10 @@ def codepoint_bucket(name: Column | str, buckets: int) -> Column:
         F.split(name, ""), F.lit(0).cast("bigint"), lambda total, char: total + F.ascii(char)
     )
     return codepoints % buckets
+
+
+def row_digest(*columns: str) -> Column:
+    """32 bytes that two rows share only if they agree in all `columns`, nulls included."""
+    # JSON by itself would cut timestamps to milliseconds.
+    texts = (F.col(column).cast("string").alias(str(at)) for at, column in enumerate(columns))
+    return F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256))

@@ -1,5 +1,6 @@
 """One job market: its input tables, each `NAME.parquet` in one folder, and its base datasets."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.operators import economics
+from payatlas.operators.filters import FILTER_FIELDS, merge_equivalent_titles
 from payatlas.operators.locations import EmployerLocations
+from payatlas.operators.mentions import mentions_per_title, tally_mentions
 from payatlas.operators.staging import stage_postings
-from payatlas.schemas import table_schema
+from payatlas.operators.tallies import tally
+from payatlas.schemas import PROFILE, table_schema
 from payatlas.sources.tables import CITY_COSTS, RAW_POSTINGS
-from payatlas.storage import is_committed, stored_bytes
+from payatlas.storage import complete_versions, materialize, stored_bytes
 
 _LOADED_AS = {"raw_postings": RAW_POSTINGS, "city_costs": CITY_COSTS}
 # Tables that are looked up and do not grow with the postings.
@@ -29,9 +33,8 @@ class Market:
     def path(self, table: str) -> str:
         """Where a table is stored. In a warehouse, postings and costs are the loaded ones."""
         if table in _LOADED_AS:
-            loaded = f"{self.folder}/{_LOADED_AS[table]}"
-            if is_committed(self.spark, loaded):
-                return loaded
+            if versions := complete_versions(self.spark, f"{self.folder}/{_LOADED_AS[table]}"):
+                return versions[-1]
         return f"{self.folder}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
@@ -82,3 +85,19 @@ class Market:
         return economics.filtered_cities(
             self.postings, self.costs, self.locations, self.filter_sets
         )
+
+    @cached_property
+    def profile_tallies(self) -> DataFrame:
+        """All that the salary model, the filter sets and the mart need of the postings: one scan."""
+        postings = merge_equivalent_titles(self.postings, self.filter_sets)
+        return materialize(tally(postings, *PROFILE, "location_tier", "job_title"))
+
+    def mention_tallies(
+        self, select: Callable[[DataFrame], DataFrame] = lambda postings: postings
+    ) -> DataFrame:
+        """Mentions and pay per skill, title, level and mode, among the postings that are selected."""
+        return tally_mentions(self.raw, select(self.postings), *FILTER_FIELDS)
+
+    def title_mentions(self) -> DataFrame:
+        """The number of skill mentions of each job title."""
+        return mentions_per_title(self.raw, self.postings)

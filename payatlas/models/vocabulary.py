@@ -1,18 +1,16 @@
-"""Indicator features: one for each city, level, industry and work mode seen in training."""
+"""The cities, levels, industries and work modes seen in training, and features made of them."""
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.functions.literals import constant
+from payatlas.operators.tallies import pooled_salary
 from payatlas.schemas import PROFILE
 
-# A vocabulary is part of a model and must fit in memory with it.
-MAX_INDICATORS = 50_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -23,26 +21,10 @@ class Vocabulary:
     @classmethod
     def learn(cls, postings: DataFrame) -> Self:
         """Take the distinct non-null values of each field, in code point order."""
-        return cls._of(postings.unpivot([], list(PROFILE), "field", "value").dropna().distinct())
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read what `save` wrote."""
-        return cls._of(spark.read.schema("field string, value string").parquet(path))
-
-    @classmethod
-    def _of(cls, entries: DataFrame) -> Self:
-        rows = entries.orderBy("value").take(MAX_INDICATORS + 1)
-        if len(rows) > MAX_INDICATORS:
-            raise ValueError(f"{', '.join(PROFILE)} have more than {MAX_INDICATORS} values in all.")
+        entries = postings.unpivot([], list(PROFILE), "field", "value").dropna().distinct()
+        rows = sorted(entries.collect())
         return cls({field: [row.value for row in rows if row.field == field] for field in PROFILE})
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write one (field, value) row per indicator."""
-        fields = F.explode(constant(self.values, "map<string, array<string>>"))
-        entries = spark.range(1, numPartitions=1).select(fields.alias("field", "values"))
-        entries.select("field", F.explode("values").alias("value")).write.parquet(path, "overwrite")
-
     @property
     def size(self) -> int:
         """The number of indicators."""
@@ -52,28 +34,53 @@ class Vocabulary:
         """The ascending numbers of a row's indicators. A null or unseen value sets none."""
         numbers, first = [], 0
         for field, values in self.values.items():
-            numbers.append(self._position(field) + first)
+            numbers.append(_position(field, values) + first)
             first += len(values)
         return F.array_compact(F.array(numbers))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the indicators as a sparse vector `features`."""
-        slots = {f"_{field}_slot": field for field, values in self.values.items() if values}
-        vectors = [f"{slot}_vector" for slot in slots]
-        indexed = rows.select("*", *(self._slot(field, name) for name, field in slots.items()))
-        encoder = OneHotEncoder(inputCols=list(slots), outputCols=vectors).fit(indexed)
-        assembler = VectorAssembler(inputCols=vectors, outputCol="features")
-        return assembler.transform(encoder.transform(indexed)).select(*rows.columns, "features")
 
-    def _position(self, field: str) -> Column:
-        known = constant(self.values[field], "array<string>")
-        return F.nullifzero(F.array_position(known, F.col(field))).cast("int") - 1
+@dataclass(frozen=True)
+class PayRanking:
+    """Each field's values from the worst paid to the best, with None where the market's mean lies.
+
+    A value's rank says which of the field's indicators is set. A split on an indicator peels off one
+    value, so a tree would need a level per city; a split on the rank halves them. Null and unseen
+    values take the rank of None, and so go along with the values that pay as usual.
+    """
 
-    def _slot(self, field: str, name: str) -> Column:
-        """A value's position, with unknown values in a last slot, which the encoder drops."""
-        unknown = len(self.values[field])
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": unknown + 1}}
-        return F.coalesce(self._position(field), F.lit(unknown)).alias(name, metadata=metadata)
+    values: dict[str, list[str | None]]
+
+    @classmethod
+    def learn(cls, tallies: DataFrame) -> Self:
+        """Rank the values in tallies per profile. Ties go by code point."""
+        entries = tallies.unpivot(["postings", "salary_units"], list(PROFILE), "field", "value")
+        levels = entries.rollup("field", "value").agg(pooled_salary(), F.grouping_id()).collect()
+        ranked = sorted(
+            (pay, value is None, value, field)
+            for field, value, pay, level in levels
+            if level == 1 or value is not None
+        )
+        return cls({field: [row[2] for row in ranked if row[3] == field] for field in PROFILE})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` wrote."""
+        return cls(dict(spark.read.parquet(path).collect()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per field."""
+        fields = F.explode(constant(self.values, "map<string, array<string>>"))
+        spark.range(1, numPartitions=1).select(fields).write.parquet(path, "overwrite")
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the four ranks as the vector `features`."""
+        ranks = {f"_{field}_rank": self._rank(field) for field in PROFILE}
+        assembler = VectorAssembler(inputCols=list(ranks), outputCol="features")
+        return assembler.transform(rows.withColumns(ranks)).drop(*ranks)
+
+    def _rank(self, field: str) -> Column:
+        values = self.values[field]
+        return F.coalesce(_position(field, values), F.lit(values.index(None))).cast("double")
 
 
 def encode_requests(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,3 +90,8 @@ def encode_requests(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.lit(vocabulary.size).alias("feature_count"),
         vocabulary.active_features().alias("active_features"),
     )
+
+
+def _position(field: str, values: list[str | None]) -> Column:
+    known = constant(values, "array<string>")
+    return F.nullifzero(F.array_position(known, F.col(field))).cast("int") - 1

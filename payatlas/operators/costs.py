@@ -10,9 +10,9 @@ COST_DEFAULTS = {"numbeo_index": 20.0, "cost_of_living_index": 1.0, "estimated_e
 DEFAULT_EXPENSES = COST_DEFAULTS["estimated_expenses_lpa"]
 
 
-def join_costs(rows: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add the three cost figures of each row's city; null where they are unknown."""
-    return rows.join(costs.select("city", *COST_DEFAULTS), "city", "left")
+def join_costs(rows: DataFrame, costs: DataFrame, *keys: str) -> DataFrame:
+    """Add the three cost figures of each row's city and further `keys`; null where unknown."""
+    return rows.join(costs.select("city", *keys, *COST_DEFAULTS), ["city", *keys], "left")
 
 
 def fill_cost_defaults(rows: DataFrame) -> DataFrame:

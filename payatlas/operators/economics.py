@@ -13,7 +13,7 @@ from payatlas.operators.costs import (
 )
 from payatlas.operators.filters import FILTER_FIELDS, roll_up_by_filter
 from payatlas.operators.locations import EmployerLocations, geocode_cities, placed_tallies
-from payatlas.operators.tallies import mean_rating, mean_salary, tally
+from payatlas.operators.tallies import mean_rating, mean_salary, roll_up, tally
 from payatlas.schemas import CITY_KEY
 
 MART_COLUMNS = (
@@ -64,22 +64,35 @@ def unrounded_city_economics(postings: DataFrame, costs: DataFrame) -> DataFrame
     return join_costs(stats, costs).withColumns(power).select(*MART_COLUMNS)
 
 
-def with_geo_figures(tallies: DataFrame, costs: DataFrame) -> DataFrame:
+def with_geo_figures(tallies: DataFrame, costs: DataFrame, *keys: str) -> DataFrame:
     """Add the mart's columns to city tallies, unrounded and with defaults for unknown costs."""
-    stats = fill_cost_defaults(join_costs(city_salary_stats(tallies), costs))
+    stats = fill_cost_defaults(join_costs(city_salary_stats(tallies), costs, *keys))
     return stats.withColumns(purchasing_power(F.col("avg_salary_lpa")))
 
 
 def filtered_cities(
-    postings: DataFrame, costs: DataFrame, locations: EmployerLocations, filter_sets: DataFrame
+    postings: DataFrame,
+    costs: DataFrame,
+    locations: EmployerLocations,
+    filter_sets: DataFrame,
+    selected_from: DataFrame | None = None,
 ) -> DataFrame:
     """Tallies and economics per filter set, city and tier, with remote jobs at their employers.
 
-    Postings without a tier are still present, because the headline figures count them.
+    Postings without a tier are still present, because the headline figures count them. A city's
+    costs are known if any posting names it, so `postings` that are filtered already must come with
+    all those that they were `selected_from`.
     """
     placed = placed_tallies(postings, locations, "location_tier", *FILTER_FIELDS)
-    tallies = roll_up_by_filter(placed, filter_sets, *CITY_KEY)
-    return with_geo_figures(tallies, posted_city_costs(costs, postings))
+    if selected_from is not None:
+        tallies = roll_up_by_filter(placed, filter_sets, *CITY_KEY)
+        return with_geo_figures(tallies, posted_city_costs(costs, selected_from))
+    placed = placed.withColumn("is_named", F.col("city") == F.col("posted_city"))
+    parts = roll_up_by_filter(placed, filter_sets, *CITY_KEY, "is_named", unfiltered=True)
+    parts = parts.withColumn("is_named", F.max("is_named").over(Window.partitionBy("city")))
+    tallies = roll_up(parts.dropna(subset="filter_id"), "filter_id", *CITY_KEY, "is_named")
+    named_costs = costs.withColumn("is_named", F.lit(True))
+    return with_geo_figures(tallies, named_costs, "is_named").drop("is_named")
 
 
 def geo_economics(cities: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.labels import direction, money_label, percent_label
-from payatlas.functions.money import difference, percent_difference
+from payatlas.functions.money import difference, percent_difference, round_half_up
 from payatlas.operators.costs import (
     fill_cost_defaults,
     join_costs,
@@ -95,6 +95,7 @@ def estimate_cards(estimates: DataFrame) -> DataFrame:
         money_label(F.col("predicted_salary")).alias("salary_label"),
         comparison.alias("comparison_label"),
         money_label(F.col("expenses")).alias("expenses_label"),
+        F.format_string("%.1f", round_half_up(F.col("numbeo_index"), 1)).alias("price_index_label"),
         money_label(F.col("savings")).alias("savings_label"),
         "has_savings",
     )

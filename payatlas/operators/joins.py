@@ -28,11 +28,10 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 def hot_keys(rows: DataFrame, key: str, min_rows: int) -> DataFrame | None:
     """The values of `key` that have roughly `min_rows` rows or more, if there are any.
 
-    A sample decides. Use the result only to choose between joins that give the same rows, and
-    materialize it first, so that both see the same keys.
+    One sample decides. Use the result only to choose between joins that give the same rows.
     """
     hits = rows.select(key).sample(_PROBE_HITS / min_rows, seed=0).groupBy(key).count()
-    hot = hits.where(F.col("count") >= _PROBE_HITS).select(key)
+    hot = materialize(hits.where(F.col("count") >= _PROBE_HITS).select(key))
     return None if hot.isEmpty() else hot
 
 

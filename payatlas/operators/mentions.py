@@ -22,7 +22,8 @@ from payatlas.operators.tallies import sums
 FACT_COLUMNS = ("skill", "salary_lpa", "city", "experience_level", "work_mode", "job_title")
 MENTION_MEASURES = ("mentions", "salary_units")
 
-_CROWDED_ID_POSTINGS = 100
+# An id is crowded from about so many rows on both sides together.
+_CROWDED_ID_ROWS = 200
 _SALTS = 64
 
 
@@ -74,7 +75,8 @@ def mentions_per_title(lists: DataFrame, postings: DataFrame) -> DataFrame:
 def _routes(lists: DataFrame, postings: DataFrame) -> tuple[_Route, _Route | None]:
     """Split both tables into their ordinary and their crowded ids, if there are any."""
     lists = lists.select("job_id", "skills_required")
-    crowded_ids = hot_keys(postings.dropna(subset="job_id"), "job_id", _CROWDED_ID_POSTINGS)
+    ids = lists.select("job_id").union(postings.select("job_id")).dropna()
+    crowded_ids = hot_keys(ids, "job_id", _CROWDED_ID_ROWS)
     if crowded_ids is None:
         return _Route(lists, postings), None
     crowded_ids = broadcast_if_small(crowded_ids)

@@ -1,9 +1,11 @@
 """Checks on loaded data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.dates import posting_date
+from payatlas.functions.text import row_digest
+from payatlas.operators.tallies import sums
 
 
 def table_summary(rows: DataFrame) -> DataFrame:
@@ -19,7 +21,7 @@ def posting_quality_report(raw: DataFrame, costs: DataFrame) -> DataFrame:
     """For each kind of fault, how many raw rows have it. A row may have several.
 
     The faults either keep a row out of staging or distort the marts. Of repeated ids and repeated
-    rows, all but one count.
+    rows, all but one count. The table is read once, and rows are shuffled as digests.
     """
     faults = {
         "missing_job_id": F.col("job_id").isNull(),
@@ -32,19 +34,14 @@ def posting_quality_report(raw: DataFrame, costs: DataFrame) -> DataFrame:
         "city_without_costs": F.col("city").isNotNull() & F.col("_has_costs").isNull(),
     }
     looked_up = raw.join(costs.select("city", F.lit(True).alias("_has_costs")), "city", "left")
-    counts = {name: F.count_if(fault) for name, fault in faults.items()}
-    row_checks = _report(looked_up, F.count("*"), counts)
-
-    rows, extra_rows = F.sum("count"), F.col("count") - 1
-    repeated_ids = F.sum(F.when(F.col("job_id").isNotNull(), extra_rows))
-    id_check = _report(raw.groupBy("job_id").count(), rows, {"repeated_job_id": repeated_ids})
-    copies = raw.groupBy(raw.columns).count()
-    copy_check = _report(copies, rows, {"repeated_row": F.sum(extra_rows)})
-    return row_checks.unionByName(id_check).unionByName(copy_check)
-
-
-def _report(rows: DataFrame, total: Column, failing: dict[str, Column]) -> DataFrame:
-    """Evaluate named aggregates in one pass, and return one row for each."""
-    counts = rows.agg(total.alias("total_rows"), *(n.alias(name) for name, n in failing.items()))
-    checks = counts.fillna(0).unpivot("total_rows", list(failing), "check_name", "failing_rows")
-    return checks.select("check_name", "failing_rows", "total_rows")
+    counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
+    rows = F.col("total_rows")
+    versions = looked_up.groupBy("job_id", row_digest(*raw.columns))
+    versions = versions.agg(F.count("*").alias("total_rows"), *counts)
+    checks = [*faults, "repeated_row", "repeated_job_id"]
+    ids = versions.withColumn("repeated_row", rows - 1).groupBy("job_id")
+    ids = ids.agg(*sums("total_rows", *checks[:-1]))
+    ids = ids.withColumn("repeated_job_id", F.when(F.col("job_id").isNotNull(), rows - 1))
+    totals = ids.agg(*sums("total_rows", *checks)).fillna(0)
+    report = totals.unpivot("total_rows", checks, "check_name", "failing_rows")
+    return report.select("check_name", "failing_rows", "total_rows")

@@ -3,7 +3,7 @@
 The rules are SQL fragments, so that the DataFrame functions and the published views share them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.text import strip_whitespace
@@ -39,9 +39,10 @@ def stage_skills(raw: DataFrame) -> DataFrame:
     return explode_skills(raw.select("job_id", "skills_required"))
 
 
-def as_skill_lists(skills: DataFrame) -> DataFrame:
-    """Rows of `stage_skills` as raw lists of one. The added space keeps an empty skill listed."""
-    return skills.select("job_id", F.concat("skill", F.lit(" ")).alias("skills_required"))
+def distinct_skills() -> Column:
+    """A row's skills, each once, stripped of all outer white space and without the empty one."""
+    stripped = F.transform(F.expr(SKILL_TOKENS), lambda token: strip_whitespace(token))
+    return F.coalesce(F.array_remove(F.array_distinct(stripped), ""), F.array())
 
 
 def own_skills(raw: DataFrame) -> DataFrame:

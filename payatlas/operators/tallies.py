@@ -16,7 +16,12 @@ MEASURES = ("postings", "jobs", "salary_units", "rated", "rating_units")
 
 
 def as_tallies(postings: DataFrame) -> DataFrame:
-    """Add the `MEASURES` to each posting, as a tally of one."""
+    """Add the `MEASURES` to each posting, as a tally of one.
+
+    Rows that are tallies already stay as they are, so they can stand in for their postings.
+    """
+    if set(MEASURES) <= set(postings.columns):
+        return postings
     return postings.withColumns(
         {
             "postings": F.expr("1L"),

@@ -7,15 +7,14 @@ from payatlas.models.cluster_explainer import ClusterExplainer
 from payatlas.operators.insights import market_insights
 from payatlas.operators.mentions import tally_mentions
 from payatlas.operators.skills import skill_pay
-from payatlas.operators.staging import as_skill_lists
+from payatlas.operators.staging import stage_postings
 from payatlas.plans.concurrency import run_together
 from payatlas.sources.tables import (
     CITY_CLUSTERS,
     CITY_MART,
     FEATURE_IMPORTANCE,
     MARKET_INSIGHTS,
-    STAGED_POSTINGS,
-    STAGED_SKILLS,
+    RAW_POSTINGS,
     TableStore,
 )
 
@@ -23,7 +22,7 @@ from payatlas.sources.tables import (
 def run_analysis(tables: TableStore) -> DataFrame:
     """Replace the insight, cluster and importance tables, and return each city's archetype.
 
-    It needs the relations that `refresh.build_models` publishes.
+    It needs the raw table, and the mart that `refresh.build_models` publishes.
     """
     run_together(
         tables.spark,
@@ -35,8 +34,8 @@ def run_analysis(tables: TableStore) -> DataFrame:
 
 def store_insights(tables: TableStore) -> DataFrame:
     """Store the hidden gems, the value traps and the best-paid skills."""
-    lists = as_skill_lists(tables.read(STAGED_SKILLS))
-    pay = skill_pay(tally_mentions(lists, tables.read(STAGED_POSTINGS)))
+    raw = tables.read(RAW_POSTINGS)
+    pay = skill_pay(tally_mentions(raw, stage_postings(raw)))
     return tables.replace_table(MARKET_INSIGHTS, market_insights(tables.read(CITY_MART), pay))
 
 

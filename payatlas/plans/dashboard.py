@@ -5,24 +5,26 @@ import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payatlas.functions.money import exact_mean
+from payatlas.functions.money import exact_mean, to_units
 from payatlas.market import Market
-from payatlas.models.archetypes import median_split_archetypes
+from payatlas.models.archetypes import city_profiles, median_split_archetypes
 from payatlas.operators import economics, kpis, skills, trends
 from payatlas.operators.filters import FILTER_FIELDS
-from payatlas.operators.mentions import skill_facts, skill_facts_by_row, tally_mentions
+from payatlas.operators.joins import broadcast_if_small
+from payatlas.operators.mentions import skill_facts, skill_facts_by_row
 from payatlas.operators.skill_gaps import RoleSkills
-from payatlas.operators.staging import as_skill_lists, stage_postings
+from payatlas.operators.staging import stage_postings
 from payatlas.plans.concurrency import run_together
 from payatlas.plans.refresh import open_tables
 from payatlas.sources.csv_files import read_costs_csv, read_postings_csv
-from payatlas.sources.tables import CITY_CLUSTERS, STAGED_POSTINGS, STAGED_SKILLS, TableStore
+from payatlas.sources.tables import CITY_CLUSTERS, RAW_POSTINGS, TableStore
 from payatlas.storage import materialize
 
 WAREHOUSE_VARIABLE = "PAYATLAS_WAREHOUSE"
@@ -39,6 +41,20 @@ class DashboardData:
     cities: DataFrame
     skills: DataFrame
 
+    @classmethod
+    def from_tables(cls, tables: TableStore) -> Self:
+        """The datasets of a store that has been loaded and analysed."""
+        raw, cities = tables.read(RAW_POSTINGS), tables.read(CITY_CLUSTERS)
+        # A catalog entry does not prove that the files behind it can be read. A count opens each.
+        for table in (raw, cities):
+            table.count()
+        postings = stage_postings(raw)
+        return cls("tables", postings, cities, skill_facts(raw, postings))
+
+    def market(self, lookups_folder: str) -> "LoadedMarket":
+        """These datasets as a market to explore, with its other tables from a folder."""
+        return LoadedMarket(self.postings.sparkSession, lookups_folder, self)
+
     def summary(self) -> DataFrame:
         """The source, size and mean salary of each dataset."""
         salaries = {
@@ -58,6 +74,36 @@ class DashboardData:
         return functools.reduce(DataFrame.unionByName, summaries)
 
 
+@dataclass(frozen=True)
+class LoadedMarket(Market):
+    """A market whose postings, costs and skill mentions are those of a dashboard's `data`."""
+
+    data: DashboardData
+
+    @property
+    def postings(self) -> DataFrame:
+        """The loaded postings."""
+        return self.data.postings
+
+    @functools.cached_property
+    def costs(self) -> DataFrame:
+        """The living costs, tier and archetype of each loaded city."""
+        return broadcast_if_small(city_profiles(self.data.cities))
+
+    def mention_tallies(
+        self, select: Callable[[DataFrame], DataFrame] = lambda postings: postings
+    ) -> DataFrame:
+        """The loaded mentions carry their posting's title, level and mode, and are selected alike."""
+        pay = F.sum(to_units("salary_lpa")).alias("salary_units")
+        groups = select(self.data.skills).groupBy(*FILTER_FIELDS, "skill")
+        return groups.agg(F.count("*").alias("mentions"), pay)
+
+    def title_mentions(self) -> DataFrame:
+        """The number of loaded mentions of each job title."""
+        titled = self.data.skills.dropna(subset="job_title")
+        return titled.groupBy("job_title").agg(F.count("*").alias("mentions"))
+
+
 def load_dashboard(
     spark: SparkSession, exports_path: str, costs_path: str, location: str | None = None
 ) -> DashboardData:
@@ -69,11 +115,11 @@ def load_dashboard(
     location = location or os.environ.get(WAREHOUSE_VARIABLE)
     if location:
         try:
-            return _from_tables(open_tables(spark, location))
+            return DashboardData.from_tables(open_tables(spark, location))
         except (PySparkException, Py4JJavaError) as error:
             reason = str(error).partition("\n")[0]
             logger.warning("Using the CSV files, as the built tables cannot be read: %s", reason)
-    raw = read_postings_csv(spark, exports_path)
+    raw = materialize(read_postings_csv(spark, exports_path).drop("job_summary"))
     postings = stage_postings(raw)
     mart = economics.unrounded_city_economics(postings, read_costs_csv(spark, costs_path))
     return DashboardData("files", postings, median_split_archetypes(mart), skill_facts_by_row(raw))
@@ -96,14 +142,6 @@ def write_snapshot(market: Market, tables: TableStore) -> DataFrame:
     return _row_counts(city_tabs | skill_tabs, market.filter_sets)
 
 
-def _from_tables(tables: TableStore) -> DashboardData:
-    postings, listed, cities = map(tables.read, (STAGED_POSTINGS, STAGED_SKILLS, CITY_CLUSTERS))
-    # A catalog entry does not prove that the files behind it can be read.
-    for table in (postings, cities):
-        table.take(1)
-    return DashboardData("tables", postings, cities, skill_facts(as_skill_lists(listed), postings))
-
-
 def _city_datasets(market: Market) -> dict[str, DataFrame]:
     cities = materialize(market.filtered_cities)
     geo = economics.geo_economics(cities)
@@ -119,7 +157,7 @@ def _city_datasets(market: Market) -> dict[str, DataFrame]:
 
 def _skill_datasets(market: Market) -> dict[str, DataFrame]:
     postings, filter_sets = market.postings, market.filter_sets
-    tallies = materialize(tally_mentions(market.raw, postings, *FILTER_FIELDS))
+    tallies = materialize(market.mention_tallies())
     stats, roles = run_together(
         market.spark,
         lambda: materialize(skills.filtered_skill_stats(tallies, filter_sets)),

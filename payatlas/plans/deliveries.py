@@ -13,23 +13,19 @@ from payatlas.operators.ranking import top_k
 from payatlas.operators.staging import usable_rows
 from payatlas.operators.tallies import mean_salary
 from payatlas.schemas import table_schema
-from payatlas.sources.merged_table import MergedTable, folder_name
+from payatlas.sources.merged_table import LoggedTable, MergedTable, folder_name
 
 
 class LatestPostings:
     """The latest version of every posting, with rows that lack a `job_id` kept in a quarantine.
 
-    Runs of `id_span` consecutive ids share a partition. Where ids are issued in order, a delivery
-    therefore rewrites only the recent partitions and those of the postings it revises.
+    A delivery writes only its own postings, however large the table and whichever ids it revises.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, id_span: int = 2**22, partitions: int = 1024
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._schema = spark, table_schema("raw_postings")
         self._quarantine = f"{path}/quarantine"
-        id_run = F.expr(f"job_id div {id_span}")
-        self.table = MergedTable(spark, f"{path}/table", self._schema, id_run, partitions)
+        self.table = LoggedTable(spark, f"{path}/log", self._schema, ["job_id"], _latest_versions)
 
     def add(self, delivery: str, raw: DataFrame) -> None:
         """Insert new postings and update revised ones. An older version never wins."""
@@ -37,7 +33,7 @@ class LatestPostings:
             return
         anonymous = raw.where(F.col("job_id").isNull())
         anonymous.write.parquet(f"{self._quarantine}/{folder_name(delivery)}", "overwrite")
-        self.table.merge(delivery, raw.dropna(subset="job_id"), _latest_versions)
+        self.table.add(delivery, raw.dropna(subset="job_id"))
 
     def read(self) -> DataFrame:
         """One row per `job_id`."""
@@ -88,8 +84,8 @@ class IndustryTrends:
         )
 
 
-def _latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _latest_versions(rows: DataFrame) -> DataFrame:
     """The last received row of each id. The other columns break ties, so order never matters."""
-    others = [column for column in stored.columns if column not in ("job_id", "received_at")]
+    others = [column for column in rows.columns if column not in ("job_id", "received_at")]
     order = [F.desc_nulls_last(column) for column in ("received_at", *others)]
-    return top_k(stored.unionByName(incoming), ["job_id"], order, 1)
+    return top_k(rows, ["job_id"], order, 1).drop("rank")

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.market import Market
-from payatlas.models.archetypes import city_profiles
+from payatlas.models.archetypes import city_clusters, city_profiles
 from payatlas.models.salary import SalaryModel
 from payatlas.operators import recommendations
+from payatlas.operators.economics import city_economics
 from payatlas.operators.estimates import Scorer, group_mean_scorer
 from payatlas.operators.recommendations import CityRecommender
 from payatlas.plans.concurrency import run_together
-from payatlas.queries.archetypes import city_clusters, median_split_archetypes
+from payatlas.queries.archetypes import median_split_archetypes
 
 
 def recommend_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best cities for every request by the salary model, each with a verdict."""
     market = Market(spark, data_dir)
+    tallies = market.profile_tallies
     recommender, clusters = run_together(
         spark,
-        lambda: _recommender(market, SalaryModel.fit(market.postings).score),
-        lambda: city_clusters(spark, data_dir),
+        lambda: _recommender(market, SalaryModel.fit(tallies).score),
+        lambda: city_clusters(city_economics(tallies, market.costs)),
     )
     return recommender.recommend(market.table("city_requests"), city_profiles(clusters))
 
@@ -52,5 +54,5 @@ def segment_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recommender(market: Market, scorer: Scorer | None = None) -> CityRecommender:
-    scorer = scorer or group_mean_scorer(market.postings)
-    return CityRecommender.of(market.postings, market.filter_sets, market.costs, scorer)
+    scorer = scorer or group_mean_scorer(market.profile_tallies)
+    return CityRecommender.of(market.profile_tallies, market.filter_sets, market.costs, scorer)

@@ -51,17 +51,3 @@ SELECT request_id, predicted_salary, average_salary,
        savings > 0 AS has_savings
 FROM answers
 """
-
-
-def _decimals(value: str, places: int) -> str:
-    return f"round(({value})::DECIMAL(28, 10), {places})::VARCHAR"
-
-
-SALARY_ESTIMATE_CARDS = f"""
-SELECT request_id, {_decimals("predicted_salary", 2)} || ' LPA' AS salary_label,
-       {_decimals("abs(diff_pct)", 1)} || '% ' || direction || ' the average of '
-           || {_decimals("average_salary", 2)} || ' LPA' AS comparison_label,
-       {_decimals("expenses", 2)} || ' LPA' AS expenses_label,
-       {_decimals("savings", 2)} || ' LPA' AS savings_label, has_savings
-FROM ({SALARY_ESTIMATES_GROUP_MEAN})
-"""

@@ -130,3 +130,30 @@ SELECT skills, set_size, count(*) AS postings, count(*) / (SELECT total FROM mar
        avg(salary_lpa) AS avg_salary
 FROM occurrences WHERE set_size > 1 GROUP BY skills, set_size
 """
+
+CAREER_MOVES = f"""
+WITH titled AS MATERIALIZED (
+    SELECT row_number() OVER () AS posting, * FROM {POSTINGS} WHERE job_title IS NOT NULL
+), pay AS (
+    SELECT job_title, avg(salary_lpa) AS pay FROM titled GROUP BY ALL HAVING count(*) >= 5
+), counts AS (
+    SELECT job_title, pay, {stripped("token")} AS skill, count(DISTINCT posting) AS n
+    FROM (SELECT *, unnest(string_split(skills_required, ',')) AS token FROM titled)
+    JOIN pay USING (job_title) WHERE skill <> '' GROUP BY ALL
+), profiles AS (
+    SELECT *, n / sqrt(sum(n * n) OVER (PARTITION BY job_title)) AS share FROM counts
+), commonest AS (
+    SELECT job_title, list(skill ORDER BY n DESC, skill)[:10] AS skills FROM counts GROUP BY ALL
+), moves AS (
+    SELECT a.job_title, b.job_title AS target_title, b.pay - a.pay AS salary_gain,
+           sum(a.share * b.share) AS similarity
+    FROM profiles a JOIN profiles b USING (skill)
+    WHERE round(b.pay, 9) > round(a.pay, 9) GROUP BY ALL
+)
+SELECT m.job_title, row_number() OVER (
+           PARTITION BY m.job_title ORDER BY round(similarity, 9) DESC, target_title)::INT AS rank,
+       target_title, similarity, salary_gain,
+       list_filter(t.skills, lambda skill: NOT list_contains(own.skills, skill)) AS missing_skills
+FROM moves m JOIN commonest own USING (job_title) JOIN commonest t ON t.job_title = target_title
+QUALIFY rank <= 3
+"""

@@ -5,11 +5,12 @@ off inside quotes instead of reporting it, and knows only one word for a missing
 spans two lines, so large files are split among tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payatlas.functions.literals import constant
@@ -38,20 +39,26 @@ MISSING_VALUES = (
     "-1.#QNAN",
 )
 # Spark's casts are more lenient: they also take padding, `Infinity` and `1d`.
-_NUMBER_FORMATS = {
+NUMBER_FORMATS = {
     "bigint": r"\A[+-]?[0-9]+\z",
     "double": r"\A[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
 }
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
-_DIALECT = {"escape": '"'}
+DIALECT = {"escape": '"'}
 # The field in which the parser repeats a line that has too few or too many fields.
 _MISFIT = "_misfit"
+# The faults of lines that name the columns: in the expected order, or in another.
+_HEADER, _OTHER_HEADER = "repeated header", "header in another order"
+
+
+class HeaderError(ValueError):
+    """An export's columns are not the expected ones, so its values would land in the wrong ones."""
 
 
 @dataclass(frozen=True)
 class ExportLines:
-    """The data lines of posting exports, as (file_name, line_text), and their column types."""
+    """The lines of posting exports, as (file_name, line_text), and their column types."""
 
     lines: DataFrame
     types: Mapping[str, str]
@@ -73,15 +80,21 @@ class ExportLines:
 
     @classmethod
     def of_text(cls, text: DataFrame, types: Mapping[str, str] = EXPORT_TYPES) -> Self:
-        """The lines of a batch or streaming text source, without headers and empty lines."""
+        """The lines of a batch or streaming text source, without the empty ones."""
         line = F.col("line_text")
         lines = text.select(
             F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
         )
-        bare = len(",".join(types).encode())
-        is_as_long = F.octet_length(line).between(bare, bare + len('""') * len(types))
-        is_header = is_as_long & (header_names(line) == constant(list(types), "array<string>"))
-        return cls(lines.where((line != "") & ~is_header), types)
+        return cls(lines.where(line != ""), types)
+
+    def header_fault(self) -> Column:
+        """Which kind of header a line is; null for all other lines."""
+        line, expected = F.col("line_text"), constant(list(self.types), "array<string>")
+        bare, names = len(",".join(self.types).encode()), header_names(line)
+        is_as_long = F.octet_length(line).between(bare, bare + len('""') * len(self.types))
+        fault = F.when(is_as_long & (names == expected), _HEADER)
+        is_reordered = F.sort_array(names) == F.sort_array(expected)
+        return fault.when(is_as_long & is_reordered, _OTHER_HEADER)
 
     def parsed(self) -> DataFrame:
         """Each line with its typed `posting`, and a `fault` that is null if the line is accepted.
@@ -90,40 +103,76 @@ class ExportLines:
         """
         line = F.col("line_text")
         schema = ddl(dict.fromkeys([*self.types, _MISFIT], "string"))
-        fields = F.from_csv(line, schema, {**_DIALECT, "columnNameOfCorruptRecord": _MISFIT})
+        fields = F.from_csv(line, schema, {**DIALECT, "columnNameOfCorruptRecord": _MISFIT})
         # Behind a generator, the parser is not copied into every condition that uses a field.
         split = self.lines.withColumn("fields", F.explode_outer(F.array(fields)))
 
         commas = _occurrences(F.regexp_replace(F.col("fields")[_MISFIT], _QUOTED_FIELD, ""), ",")
-        fault = F.when(_occurrences(line, '"') % 2 == 1, "unbalanced quotes")
+        fault = self.header_fault().when(_occurrences(line, '"') % 2 == 1, "unbalanced quotes")
         fault = fault.when(commas >= len(self.types), "too many fields")
-        missing, values = [F.lit(word) for word in MISSING_VALUES], []
+        values = []
         for name, kind in self.types.items():
             field = F.col("fields")[name]
-            value = F.when(~field.isin(missing), field)
-            if kind in _NUMBER_FORMATS:
-                number = F.when(field.rlike(_NUMBER_FORMATS[kind]), field.try_cast(kind))
-                fault = fault.when(number.isNull() & value.isNotNull(), f"{name} is not a number")
-                value = number
+            value = field_value(field, kind)
+            if kind in NUMBER_FORMATS:
+                is_text = value.isNull() & field_value(field, "string").isNotNull()
+                fault = fault.when(is_text, f"{name} is not a number")
             values.append(value.alias(name))
         return split.withColumns({"posting": F.struct(*values), "fault": fault}).drop("fields")
 
 
+def field_value(field: Column, kind: str) -> Column:
+    """A field as text, bigint or finite double; null if it is missing or no such number."""
+    if kind not in NUMBER_FORMATS:
+        return F.when(~F.array_contains(constant(MISSING_VALUES, "array<string>"), field), field)
+    number = field.try_cast(kind)
+    is_finite = F.abs(number.cast("double")) < float("inf")
+    return F.when(field.rlike(NUMBER_FORMATS[kind]) & is_finite, number)
+
+
+@contextmanager
+def accepted_and_rejected(parsed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Check all headers, and give both outputs of `ExportLines.parsed` from one parse."""
+    # Behind a generator, the fault is worked out once for both of its uses.
+    judged = parsed.withColumn("fault", F.explode_outer(F.array("fault")))
+    kept = judged.withColumn("line_text", F.when(F.col("fault").isNotNull(), F.col("line_text")))
+    kept.persist()
+    try:
+        check_headers(kept)
+        yield accepted_postings(kept), rejected_lines(kept)
+    finally:
+        kept.unpersist()
+
+
+def check_headers(lines: DataFrame) -> None:
+    """Raise `HeaderError` unless the lines' faults show the expected header in every file."""
+    fault = F.col("fault")
+    is_wrong = (F.count_if(fault == _HEADER) == 0) | (F.count_if(fault == _OTHER_HEADER) > 0)
+    files = lines.groupBy("file_name").agg(is_wrong.alias("is_wrong"))
+    if wrong := files.where("is_wrong").first():
+        raise HeaderError(f"The header of {wrong.file_name} does not name the expected columns.")
+
+
 def accepted_postings(parsed: DataFrame) -> DataFrame:
     """The raw postings among `ExportLines.parsed`."""
     return parsed.where(F.col("fault").isNull()).select("posting.*")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines, unchanged, with their file and fault."""
-    return parsed.where(F.col("fault").isNotNull()).select("file_name", "line_text", "fault")
+    """The other lines, unchanged, with their file and fault. One header per file is no fault."""
+    faulty = parsed.select("file_name", "line_text", "fault")
+    turn = F.row_number().over(Window.partitionBy("file_name").orderBy("line_text"))
+    headers = faulty.where(F.col("fault") == _HEADER).withColumn("turn", turn)
+    return faulty.where(F.col("fault") != _HEADER).union(headers.where("turn > 1").drop("turn"))
 
 
 def read_postings_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The raw postings in the exports under `path`, without the rejected lines."""
-    return accepted_postings(ExportLines.read(spark, path, types).parsed())
+    exports = ExportLines.read(spark, path, types)
+    check_headers(exports.lines.withColumn("fault", exports.header_fault()))
+    return accepted_postings(exports.parsed())
 
 
 def read_costs_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -137,7 +186,7 @@ def read_costs_csv(spark: SparkSession, path: str) -> DataFrame:
         multiLine=True,
         # With a null word that never occurs, only an unquoted empty field is null.
         nullValue="\0",
-        **_DIALECT,
+        **DIALECT,
     )
 
 

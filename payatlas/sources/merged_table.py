@@ -1,13 +1,15 @@
-"""A Parquet table that deliveries are merged into, each exactly once.
+"""Parquet tables that deliveries are merged into, each exactly once.
 
-Parquet files cannot be updated, and overwriting a partition in place loses it if the job stops
-halfway. A merge therefore writes the partitions that it touches to a new folder,
+Parquet files cannot be updated, and overwriting them in place loses them if the job stops halfway.
+A delivery therefore writes its parts to a new folder,
 
-    <table>/<version>/<delivery>/part=<partition>/
+    <table>/<version>/<delivery>/<part>/
 
-and then marks that folder as committed. The table is the newest committed copy of each partition.
+and then marks that folder as committed. A `MergedTable` rewrites the partitions that a delivery
+touches, which suits small ones. A `LoggedTable` writes only the delivery, and suits growing tables.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
@@ -16,9 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payatlas.operators.joins import join_null_safe
+from payatlas.operators.joins import broadcast_if_small, join_null_safe
 from payatlas.operators.tallies import sums
-from payatlas.storage import is_committed, mark_committed, materialize, subfolders
+from payatlas.storage import (
+    is_committed,
+    mark_committed,
+    materialize,
+    remove_own_folder,
+    stored_bytes,
+    subfolders,
+)
 
 # Takes the stored rows of the touched partitions and a delivery, and gives their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -32,7 +41,59 @@ class _Version(NamedTuple):
     folders: dict[str, str]
 
 
-class MergedTable:
+class _VersionedTable(ABC):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self._known: tuple[_Version, ...] = ()
+        self._written: set[str] = set()
+
+    def has_delivery(self, delivery: str) -> bool:
+        """Whether a delivery of this name has been merged."""
+        return folder_name(delivery) in (version.delivery for version in self._versions())
+
+    def superseded(self) -> list[str]:
+        """Folders that newer ones have replaced, for a retention policy to remove."""
+        current = set(self._current().values())
+        copies = (folder for version in self._versions() for folder in version.folders.values())
+        return [folder for folder in copies if folder not in current]
+
+    def remove_own_superseded(self) -> None:
+        """Delete the superseded folders that this object wrote. Reads begun earlier may then fail."""
+        for folder in self._written.intersection(self.superseded()):
+            remove_own_folder(self.spark, folder)
+            self._written.remove(folder)
+
+    @abstractmethod
+    def _current(self) -> dict:
+        """The folders that make up the table."""
+
+    def _commit(self, delivery: str, rows: DataFrame) -> None:
+        folder = f"{self.path}/{len(self._versions())}/{folder_name(delivery)}"
+        rows.write.parquet(folder, "overwrite", partitionBy="part")
+        mark_committed(self.spark, folder)
+        self._written.update(self._versions()[-1].folders.values())
+
+    def _versions(self) -> tuple[_Version, ...]:
+        """All committed versions, oldest first. Only those not seen before are looked up."""
+        versions = list(self._known)
+        while version := self._find(len(versions)):
+            versions.append(version)
+        self._known = tuple(versions)
+        return self._known
+
+    def _find(self, number: int) -> _Version | None:
+        for delivery in subfolders(self.spark, f"{self.path}/{number}"):
+            folder = f"{self.path}/{number}/{delivery}"
+            if is_committed(self.spark, folder):
+                parts = subfolders(self.spark, folder)
+                return _Version(delivery, {part: f"{folder}/{part}" for part in parts})
+        return None
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+class MergedTable(_VersionedTable):
     """A table with one writer, split into at most `partitions` parts by the integer `locality`.
 
     `locality` must follow from a row's key, and stay the same for the life of the table. The fewer
@@ -47,20 +108,15 @@ class MergedTable:
         locality: Column | None = None,
         partitions: int = 1024,
     ) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+        super().__init__(spark, path, schema)
         self._is_partitioned = locality is not None
         locality = F.coalesce(locality, F.lit(0)) if self._is_partitioned else F.lit(0)
         self._partition = F.pmod(locality, F.lit(partitions)).alias("part")
-        self._known: tuple[_Version, ...] = ()
 
     def read(self) -> DataFrame:
         """The table as of the last committed delivery."""
         return self._read(self._current().values())
 
-    def has_delivery(self, delivery: str) -> bool:
-        """Whether a delivery of this name has been merged."""
-        return folder_name(delivery) in (version.delivery for version in self._versions())
-
     def merge(self, delivery: str, rows: DataFrame, combine: Combine) -> None:
         """Combine `rows` with the partitions they fall in, unless the delivery is already merged.
 
@@ -74,9 +130,7 @@ class MergedTable:
         if len(touched) > _FILES_PER_TASK:
             merged = merged.hint("rebalance", "part")
 
-        folder = f"{self.path}/{len(self._versions())}/{folder_name(delivery)}"
-        merged.write.parquet(folder, "overwrite", partitionBy="part")
-        mark_committed(self.spark, folder)
+        self._commit(delivery, merged)
 
     def upsert(self, delivery: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows`, replacing stored rows with the same keys. A null key equals itself."""
@@ -98,28 +152,6 @@ class MergedTable:
         if not self.has_delivery(delivery):
             self.merge(delivery, materialize(totals), add_up)
 
-    def superseded(self) -> list[str]:
-        """Partition folders that newer ones have replaced, for a retention policy to remove."""
-        current = set(self._current().values())
-        copies = (folder for version in self._versions() for folder in version.folders.values())
-        return [folder for folder in copies if folder not in current]
-
-    def _versions(self) -> tuple[_Version, ...]:
-        """All committed versions, oldest first. Only those not seen before are looked up."""
-        versions = list(self._known)
-        while version := self._find(len(versions)):
-            versions.append(version)
-        self._known = tuple(versions)
-        return self._known
-
-    def _find(self, number: int) -> _Version | None:
-        for delivery in subfolders(self.spark, f"{self.path}/{number}"):
-            folder = f"{self.path}/{number}/{delivery}"
-            if is_committed(self.spark, folder):
-                parts = subfolders(self.spark, folder)
-                return _Version(delivery, {part: f"{folder}/{part}" for part in parts})
-        return None
-
     def _current(self) -> dict[str, str]:
         """The folder of the newest copy of each partition."""
         return dict(copy for version in self._versions() for copy in version.folders.items())
@@ -129,8 +161,66 @@ class MergedTable:
             return {"part=0"}
         return {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+
+class LoggedTable(_VersionedTable):
+    """A table with one writer and one row per `keys`, stored as segments that are merged on reading.
+
+    `reduce` turns any rows into one per key, and must give the same result when applied in steps. A
+    delivery is reduced by itself and becomes a segment. Once there are `max_segments`, it also takes
+    in the newest segments, as far back as each is no larger than those after it together. A row is
+    thus rewritten only when the data around it has about doubled.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        max_segments: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._keys, self._reduce, self._max_segments = keys, reduce, max_segments
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed delivery. Only the keys of later segments are merged."""
+        segments = list(self._current().values())
+        base, later = self._read(segments[:1]), self._read(segments[1:])
+        if len(segments) < 2:
+            return base
+        changed = broadcast_if_small(later.select(*self._keys).distinct())
+        revised = join_null_safe(base, changed, self._keys, "left_semi").unionByName(later)
+        unchanged = join_null_safe(base, changed, self._keys, "left_anti")
+        return unchanged.unionByName(self._reduce(revised))
+
+    def add(self, delivery: str, rows: DataFrame) -> None:
+        """Insert or update the keys of `rows`, unless the delivery is already merged."""
+        if self.has_delivery(delivery):
+            return
+        absorbed = self._due_for_compaction()
+        since = min(absorbed, default=len(self._versions()))
+        merged = self._reduce(self._read(absorbed.values()).unionByName(rows))
+        self._commit(delivery, merged.withColumn("part", F.lit(since)))
+
+    def _current(self) -> dict[int, str]:
+        """The live segments, oldest first. Each is named after the first version that it covers."""
+        live = {}
+        for version in self._versions():
+            for part, folder in version.folders.items():
+                since = int(part.removeprefix("part="))
+                live = {first: old for first, old in live.items() if first < since}
+                live[since] = folder
+        return live
+
+    def _due_for_compaction(self) -> dict[int, str]:
+        segments, due, total = self._current(), {}, 0
+        for since in reversed(segments) if len(segments) >= self._max_segments else ():
+            size = stored_bytes(self.spark, segments[since])
+            if len(due) >= 2 and size > total:
+                break
+            due[since], total = segments[since], total + size
+        return due
 
 
 def folder_name(delivery: str) -> str:

@@ -13,10 +13,12 @@ CITY_MART = "mart_city_economics"
 CITY_CLUSTERS = "mart_city_clusters"
 MARKET_INSIGHTS = "market_insights"
 FEATURE_IMPORTANCE = "cluster_feature_importance"
+SALARY_ESTIMATES = "salary_estimates"
+RECOMMENDATIONS = "city_recommendations"
 
 
 class TableStore(Protocol):
-    """Named tables: a `Warehouse` in Spark's catalog, or a `Database` behind JDBC."""
+    """Named tables: a `TableFolder`, a `Warehouse` in Spark's catalog, or a `Database` behind JDBC."""
 
     spark: SparkSession
 

@@ -4,12 +4,20 @@ import hashlib
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from payatlas.storage import full_path, is_committed, mark_committed, new_folder, subfolders
+from payatlas.storage import (
+    complete_versions,
+    full_path,
+    mark_committed,
+    new_folder,
+    next_version,
+    subfolders,
+)
 
 
 class TableFolder:
-    """A folder with one subfolder per table."""
+    """A folder with one subfolder per table, and in that one per version of the table."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -20,24 +28,29 @@ class TableFolder:
         """A new, empty one in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "tables"))
 
+    def versions(self, name: str) -> list[str]:
+        """A table's complete versions, oldest first. A retention policy may remove all but one."""
+        return complete_versions(self.spark, f"{self.location}/{name}")
+
     def path(self, name: str) -> str:
-        """Where a table is stored."""
-        return f"{self.location}/{name}"
+        """Where the newest complete version of a table is stored."""
+        if not (versions := self.versions(name)):
+            raise FileNotFoundError(f"There is no complete table {name} in {self.location}.")
+        return versions[-1]
 
     def read(self, name: str) -> DataFrame:
         """A table that was written completely."""
-        if not is_committed(self.spark, self.path(name)):
-            raise FileNotFoundError(f"There is no complete table at {self.path(name)}.")
         return self.spark.read.parquet(self.path(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return the stored table.
 
-        A write that stops midway leaves no table, never a partial one.
+        The rows become a new version, so a write that stops midway leaves the earlier table.
         """
-        rows.write.parquet(self.path(name), "overwrite")
-        mark_committed(self.spark, self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        folder = next_version(self.spark, f"{self.location}/{name}")
+        rows.write.parquet(folder)
+        mark_committed(self.spark, folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
 
 class Warehouse(TableFolder):
@@ -73,14 +86,15 @@ class Warehouse(TableFolder):
         return "view" if is_view else "table"
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's files and its catalog entry, and return the stored table."""
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.path(name))
-        mark_committed(self.spark, self.path(name))
+        """Write a new version, point the catalog entry at it, and return the stored table."""
+        stored = super().replace_table(name, rows)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.link_table(name, self.path(name), stored.schema)
         return self.read(name)
 
-    def link_table(self, name: str, path: str) -> None:
-        """Register existing Parquet data as a table, without copying it."""
-        self.spark.catalog.createTable(self.qualified(name), path, "parquet")
+    def link_table(self, name: str, path: str, schema: StructType | None = None) -> None:
+        """Register existing Parquet data as an external table, without copying it."""
+        self.spark.catalog.createTable(self.qualified(name), path, "parquet", schema)
 
     def link_stored_tables(self) -> list[str]:
         """Register the complete tables of earlier runs that the catalog lacks, and name them.
@@ -90,7 +104,7 @@ class Warehouse(TableFolder):
         found = [
             name
             for name in subfolders(self.spark, self.location)
-            if is_committed(self.spark, self.path(name)) and not self.exists(name)
+            if self.versions(name) and not self.exists(name)
         ]
         for name in found:
             self.link_table(name, self.path(name))

@@ -3,6 +3,7 @@
 Intermediate results go where `spark.checkpoint.dir` points, so that they outlive any executor.
 """
 
+import re
 import tempfile
 import uuid
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMMIT_MARKER = "_COMMITTED"
+_VERSION = "version-"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +72,28 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The committed ones of the folders that `next_version` named in `folder`, oldest first."""
+    versions = (f"{folder}/{_VERSION}{number}" for number in _version_numbers(spark, folder))
+    return [version for version in versions if is_committed(spark, version)]
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """An unused path in `folder` that comes after all its versions."""
+    return f"{folder}/{_VERSION}{max(_version_numbers(spark, folder), default=0) + 1}"
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has written in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    matches = (re.fullmatch(f"{_VERSION}([0-9]+)", name) for name in subfolders(spark, folder))
+    return sorted(int(match[1]) for match in matches if match)
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location. PySpark has no API of its own for these."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payatlas.sources.csv_files import ExportLines, accepted_postings, rejected_lines
+from payatlas.sources.csv_files import (
+    ExportLines,
+    accepted_and_rejected,
+    accepted_postings,
+    rejected_lines,
+)
 from payatlas.streaming.jobs import StreamJob, arriving_files
 from payatlas.streaming.sinks import BatchLog
 
@@ -12,14 +17,16 @@ def load_arriving_exports(
 ) -> StreamJob:
     """Append accepted rows to `output/raw`, and the other lines to `output/quarantine`.
 
-    Every file is loaded once. Lines that repeat within or across files all stay.
+    Every file is loaded once. Lines that repeat within or across files all stay. A file with another
+    header stops the job before anything of its batch is stored, until the file is corrected.
     """
     parsed = ExportLines.of_text(arriving_files(spark, files_per_batch).text(inbox)).parsed()
     raw = BatchLog(spark, f"{output}/raw", accepted_postings(parsed).schema)
     quarantine = BatchLog(spark, f"{output}/quarantine", rejected_lines(parsed).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        raw.append(accepted_postings(batch), batch_id)
-        quarantine.append(rejected_lines(batch), batch_id)
+        with accepted_and_rejected(batch) as (accepted, rejected):
+            raw.append(accepted, batch_id)
+            quarantine.append(rejected, batch_id)
 
     return StreamJob(parsed, store, raw.read, output)

@@ -3,7 +3,7 @@
 Postings arrive up to months late and must still count, so these jobs have no watermark.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.dates import month_label, posting_date
@@ -14,10 +14,10 @@ from payatlas.operators.staging import own_skills, stage_postings, usable_rows
 from payatlas.operators.tallies import mean_salary, sums
 from payatlas.operators.trends import city_month_tallies
 from payatlas.schemas import CITY_KEY
-from payatlas.sources.merged_table import MergedTable
+from payatlas.sources.merged_table import LoggedTable, MergedTable
 from payatlas.storage import materialize
 from payatlas.streaming.jobs import LARGE_STATE, SMALL_STATE, StreamJob
-from payatlas.streaming.resends import first_copies
+from payatlas.streaming.resends import first_copies_of_wide_rows
 
 
 def track_city_economics(raw: DataFrame, costs: DataFrame, output: str) -> StreamJob:
@@ -55,13 +55,14 @@ def track_market_trends(raw: DataFrame, locations: EmployerLocations, output: st
     return StreamJob(stage_postings(raw), store, trends, output)
 
 
-def track_skill_demand(raw: DataFrame, output: str) -> StreamJob:
+def track_skill_demand(raw: DataFrame, output: str, tidy: bool = False) -> StreamJob:
     """Mentions, mean salary, and first and last sighting of every skill, ignoring resent rows.
 
-    The columns that only tell postings apart enter the stream's state as one digest.
+    A batch writes only the skills that it changed. With `tidy`, the job deletes its own files once
+    they are compacted, which can fail a reader that is still at work on them.
     """
     schema = "skill string, mentions bigint, salary_units double, first date, last date"
-    table = MergedTable(raw.sparkSession, f"{output}/table", schema)
+    table = LoggedTable(raw.sparkSession, f"{output}/log", schema, ["skill"], _skill_totals)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         mentions = own_skills(batch).select(
@@ -71,8 +72,10 @@ def track_skill_demand(raw: DataFrame, output: str) -> StreamJob:
             F.col("posted").alias("first"),
             F.col("posted").alias("last"),
         )
-        totals = materialize(_skill_totals(mentions))
-        table.merge(f"batch-{batch_id}", totals, lambda old, new: _skill_totals(old.union(new)))
+        # Even a replayed batch must be computed, or its stream would not store its own state.
+        table.add(f"batch-{batch_id}", materialize(_skill_totals(mentions)))
+        if tidy:
+            table.remove_own_superseded()
 
     def demand() -> DataFrame:
         return table.read().select(
@@ -83,17 +86,11 @@ def track_skill_demand(raw: DataFrame, output: str) -> StreamJob:
             F.col("last").alias("last_posted"),
         )
 
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(_as_text, raw.columns))), 256)).alias("digest")
     needed = "city", "salary_lpa", "skills_required", posting_date().alias("posted")
-    new_postings = first_copies(usable_rows(raw).select(digest, *needed))
-    return StreamJob(new_postings, store, demand, output, "update", LARGE_STATE)
+    new_postings = first_copies_of_wide_rows(usable_rows(raw), *needed)
+    return StreamJob(new_postings, store, demand, output, "append", LARGE_STATE)
 
 
 def _skill_totals(mentions: DataFrame) -> DataFrame:
     sightings = F.min("first").alias("first"), F.max("last").alias("last")
     return mentions.groupBy("skill").agg(*sums("mentions", "salary_units"), *sightings)
-
-
-def _as_text(column: str) -> Column:
-    """A column as text in full precision. JSON by itself cuts timestamps to milliseconds."""
-    return F.col(column).cast("string").alias(column)

@@ -1,8 +1,12 @@
 """Drop resent rows from a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payatlas.functions.text import row_digest
+
+_LANES = 64
+
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Needs the update mode.
@@ -15,3 +19,14 @@ def first_copies(rows: DataFrame) -> DataFrame:
     is_new = F.min("_batch_time") == F.max("_batch_time")
     seen = stamped.groupBy(rows.columns).agg(is_new.alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
+
+
+def first_copies_of_wide_rows(rows: DataFrame, *needed: Column | str) -> DataFrame:
+    """The `needed` columns of each distinct row, once. The state holds nothing but digests.
+
+    Copies are first dropped within lanes of input splits, so a flood of resends is spread out.
+    """
+    digest, lane = row_digest(*rows.columns), F.spark_partition_id() % _LANES
+    keyed = rows.select(digest.alias("_digest"), lane.alias("_lane"), *needed)
+    thinned = keyed.dropDuplicates(["_digest", "_lane"])
+    return thinned.dropDuplicates(["_digest"]).drop("_digest", "_lane")

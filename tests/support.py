@@ -31,6 +31,8 @@ TYPICAL_POSTING = {
 
 def data_folder(scale: str) -> str:
     """The folder of the shared test tables at a scale such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

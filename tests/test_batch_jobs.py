@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from payatlas.explorer import Explorer
 from payatlas.market import Market
 from payatlas.models.archetypes import ARCHETYPES
 from payatlas.operators.staging import stage_skills
-from payatlas.plans import analysis, dashboard, refresh
+from payatlas.plans import analysis, application, dashboard, refresh
 from payatlas.queries.cities_sql import MARKET_INSIGHTS
 from payatlas.queries.dashboard_sql import SNAPSHOT_DATASETS
 from payatlas.sources import tables
@@ -46,7 +47,7 @@ def test_refresh_replaces_earlier_loads_and_quarantines_damage(warehouse, files,
     assert rows_of(quarantine, "fault") == [("salary_lpa is not a number",)]
 
 
-def test_a_new_catalog_finds_complete_tables_only(spark, warehouse, files):
+def test_a_failed_write_leaves_the_earlier_table(spark, warehouse, files):
     refresh.refresh_from_csv(warehouse, *files)
     failing = spark.range(4).where(F.assert_true(F.col("id") < 3).isNull())
     with pytest.raises(SparkRuntimeException):
@@ -54,12 +55,23 @@ def test_a_new_catalog_finds_complete_tables_only(spark, warehouse, files):
 
     reopened = refresh.open_warehouse(spark, warehouse.location, schema="after_restart")
     assert reopened.read(tables.STAGED_POSTINGS).count() == len(CITIES)
-    assert not reopened.exists(tables.CITY_MART)
-
     plain = TableFolder(spark, warehouse.location)
-    assert plain.read(tables.CITY_COSTS).count() == len(CITIES)
+    for store in (warehouse, reopened, plain):
+        assert rows_of(store.read(tables.CITY_MART), "city") == sorted(zip(CITIES))
+
+    with pytest.raises(SparkRuntimeException):
+        plain.replace_table("never_complete", failing)
     with pytest.raises(FileNotFoundError):
-        plain.read(tables.CITY_MART)
+        plain.read("never_complete")
+
+
+def test_a_store_without_views_is_loaded_analysed_and_explored(market, files, tmp_path):
+    store = TableFolder(market.spark, str(tmp_path / "tables"))
+    view = application.exports_to_dashboard(store, *files, market.folder)
+    assert set(rows_of(view, "archetype", "source")) == {(name, "tables") for name in ARCHETYPES}
+    explorer = Explorer(dashboard.DashboardData.from_tables(store).market(market.folder))
+    assert rows_of(explorer.kpis()) == [(4, 11.5, "Delta", 9.0)]
+    assert rows_of(explorer.top_demand_skills()) == [(1, "SQL", 4, 11.5)]
 
 
 def test_analysis_stores_outputs_of_one_clustering(market, clusters):
@@ -88,7 +100,7 @@ def test_dashboard_needs_all_tables_to_be_readable(spark, warehouse, files, tmp_
     assert summary == [("tables", name, 4, 11.5) for name in ("cities", "postings", "skills")]
 
     # The damage is made up for the test.
-    for part in tmp_path.glob(f"*/{tables.CITY_CLUSTERS}/*.parquet"):
+    for part in tmp_path.glob(f"*/{tables.CITY_CLUSTERS}/*/*.parquet"):
         part.write_bytes(b"not Parquet")
     assert dashboard.load_dashboard(spark, *files).source == "files"
 

@@ -4,10 +4,12 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from payatlas.schemas import EXPORT_TYPES
 from payatlas.sources import csv_files
-from payatlas.sources.csv_files import ExportLines, read_costs_csv, read_postings_csv
+from payatlas.sources.csv_files import ExportLines, HeaderError, read_costs_csv, read_postings_csv
+from payatlas.sources.irregular_csv import read_irregular_csv
 from tests.support import frame, rows_of, table, write_export
 
 COST_HEADER = "CITY,LOCATION_TIER,NUMBEO_INDEX,COST_OF_LIVING_INDEX,ESTIMATED_EXPENSES_LPA"
@@ -48,6 +50,7 @@ def test_each_rejected_line_has_its_fault(spark):
         str(2**63): "job_id is not a number",
         '1,,,,,,,,"9,5"': "salary_lpa is not a number",
         "1,,,,,,,,Infinity": "salary_lpa is not a number",
+        "1,,,,,,,,1e999": "salary_lpa is not a number",
         "1,,,,,,,,5,4d": "company_rating is not a number",
     }
     lines = frame(spark, "line_text string", ([line] for line in faults))
@@ -61,6 +64,37 @@ def test_columns_follow_the_header_and_unknown_ones_pass_through(spark, tmp_path
     assert rows_of(loaded) == [("Alpha", "7", 1.5)]
 
 
+@pytest.mark.parametrize("other", ["company,city", "town,firm", "city,company\ncompany,city"])
+def test_a_file_with_another_header_fails_the_load(spark, tmp_path, other):
+    (tmp_path / "a.csv").write_text("city,company" + "\nAlpha,Acme" * 9)
+    (tmp_path / "b.csv").write_text(f"{other}\nBolt,Beta")
+    with pytest.raises(HeaderError, match="b.csv"):
+        read_postings_csv(spark, str(tmp_path))
+    parsed = ExportLines.read(spark, str(tmp_path)).parsed()
+    with pytest.raises(HeaderError, match="b.csv"), csv_files.accepted_and_rejected(parsed):
+        pass
+
+
+def test_one_parse_gives_both_outputs_and_rejects_a_repeated_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("city,company\nAlpha,Acme\ncity,company")
+    parsed = ExportLines.read(spark, str(tmp_path)).parsed()
+    with csv_files.accepted_and_rejected(parsed) as (accepted, rejected):
+        (tmp_path / "a.csv").write_text("")
+        assert rows_of(accepted) == [("Alpha", "Acme")]
+        assert rows_of(rejected, "line_text", "fault") == [("city,company", "repeated header")]
+
+
+def test_irregular_files_are_matched_by_name_and_typed_by_all_values(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('JOB_ID,Bonus,Note,Team\n1,5,"two\nlines, ""q"" \\",7\n')
+    (tmp_path / "c.csv").write_text("team,bonus,job_id,note\nNA,0.5,2, 3\n")
+    loaded = read_irregular_csv(spark, str(tmp_path))
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "string", "bigint"]
+    assert rows_of(loaded) == [(1, 5.0, 'two\nlines, "q" \\', 7), (2, 0.5, " 3", None)]
+    (tmp_path / "d.csv").write_text("job_id\nJ-3\n")
+    with pytest.raises(SparkRuntimeException, match="job_id is not a number"):
+        read_irregular_csv(spark, str(tmp_path)).collect()
+
+
 def test_load_report_covers_files_without_data(spark):
     header = ",".join(EXPORT_TYPES)
     texts = [("a", 1, header.upper()), ("a", 2, ""), ("a", 3, "1"), ("a", 4, "x"), ("b", 1, header)]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from payatlas.plans.deliveries import IndustryTrends, LatestPostings
 from payatlas.sources import merged_table
-from payatlas.sources.merged_table import MergedTable
+from payatlas.sources.merged_table import LoggedTable, MergedTable
+from payatlas.storage import stored_bytes
 from tests.support import frame, postings, rows_of
 
 JANUARY, APRIL = datetime.datetime(2024, 1, 20), datetime.datetime(2024, 4, 1)
@@ -43,7 +44,7 @@ def test_the_latest_version_wins_in_any_order(spark, tmp_path, order):
         "b": postings(spark, *({"job_id": job_id, "received_at": JANUARY} for job_id in (1, 2, 3))),
     }
     for name in order:
-        latest = LatestPostings(spark, str(tmp_path), id_span=2)
+        latest = LatestPostings(spark, str(tmp_path))
         latest.add(name, deliveries[name])
     assert rows_of(latest.read(), "job_id", "salary_lpa") == [(1, None), (2, 10.0), (3, 10.0)]
     assert latest.quarantined().count() == 1
@@ -66,3 +67,31 @@ def test_a_delivery_counts_once_wherever_the_job_stopped(spark, tmp_path, monkey
     trends.add("late", late)
     trends.add("late", late)
     assert rows_of(trends.read()) == [(None, "Retail", 1, 10, 0), ("2024Q1", "Retail", 1, 15, 1)]
+
+
+def test_a_small_delivery_into_a_large_table_writes_little(spark, tmp_path):
+    latest, revised = LatestPostings(spark, str(tmp_path)), {"job_id": 7, "received_at": APRIL}
+    ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(200_000)))
+    latest.add("all", postings(spark, {}).withColumn("job_id", ids))
+    before = stored_bytes(spark, str(tmp_path))
+    latest.add("one", postings(spark, revised))
+    assert stored_bytes(spark, str(tmp_path)) < 1.02 * before
+    assert rows_of(latest.read().groupBy("received_at").count()) == [(None, 199_999), (APRIL, 1)]
+
+
+def test_compaction_spares_the_large_segment_and_removal_spares_other_runs(spark, tmp_path):
+    def reopened():
+        def add_up(rows):
+            return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+        return LoggedTable(spark, str(tmp_path), "id long, n long", ["id"], add_up, max_segments=3)
+
+    reopened().add("large", spark.range(50_000).selectExpr("id", "1L AS n"))
+    log = reopened()
+    for name in "abcc":
+        log.add(name, spark.range(2).selectExpr("id", "1L AS n"))
+    reopened().remove_own_superseded()
+    assert [path.split("/")[-2] for path in reopened().superseded()] == ["from-a", "from-b"]
+    log.remove_own_superseded()
+    assert reopened().superseded() == []
+    assert rows_of(reopened().read().groupBy("n").count()) == [(1, 49_998), (4, 2)]

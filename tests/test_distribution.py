@@ -1,14 +1,16 @@
 """The helpers that keep work spread over the cluster and intermediate results off executors."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from payatlas.cli import QUERIES
 from payatlas.operators.joins import broadcast_if_small, join_skewed
 from payatlas.operators.ranking import number_rows, top_k
 from payatlas.storage import CHECKPOINT_SETTING, shared_folder
-from tests.support import frame, rows_of
+from tests.support import data_folder, frame, rows_of
 
 
 def cluster_session(settings):
@@ -58,3 +60,32 @@ def test_rows_are_numbered_across_ranges(spark):
     assert numbered.rdd.getNumPartitions() > 1
     assert rows_of(numbered) == [(value, 1000 - value) for value in range(1000)]
     assert number_rows(spark.range(0), ["id"]).isEmpty()
+
+
+def scans_of_postings(spark) -> dict[int, int]:
+    """How often each query that the session has run read the raw postings."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    runs, scans = store.executionsList(max(0, store.executionsCount() - 200), 200).iterator(), {}
+    while runs.hasNext():
+        run = runs.next()
+        plan = run.physicalPlanDescription()
+        ran = plan.partition("\n\n\n")[0].rpartition("== Initial Plan ==")[0] or plan
+        found = re.findall(r"\((\d+)\) Scan parquet.*\n.*\n.*\nLocation.*raw_postings", plan)
+        scans[run.executionId()] = sum(f"({number})" in ran for number in found)
+    return scans
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("recommend_cities", 1),
+        ("salary_estimates", 1),
+        ("posting_quality_report", 1),
+        ("geo_economics", 2),
+    ],
+)
+def test_postings_are_not_read_more_often_than_needed(spark, name, scans):
+    last = max(scans_of_postings(spark), default=-1)
+    QUERIES[name](spark, data_folder("sf0.001")).collect()
+    assert sum(count for run, count in scans_of_postings(spark).items() if run > last) == scans

@@ -39,6 +39,11 @@ def test_view(market, explorer, view, statement):
     assert_matches_sql(view(explorer), expected, market.folder)
 
 
+def test_the_selection_reaches_the_scans_of_the_city_views(explorer, capsys):
+    explorer.city_table().explain("formatted")
+    assert capsys.readouterr().out.count("In(job_title") == 2
+
+
 def test_archetypes_are_the_stored_ones(explorer, clusters):
     labelled = set(rows_of(explorer.archetypes(clusters).dropna(), "city", "archetype"))
     assert labelled and labelled <= set(rows_of(clusters, "city", "archetype"))

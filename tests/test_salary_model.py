@@ -5,14 +5,15 @@ import itertools
 import numpy as np
 import pytest
 
-from payatlas.models.salary import SalaryModel, holdout_errors, profile_salaries
+from payatlas.models.salary import SalaryModel, holdout_errors, profile_salaries, training_rows
 from payatlas.models.salary_effects import EFFECTS, salary_effects
-from payatlas.models.vocabulary import Vocabulary
-from payatlas.operators.estimates import estimate_missing_salaries
-from payatlas.queries.salaries import salary_model_holdout
+from payatlas.models.vocabulary import PayRanking
+from payatlas.operators.estimates import estimate_missing_salaries, salary_estimates
+from payatlas.operators.tallies import tally
+from payatlas.queries import salaries as queries
 from payatlas.queries.shared_sql import POSTED_ON, POSTINGS
 from payatlas.schemas import PROFILE
-from tests.support import assert_matches_sql, data_folder, postings, rows_of, table
+from tests.support import assert_matches_sql, data_folder, frame, postings, rows_of, table
 
 
 def requests_for(spark, profiles):
@@ -36,7 +37,7 @@ def test_the_forest_is_unbiased_and_beats_the_level_means(market, model):
 
 def test_the_forest_beats_the_mean_on_later_postings(spark):
     folder = data_folder("sf0.001")
-    errors = salary_model_holdout(spark, folder)
+    errors = queries.salary_model_holdout(spark, folder)
     baseline = f"""
         WITH split AS (
             SELECT salary_lpa, if({POSTED_ON} >= '2026-01-01', 'test', 'train') AS split
@@ -75,11 +76,52 @@ def test_null_and_unseen_values_act_alike(spark, model):
     assert unknown == missing is not None
 
 
-def test_a_field_without_values_gets_no_indicators(spark):
-    rows = postings(spark, {"industry": None, "city": ""}, {"industry": None})
-    encoded = Vocabulary.learn(rows).encode(rows)
-    vectors = [vector.toArray().tolist() for _, vector in rows_of(encoded, "job_id", "features")]
-    assert vectors == [[1, 0, 1, 1], [0, 1, 1, 1]]
+def test_values_are_ranked_by_pay_with_unknown_ones_at_the_mean(spark):
+    rows = postings(spark, {"industry": None, "city": "", "salary_lpa": 30.0}, {"industry": None})
+    ranking = PayRanking.learn(tally(rows, *PROFILE)).values
+    assert (ranking["city"], ranking["industry"]) == (["Alpha", None, ""], [None])
+
+
+def test_no_well_known_market_is_misjudged_by_a_tenth(spark):
+    audit = queries.salary_bias_audit(spark, data_folder("sf0.1")).toPandas()
+    known = audit[audit.value.notna() & (audit.postings >= 200)]
+    assert (known.field == "city").sum() >= 80
+    assert known.bias_pct.abs().max() < 10
+    assert audit.groupby("field").postings.sum().nunique() == 1
+
+
+def test_the_audit_is_that_of_the_single_postings(market, model):
+    scored = model.score(market.postings).toPandas()
+    scored["square"] = (scored.predicted_salary - scored.salary_lpa) ** 2
+    expected = scored.groupby("city")[["salary_lpa", "predicted_salary", "square"]].mean()
+    audit = queries.bias_audit(market.postings, model).where("field = 'city'").toPandas()
+    figures = audit.set_index("value").loc[expected.index, ["avg_salary", "avg_predicted", "rmse"]]
+    assert np.allclose(figures ** [1, 1, 2], expected)
+
+
+def test_weights_are_the_counts_also_among_a_billion_postings(spark):
+    counts = {"a": 1, "b": 50, "c": 10**9}
+    schema = ", ".join(f"{field} string" for field in PROFILE) + ", postings long"
+    profiles = frame(spark, schema, ({"city": city, "postings": n} for city, n in counts.items()))
+    rows = training_rows(profiles.selectExpr("*", "postings * 1e6 AS salary_units"))
+    weights = dict(rows.groupBy("city").sum("weight").collect())
+    assert weights == {city: count * weights["a"] for city, count in counts.items()}
+
+
+def test_the_query_predicts_every_profile_with_the_same_model(market, model):
+    result = queries.salary_model(market.spark, market.folder)
+    assert rows_of(result) == rows_of(model.score(profile_salaries(market.postings)))
+
+
+def test_cards_show_the_forests_estimates(market, model):
+    context = market.postings, market.costs, market.filter_sets
+    estimates = salary_estimates(market.table("salary_profiles"), model.score, *context)
+    cards = queries.salary_estimate_cards(market.spark, market.folder)
+    for card, answer in zip(sorted(cards.collect()), sorted(estimates.collect()), strict=True):
+        pay = float(card.salary_label.removesuffix(" LPA"))
+        assert pay == pytest.approx(answer.predicted_salary, abs=0.00501)
+        assert f"% {answer.direction} the average" in card.comparison_label
+        assert float(card.price_index_label) == pytest.approx(answer.numbeo_index, abs=0.0501)
 
 
 def test_a_single_posting_is_predicted_as_itself(spark):

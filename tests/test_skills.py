@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from payatlas.operators import selectors, skill_sets
+from payatlas.operators.career_moves import career_moves
 from payatlas.operators.filters import FILTER_FIELDS, filter_set
 from payatlas.operators.mentions import mentions_per_title, skill_facts, tally_mentions
 from payatlas.operators.skill_gaps import RoleSkills
 from payatlas.operators.staging import stage_postings, stage_skills
-from tests.support import postings, rows_of
+from payatlas.queries.skills_sql import CAREER_MOVES
+from tests.support import assert_matches_sql, postings, rows_of
 
 
 def role_skills(raw, **selection):
@@ -49,6 +51,19 @@ def test_a_crowded_id_is_counted_without_forming_its_pairs(spark):
     assert rows_of(tallies, "skill", "mentions") == [("A", 2 * half), ("B0", half), ("B1", half)]
 
 
+def test_an_id_that_is_crowded_only_in_unpaid_rows_is_salted(spark, capsys):
+    raw = postings(spark, {}).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    raw = raw.withColumn("salary_lpa", F.when(F.col("copy") <= 2, 10.0))
+    tallies = tally_mentions(raw, stage_postings(raw))
+    tallies.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert rows_of(tallies, "skill", "mentions") == [("SQL", 40_000)]
+
+
+def test_career_moves_do_not_depend_on_the_blocks(market):
+    assert_matches_sql(career_moves(market.raw, block_titles=20), CAREER_MOVES, market.folder)
+
+
 def test_skill_gaps_of_one_title(spark):
     raw = postings(
         spark,

@@ -86,6 +86,20 @@ def test_each_export_is_loaded_once(spark, tmp_path, crash):
     assert spark.read.parquet(str(tmp_path / "output" / "quarantine" / "*")).count() == 1
 
 
+def test_a_stream_waits_for_a_wrong_header_to_be_corrected(spark, tmp_path):
+    export = tmp_path / "inbox" / "a.csv"
+    write_export(export, {}, {"salary_lpa": "1e999"})
+    lines = export.read_text() * 2
+    export.write_text(lines.replace("COMPANY,INDUSTRY", "INDUSTRY,COMPANY"))
+    job = load_arriving_exports(spark, str(export.parent), str(tmp_path / "output"))
+    with pytest.raises(StreamingQueryException, match="expected columns"):
+        job.catch_up()
+    export.write_text(lines)
+    assert rows_of(job.catch_up(), "company") == [("Acme",)] * 2
+    faults = rows_of(spark.read.parquet(str(tmp_path / "output" / "quarantine" / "*")), "fault")
+    assert faults == [("repeated header",), *[("salary_lpa is not a number",)] * 2]
+
+
 def test_city_mart(market, deliver):
     def job(raw, output):
         return marts.track_city_economics(raw, market.costs, output)
