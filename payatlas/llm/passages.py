@@ -69,20 +69,25 @@ def _repeated_chunks(texts: DataFrame, chunker: Chunker, scratch: Scratch) -> Da
 
 
 def _runs(chunks: DataFrame) -> DataFrame:
-    """Merge the chunks that follow each other both in their document and in their source."""
+    """Merge the chunks that touch and have one source. Only the two ends of a run can grow."""
     in_order = Window.partitionBy("doc").orderBy("start")
-    origin = F.struct("source", "shift")
     touches = F.lag("end").over(in_order) >= F.col("start")
-    opens = F.when(touches & (F.lag(origin).over(in_order) == origin), 0).otherwise(1)
+    opens = F.when(touches & (F.lag("source").over(in_order) == F.col("source")), 0).otherwise(1)
     numbered = chunks.withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
-    bounds = F.min("start").alias("start"), F.max("end").alias("end"), F.max("reach").alias("reach")
-    return numbered.groupBy("doc", "run", "source", "shift").agg(*bounds).drop("run")
+    runs = numbered.groupBy("doc", "run", "source").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min_by(F.col("start") + F.col("shift"), "start").alias("source_start"),
+        F.max_by(F.col("end") + F.col("shift"), "start").alias("source_end"),
+        F.max("reach").alias("reach"),
+    )
+    return runs.drop("run")
 
 
 def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the bytes `before` and `after` each run in its source."""
     sources = texts.select(F.col("doc").alias("source"), F.col("text").cast("binary"))
-    start, end = F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
+    start, end = F.col("source_start"), F.col("source_end")
     back = F.least(start, "reach")
     return sources.join(broadcast_if_few(runs), "source").select(
         "doc",
