@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payatlas.storage import new_folder
+from payatlas.storage import new_folder, remove_own_folder
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,8 +33,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_folder(self._spark, self._folder)
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
