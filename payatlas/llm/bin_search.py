@@ -27,7 +27,7 @@ def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np
     """Trade items between underfull bins while that raises the sum of squared fills.
 
     Full bins get fuller and light ones lighter, until they are empty. The search ends when no trade
-    gains anything, or when no packing can have fewer bins. The sum is a bounded integer, so it ends.
+    gains anything, or when no packing can have fewer bins.
     """
     bins = bins.copy()
     fills = np.bincount(bins, lengths).astype(np.int64)

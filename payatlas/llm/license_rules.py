@@ -87,14 +87,14 @@ _NAMED = {
         for family, (names, numbers, category) in _GNU.items()
         for number in numbers
     },
-    **{family: (f"(?:gnu )?(?:{names})", category) for family, (names, _, category) in _GNU.items()},
+    **{family: (f"(?:gnu )?(?:{names})", kind) for family, (names, _, kind) in _GNU.items()},
     **{
         f"CC-{terms}{suffix}": (
-            " ".join(["(?:cc|creative commons)", *map(_CONDITIONS.get, terms.split("-"))]) + version,
+            " ".join(["(?:cc|creative commons)", *map(_CONDITIONS.get, terms.split("-"))]) + tail,
             category,
         )
         for terms, category in _COMMONS.items()
-        for suffix, version in (("-4.0", _version("4.0")), ("-3.0", _version("3.0")), ("", ""))
+        for suffix, tail in (("-4.0", _version("4.0")), ("-3.0", _version("3.0")), ("", ""))
     },
 }
 

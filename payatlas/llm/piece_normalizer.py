@@ -81,9 +81,10 @@ class PieceNormalizer:
         fields = _fields(model)
         trainer, spec = (_fields(b"".join(fields[part])) for part in (_TRAINER, _NORMALIZER))
         pieces = map(_fields, fields[_PIECES])
+        own = (piece[_PIECE_TEXT][-1] for piece in pieces if _USER_DEFINED in piece[_PIECE_TYPE])
         return cls(
             CharacterMap.parse(spec.get(_CHARACTER_MAP, [b""])[-1]),
-            sorted((p[_PIECE_TEXT][-1] for p in pieces if _USER_DEFINED in p[_PIECE_TYPE]), key=len),
+            sorted(own, key=len),
             dummy_space=bool(spec.get(_DUMMY_PREFIX, [1])[-1]),
             space_as_suffix=bool(trainer.get(_SPACE_AS_SUFFIX, [0])[-1]),
             trim_spaces=bool(spec.get(_TRIM_SPACES, [1])[-1]),

@@ -130,7 +130,7 @@ class SecretScanner:
 
 
 def match_patterns(text: bytes) -> list[Span]:
-    """The leftmost matches of each pattern that do not overlap, without those that are too short."""
+    """The leftmost matches of each pattern that do not overlap, but for those too short."""
     return [
         Span(kind, *match.span(1))
         for kind, (_, least) in PATTERNS.items()

@@ -33,8 +33,8 @@ class Similarity:
     @cached_property
     def band_rows(self) -> int:
         """The widest band that keeps to `miss`."""
-        widths = range(1, self.hashes + 1)
-        lost = {rows: (1 - (self.percent / 100) ** rows) ** (self.hashes // rows) for rows in widths}
+        widths, p = range(1, self.hashes + 1), self.percent / 100
+        lost = {rows: (1 - p**rows) ** (self.hashes // rows) for rows in widths}
         return max((rows for rows in widths if lost[rows] <= self.miss), default=1)
 
     @cached_property

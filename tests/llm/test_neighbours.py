@@ -17,8 +17,8 @@ def test_recall_holds_for_queries_and_rows_outside_the_samples(spark):
     points[2000:] = points[2000]
     vectors = embeddings(spark, [(at, point, 0) for at, point in enumerate(points)])
     settings = ForestSettings(sample_size=600, recall_queries=80, block_rows=256)
-    found = defaultdict(list)
-    for row in nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 10, settings).collect():
+    found, queries = defaultdict(list), vectors.where("vec_id % 10 = 0")
+    for row in nearest_neighbours(vectors, queries, 10, settings).collect():
         found[row.query_id].append(row[1:])
 
     hits = []

@@ -24,8 +24,8 @@ def codec(rules: str | None, trim: bool) -> PieceCodec:
     model = tokenizer_file(PIECE_MODEL).read_bytes()
     if rules:
         spaces = {"add_dummy_prefix": True, "escape_whitespaces": True}
-        normalizer = SentencePieceNormalizer(rule_name=rules, remove_extra_whitespaces=trim, **spaces)
-        model += normalizer.serialized_model_proto()
+        mapped = SentencePieceNormalizer(rule_name=rules, remove_extra_whitespaces=trim, **spaces)
+        model += mapped.serialized_model_proto()
     return PieceCodec(model, PieceNormalizer.of(model))
 
 
