@@ -46,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its sequence and offset."""
+    """One row per piece of a document: its token ids, their checksum, its sequence and offset."""
     pieces = tokenize_pieces(docs, tokenizer_file(WORD_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
