@@ -121,7 +121,7 @@ class Explorer:
     @cached_property
     def _cities(self) -> DataFrame:
         context = self.market.costs, self.market.locations, self._filter
-        return economics.filtered_cities(self._postings, *context, selected_from=self.market.postings)
+        return economics.filtered_cities(self._postings, *context, self.market.postings)
 
     @cached_property
     def _skills(self) -> DataFrame:

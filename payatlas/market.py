@@ -88,14 +88,14 @@ class Market:
 
     @cached_property
     def profile_tallies(self) -> DataFrame:
-        """All that the salary model, the filter sets and the mart need of the postings: one scan."""
+        """All that the salary model, the filter sets and the mart need, from one scan."""
         postings = merge_equivalent_titles(self.postings, self.filter_sets)
         return materialize(tally(postings, *PROFILE, "location_tier", "job_title"))
 
     def mention_tallies(
         self, select: Callable[[DataFrame], DataFrame] = lambda postings: postings
     ) -> DataFrame:
-        """Mentions and pay per skill, title, level and mode, among the postings that are selected."""
+        """Mentions and pay per skill, title, level and mode, among the selected postings."""
         return tally_mentions(self.raw, select(self.postings), *FILTER_FIELDS)
 
     def title_mentions(self) -> DataFrame:

@@ -20,7 +20,7 @@ _MAX_ITERATIONS = 5000
 
 
 def pay_effects(raw: DataFrame, min_postings: int = 5, penalty: float = 1.0) -> DataFrame:
-    """The `effect` on log pay and the `premium_pct` of each `field` and `value` with enough postings.
+    """The `effect` on log pay and the `premium_pct` of each common enough `field` and `value`.
 
     The effects minimise the squared residuals plus `penalty` times their own squares. Only rows
     with a city and a positive salary count.

@@ -43,7 +43,7 @@ class Vocabulary:
 class PayRanking:
     """Each field's values from the worst paid to the best, with None where the market's mean lies.
 
-    A value's rank says which of the field's indicators is set. A split on an indicator peels off one
+    A field's rank says which of its indicators is set. A split on an indicator peels off one
     value, so a tree would need a level per city; a split on the rank halves them. Null and unseen
     values take the rank of None, and so go along with the values that pay as usual.
     """

@@ -22,8 +22,8 @@ def career_moves(
 ) -> DataFrame:
     """For each title, the `k` better-paid ones whose skill counts have the highest cosine with its.
 
-    `missing_skills` are the target's `leading` skills that are not among the title's own. Titles are
-    compared in blocks of about `block_titles`, and a pair of blocks gives only each title's best.
+    `missing_skills` are the target's `leading` skills that are not among the title's own. Titles
+    are compared in blocks of about `block_titles`, and two blocks give only each title's best.
     """
     titled = usable_rows(raw).dropna(subset="job_title")
     pay = tally(titled, "job_title").where(F.col("postings") >= min_postings)
@@ -47,7 +47,7 @@ def career_moves(
 
 
 def _best_per_block(profiles: DataFrame, blocks: int, k: int) -> DataFrame:
-    """A join on skill would pair all titles once for each common skill; a matrix product does not."""
+    """A join on skill would pair all titles once per common skill; a matrix product does not."""
 
     # These are local functions so that they travel with the tasks.
     def prepared(entries: pd.DataFrame, skills: pd.Index) -> tuple[pd.Series, pd.DataFrame]:

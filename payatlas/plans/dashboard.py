@@ -93,7 +93,7 @@ class LoadedMarket(Market):
     def mention_tallies(
         self, select: Callable[[DataFrame], DataFrame] = lambda postings: postings
     ) -> DataFrame:
-        """The loaded mentions carry their posting's title, level and mode, and are selected alike."""
+        """Loaded mentions carry their posting's title, level and mode, and are selected alike."""
         pay = F.sum(to_units("salary_lpa")).alias("salary_units")
         groups = select(self.data.skills).groupBy(*FILTER_FIELDS, "skill")
         return groups.agg(F.count("*").alias("mentions"), pay)

@@ -58,7 +58,7 @@ class _VersionedTable(ABC):
         return [folder for folder in copies if folder not in current]
 
     def remove_own_superseded(self) -> None:
-        """Delete the superseded folders that this object wrote. Reads begun earlier may then fail."""
+        """Delete the superseded folders that this object wrote. Earlier reads may then fail."""
         for folder in self._written.intersection(self.superseded()):
             remove_own_folder(self.spark, folder)
             self._written.remove(folder)
@@ -163,10 +163,10 @@ class MergedTable(_VersionedTable):
 
 
 class LoggedTable(_VersionedTable):
-    """A table with one writer and one row per `keys`, stored as segments that are merged on reading.
+    """A table with one writer and one row per `keys`, in segments that are merged on reading.
 
     `reduce` turns any rows into one per key, and must give the same result when applied in steps. A
-    delivery is reduced by itself and becomes a segment. Once there are `max_segments`, it also takes
+    delivery is reduced by itself and becomes a segment. Once there are `max_segments`, it takes
     in the newest segments, as far back as each is no larger than those after it together. A row is
     thus rewritten only when the data around it has about doubled.
     """
@@ -184,7 +184,7 @@ class LoggedTable(_VersionedTable):
         self._keys, self._reduce, self._max_segments = keys, reduce, max_segments
 
     def read(self) -> DataFrame:
-        """The table as of the last committed delivery. Only the keys of later segments are merged."""
+        """The table as of the last committed delivery. Only keys in later segments are merged."""
         segments = list(self._current().values())
         base, later = self._read(segments[:1]), self._read(segments[1:])
         if len(segments) < 2:

@@ -18,7 +18,7 @@ RECOMMENDATIONS = "city_recommendations"
 
 
 class TableStore(Protocol):
-    """Named tables: a `TableFolder`, a `Warehouse` in Spark's catalog, or a `Database` behind JDBC."""
+    """Named tables: a `TableFolder`, a `Warehouse` in the catalog, or a `Database` behind JDBC."""
 
     spark: SparkSession
 

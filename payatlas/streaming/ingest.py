@@ -17,8 +17,8 @@ def load_arriving_exports(
 ) -> StreamJob:
     """Append accepted rows to `output/raw`, and the other lines to `output/quarantine`.
 
-    Every file is loaded once. Lines that repeat within or across files all stay. A file with another
-    header stops the job before anything of its batch is stored, until the file is corrected.
+    Every file is loaded once. Lines that repeat within or across files all stay. A file with
+    another header stops the job before its batch is stored, until the file is corrected.
     """
     parsed = ExportLines.of_text(arriving_files(spark, files_per_batch).text(inbox)).parsed()
     raw = BatchLog(spark, f"{output}/raw", accepted_postings(parsed).schema)

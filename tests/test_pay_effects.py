@@ -37,7 +37,8 @@ def test_effects_are_the_unique_minimum(market):
 
 
 def test_terms_that_every_posting_has_get_their_effect_too(spark):
-    assert_exact(postings(spark, *[{}] * 9, *[{"skills_required": "SQL,a=b", "salary_lpa": 40}] * 5))
+    better = {"skills_required": "SQL,a=b", "salary_lpa": 40}
+    assert_exact(postings(spark, *[{}] * 9, *[better] * 5))
 
 
 @pytest.mark.parametrize("count", [0, 5])
