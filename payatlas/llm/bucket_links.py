@@ -31,7 +31,8 @@ def link_buckets(
 ) -> DataFrame:
     """Components for `members` (bucket, node, count) and `evidence` (node, signature, shingles)."""
     followers = scratch.store(_followers(members, scratch))
-    components = connected_components(_pivot_links(followers, evidence, similarity), scratch)
+    links = _pivot_links(followers, evidence, similarity, scratch)
+    components = connected_components(links, scratch)
     labelled = scratch.store(with_component(followers.drop("pivot"), components))
     is_open = (F.min("component") != F.max("component")).alias("is_open")
     open_buckets = scratch.store(labelled.groupBy("bucket").agg(is_open).where("is_open"))
@@ -61,8 +62,13 @@ def _followers(members: DataFrame, scratch: Scratch) -> DataFrame:
     return members.join(pivots, "bucket").where(F.col("node") != F.col("pivot")).drop("count")
 
 
-def _pivot_links(followers: DataFrame, evidence: DataFrame, similarity: Similarity) -> DataFrame:
-    """Check signatures first, so that whole sets are joined only to likely pairs."""
+def _pivot_links(
+    followers: DataFrame, evidence: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Check signatures first, so that whole sets are joined only to likely pairs.
+
+    The two checks are stored apart, or each task would start a Python worker for either.
+    """
 
     @F.arrow_udf("boolean")
     def agree(own: pa.Array, other: pa.Array) -> pa.Array:
@@ -79,7 +85,7 @@ def _pivot_links(followers: DataFrame, evidence: DataFrame, similarity: Similari
         own = evidence.select("node", F.col(column).alias("own"))
         other = evidence.select(F.col("node").alias("pivot"), F.col(column).alias("other"))
         both = pairs.join(own, "node").join(other, "pivot")
-        pairs = both.where(test("own", "other")).select("node", "pivot")
+        pairs = scratch.store(both.where(test("own", "other")).select("node", "pivot"))
     return pairs
 
 

@@ -16,6 +16,7 @@ Worker = Callable[[list[bytes]], Iterable[tuple]]
 
 MAX_BROADCAST_ROWS = 500_000
 _SLICE_BYTES = 2**19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 _LAST_ID = 2**63 - 1
 
 
@@ -24,7 +25,12 @@ def annotate(rows: DataFrame, source: str, fields: str, start: Callable[[], Work
 
     Every task calls `start` once. The worker that it returns gets about half a megabyte of whole
     values at a time, as bytes with null as empty, and gives one tuple for each.
+
+    Unless the session has chosen a size for Arrow batches, it gets a small one: the JVM and every
+    Python worker keep several times the memory of the largest batch that they have seen.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from payatlas.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from payatlas.llm.frames import Worker, annotate, each, unwrapped, wrapped
@@ -47,8 +46,9 @@ def pack_pieces(
     """Add a `sequence_id` and a gapless `offset` to rows that have a `length`.
 
     Full pieces are sequences as they stand and are not shuffled. The others are dealt evenly into
-    pools of about `pool_size`, and each pool is packed by best fit and a local search. Each pool is a
-    fair sample of all lengths, and so costs only about one partly filled sequence.
+    pools of about `pool_size`, and each pool is packed by best fit and a local search. A pool is a
+    fair sample of all lengths, and so costs only about one partly filled sequence. Only lengths go
+    through the pools; the other columns are joined to their places afterwards.
 
     Repeated rows are all packed. A length that is null or not from 1 to `capacity` can be in no
     sequence, and gets nulls.
@@ -63,9 +63,10 @@ def pack_pieces(
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, capacity)
 
-    schema = StructType([stored.schema["record"]]).add("sequence_id", "long").add("offset", "long")
-    dealt = partial.withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(pools)))
-    packed = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
+    dealt = partial.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(pools)).alias("pool"))
+    schema = "row long, sequence_id long, offset long"
+    places = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
+    packed = partial.join(places.hint("merge"), "row").select("record", "sequence_id", "offset")
     alone = stored.where(~is_partial).select(
         "record",
         F.when(length == capacity, F.col("row")).alias("sequence_id"),
@@ -106,10 +107,5 @@ def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     by_bin = np.argsort(bins, kind="stable")
     order, bins, lengths = by_row[by_bin], bins[by_bin], lengths[by_bin]
     first, before = np.searchsorted(bins, bins), np.cumsum(lengths) - lengths
-    return pa.table(
-        {
-            "record": pool["record"].take(order),
-            "sequence_id": rows[order][first],
-            "offset": before - before[first],
-        }
-    )
+    rows = rows[order]
+    return pa.table({"row": rows, "sequence_id": rows[first], "offset": before - before[first]})
