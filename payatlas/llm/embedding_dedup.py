@@ -2,24 +2,27 @@
 
 See Abbas et al., "SemDeDup" (2023). Here a vector near a border also joins the cells beyond it, so
 that pairs on both sides of the border meet. Pairs are never written out: a task reports how many
-links each vector has, and which vectors hang together.
+links each vector has, and which vectors hang together. The vectors in a cell's core are sure to be
+linked with each other, so a crowd of near copies is counted instead of compared pair by pair.
 """
 
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from payatlas.llm.cells import NO_CORE, Cells, row_blocks
 from payatlas.llm.components import component_minima, connected_components
 from payatlas.llm.frames import tiles_of
 from payatlas.llm.scratch import Scratch, store
-from payatlas.llm.vectors import as_matrix, collect_sample, is_usable, unit_rows
+from payatlas.llm.vectors import as_matrix, collect_sample, digest_of, is_usable, unit_rows
 
-_ROWS_PER_PRODUCT = 1024
+_PLACE = pa.struct([("cells", pa.list_(pa.int32())), ("core", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -53,13 +56,13 @@ def embedding_duplicates(
     null id is kept only in a group without ids. Other columns are ignored.
     """
     scope = F.col(within) if within else F.lit(0)
-    digest = F.struct(*(F.xxhash64(F.lit(half), scope, "embedding").alias(half) for half in "ab"))
-    digest = F.when(is_usable("embedding") & scope.isNotNull(), digest)
+    digest = F.when(is_usable("embedding") & scope.isNotNull(), digest_of(scope, "embedding"))
     rows = vectors.select("vec_id", "embedding", scope.alias("scope"), digest.alias("digest"))
     with Scratch(vectors.sparkSession) as scratch:
         nodes = scratch.store(_distinct_vectors(rows))
         placed = scratch.store(_with_cells(nodes, threshold, settings))
-        found = scratch.store(_compare_cells(placed, threshold, settings.block_rows, scratch))
+        compared = _compare_tiles(cell_tiles(placed, settings.block_rows, scratch), threshold)
+        found = scratch.store(compared.unionByName(_core_links(placed, scratch)))
         components = connected_components(found.select("node", "root"), scratch)
         narrow = nodes.select("node", "digest", "copies", "vec_id")
         groups = component_minima(narrow, components, scratch, component_id="vec_id")
@@ -77,20 +80,25 @@ def embedding_duplicates(
         return store(result, "embedding-duplicates")
 
 
-def spherical_kmeans(points: np.ndarray, k: int, iterations: int) -> np.ndarray:
-    """Unit centres for unit `points` in random order, starting from the first `k` of them."""
-    centres = points[:k].copy()
-    for _ in range(iterations):
-        nearest = [(block @ centres.T).argmax(axis=1) for block in _row_blocks(points)]
-        sums = np.zeros_like(centres)
-        np.add.at(sums, np.concatenate(nearest), points)
-        filled = sums.any(axis=1)
-        centres[filled] = unit_rows(sums[filled])
-    return centres
+def cell_tiles(placed: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Cut every cell into blocks, and list each vector once for each block that it has to meet.
 
-
-def _row_blocks(matrix: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(matrix, ceil(len(matrix) / _ROWS_PER_PRODUCT))
+    A core that fills more than a block gets the cell's last blocks, which do not meet each other.
+    """
+    cell = ["scope", "length", "cell"]
+    members = placed.withColumn("cell", F.explode("cells"))
+    in_core = F.col("core") == F.col("cell")
+    crowd = F.when(F.count_if(in_core) > block_rows, F.count_if(in_core)).otherwise(0)
+    layout = members.groupBy(*cell).agg(
+        F.ceil(crowd / block_rows).alias("core_blocks"),
+        F.ceil((F.count("*") - crowd) / block_rows).alias("other_blocks"),
+    )
+    members = members.join(scratch.store(layout.where("other_blocks > 0")), cell)
+    cores, others, turn = F.col("core_blocks"), F.col("other_blocks"), F.xxhash64("node")
+    in_crowd = in_core & (cores > 0)
+    block = F.when(in_crowd, others + F.pmod(turn, cores)).otherwise(F.pmod(turn, others))
+    partners = F.when(in_crowd, others).otherwise(others + cores)
+    return members.select("*", block.alias("block"), tiles_of(block, partners))
 
 
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
@@ -105,57 +113,54 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("length", F.size("embedding"))
 
 
-def _fit_centres(nodes: DataFrame, settings: CellSettings) -> dict[int, np.ndarray]:
-    """Centres for each length of vector."""
+def _fit_cells(nodes: DataFrame, threshold: float, settings: CellSettings) -> dict[int, Cells]:
+    """Cells for each length of vector."""
     scopes = nodes.groupBy("length", "scope").count()
     sizes = scopes.groupBy("length").agg(F.sum("count"), F.max("count")).collect()
-    centres = {}
+    cells = {}
     for length, total, largest in sizes:
         alike = nodes.where(F.col("length") == length).select("digest", "embedding")
-        sample = collect_sample(alike, "digest", total, settings.sample_size)["embedding"]
-        cells = min(ceil(largest / settings.cell_rows), ceil(len(sample) / 8))
-        centres[length] = spherical_kmeans(unit_rows(as_matrix(sample)), cells, settings.iterations)
-    return centres
+        sample = collect_sample(alike, "digest", total, settings.sample_size)
+        points = unit_rows(as_matrix(sample["embedding"]))
+        count = min(ceil(largest / settings.cell_rows), ceil(len(points) / 8))
+        cells[length] = Cells.fit(points, count, settings.iterations, threshold, settings.border)
+    return cells
 
 
 def _with_cells(nodes: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
-    """Add `cells`: the nearest centre, and those that are nearly as near."""
-    centres = _fit_centres(nodes, settings)
+    """Add the `cells` that each vector is in, and the `core`."""
+    fitted = _fit_cells(nodes, threshold, settings)
 
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf(from_arrow_type(_PLACE))
+    def place(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
-        chosen = [None] * len(vectors)
+        places = [None] * len(vectors)
         for length in np.unique(lengths).tolist():
-            # Each vector of a pair covers half of the way between their two cells.
-            margin = settings.border * sqrt(max(1 - threshold, 1e-12) / length)
-            for rows in _row_blocks(np.flatnonzero(lengths == length)):
-                cosines = unit_rows(as_matrix(vectors.take(rows))) @ centres[length].T
-                near = cosines >= cosines.max(axis=1, keepdims=True) - margin
-                for row, flags in zip(rows.tolist(), near):
-                    chosen[row] = np.flatnonzero(flags).astype(np.int32)
-        return pa.array(chosen, pa.list_(pa.int32()))
+            for rows in row_blocks(np.flatnonzero(lengths == length)):
+                flags, cores = fitted[length].place(unit_rows(as_matrix(vectors.take(rows))))
+                for row, own, core in zip(rows.tolist(), flags, cores.tolist()):
+                    places[row] = np.flatnonzero(own).astype(np.int32), core
+        return pa.array(places, _PLACE)
 
     kept = "node", "scope", "length", "copies", "embedding"
-    return nodes.select(*kept, cells("embedding").alias("cells"))
+    return nodes.withColumn("place", place("embedding")).select(*kept, "place.*")
 
 
-def _compare_cells(
-    placed: DataFrame, threshold: float, block_rows: int, scratch: Scratch
-) -> DataFrame:
-    """Cut every cell into blocks, and compare each two blocks in a group of their own."""
-    cell = ["scope", "length", "cell"]
-    members = placed.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    members = members.join(scratch.store(sizes), cell)
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    tiles = members.select("*", tiles_of(F.col("block"), F.col("blocks")))
+def _core_links(placed: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each node in a core, the other rows there and the smallest node."""
+    core = ["scope", "length", "core"]
+    members = placed.where(F.col("core") != NO_CORE)
+    totals = members.groupBy(*core).agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return members.join(scratch.store(totals), core).select("node", links, "root")
+
 
+def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    found = "node long, links long, root long"
-    return tiles.groupBy(*cell, "low", "high").applyInArrow(compare, found)
+    grouped = tiles.groupBy("scope", "length", "cell", "low", "high")
+    return grouped.applyInArrow(compare, "node long, links long, root long")
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -165,6 +170,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     points = unit_rows(as_matrix(tile["embedding"]))
     linked = points[left] @ points[right].T >= threshold
+    cores = tile["core"].to_numpy()
+    linked &= (cores[left, None] != cores[right]) | (cores[right] == NO_CORE)
     if low == high:
         linked = np.triu(linked, 1)
     in_left, in_right = linked.any(axis=1), linked.any(axis=0)

@@ -15,6 +15,11 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def digest_of(*columns: Column | str) -> Column:
+    """A key of 128 bits that equal values share, to be shuffled in their place."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in "ab"))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length as the rows of a matrix of doubles."""
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

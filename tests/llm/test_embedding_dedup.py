@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
-from payatlas.llm.embedding_dedup import CellSettings, embedding_duplicates
+from payatlas.llm.cells import NO_CORE, Cells
+from payatlas.llm.embedding_dedup import CellSettings, cell_tiles, embedding_duplicates
+from payatlas.llm.scratch import Scratch
+from payatlas.llm.vectors import unit_rows
 from tests.llm.support import embeddings, in_order, smallest_ids
 
 
@@ -14,6 +17,8 @@ def made_up_rows():
     tight = random.normal(size=24) + random.normal(0, 0.05, (200, 24))
     rows = [(at, list(point), at // 4 % 2) for at, point in enumerate([*loose, *tight])]
     rows += [(1000 + at, rows[0][1], 0) for at in range(30)]
+    fringe = tight[:20] + random.normal(0, 0.35, (20, 24))
+    rows += [(1500 + at, list(point), 0) for at, point in enumerate([*fringe, tight[0]])]
     rows += [rows[5], (None, rows[9][1], 0), (2000, rows[0][1], None), (2001, rows[0][1], 7)]
     rows += [(2002, [1e200, 0.0], 0), (2003, [1e-200, 0.0], 0)]
     odd = [None, [], [0.0] * 24, [None] * 24, [float("nan")] * 24, [float("inf")] * 24]
@@ -48,3 +53,32 @@ def test_links_across_cells_and_blocks_count_once(spark, border):
 
 def test_no_vectors_give_no_groups(spark):
     assert embedding_duplicates(embeddings(spark, [])).collect() == []
+
+
+def test_a_crowd_of_near_copies_is_the_core_of_one_cell():
+    random = np.random.default_rng(4)
+    points = random.normal(size=(3000, 64))
+    points[::3] = points[0] + random.normal(0, 0.08, (1000, 64))
+    points = unit_rows(points)
+    flags, cores = Cells.fit(points, 60, 10, 0.93, 3.0).place(points)
+    assert set(cores[::3]) == {0} and set(cores[1::3]) == {NO_CORE}
+    assert flags[::3].sum() == 1000
+
+
+def test_a_crowded_core_meets_only_the_rest_of_its_cell(spark):
+    core = f"if(id < 10, {NO_CORE}, 0) AS core"
+    columns = "id AS node", "0 AS scope", "8 AS length", "array(0) AS cells", core
+    with Scratch(spark) as scratch:
+        tiles = cell_tiles(spark.range(5010).selectExpr(*columns), 100, scratch)
+        assert dict(tiles.groupBy("core").count().collect()) == {0: 5000, NO_CORE: 10 * 51}
+
+
+def test_vectors_that_all_lean_one_way_join_few_cells_and_meet_their_partners():
+    random = np.random.default_rng(5)
+    points = 1.5 * random.normal(size=64) + random.normal(size=(6000, 64))
+    points, partners = unit_rows(points), unit_rows(points + random.normal(0, 0.65, points.shape))
+    cells = Cells.fit(points, 40, 10, 0.93, 3.0)
+    (own, _), (other, _) = cells.place(points), cells.place(partners)
+    is_link = (points * partners).sum(axis=1) >= 0.93
+    assert is_link.sum() > 1000 and (own & other).any(axis=1)[is_link].mean() >= 0.999
+    assert own.sum(axis=1).mean() < 10
