@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payatlas.llm.frames import broadcast_if_few
 from payatlas.llm.projection_forest import ProjectionForest
 from payatlas.llm.scratch import Scratch, store
-from payatlas.llm.vectors import as_matrix, collect_sample, is_usable
+from payatlas.llm.vectors import as_matrix, collect_sample, digest_of, is_usable
 
 _FOUND = "query_id long, vec_id long, score double"
 _MIN_SAMPLE_PER_LEAF = 8
@@ -61,10 +62,25 @@ def nearest_neighbours(
             index = scratch.store(_filed(rows, forest))
             budget = _leaf_budget(forest, index, trial, k, settings)
             probes = scratch.store(_probing(asked, forest, budget, k))
-            found.append(_search_leaves(index, probes, k, settings.block_rows))
+            candidates = winning_copies(index, k, scratch)
+            found.append(_search_leaves(candidates, probes, k, settings.block_rows))
         return store(_best(reduce(DataFrame.unionByName, found), k), "neighbours")
 
 
+def winning_copies(vectors: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """Settle the ties among equal vectors once, instead of once for every query.
+
+    Ties go to the smaller id and a query skips its own, so only the first `k` + 1 of equal vectors
+    can be among anyone's `k` nearest. No result changes, however many copies there are.
+    """
+    keyed = vectors.withColumn("digest", digest_of("embedding"))
+    turn = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    numbered = keyed.select("digest", F.col("vec_id").alias("last_id"), turn.alias("turn"))
+    lasts = scratch.store(numbered.where(F.col("turn") == k + 1).drop("turn"))
+    joined = keyed.join(broadcast_if_few(lasts), "digest", "left")
+    return joined.where(F.col("vec_id") <= F.coalesce("last_id", "vec_id")).select(vectors.columns)
+
+
 def _one_per_id(rows: DataFrame) -> DataFrame:
     usable = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))

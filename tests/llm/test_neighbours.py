@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from payatlas.llm.neighbours import ForestSettings, nearest_neighbours
+from payatlas.llm.neighbours import ForestSettings, nearest_neighbours, winning_copies
 from payatlas.llm.projection_forest import ProjectionForest
+from payatlas.llm.scratch import Scratch
 from tests.llm.support import embeddings, in_order
 
 NAN, INF = float("nan"), float("inf")
@@ -43,6 +44,13 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert in_order(found.collect()) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0)]
 
 
+def test_ties_among_copies_are_settled_before_the_search(spark):
+    vectors = embeddings(spark, [(at, [1.0, float(at >= 100)], 0) for at in range(102)])
+    with Scratch(spark) as scratch:
+        winners = winning_copies(vectors.select("vec_id", "embedding"), 3, scratch).collect()
+    assert sorted(row.vec_id for row in winners) == [0, 1, 2, 3, 100, 101]
+
+
 def test_no_vectors_give_no_neighbours(spark):
     assert nearest_neighbours(embeddings(spark, []), embeddings(spark, [])).collect() == []
 
