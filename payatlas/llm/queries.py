@@ -61,7 +61,7 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's pattern matches, counted and digested, and all its secrets' spans."""
+    """Each document's pattern matches, counted and digested, and the spans of all findings."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
 
     def of_kinds(*kinds: str) -> Column:
@@ -81,6 +81,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         counted(TAGGED),
+        F.concat_ws(",", F.col("secrets.secret_start").cast("array<string>")).alias("value_starts"),
     )
 
 

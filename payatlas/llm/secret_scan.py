@@ -32,11 +32,12 @@ _NEVER = -1e4
 
 
 class Span(NamedTuple):
-    """A secret from `start` up to, but without, `end`."""
+    """A finding from `start` up to, but without, `end`. A name may precede the secret itself."""
 
     kind: str
     start: int
     end: int
+    secret_start: int
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,7 @@ class SecretScanner:
         stream = TokenStream.of([example.text for example in examples])
         tags = np.full(len(stream.starts), OUTSIDE)
         for example, offset in zip(examples, stream.text_starts):
-            matched = [(span.start, span.end) for span in match_patterns(example.text)]
-            for start, end in _merged(matched + example.spans):
+            for start, end in _merged(_secrets(match_patterns(example.text)) + example.spans):
                 first = np.searchsorted(stream.ends, offset + start, "right")
                 tags[first : np.searchsorted(stream.starts, offset + end)] = INSIDE
                 tags[first] = BEGIN
@@ -72,11 +72,11 @@ class SecretScanner:
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add `secrets`: the `kind`, `start` and `end` in code points, by start and then kind.
 
-        A span covers the secret itself, not the name that it is assigned to. All pattern matches
-        are listed, and the tagged spans that none of them covers. A null text has no secrets, and
-        each row is judged alone, whatever its id.
+        A span is a whole match. In an assignment the secret itself begins at `secret_start`, and
+        elsewhere at `start`. All pattern matches are listed, and the tagged spans that their
+        secrets do not cover. A null text has none, and each row is judged alone, whatever its id.
         """
-        fields = "secrets array<struct<kind: string, start: int, end: int>>"
+        fields = "secrets array<struct<kind: string, start: int, end: int, secret_start: int>>"
 
         def work(texts: list[bytes]) -> list[tuple]:
             texts = [_valid(text) for text in texts]
@@ -105,11 +105,11 @@ class SecretScanner:
         found = []
         for text, tagged in zip(texts, self.tag(texts)):
             spans = match_patterns(text)
-            covered = _merged([(span.start, span.end) for span in spans])
+            covered = _merged(_secrets(spans))
             for start, end in tagged:
                 at = bisect_right(covered, start, key=lambda span: span[0])
                 if not at or covered[at - 1][1] < end:
-                    spans.append(Span(TAGGED, start, end))
+                    spans.append(Span(TAGGED, start, end, start))
             found.append(sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))))
         return found
 
@@ -132,7 +132,7 @@ class SecretScanner:
 def match_patterns(text: bytes) -> list[Span]:
     """The leftmost matches of each pattern that do not overlap, but for those too short."""
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(), match.start(1))
         for kind, (_, least) in PATTERNS.items()
         for match in _COMPILED[kind].finditer(text.lower() if kind in _ANY_CASE else text)
         if len(match[1]) >= least
@@ -150,6 +150,10 @@ def _excerpt(text: bytes) -> tuple[str, int]:
     return " ".join(words[first : first + _EXCERPT_WORDS])[:_EXCERPT_CHARACTERS], file_kind(text)
 
 
+def _secrets(spans: list[Span]) -> list[tuple[int, int]]:
+    return [(span.secret_start, span.end) for span in spans]
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     merged = []
     for start, end in sorted(spans):
@@ -160,16 +164,16 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
-def _in_code_points(text: bytes, spans: list[Span]) -> list[tuple[str, int, int]]:
-    edges = sorted({edge for span in spans for edge in (span.start, span.end)})
+def _in_code_points(text: bytes, spans: list[Span]) -> list[tuple[str, int, int, int]]:
+    edges = sorted({edge for _, *offsets in spans for edge in offsets})
     sizes = (len(text[start:end].decode()) for start, end in pairwise([0, *edges]))
     points = dict(zip(edges, accumulate(sizes)))
-    return [(span.kind, points[span.start], points[span.end]) for span in spans]
+    return [(kind, *map(points.get, offsets)) for kind, *offsets in spans]
 
 
 def _redacted(text: bytes, spans: list[Span], mask: bytes) -> tuple[str | None, int]:
     """The new text, or null if it is the old one, and the number of replacements."""
-    merged = _merged([(span.start, span.end) for span in spans])
+    merged = _merged(_secrets(spans))
     edges = [0, *(edge for span in merged for edge in span), len(text)]
     remains = (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return mask.join(remains).decode() if merged else None, len(merged)

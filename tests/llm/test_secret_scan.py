@@ -1,13 +1,14 @@
 """Secret scans. Every credential here is made up for the tests."""
 
 import re
+from hashlib import sha256
 from itertools import product
 
 import numpy as np
 import pytest
 
 from payatlas.llm.crf import ChainCrf, viterbi
-from payatlas.llm.queries import read_documents
+from payatlas.llm.queries import document_secrets, read_documents
 from payatlas.llm.secret_scan import SecretScanner
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import data_folder
@@ -31,12 +32,12 @@ UNMATCHED = [
 
 def plain_spans(text):
     spans = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end(), match.start(1))
         for order, (kind, pattern, least) in enumerate(PLAIN)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
     ]
-    return [(kind, start, end) for start, _, kind, end in sorted(spans)]
+    return [(kind, start, end, value) for start, _, kind, end, value in sorted(spans)]
 
 
 def path_score(scores, transitions, path):
@@ -56,11 +57,24 @@ def test_all_pattern_matches_are_reported_in_code_points(spark, scanner):
         assert [tuple(span) for span in row.secrets if span.kind != "crf"] == plain_spans(row.text)
 
 
+def test_the_query_counts_and_digests_the_pattern_matches(spark, tmp_path):
+    texts = [*MATCHED[:2], None, ""]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(document_secrets(spark, str(tmp_path)).collect())
+    for row, text in zip(found, texts, strict=True):
+        spans = plain_spans(text)
+        listed = [f"{kind}:{start}:{end}" for kind, start, end, _ in spans]
+        assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in PLAIN)
+        values = dict(zip(row.spans.split(","), row.value_starts.split(","), strict=True))
+        assert [int(values[span]) for span in listed] == [span[3] for span in spans]
+
+
 @pytest.mark.parametrize(("form", "secret"), UNMATCHED)
 def test_the_field_adds_secrets_that_no_pattern_matches(scanner, form, secret):
     text = f"{prose(2, 200)} {form.format(secret)} {prose(3, 200)}".encode()
     [_, spans, _] = scanner.find([b"password =", text, b"plain"])
-    assert [(kind, text[start:end].decode()) for kind, start, end in spans] == [("crf", secret)]
+    assert [(kind, text[start:end].decode()) for kind, start, end, _ in spans] == [("crf", secret)]
 
 
 def test_held_out_documents_get_hardly_any_false_alarm(spark, scanner):
