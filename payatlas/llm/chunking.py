@@ -67,7 +67,8 @@ class Chunker:
         cuts, offsets = np.flatnonzero(is_cut), np.append(words, len(text)).astype(np.int32)
         starts = offsets[cuts[:-1]]
         ends = np.maximum(offsets[cuts[1:]], starts + 2 * self.window)
-        margin = self.window + _REMEMBERED_WORDS + 1
+        # Chunks beside this one may have first occurred in a stretch too short to be a passage.
+        margin = self.min_words + _REMEMBERED_WORDS
         before = starts - offsets.take(cuts[:-1] - margin, mode="clip")
         after = offsets.take(cuts[1:] + margin, mode="clip") - ends
         whole = ends <= len(text)
@@ -78,25 +79,22 @@ class Chunker:
     def passages(
         self, text: bytes, runs: Iterable[tuple[int, int, bytes, bytes]]
     ) -> list[tuple[int, int]]:
-        """The stretches of `min_words` whole words or more that repeated runs of chunks cover.
+        """What the runs cover that grow to `min_words` whole words or more, merged where they meet.
 
-        A run is its start, its end, and the bytes before and after its first occurrence. It grows
-        as far as those agree with the bytes around it here.
+        A run is its start, its end, and the bytes before and after an earlier occurrence. It grows
+        as far as those agree with the bytes around it here. Shorter matches do not add up.
         """
-        covered = []
-        for start, end in sorted(_grown(text, *run) for run in runs):
-            if covered and start <= covered[-1][1]:
-                covered[-1][1] = max(covered[-1][1], end)
-            else:
-                covered.append([start, end])
         offsets, passages = np.append(word_starts(text), len(text)), []
-        for start, end in covered:
+        for start, end in sorted(_grown(text, *run) for run in runs):
             first, last = np.searchsorted(offsets, (start, end)).tolist()
             if offsets[last] != end and text[end] not in _SPACES:
                 last -= 1
-                end = int(offsets[last])
             if last - first >= self.min_words:
-                passages.append((int(offsets[first]), end))
+                start, end = int(offsets[first]), int(offsets[last])
+                if passages and start <= passages[-1][1]:
+                    start, earlier_end = passages.pop()
+                    end = max(end, earlier_end)
+                passages.append((start, end))
         return passages
 
 

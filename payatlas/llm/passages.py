@@ -2,8 +2,8 @@
 
 Only digests and offsets are shuffled to find repeats, and each repeat is paired with the first
 occurrence alone, so a passage in a third of all documents costs one row per copy. Runs of repeated
-chunks are then grown against the text of that first occurrence, so that whole passages go, and
-chance matches and digest collisions, which do not grow, remove nothing.
+chunks are then grown against the text of that occurrence, so that whole passages go, and chance
+matches and digest collisions, which do not grow long enough, remove nothing.
 """
 
 import pyarrow as pa
@@ -52,7 +52,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _repeated_chunks(texts: DataFrame, chunker: Chunker, scratch: Scratch) -> DataFrame:
-    """All but the first of equal chunks, with the first one's `source` and `shift` in position."""
+    """All but the first of equal chunks, each with the document and start of that `first`."""
     fields = "digest array<long>, start array<int>, end array<int>, reach array<int>"
     chunked = annotate(texts, "text", fields, lambda: each(chunker.chunks))
     chunked = scratch.store(chunked.drop("text"))
@@ -63,23 +63,30 @@ def _repeated_chunks(texts: DataFrame, chunker: Chunker, scratch: Scratch) -> Da
     place = F.struct("doc", "start")
     firsts = scratch.store(chunks.groupBy("digest").agg(F.min(place).alias("first")))
     copies = chunks.join(firsts, "digest").where(place != F.col("first"))
-    source, shift = F.col("first.doc"), F.col("first.start") - F.col("start")
-    own = "doc", "start", "end", "reach"
-    return copies.select(*own, source.alias("source"), shift.alias("shift")).distinct()
+    return copies.select("doc", "start", "end", "reach", "first").distinct()
 
 
 def _runs(chunks: DataFrame) -> DataFrame:
-    """Merge the chunks that touch and have one source. Only the two ends of a run can grow."""
+    """Merge the chunks that touch, and lie in one `source` at the same `shift` in position.
+
+    Where a text stutters, a chunk's source is the equal one right before it. That makes one run of
+    the stutter, however long it is.
+    """
     in_order = Window.partitionBy("doc").orderBy("start")
-    touches = F.lag("end").over(in_order) >= F.col("start")
-    opens = F.when(touches & (F.lag("source").over(in_order) == F.col("source")), 0).otherwise(1)
-    numbered = chunks.withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
-    runs = numbered.groupBy("doc", "run", "source").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min_by(F.col("start") + F.col("shift"), "start").alias("source_start"),
-        F.max_by(F.col("end") + F.col("shift"), "start").alias("source_end"),
-        F.max("reach").alias("reach"),
+
+    def previous(name: str) -> Column:
+        return F.lag(name).over(in_order)
+
+    def continues(name: str) -> Column:
+        return (previous("end") >= F.col("start")) & (previous(name) == F.col(name))
+
+    source = F.when(continues("first"), F.col("doc")).otherwise(F.col("first.doc"))
+    source_start = F.when(continues("first"), previous("start")).otherwise(F.col("first.start"))
+    paired = chunks.withColumns({"source": source, "shift": source_start - F.col("start")})
+    opens = F.when(continues("source") & continues("shift"), 0).otherwise(1)
+    numbered = paired.withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
+    runs = numbered.groupBy("doc", "run", "source", "shift").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.max("reach").alias("reach")
     )
     return runs.drop("run")
 
@@ -87,7 +94,7 @@ def _runs(chunks: DataFrame) -> DataFrame:
 def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the bytes `before` and `after` each run in its source."""
     sources = texts.select(F.col("doc").alias("source"), F.col("text").cast("binary"))
-    start, end = F.col("source_start"), F.col("source_end")
+    start, end = F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
     back = F.least(start, "reach")
     return sources.join(broadcast_if_few(runs), "source").select(
         "doc",

@@ -38,6 +38,25 @@ def test_whole_passages_go_wherever_they_stand_and_shorter_ones_stay(spark):
         assert row.removed_bytes == len(original) - len(row.text)
 
 
+def test_parts_seen_elsewhere_neither_add_up_nor_hide_a_passage(spark):
+    texts = []
+    for seed in range(30):
+        whole, edited = words(seed, 52 + seed), words(100 + seed, 300)
+        texts += [
+            [*words(200 + seed, 30), *whole[3:40], f"{seed}one"],
+            [*words(300 + seed, 40), *whole[38:], f"{seed}two"],
+            [*words(400 + seed, 9), *whole, f"{seed}first"],
+            [*words(500 + seed, 9), *whole, f"{seed}copy"],
+            [f"{at}edit" if at % 45 == 0 else word for at, word in enumerate(edited)],
+            edited,
+            edited,
+        ]
+    texts.append(["ha"] * 40 + ["ho"] * 40)
+    docs = documents(spark, [(at, " ".join(text)) for at, text in enumerate(texts)])
+    cleaned = sorted(remove_repeated_passages(docs).collect())
+    assert [row.text.split() for row in cleaned] == without_seen_windows(texts)
+
+
 def test_odd_rows(spark):
     text, han = prose(1, 80).replace("u", "ü"), "".join(map(chr, range(0x4E00, 0x4E50)))
     same = [(1, text), (1, text), (1, han), *enumerate(ODD_TEXTS[:-1] * 2, 10)]
@@ -46,12 +65,8 @@ def test_odd_rows(spark):
     docs = documents(spark, [*same, *changes])
     cleaned = remove_repeated_passages(docs)
     assert cleaned.columns == [*docs.columns, "removed_spans", "removed_bytes"]
-
-    def spaced(rows):
-        return in_order((doc_id, text and text.replace("é  è", "é è")) for doc_id, text in rows)
-
     expected = same + [(doc_id, left) for (doc_id, _), left in changes.items()]
-    assert spaced(row[:2] for row in cleaned.collect()) == spaced(expected)
+    assert in_order(row[:2] for row in cleaned.collect()) == in_order(expected)
 
 
 def test_no_documents_give_no_rows(spark):
