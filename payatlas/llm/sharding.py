@@ -22,6 +22,8 @@ _LOADS = ("bytes", "tokens", "rows")
 # The largest group of a tier is at most so many times its smallest.
 _TIER_RATIO = 256
 _ROWS_PER_RUN = 100_000
+# A group that no shard can hold is cut into so many parts for each shard.
+_PARTS_PER_SHARD = 16
 
 
 def record_size() -> Column:
@@ -46,11 +48,13 @@ def assign_shards(
     size: Column,
     tokens: Column,
     lane_groups: int = 50_000,
+    split_oversized: bool = True,
 ) -> DataFrame:
     """Add each row's `shard`, and its `slot` there: gapless from 0, in a shuffled order.
 
-    Rows with the same `group`, null included, share a shard, even if they overfill it. Beyond that,
-    bytes come first: a group goes only where its bytes fit, or else to the shard with most room.
+    Rows with the same `group`, null included, share a shard. Only a group with more bytes than a
+    whole shard is placed in parts; without `split_oversized` it overfills one shard instead.
+    Bytes come first: a group goes only where its bytes fit, or else to the shard with most room.
     Repeated rows each get a slot, and a null size or token count is 0. A task places about
     `lane_groups` groups, and only totals per tier and shard are collected.
     """
@@ -58,13 +62,19 @@ def assign_shards(
         raise ValueError("There must be at least one shard.")
     measures = {"bytes": size, "tokens": tokens, "rows": F.lit(1)}
     loads = {name: F.coalesce(load, F.lit(0)).cast("long") for name, load in measures.items()}
-    key, row = F.struct(group.alias("value")), F.monotonically_increasing_id()
+    key = F.struct(group.alias("value"), F.lit(None).cast("int").alias("part"))
+    row = F.monotonically_increasing_id()
     measured = store(wrapped(rows, group=key, row=row, **loads), "shard-input")
     with Scratch(rows.sparkSession) as scratch:
         groups = scratch.store(measured.groupBy("group").agg(*_summed_loads()))
         totals = np.array([total or 1 for total in groups.agg(*_summed_loads()).first()], float)
+        oversized = groups.where((F.col("bytes") > float(totals[0] / shards)) & (F.col("rows") > 1))
+        members = measured
+        if split_oversized and not oversized.isEmpty():
+            members = _in_parts(measured, oversized, shards * _PARTS_PER_SHARD)
+            groups = scratch.store(members.groupBy("group").agg(*_summed_loads()))
         placements = _place_groups(groups, totals, shards, lane_groups, scratch)
-        placed = measured.join(placements, "group").select("row", "shard")
+        placed = members.join(placements, "group").select("row", "shard")
         slots = store(_number_slots(placed, int(totals[-1]), scratch), "shard-slots")
     return unwrapped(measured.join(slots, "row"), "shard", "slot")
 
@@ -95,6 +105,13 @@ def _summed_loads() -> list[Column]:
     return [F.sum(name).alias(name) for name in _LOADS]
 
 
+def _in_parts(rows: DataFrame, oversized: DataFrame, parts: int) -> DataFrame:
+    """Deal the rows of the `oversized` groups, which must be fewer than the shards, into parts."""
+    cuts = F.broadcast(oversized.select("group", F.lit(parts).alias("parts")))
+    key = F.col("group").withField("part", F.pmod(F.hash("row"), F.col("parts")))
+    return rows.join(cuts, "group", "left").withColumn("group", key)
+
+
 def _place_groups(
     groups: DataFrame, totals: np.ndarray, shards: int, lane_groups: int, scratch: Scratch
 ) -> DataFrame:

@@ -46,6 +46,20 @@ def test_a_third_of_all_rows_in_one_group_stay_together(spark, tmp_path):
     assert spread(by_shard(stored), lambda row: len((row.text or "").encode()) + 8) < 0.02
 
 
+def test_only_a_group_that_no_shard_can_hold_is_split(spark):
+    rows = [(at, prose(at // 2 if at % 3 else -1, 40)) for at in range(900)]
+    docs = documents(spark, rows)
+    assigned = sharding.shard_documents(docs, 8).collect()
+    assert in_order(row[:-2] for row in assigned) == in_order(docs.collect())
+    assert spread(by_shard(assigned), lambda row: len(row.text) + 8) < 0.03
+    others = [row for row in assigned if row.text != rows[0][1]]
+    assert len({(row.text, row.shard) for row in others}) == len({row.text for row in others})
+
+    loads = sharding.text_group(), sharding.record_size(), sharding.word_count()
+    whole = sharding.assign_shards(docs, 8, *loads, split_oversized=False).collect()
+    assert len({row.shard for row in whole if row.text == rows[0][1]}) == 1
+
+
 def test_a_load_goes_where_its_own_dimension_is_free():
     free = np.array([[5.0, 9.0, 1.0], [5.0, 1.0, 9.0], [0.5, 99.0, 99.0]])
     loads = np.array([[1.0, 3.0, 0.0], [1.0, 0.0, 3.0], [0.5, 1.0, 1.0], [9.0, 0.0, 1.0]])
