@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`. All but the last return the columns th
 `n_chars` brought up to date where they changed a text. An empty table gives an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from payatlas.llm.minhash import drop_near_duplicates
 from payatlas.llm.packing import pack_pieces, tokenize_pieces
 from payatlas.llm.passages import remove_repeated_passages
 from payatlas.llm.queries import WORD_TOKENIZER, is_held_out, read_documents
-from payatlas.llm.scratch import store
+from payatlas.llm.scratch import Scratch, store, store_once
 from payatlas.llm.secret_scan import SecretScanner
 from payatlas.llm.shingles import Similarity
 from payatlas.llm.tokens import tokenizer_file
@@ -61,10 +63,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    """Apply the stages to the folder's documents, writing each result to the shared folder.
+
+    The copies of the corpus between the stages are removed when the last stage is written.
+    """
+    docs = read_documents(spark, sf_dir)
+    *cleaning, (last_name, last_stage) = STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in cleaning:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir), last_name)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but each stage's result stays below `work_dir`, and a restart skips those done.
+
+    All executors must reach `work_dir`. It belongs to one input: take a new one for new documents.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 

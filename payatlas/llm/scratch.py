@@ -4,11 +4,18 @@ A written table survives the loss of executors, is read by column, and tells the
 size. It also forgets its partitioning, which lets adaptive execution split a join's hot keys.
 """
 
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payatlas.storage import new_folder, remove_own_folder
+from payatlas.storage import (
+    complete_versions,
+    mark_committed,
+    new_folder,
+    next_version,
+    remove_own_folder,
+)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -16,6 +23,15 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, purpose))
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table in `folder`, computed and written first unless an earlier run has completed it."""
+    if not complete_versions(spark, folder):
+        version = next_version(spark, folder)
+        _write(compute(), version)
+        mark_committed(spark, version)
+    return spark.read.parquet(complete_versions(spark, folder)[-1])
+
+
 class Scratch:
     """Tables that are needed only inside a `with` block, in a new folder that goes with it."""
 

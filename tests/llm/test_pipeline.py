@@ -1,5 +1,8 @@
 """The stages in a row. The credential is made up for the test."""
 
+from unittest.mock import Mock
+
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -52,3 +55,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     labelled_documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_restart_goes_on_at_the_stage_that_failed_while_writing(spark, tmp_path, monkeypatch):
+    spark.range(4).write.parquet(str(tmp_path / "documents.parquet"))
+    results = iter([F.raise_error("stopped midway").cast("long"), F.col("id") * 10])
+    first = Mock(side_effect=lambda spark, docs, sf_dir: docs.where("id > 1"))
+    second = Mock(side_effect=lambda spark, docs, sf_dir: docs.withColumn("id", next(results)))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folders = str(tmp_path), str(tmp_path / "work")
+    with pytest.raises(Exception, match="stopped midway"):
+        corpus_pipeline.run_resumably(spark, *folders)
+    for _ in range(2):
+        assert sorted(corpus_pipeline.run_resumably(spark, *folders).collect()) == [(20,), (30,)]
+    assert (first.call_count, second.call_count) == (1, 2)
