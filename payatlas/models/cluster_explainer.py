@@ -14,9 +14,8 @@ from payatlas.models.forests import SEED, TREES, repeatable_layout
 from payatlas.schemas import CITY_KEY
 from payatlas.storage import materialize
 
-# MLlib's greatest depth, and enough bins to split between any two of a few hundred cities.
+# MLlib's greatest depth.
 _MAX_DEPTH = 30
-_MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -30,14 +29,16 @@ class ClusterExplainer:
     def fit(cls, clusters: DataFrame, trees: int = TREES, seed: int = SEED) -> Self:
         """Train on every clustered row of `archetypes.city_clusters`; nothing is held out."""
         clustered = clusters.dropna(subset="cluster_id")
-        cities = materialize(repeatable_layout(clustered, CITY_KEY, clustered.count()))
+        size = clustered.count()
+        cities = materialize(repeatable_layout(clustered, CITY_KEY, size))
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(ARCHETYPES)}}
         label = F.col("cluster_id").cast("double").alias("label", metadata=classes)
         learner = RandomForestClassifier(
             numTrees=trees,
             seed=seed,
             maxDepth=_MAX_DEPTH,
-            maxBins=_MAX_BINS,
+            # A bin for every city lets a tree split between any two of them.
+            maxBins=max(2, size),
             featureSubsetStrategy="sqrt",
         )
         return cls(learner.fit(_with_features(cities).select("features", label)), cities)
