@@ -39,8 +39,11 @@ def round_half_up(value: Column, places: int = 2) -> Column:
 
 
 def round_half_even(value: Column, places: int = 2) -> Column:
-    """Round as a decimal, halves to the even digit: 15.125 gives 15.12 and 1.015 gives 1.02."""
-    return F.rint(_shifted(value, places)) / 10.0**places + 0.0
+    """Round as NumPy does, after clearing noise: 15.125 gives 15.12 and 1.015 gives 1.01.
+
+    The double nearest to the decimal value is scaled in binary, and halves go to the even number.
+    """
+    return F.rint(_shifted(value, 0) * 10.0**places) / 10.0**places + 0.0
 
 
 def comparable(value: Column) -> Column:

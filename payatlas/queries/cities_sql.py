@@ -72,7 +72,7 @@ WHERE lat IS NOT NULL AND lon IS NOT NULL
 
 
 def _half_even(column: str) -> str:
-    return f"round_even(({column}::DECIMAL(28, 10) * 100)::DOUBLE, 0) / 100"
+    return f"round_even({column}::DECIMAL(28, 10)::VARCHAR::DOUBLE * 100, 0) / 100"
 
 
 CITY_TABLE = f"""
