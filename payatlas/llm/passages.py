@@ -33,7 +33,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     chunker = Chunker(min_words)
     texts = docs.select(document_key().alias("doc"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        runs = scratch.store(_runs(_repeated_chunks(texts, chunker, scratch)))
+        chunked = scratch.store(_chunked(texts, chunker))
+        runs = _runs(_repeated_chunks(chunked, scratch))
+        runs = scratch.store(runs.unionByName(_whole_copies(chunked, scratch)))
         run = F.struct("start", "end", "before", "after")
         by_doc = _with_surroundings(runs, texts).groupBy("doc")
         repeats = store(by_doc.agg(F.collect_list(run).alias("runs")), "repeated-runs")
@@ -51,11 +53,31 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return unwrapped(result, "removed_spans", "removed_bytes")
 
 
-def _repeated_chunks(texts: DataFrame, chunker: Chunker, scratch: Scratch) -> DataFrame:
-    """All but the first of equal chunks, each with the document and start of that `first`."""
+def _chunked(texts: DataFrame, chunker: Chunker) -> DataFrame:
     fields = "digest array<long>, start array<int>, end array<int>, reach array<int>"
-    chunked = annotate(texts, "text", fields, lambda: each(chunker.chunks))
-    chunked = scratch.store(chunked.drop("text"))
+    return annotate(texts, "text", fields, lambda: each(chunker.chunks)).drop("text")
+
+
+def _whole_copies(chunked: DataFrame, scratch: Scratch) -> DataFrame:
+    """One run over all chunks of each text that equals an earlier one, which is its `source`.
+
+    Taken one by one, those chunks may all lead to near copies in which no match is long enough.
+    """
+    texts = chunked.where(F.size("digest") > 0).select(
+        "doc",
+        F.struct("doc.text_hash", F.xxhash64("digest").alias("chunks")).alias("content"),
+        F.array_min("start").alias("start"),
+        F.array_max("end").alias("end"),
+        F.array_max("reach").alias("reach"),
+    )
+    groups = texts.groupBy("content").agg(F.min("doc").alias("source"), F.count("*").alias("count"))
+    firsts = broadcast_if_few(scratch.store(groups.where("count > 1").drop("count")))
+    copies = texts.join(firsts, "content").where(F.col("doc") != F.col("source"))
+    return copies.drop("content").withColumn("shift", F.lit(0)).distinct()
+
+
+def _repeated_chunks(chunked: DataFrame, scratch: Scratch) -> DataFrame:
+    """All but the first of equal chunks, each with the document and start of that `first`."""
     counts = chunked.select(F.explode("digest").alias("digest")).groupBy("digest").count()
     repeated = broadcast_if_few(scratch.store(counts.where("count > 1").select("digest")))
     chunks = chunked.select("doc", F.inline(F.arrays_zip("digest", "start", "end", "reach")))

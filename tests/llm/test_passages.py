@@ -57,6 +57,19 @@ def test_parts_seen_elsewhere_neither_add_up_nor_hide_a_passage(spark):
     assert [row.text.split() for row in cleaned] == without_seen_windows(texts)
 
 
+def test_a_complete_copy_goes_although_near_copies_came_first(spark):
+    texts = []
+    for seed in range(5):
+        whole = words(seed, 120)
+        for gap in range(45):
+            texts.append([f"{at}edit" if at % 45 == gap else word for at, word in enumerate(whole)])
+        texts += [whole, whole]
+    docs = documents(spark, [(at, " ".join(text)) for at, text in enumerate(texts)])
+    cleaned = sorted(remove_repeated_passages(docs).collect())
+    assert [row.text.split() for row in cleaned] == without_seen_windows(texts)
+    assert sum(not row.text for row in cleaned) == 5
+
+
 def test_odd_rows(spark):
     text, han = prose(1, 80).replace("u", "ü"), "".join(map(chr, range(0x4E00, 0x4E50)))
     same = [(1, text), (1, text), (1, han), *enumerate(ODD_TEXTS[:-1] * 2, 10)]
