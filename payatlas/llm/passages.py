@@ -28,7 +28,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Null, empty and short texts stay as they are, and a complete copy becomes empty. Rows with the
     same id and text are one document and get the same result; other texts of an id are ordered by
-    their hash.
+    their hash. A part of a text can be missed if its chunks all occurred first in near copies that
+    are edited every few words.
     """
     chunker = Chunker(min_words)
     texts = docs.select(document_key().alias("doc"), "text")
