@@ -1,11 +1,11 @@
-"""Content-defined chunks of a UTF-8 text, and the growing of repeated chunks into passages."""
+"""Content-defined chunks of a UTF-8 text, and digests of the passages around them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 GEAR = np.array([xxh3_64_intdigest(bytes([byte])) % 2**16 for byte in range(256)], np.uint16)
 # The 16 bytes that a 16-bit gear hash remembers hold at most so many words.
@@ -53,58 +53,43 @@ class Chunker:
         return (self.min_words - _REMEMBERED_WORDS - 2) // 2
 
     def chunks(self, text: bytes) -> tuple:
-        """Digests, starts, ends, and how many bytes around each chunk a match may still grow.
+        """The digests of the chunks, and the digests, starts and ends of their contexts.
 
-        A short chunk is digested with the bytes after it, as a few words recur everywhere. A text
-        that is too short for a passage has no chunks.
+        Each passage of `min_words` words belongs to one chunk inside it, chosen by the passage's
+        own bytes, so equal passages belong to equal chunks. A chunk's context is the stretch that
+        its passages cover. A short chunk is digested with the bytes after it, as a few words recur
+        everywhere. A text that is too short for a passage has no chunks.
         """
         words = word_starts(text)
-        if len(words) < self.min_words:
+        passages = len(words) - self.min_words + 1
+        if passages < 1:
             return None, None, None, None
-        lowest = sliding_window_view(gear_hashes(text)[words], self.window).argmin(axis=1)
-        is_cut = np.zeros(len(words) + 1, bool)
-        is_cut[lowest + np.arange(len(lowest))] = is_cut[0] = is_cut[-1] = True
-        cuts, offsets = np.flatnonzero(is_cut), np.append(words, len(text)).astype(np.int32)
-        starts = offsets[cuts[:-1]]
-        ends = np.maximum(offsets[cuts[1:]], starts + 2 * self.window)
-        # Chunks beside this one may have first occurred in a stretch too short to be a passage.
-        margin = self.min_words + _REMEMBERED_WORDS
-        before = starts - offsets.take(cuts[:-1] - margin, mode="clip")
-        after = offsets.take(cuts[1:] + margin, mode="clip") - ends
-        whole = ends <= len(text)
-        starts, ends, reaches = starts[whole], ends[whole], np.maximum(before, after)[whole]
-        digests = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-        return np.array(digests, np.uint64).view(np.int64), starts, ends, reaches
-
-    def passages(
-        self, text: bytes, runs: Iterable[tuple[int, int, bytes, bytes]]
-    ) -> list[tuple[int, int]]:
-        """What the runs cover that grow to `min_words` whole words or more, merged where they meet.
-
-        A run is its start, its end, and the bytes before and after an earlier occurrence. It grows
-        as far as those agree with the bytes around it here. Shorter matches do not add up.
-        """
-        offsets, passages = np.append(word_starts(text), len(text)), []
-        for start, end in sorted(_grown(text, *run) for run in runs):
-            first, last = np.searchsorted(offsets, (start, end)).tolist()
-            if offsets[last] != end and text[end] not in _SPACES:
-                last -= 1
-            if last - first >= self.min_words:
-                start, end = int(offsets[first]), int(offsets[last])
-                if passages and start <= passages[-1][1]:
-                    start, earlier_end = passages.pop()
-                    end = max(end, earlier_end)
-                passages.append((start, end))
-        return passages
-
-
-def _grown(text: bytes, start: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
-    back = _agreeing(text[max(0, start - len(before)) : start][::-1], before[::-1])
-    return start - back, end + _agreeing(text[end : end + len(after)], after)
-
-
-def _agreeing(one: bytes, other: bytes) -> int:
-    """How many leading bytes are equal."""
-    size = min(len(one), len(other))
-    difference = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
-    return size - (difference.bit_length() + 7) // 8
+        # The hashes of a passage's first words depend on the text before it.
+        settled = words[_REMEMBERED_WORDS:]
+        lowest = sliding_window_view(gear_hashes(text)[settled], self.window).argmin(axis=1)
+        chosen = settled[lowest + np.arange(len(lowest))]
+        changes = np.append(0, np.flatnonzero(chosen[1:] != chosen[:-1]) + 1)
+        count = changes.searchsorted(passages)
+        first, following = changes[:count], changes[1 : count + 1]
+        cuts = chosen[first]
+        chunks = _stretches(text, cuts, np.maximum(chosen[following], cuts + 2 * self.window))
+        offsets = np.append(words, len(text)).astype(np.int32)
+        starts, ends = offsets[first], offsets.take(following - 1 + self.min_words, mode="clip")
+        return _digests(chunks), _digests(_stretches(text, starts, ends)), starts, ends
+
+    def passages(self, text: bytes) -> tuple:
+        """Both halves of a 128-bit digest, the start and the end of every `min_words` words."""
+        offsets = np.append(word_starts(text), len(text)).astype(np.int32)
+        starts, ends = offsets[: -self.min_words], offsets[self.min_words :]
+        digests = b"".join(map(xxh3_128_digest, _stretches(text, starts, ends)))
+        halves = np.frombuffer(digests, np.int64)
+        return halves[::2].copy(), halves[1::2].copy(), starts, ends
+
+
+def _stretches(text: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The white space after a stretch goes with it, but need not be equal."""
+    return (text[start:end].rstrip() for start, end in zip(starts.tolist(), ends.tolist()))
+
+
+def _digests(stretches: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, stretches), np.uint64).view(np.int64)

@@ -1,23 +1,20 @@
 """Removal of passages that occurred before, found as content-defined chunks with equal digests.
 
-Only digests and offsets are shuffled to find repeats, and each repeat is paired with the first
-occurrence alone, so a passage in a third of all documents costs one row per copy. Runs of repeated
-chunks are then grown against the text of that occurrence, so that whole passages go, and chance
-matches and digest collisions, which do not grow long enough, remove nothing.
+Equal passages belong to equal chunks, so only the contexts of repeated chunks matter. A context
+that occurred before goes whole. Where a chunk has different contexts, every passage in the first
+occurrence of each is compared by its own digest, so no variant or fragment can hide a repeat.
+Repeats are never paired with each other: a passage in a third of all documents costs a few rows
+per copy.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from payatlas.llm.chunking import Chunker
 from payatlas.llm.frames import annotate, broadcast_if_few, document_key, each, unwrapped, wrapped
 from payatlas.llm.scratch import Scratch, store
 
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_CUT = pa.struct([("text", pa.binary()), ("spans", _SPANS)])
-
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from `text` each stretch of `min_words` words or more that repeats earlier text.
@@ -28,119 +25,104 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Null, empty and short texts stay as they are, and a complete copy becomes empty. Rows with the
     same id and text are one document and get the same result; other texts of an id are ordered by
-    their hash. A part of a text can be missed if its chunks all occurred first in near copies that
-    are edited every few words.
+    their hash.
     """
     chunker = Chunker(min_words)
     texts = docs.select(document_key().alias("doc"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        chunked = scratch.store(_chunked(texts, chunker))
-        runs = _runs(_repeated_chunks(chunked, scratch))
-        runs = scratch.store(runs.unionByName(_whole_copies(chunked, scratch)))
-        run = F.struct("start", "end", "before", "after")
-        by_doc = _with_surroundings(runs, texts).groupBy("doc")
-        repeats = store(by_doc.agg(F.collect_list(run).alias("runs")), "repeated-runs")
+        chunks = _repeated(_chunks(texts, chunker), "digest", scratch)
+        contexts = scratch.store(_firsts(chunks, "digest", "context"))
+        passages = _passages(_varying(contexts, scratch), texts, chunker)
+        passages = _repeated(passages, "high", scratch)
+        originals = scratch.store(_firsts(passages, "high", "low"))
+        copies = _later(chunks, contexts, "digest", "context")
+        copies = copies.unionByName(_later(passages, originals, "high", "low"))
+        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        repeats = store(_merged(copies).groupBy("doc").agg(spans), "repeated-spans")
     joined = wrapped(docs, doc=document_key()).join(repeats, "doc", "left")
     original = F.col("record.text")
-    suspect = F.when(F.col("runs").isNotNull(), original.cast("binary"))
-    cut = joined.withColumn("cut", _cut_passages(chunker, suspect, F.col("runs")))
-    text = F.coalesce(F.col("cut.text").cast("string"), original)
-    removed = F.coalesce(F.octet_length(original) - F.octet_length("cut.text"), F.lit(0))
+    affected = F.when(F.col("spans").isNotNull(), original.cast("binary"))
+    cut = joined.withColumn("remains", _without_spans(affected, F.col("spans")))
+    text = F.coalesce(F.col("remains").cast("string"), original)
+    removed = F.coalesce(F.octet_length(original) - F.octet_length("remains"), F.lit(0))
     result = cut.select(
         F.col("record").withField("text", text).alias("record"),
-        F.coalesce("cut.spans", F.array()).alias("removed_spans"),
+        F.coalesce("spans", F.array()).alias("removed_spans"),
         removed.cast("long").alias("removed_bytes"),
     )
     return unwrapped(result, "removed_spans", "removed_bytes")
 
 
-def _chunked(texts: DataFrame, chunker: Chunker) -> DataFrame:
-    fields = "digest array<long>, start array<int>, end array<int>, reach array<int>"
-    return annotate(texts, "text", fields, lambda: each(chunker.chunks)).drop("text")
+def _chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
+    """Every chunk's `digest`, with the digest and the span of its `context`."""
+    fields = "digest array<long>, context array<long>, start array<int>, end array<int>"
+    chunked = annotate(texts, "text", fields, lambda: each(chunker.chunks))
+    return chunked.select("doc", F.inline(F.arrays_zip("digest", "context", "start", "end")))
 
 
-def _whole_copies(chunked: DataFrame, scratch: Scratch) -> DataFrame:
-    """One run over all chunks of each text that equals an earlier one, which is its `source`.
+def _repeated(spans: DataFrame, digest: str, scratch: Scratch) -> DataFrame:
+    """The spans whose digest occurs more than once. The others are kept only to be counted."""
+    with Scratch(spans.sparkSession) as counting:
+        spans = counting.store(spans)
+        repeated = counting.store(spans.groupBy(digest).count().where("count > 1").select(digest))
+        return scratch.store(spans.join(broadcast_if_few(repeated), digest, "left_semi"))
 
-    Taken one by one, those chunks may all lead to near copies in which no match is long enough.
-    """
-    texts = chunked.where(F.size("digest") > 0).select(
-        "doc",
-        F.struct("doc.text_hash", F.xxhash64("digest").alias("chunks")).alias("content"),
-        F.array_min("start").alias("start"),
-        F.array_max("end").alias("end"),
-        F.array_max("reach").alias("reach"),
-    )
-    groups = texts.groupBy("content").agg(F.min("doc").alias("source"), F.count("*").alias("count"))
-    firsts = broadcast_if_few(scratch.store(groups.where("count > 1").drop("count")))
-    copies = texts.join(firsts, "content").where(F.col("doc") != F.col("source"))
-    return copies.drop("content").withColumn("shift", F.lit(0)).distinct()
 
+def _firsts(spans: DataFrame, *digests: str) -> DataFrame:
+    """The `first` of the spans with equal digests, and their `count`."""
+    first = F.min(F.struct("doc", "start", "end")).alias("first")
+    return spans.groupBy(*digests).agg(first, F.count("*").alias("count"))
 
-def _repeated_chunks(chunked: DataFrame, scratch: Scratch) -> DataFrame:
-    """All but the first of equal chunks, each with the document and start of that `first`."""
-    counts = chunked.select(F.explode("digest").alias("digest")).groupBy("digest").count()
-    repeated = broadcast_if_few(scratch.store(counts.where("count > 1").select("digest")))
-    chunks = chunked.select("doc", F.inline(F.arrays_zip("digest", "start", "end", "reach")))
-    chunks = scratch.store(chunks.join(repeated, "digest", "left_semi"))
-    place = F.struct("doc", "start")
-    firsts = scratch.store(chunks.groupBy("digest").agg(F.min(place).alias("first")))
-    copies = chunks.join(firsts, "digest").where(place != F.col("first"))
-    return copies.select("doc", "start", "end", "reach", "first").distinct()
 
+def _later(spans: DataFrame, firsts: DataFrame, *digests: str) -> DataFrame:
+    """The spans that repeat one of `firsts`."""
+    place = ("doc", "start", "end")
+    joined = spans.join(firsts.where("count > 1"), list(digests))
+    return joined.where(F.struct(*place) != F.col("first")).select(*place)
 
-def _runs(chunks: DataFrame) -> DataFrame:
-    """Merge the chunks that touch, and lie in one `source` at the same `shift` in position.
 
-    Where a text stutters, a chunk's source is the equal one right before it. That makes one run of
-    the stutter, however long it is.
-    """
-    in_order = Window.partitionBy("doc").orderBy("start")
+def _varying(contexts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The spans in which chunks with more than one context first have each of them."""
+    varying = scratch.store(contexts.groupBy("digest").count().where("count > 1").select("digest"))
+    firsts = contexts.join(broadcast_if_few(varying), "digest", "left_semi").select("first.*")
+    return scratch.store(_merged(firsts))
 
-    def previous(name: str) -> Column:
-        return F.lag(name).over(in_order)
 
-    def continues(name: str) -> Column:
-        return (previous("end") >= F.col("start")) & (previous(name) == F.col(name))
-
-    source = F.when(continues("first"), F.col("doc")).otherwise(F.col("first.doc"))
-    source_start = F.when(continues("first"), previous("start")).otherwise(F.col("first.start"))
-    paired = chunks.withColumns({"source": source, "shift": source_start - F.col("start")})
-    opens = F.when(continues("source") & continues("shift"), 0).otherwise(1)
-    numbered = paired.withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
-    runs = numbered.groupBy("doc", "run", "source", "shift").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.max("reach").alias("reach")
+def _passages(spans: DataFrame, texts: DataFrame, chunker: Chunker) -> DataFrame:
+    """Every passage of the least length within `spans`, with its digest in `high` and `low`."""
+    stretch = F.substring(F.col("text"), F.col("start") + 1, F.col("end") - F.col("start"))
+    sources = texts.withColumn("text", F.col("text").cast("binary"))
+    stretches = sources.join(broadcast_if_few(spans), "doc").select(
+        "doc", F.col("start").alias("offset"), stretch.alias("text")
     )
-    return runs.drop("run")
-
-
-def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the bytes `before` and `after` each run in its source."""
-    sources = texts.select(F.col("doc").alias("source"), F.col("text").cast("binary"))
-    start, end = F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
-    back = F.least(start, "reach")
-    return sources.join(broadcast_if_few(runs), "source").select(
-        "doc",
-        "start",
-        "end",
-        F.substring("text", start - back + 1, back).alias("before"),
-        F.substring("text", end + 1, "reach").alias("after"),
+    fields = "high array<long>, low array<long>, start array<int>, end array<int>"
+    passages = annotate(stretches, "text", fields, lambda: each(chunker.passages)).select(
+        "doc", "offset", F.inline(F.arrays_zip("high", "low", "start", "end"))
     )
+    edges = {edge: F.col(edge) + F.col("offset") for edge in ("start", "end")}
+    return passages.withColumns(edges).drop("offset")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the spans of a document that overlap or touch."""
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.distinct().withColumn("opens", F.when(reached >= F.col("start"), 0).otherwise(1))
+    runs = opened.withColumn("run", F.sum("opens").over(in_order)).groupBy("doc", "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
-def _cut_passages(chunker: Chunker, text: Column, runs: Column) -> Column:
-    """What remains of a text and which spans went; null if none did."""
+def _without_spans(text: Column, spans: Column) -> Column:
+    """What remains of a text without its sorted, separate spans; null if it has none."""
 
-    def cut_one(text: bytes, runs: list[dict]) -> tuple | None:
-        spans = chunker.passages(text, (tuple(run.values()) for run in runs))
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        remains = (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        return (b"".join(remains), spans) if spans else None
+    def cut_one(text: bytes, spans: list[dict]) -> bytes:
+        edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
-    @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), runs.to_pylist())
-        return pa.array([cut_one(text, own) if own else None for text, own in pairs], _CUT)
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([cut_one(text, own) if own else None for text, own in pairs], pa.binary())
 
     # Left deterministic, the function would be run a second time for a filter on its result.
-    return cut.asNondeterministic()(text, runs)
+    return cut.asNondeterministic()(text, spans)

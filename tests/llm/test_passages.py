@@ -70,6 +70,35 @@ def test_a_complete_copy_goes_although_near_copies_came_first(spark):
     assert sum(not row.text for row in cleaned) == 5
 
 
+def test_a_passage_in_different_texts_goes_although_variants_came_first(spark):
+    # The edited passages are made up for the test.
+    texts = []
+    for seed in range(20):
+        whole = words(seed, 60)
+        variants = [[*whole[:at], "edit", *whole[at + 1 :]] for at in (12, 48)]
+        for passage in [*variants, whole, whole, whole]:
+            own = f"{len(texts)}own"
+            texts.append([*words(1000 + len(texts), 20), own, *passage, own])
+    docs = documents(spark, [(at, " ".join(text)) for at, text in enumerate(texts)])
+    cleaned = sorted(remove_repeated_passages(docs).collect())
+    assert [len(row.text.split()) for row in cleaned] == [82, 82, 82, 22, 22] * 20
+    assert [row.text.split() for row in cleaned] == without_seen_windows(texts)
+
+
+def test_every_repeated_word_goes_among_fragments_edits_and_stutters(spark):
+    # The edited fragments are made up for the test.
+    random, texts = Random(4), []
+    sources = [words(1, 300), words(2, 300), words(3, 7) * 40, random.choices("ab", k=300)]
+    for at in range(300):
+        start = random.randrange(200)
+        part = random.choice(sources)[start : start + random.randint(30, 200)]
+        edited = [f"{at}edit" if random.random() < 0.02 else word for word in part]
+        texts.append(words(1000 + at, random.choice([0, 3, 30])) + edited)
+    docs = documents(spark, [(at, " ".join(text)) for at, text in enumerate(texts)])
+    cleaned = sorted(remove_repeated_passages(docs).collect())
+    assert [row.text.split() for row in cleaned] == without_seen_windows(texts)
+
+
 def test_odd_rows(spark):
     text, han = prose(1, 80).replace("u", "ü"), "".join(map(chr, range(0x4E00, 0x4E50)))
     same = [(1, text), (1, text), (1, han), *enumerate(ODD_TEXTS[:-1] * 2, 10)]
