@@ -26,6 +26,8 @@ KEYWORDS = (
     "warranty",
     "domain",
     "option",
+    "terms",
+    "later",
 )
 
 

@@ -1,8 +1,9 @@
 """Licence notices. The holders named here are made up for the tests."""
 
 import re
+from itertools import product
 
-from payatlas.llm.license_rules import RULES, SENTENCES
+from payatlas.llm.license_rules import KEYWORDS, RULES, SENTENCES
 from payatlas.llm.licenses import scan_licenses
 from payatlas.llm.queries import document_licenses, read_documents
 from tests.llm.support import CLASHING, documents, prose, with_odd_rows
@@ -71,6 +72,42 @@ def test_every_notice_in_the_corpus_is_found_without_python_or_a_shuffle(spark):
         assert set(row.licenses) == {name for line, name in LINES.items() if line in row.text}
 
 
+def test_notices_that_never_say_licence_are_found(spark):
+    # The notices are made up for the test.
+    cases = {
+        "This file is subject to the terms of the MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
+        "This file is subject to the terms of the GPL v3.": (["GPL-3.0"], "copyleft"),
+        "Free software. Subject to the terms of the CC BY-NC 4.0.": (
+            ["CC-BY-NC-4.0"],
+            "non_commercial",
+        ),
+        "Released under the GPL v2. Or any later version.": (["GPL-2.0-or-later"], "copyleft"),
+        "Sooner or later they came to terms.": ([], "none"),
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(cases)))).collect()
+    assert {row.text: (row.licenses, row.license_category) for row in scanned} == cases
+
+
+def wordings(parsed) -> list[str]:
+    """Every alternative of a parsed pattern, with `0` for a class and a repeat at most once."""
+    parts = []
+    for kind, value in parsed:
+        if kind.name == "BRANCH":
+            parts.append([text for branch in value[1] for text in wordings(branch)])
+        elif kind.name.endswith("_REPEAT"):
+            parts.append([""] * (value[0] == 0) + wordings(value[2]))
+        else:
+            parts.append(["0" if kind.name == "IN" else chr(value)])
+    return ["".join(choice) for choice in product(*parts)]
+
+
+def test_every_wording_of_a_known_sentence_holds_a_keyword():
+    keyword = re.compile("|".join(KEYWORDS))
+    for name, pattern in SENTENCES.items():
+        for text in wordings(re._parser.parse(pattern)):
+            assert re.fullmatch(pattern, text) and keyword.search(text), (name, text)
+
+
 def test_rules_use_only_known_sentences():
     assert {step.rstrip("?") for rule in RULES for step in rule.sentences.split()} <= set(SENTENCES)
 
