@@ -6,6 +6,7 @@ same header share a scan.
 
 import csv
 import functools
+from collections import defaultdict
 from collections.abc import Mapping
 from urllib.parse import unquote
 
@@ -36,13 +37,27 @@ def read_irregular_csv(
 
 
 def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct first line with its files, which Spark has listed already."""
-    text = spark.read.text(path, recursiveFileLookup=True)
-    starts = text.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    """Each distinct first line with its files, which Spark has listed already.
+
+    Files are grouped by a digest of that line, which is then read from one file of each group. To
+    keep the text itself in an aggregate, Spark would sort all lines.
+    """
     file, place = F.col("_metadata.file_path"), F.monotonically_increasing_id()
-    lines = starts.select(file.alias("file"), place.alias("place"), "value")
-    firsts = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    return sorted(firsts.groupBy(F.lower("header")).agg(F.collect_list("file")).collect())
+    lines = _opening_lines(spark, path).select(
+        file.alias("file"), place.alias("place"), F.xxhash64("value").alias("digest")
+    )
+    firsts = lines.groupBy("file").agg(F.min_by("digest", "place").alias("digest"))
+    layouts = defaultdict(list)
+    for _, files in firsts.groupBy("digest").agg(F.collect_list("file")).collect():
+        [header] = _opening_lines(spark, unquote(files[0])).select(F.lower("value")).first()
+        layouts[header] += files
+    return sorted(layouts.items())
+
+
+def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines in the first block of each file, without empty ones."""
+    text = spark.read.text(path, recursiveFileLookup=True)
+    return text.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
 
 
 def _read_as_text(spark: SparkSession, header: str, files: list[str]) -> DataFrame:

@@ -92,6 +92,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch, capsys) -> list[str]:
+    """The physical plans of the frames that are collected during a test."""
+    plans, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+
+    def explain_and_collect(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", explain_and_collect)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def market(spark, tmp_path_factory) -> Market:
     """The smallest shared tables, with the awkward rows added."""

@@ -95,6 +95,16 @@ def test_irregular_files_are_matched_by_name_and_typed_by_all_values(spark, tmp_
         read_irregular_csv(spark, str(tmp_path)).collect()
 
 
+def test_irregular_headers_are_found_without_sorting_the_lines(spark, tmp_path, collected_plans):
+    (tmp_path / "a 100%.csv").write_text("JOB_ID,City\n1,Alpha\n")
+    (tmp_path / "b.csv").write_text('job_id,city\n2,"Beta\ncity,job_id\n"\n')
+    (tmp_path / "c.csv").write_text("\ncity,job_id\nGamma,3\n")
+    (tmp_path / "d.csv").write_text("")
+    loaded = read_irregular_csv(spark, str(tmp_path))
+    assert collected_plans and not any("Sort" in plan for plan in collected_plans)
+    assert rows_of(loaded) == [(1, "Alpha"), (2, "Beta\ncity,job_id\n"), (3, "Gamma")]
+
+
 def test_load_report_covers_files_without_data(spark):
     header = ",".join(EXPORT_TYPES)
     texts = [("a", 1, header.upper()), ("a", 2, ""), ("a", 3, "1"), ("a", 4, "x"), ("b", 1, header)]
