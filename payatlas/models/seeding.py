@@ -41,17 +41,26 @@ def seed_centres(
 def _costs_and_draws(
     points: DataFrame, scaler: Scaler, trials: list[np.ndarray], k: int, seed: int
 ) -> tuple[list[float], list[list]]:
-    """Each trial's mean squared distance, and candidates for its next centre."""
-    placed = nearest_centre(try_centres(points, trials), scaler, k)
-    rated = placed.withColumn("rate", F.expr("count * coalesce(squared_distance, 1)"))
-    point = ", ".join(score_names(scaler))
+    """Each trial's mean squared distance, and candidates for its next centre.
+
+    A candidate is aggregated axis by axis. To keep an array in an aggregate, Spark would sort a
+    copy of all points for every trial.
+    """
     features = ", ".join(f"`{feature}`" for feature in scaler.features)
+    waits = [f"_wait_{number}" for number in range(_DRAWS_PER_CENTRE)]
 
-    def drawn(number: int) -> str:
+    def waited(number: int) -> str:
         hashed = f"xxhash64({seed}, {number}, trial, size(_centres), {features})"
         uniform = f"(pmod({hashed}, {2**52}) + 1) / {2**52}"
-        return f"min_by(array({point}), try_divide(-ln({uniform}), rate))"
+        return f"try_divide(-ln({uniform}), rate) AS {waits[number]}"
 
-    draws = F.expr(f"array({', '.join(map(drawn, range(_DRAWS_PER_CENTRE)))})")
-    results = sorted(rated.groupBy("trial").agg(F.sum("rate"), draws).collect())
+    def drawn(wait: str) -> str:
+        point = ", ".join(f"min_by({name}, {wait})" for name in score_names(scaler))
+        return f"if(count({wait}) > 0, array({point}), NULL)"
+
+    placed = nearest_centre(try_centres(points, trials), scaler, k)
+    rated = placed.withColumn("rate", F.expr("count * coalesce(squared_distance, 1)"))
+    timed = rated.selectExpr("*", *map(waited, range(_DRAWS_PER_CENTRE)))
+    draws = F.expr(f"array({', '.join(map(drawn, waits))})")
+    results = sorted(timed.groupBy("trial").agg(F.sum("rate"), draws).collect())
     return [round(row[1] / scaler.size, 9) for row in results], [row[2] for row in results]

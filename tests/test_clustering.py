@@ -7,6 +7,7 @@ from payatlas.models import archetypes, segments
 from payatlas.models.archetypes import COST_TRAPS, GROWTH_ZONES, HIDDEN_GEMS, WEALTH_HUBS
 from payatlas.models.kmeans import TooFewPointsError, fit_kmeans, refine, settled_starts
 from payatlas.models.scaling import Scaler
+from payatlas.models.seeding import seed_centres
 from payatlas.operators.economics import geo_economics
 from payatlas.queries import archetypes as queries
 from tests.support import assert_same_rows, data_folder, frame, postings, rows_of, table
@@ -74,6 +75,17 @@ def test_the_cheapest_of_ten_starts_settled_on_all_rows_wins(spark):
     assert fit_kmeans(rows, ["x", "y"], k=4).cost == pytest.approx(costs[0])
 
 
+def test_start_centres_are_whole_points_drawn_without_sorting(spark, collected_plans):
+    points = np.random.default_rng(3).normal(size=(200, 3))
+    rows = frame(spark, "x double, y double, z double", points)
+    starts = seed_centres(rows, Scaler.fit(rows, rows.columns), k=4, restarts=3, seed=42)
+    assert collected_plans and not any("Sort" in plan for plan in collected_plans)
+    assert len(starts) == 3
+    for centres in starts:
+        gaps = np.abs(centres[:, None] - standardized(points)).max(axis=2)
+        assert gaps.min(axis=1).max() < 1e-9 and len(set(gaps.argmin(axis=1))) == 4
+
+
 def test_ties_go_to_the_first_centre_and_an_empty_centre_stays(spark):
     rows = frame(spark, "x double", [(-1,), (1,)])
     result = refine(rows, ["x"], np.array([[0.0], [0.0], [9.0]]))
