@@ -4,7 +4,7 @@ Equal passages belong to equal chunks, so only the contexts of repeated chunks m
 that occurred before goes whole. Where a chunk has different contexts, every passage in the first
 occurrence of each is compared by its own digest, so no variant or fragment can hide a repeat.
 Repeats are never paired with each other: a passage in a third of all documents costs a few rows
-per copy.
+per copy. Most chunks and texts have no part in a repeat, and are sifted out before each join.
 """
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payatlas.llm.chunking import Chunker
-from payatlas.llm.frames import annotate, broadcast_if_few, document_key, each, unwrapped, wrapped
+from payatlas.llm.frames import annotate, document_key, each, sift, unwrapped, wrapped
 from payatlas.llm.scratch import Scratch, store
 
 
@@ -39,10 +39,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         copies = copies.unionByName(_later(passages, originals, "high", "low"))
         spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
         repeats = store(_merged(copies).groupBy("doc").agg(spans), "repeated-spans")
-    joined = wrapped(docs, doc=document_key()).join(repeats, "doc", "left")
+    suspects, untouched = sift(wrapped(docs, doc=document_key()), repeats, "doc")
+    joined = suspects.join(repeats, "doc", "left")
     original = F.col("record.text")
     affected = F.when(F.col("spans").isNotNull(), original.cast("binary"))
     cut = joined.withColumn("remains", _without_spans(affected, F.col("spans")))
+    cut = cut.unionByName(untouched, allowMissingColumns=True)
     text = F.coalesce(F.col("remains").cast("string"), original)
     removed = F.coalesce(F.octet_length(original) - F.octet_length("remains"), F.lit(0))
     result = cut.select(
@@ -65,7 +67,13 @@ def _repeated(spans: DataFrame, digest: str, scratch: Scratch) -> DataFrame:
     with Scratch(spans.sparkSession) as counting:
         spans = counting.store(spans)
         repeated = counting.store(spans.groupBy(digest).count().where("count > 1").select(digest))
-        return scratch.store(spans.join(broadcast_if_few(repeated), digest, "left_semi"))
+        return scratch.store(_matched(spans, repeated, digest, "left_semi"))
+
+
+def _matched(rows: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
+    """An inner or semi join with a stored table that grows with the corpus."""
+    candidates, _ = sift(rows, stored, key)
+    return candidates.join(stored.hint("merge"), key, how)
 
 
 def _firsts(spans: DataFrame, *digests: str) -> DataFrame:
@@ -84,7 +92,7 @@ def _later(spans: DataFrame, firsts: DataFrame, *digests: str) -> DataFrame:
 def _varying(contexts: DataFrame, scratch: Scratch) -> DataFrame:
     """The spans in which chunks with more than one context first have each of them."""
     varying = scratch.store(contexts.groupBy("digest").count().where("count > 1").select("digest"))
-    firsts = contexts.join(broadcast_if_few(varying), "digest", "left_semi").select("first.*")
+    firsts = _matched(contexts, varying, "digest", "left_semi").select("first.*")
     return scratch.store(_merged(firsts))
 
 
@@ -92,7 +100,7 @@ def _passages(spans: DataFrame, texts: DataFrame, chunker: Chunker) -> DataFrame
     """Every passage of the least length within `spans`, with its digest in `high` and `low`."""
     stretch = F.substring(F.col("text"), F.col("start") + 1, F.col("end") - F.col("start"))
     sources = texts.withColumn("text", F.col("text").cast("binary"))
-    stretches = sources.join(broadcast_if_few(spans), "doc").select(
+    stretches = _matched(sources, spans, "doc", "inner").select(
         "doc", F.col("start").alias("offset"), stretch.alias("text")
     )
     fields = "high array<long>, low array<long>, start array<int>, end array<int>"

@@ -2,8 +2,11 @@
 
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from payatlas.llm import frames
 from payatlas.llm.chunking import GEAR, Chunker, gear_hashes
 from payatlas.llm.passages import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, words
@@ -99,6 +102,26 @@ def test_every_repeated_word_goes_among_fragments_edits_and_stutters(spark):
     assert [row.text.split() for row in cleaned] == without_seen_windows(texts)
 
 
+def test_texts_without_repeats_are_not_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(at, prose(at % 90, 100)) for at in reversed(range(100))]
+    pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text"]), tmp_path / "texts.parquet")
+    cleaned = remove_repeated_passages(session.read.parquet(str(tmp_path))).collect()
+    assert sorted(row.doc_id for row in cleaned if not row.text) == list(range(90, 100))
+    # A shuffled join would have lost the order of the file.
+    assert [row[:2] for row in cleaned if row.text] == rows[10:]
+
+
+@pytest.mark.parametrize(("blocks", "most_strays"), [(2**18, 400), (8, 10_000), (1, 18_000)])
+def test_sifting_loses_no_row_however_full_the_filter_is(spark, monkeypatch, blocks, most_strays):
+    monkeypatch.setattr(frames, "_MAX_BLOCKS", blocks)
+    parts = frames.sift(spark.range(20_000), spark.range(0, 20_000, 10), "id")
+    candidates, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(candidates + others) == list(range(20_000))
+    assert all(key % 10 for key in others) and len(candidates) - 2000 <= most_strays
+
+
 def test_odd_rows(spark):
     text, han = prose(1, 80).replace("u", "ü"), "".join(map(chr, range(0x4E00, 0x4E50)))
     same = [(1, text), (1, text), (1, han), *enumerate(ODD_TEXTS[:-1] * 2, 10)]
