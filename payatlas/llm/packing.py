@@ -55,7 +55,8 @@ def pack_pieces(
     """
     length = F.col("length")
     numbered = wrapped(pieces, length=length.cast("long"), row=F.monotonically_increasing_id())
-    stored = store(numbered, "pieces")
+    # Token ids leave most of their 32 bits unused, which only an entropy coder takes advantage of.
+    stored = store(numbered, "pieces", compression="zstd")
     is_partial = F.coalesce(length.between(1, capacity - 1), F.lit(False))
     partial = stored.where(is_partial)
     pools = max(1, ceil(partial.count() / pool_size))

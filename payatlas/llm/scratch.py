@@ -18,9 +18,9 @@ from payatlas.storage import (
 )
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write `rows` to a new folder, which stays, and read them back."""
-    return _write(rows, new_folder(rows.sparkSession, purpose))
+    return _write(rows, new_folder(rows.sparkSession, purpose), compression)
 
 
 def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -52,7 +52,7 @@ class Scratch:
         remove_own_folder(self._spark, self._folder)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
+def _write(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     # Most columns hold hashes, for which a dictionary would be built only to be given up.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,6 +13,7 @@ from payatlas.llm.bin_search import best_fit_decreasing, fewest_bins, improve_by
 from payatlas.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from payatlas.llm.queries import WORD_TOKENIZER
 from payatlas.llm.tokens import TextEncoder, pack_ids, tokenizer_file
+from payatlas.storage import stored_bytes
 from tests.llm.support import CLASHING, documents, in_order, prose, table, with_odd_rows
 
 ROWS = with_odd_rows([(at, prose(at, 1 + at % 40)) for at in range(300)])
@@ -75,6 +76,15 @@ def test_other_columns_ride_along_and_impossible_lengths_get_no_place(spark):
     assert sorted(map(sorted, offsets.values())) == [[0], [0, 5], [0, 5]]
 
 
+def test_ids_wait_for_their_places_in_well_under_four_bytes_each(spark):
+    # The token ids are made up for the test; as in real text, small ones are the most frequent.
+    ids = (49_000 ** np.random.default_rng(1).random((300, 1000))).astype(int)
+    rows = [(len(piece), pack_ids(piece)) for piece in ids.tolist()]
+    packed = pack_pieces(table(spark, rows, {"length": pa.int64(), "ids": pa.binary()}))
+    assert sorted((row.length, bytes(row.ids)) for row in packed.collect()) == sorted(rows)
+    assert 0 < sum(stored_bytes(spark, file) for file in packed.inputFiles()) < 2 * ids.size
+
+
 def test_no_documents_give_no_sequences(spark):
     pieces = tokenize_pieces(documents(spark, []), tokenizer_file(WORD_TOKENIZER))
     assert pack_pieces(pieces).collect() == []
