@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from payatlas.llm.frames import Worker, annotate, each, unwrapped, wrapped
+from payatlas.llm.frames import Worker, annotate, unwrapped, wrapped
 from payatlas.llm.scratch import store
 from payatlas.llm.tokens import ID_TYPE, TextEncoder, pack_ids
 
@@ -92,11 +92,10 @@ def _piece_cutter(definition: str, capacity: int, end_id: int) -> Worker:
     encoder = TextEncoder(definition)
     end, step = pack_ids([end_id]), capacity * ID_TYPE.itemsize
 
-    def cut(text: bytes) -> tuple:
-        ids = encoder.encode(text) + end
+    def cut(ids: bytes) -> tuple:
         return ([ids[at : at + step] for at in range(0, len(ids), step)],)
 
-    return each(cut)
+    return lambda texts: (cut(ids + end) for ids in encoder.encode_all(texts))
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:

@@ -2,17 +2,30 @@
 
 import os
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial
+from itertools import compress
 from pathlib import Path
+from string import ascii_lowercase, punctuation, whitespace
 from struct import pack
+from unicodedata import is_normalized
 from weakref import proxy
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 48
-_PROBE = "It's  One\ttest,\n\n12 MORE wörds., Unquestionably . ".encode()
+_SPACES, _LETTERS, _MARKS = whitespace.encode(), ascii_lowercase.encode(), punctuation.encode()
+_KINDS = bytes.maketrans(
+    _SPACES + _LETTERS + _MARKS, b" " * len(_SPACES) + b"a" * len(_LETTERS) + b"." * len(_MARKS)
+)
+_PROBES = [
+    "It's  One\ttest,\n\n12 MORE wörds., Unquestionably . İstanbul ΟΔΟΣ 日本語 ".encode(),
+    *(f"We{mark}ll Été{mark}".encode() for mark in punctuation),
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -47,8 +60,8 @@ class WordCache(dict):
 class TextEncoder:
     """The packed ids, without special ones, that a `tokenizers` definition gives a UTF-8 text.
 
-    A tokenizer that drops white space, ignores case and splits off stops encodes a word alike
-    wherever it stands, so each is encoded once. A probe tells; any other gets whole texts.
+    A tokenizer that drops white space, ignores case and splits off punctuation encodes a word alike
+    wherever it stands, so each is encoded once. Probes tell; any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -56,25 +69,82 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
+        self._spell = cache(partial(_spelling, self._tokenizer))
+        tokens = self._tokenizer.get_added_tokens_decoder().values()
+        added = [token.content.encode() for token in tokens]
+        # Added tokens count only as written. The two bytes begin the combining accents, of which
+        # some merge with a small letter but not with its capital.
+        self._verbatim = [b"\xcc", b"\xcd", *map(bytes.lower, added)]
         # Without a cycle, the cache is freed when its task ends.
         encoder = proxy(self)
         self._cache = WordCache(lambda word: encoder._encode_word(word))
-        self._by_word = self._cache.encode(_PROBE.split()) == self._encode_whole(_PROBE)
+        probes = [*_PROBES, b" ".join(added)]
+        self._by_word = self._encode_by_word(probes) == list(map(self._encode_whole, probes))
 
     def encode(self, text: bytes) -> bytes:
         """Bytes that are not UTF-8 are read as U+FFFD."""
-        return self._cache.encode(text.split()) if self._by_word else self._encode_whole(text)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Like `encode` for each text, but a word that they repeat is looked up only once."""
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return list(map(self._encode_whole, texts))
 
     def _encode_whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return pack_ids(encoding.ids)
 
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
+        """Where it changes no id, a word's forms with capitals or punctuation count as one."""
+        lowered = [text.lower() for text in texts]
+        plain = [not any(part in text for part in self._verbatim) for text in lowered]
+        encoded = iter(self._look_up(_split_words(list(compress(lowered, plain)))))
+        return [
+            next(encoded) if is_plain else self._cache.encode(text.split())
+            for text, is_plain in zip(texts, plain)
+        ]
+
+    def _look_up(self, words: pa.LargeListArray) -> list[bytes]:
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._cache.__getitem__, distinct)), pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(words.offsets, ids.take(numbered.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+
     def _encode_word(self, word: bytes) -> bytes:
+        """A run of letters needs only the model, which costs far less than the whole tokenizer."""
         if word.isalpha():
-            if not word.islower():
-                return self._cache[word.lower()]
-            return pack_ids([token.id for token in self._model.tokenize(word.decode())])
-        stem = word.rstrip(b".,")
-        if stem != word and stem[-1:].isalpha():
-            return self._cache[stem] + self._cache[word[len(stem) :]]
-        return self._encode_whole(word)
+            spelled = word.lower().decode()
+        else:
+            stem = word.rstrip(_MARKS)
+            letters = stem.decode(errors="replace")
+            is_run = letters.isalpha() and is_normalized("NFC", letters)
+            if not is_run or not all(spellings := list(map(self._spell, letters))):
+                return self._encode_whole(word)
+            if stem != word:
+                return self._cache[stem] + self._cache[word[len(stem) :]]
+            spelled = "".join(spellings)
+        return pack_ids([token.id for token in self._model.tokenize(spelled)])
+
+
+def _spelling(tokenizer: Tokenizer, letter: str) -> str | None:
+    """What the model sees of a letter inside a word, or None if the word is split there."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+    normal = tokenizer.normalizer.normalize_str(f"q{letter}q")
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+    return parts[0][0][1:-1] if len(parts) == 1 else None
+
+
+def _split_words(texts: list[bytes]) -> pa.LargeListArray:
+    """Cut each text at white space, and between a small ASCII letter and a punctuation mark."""
+    kinds = np.frombuffer(b" ".join([b"", *texts]).translate(_KINDS), np.uint8)
+    before, own = kinds[:-1], kinds[1:]
+    begins = (before == ord(" ")) | ((before == ord("a")) & (own == ord(".")))
+    solid = [text.translate(None, _SPACES) for text in texts]
+    bounds = np.cumsum([0, *map(len, solid)])
+    starts = np.append(np.flatnonzero(begins[own != ord(" ")]), bounds[-1])
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(b"".join(solid))]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+    return pa.LargeListArray.from_arrays(np.searchsorted(starts, bounds), words)

@@ -1,6 +1,7 @@
 """Packing against the tokenizer's own ids, and the local search against known optima."""
 
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,14 @@ from payatlas.llm.packing import assemble_sequences, pack_pieces, tokenize_piece
 from payatlas.llm.queries import WORD_TOKENIZER
 from payatlas.llm.tokens import TextEncoder, pack_ids, tokenizer_file
 from payatlas.storage import stored_bytes
-from tests.llm.support import CLASHING, documents, in_order, prose, table, with_odd_rows
+from tests.llm.support import CLASHING, documents, in_order, prose, table, with_odd_rows, words
 
 ROWS = with_odd_rows([(at, prose(at, 1 + at % 40)) for at in range(300)])
+# Made up for the tests: signs that merge or split when normalised, and bytes that are not UTF-8.
+SIGNS = [
+    *map(str.encode, "aJsÉßΣİ日²'.$=1 \n\x0b\x00\x85\u030c\u0338\u0341\u0958\u1100\u1161\u212a"),
+    *(b"<|endoftext|>", b"<|EndOfText|>", b"\xff", b"\xc3"),
+]
 
 
 def optimum(lengths, capacity, rooms=()):
@@ -54,6 +60,36 @@ def test_encoding_by_word_changes_no_id(encoders, parts):
     assert encoder.encode(text.encode()) == pack_ids(expected)
 
 
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.lists(st.lists(st.sampled_from(SIGNS), max_size=8).map(b"".join), max_size=6))
+def test_texts_that_are_encoded_together_keep_their_own_ids(encoders, texts):
+    encoder, tokenizer = encoders
+    decoded = [text.decode(errors="replace") for text in texts]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
+    assert encoder.encode_all(texts) == list(map(pack_ids, expected))
+
+
+def test_a_word_is_encoded_once_whatever_its_capitals_and_punctuation(encoders, monkeypatch):
+    tokenizer = encoders[1]
+    encoder = TextEncoder(tokenizer.to_str())
+    by_word, whole = Mock(wraps=encoder._encode_word), Mock(wraps=encoder._encode_whole)
+    monkeypatch.setattr(encoder, "_encode_word", by_word)
+    monkeypatch.setattr(encoder, "_encode_whole", whole)
+    stems, marks = {f"{word}{end}" for word in words(1, 100) for end in ("", "és")}, ".,!"
+    text = " ".join(f"{stem} {stem.title()}{mark}" for stem in stems for mark in marks)
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text.encode()) == pack_ids(expected)
+    assert (by_word.call_count, whole.call_count) == (len(stems), 0)
+
+
+def test_an_added_token_that_looks_like_a_word_keeps_its_id():
+    tokenizer, text = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER))), "Say olé! or olé."
+    tokenizer.add_tokens(["olé!"])
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_to_id("olé!") in expected
+    assert TextEncoder(tokenizer.to_str()).encode(text.encode()) == pack_ids(expected)
+
+
 def test_sequences_are_gapless_nearly_full_and_hold_every_piece(spark):
     pieces = tokenize_pieces(documents(spark, ROWS), tokenizer_file(WORD_TOKENIZER), capacity=128)
     packed = pack_pieces(pieces, capacity=128, pool_size=120)
